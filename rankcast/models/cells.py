@@ -1,0 +1,148 @@
+"""A training set as a joint histogram of bounded size.
+
+Tree learners see a feature only through its bins. Rows that share the bin of every feature, a
+*cell*, therefore take the same path through every tree, and for squared error their count, weight
+and label total are all that a tree needs of them. Spark aggregates every training row into such
+cells in four passes, and any number of trees can then be grown without reading the rows again.
+
+The price is resolution. Each feature starts with up to 32 quantile bins. Where that gives more
+than ``max_cells`` cells, bins are merged pairwise, first on the features that move the label least.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankcast.models.base import NoTrainingRows, TrainingSet
+from rankcast.models.linear import Linear
+
+CELL = "cell"
+MAX_CELLS = 16_384
+
+_BITS_PER_FEATURE = 5
+_BITS_PER_CELL = 62
+
+# Values are counted on a signed logarithmic scale whose marks lie about 1.6% apart. Unlike a
+# quantile sketch, these counts don't depend on row order, so a seeded fit is repeatable.
+_MARK_UNIT = 1e-3
+_MARKS_PER_STEP = 64
+_LAST_MARK = 2048
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Per feature, the ``edges`` between its bins and the ``codes`` of the bins.
+
+    Each feature has bits of its own, so the sum of a row's codes names its cell. The bits that
+    matter least lie lowest, so dropping low bits merges cells in the order that costs least.
+    """
+
+    features: Sequence[str]
+    edges: Sequence[Sequence[float]]
+    codes: Sequence[Sequence[int]]
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        bins = [f"_bin_{at}" for at in range(len(self.features))]
+        split = [at for at, edges in enumerate(self.edges) if edges]
+        if split:
+            rows = Bucketizer(
+                splitsArray=[[-math.inf, *self.edges[at], math.inf] for at in split],
+                inputCols=[self.features[at] for at in split],
+                outputCols=[bins[at] for at in split],
+            ).transform(rows)
+        terms = (
+            f"array({', '.join(f'{code}L' for code in self.codes[at])})[int({bins[at]})]"
+            for at in split
+        )
+        return rows.withColumn(CELL, F.expr(" + ".join(["0L", *terms]))).drop(*bins)
+
+    def without_bits(self, bits: int) -> "Binning":
+        edges, codes = [], []
+        for fine_edges, fine_codes in zip(self.edges, self.codes):
+            coarse = np.array(fine_codes) >> bits
+            edges.append(np.compress(np.diff(coarse) > 0, fine_edges).tolist())
+            codes.append(np.unique(coarse).tolist())
+        return Binning(self.features, edges, codes)
+
+
+def choose_binning(training: TrainingSet, max_cells: int = MAX_CELLS) -> Binning:
+    """The finest binning under which the rows occupy no more than about ``max_cells`` cells."""
+    if training.moments.rows == 0:
+        raise NoTrainingRows
+    finest = _finest_binning(training)
+    always_enough = sum(codes[-1] for codes in finest.codes).bit_length() - int(math.log2(max_cells))
+    if training.moments.rows <= max_cells or always_enough <= 0:
+        return finest
+    occupied = (
+        finest.with_cell(training.rows)
+        .selectExpr(CELL, f"explode(sequence(0, {always_enough - 1})) AS dropped")
+        .groupBy("dropped")
+        .agg(F.expr(f"approx_count_distinct({CELL} >> dropped)"))
+        .collect()
+    )
+    enough = [dropped for dropped, cells in occupied if cells <= max_cells]
+    return finest.without_bits(min(enough, default=always_enough))
+
+
+def cell_totals(training: TrainingSet, binning: Binning) -> DataFrame:
+    """``rows``, ``weight`` and weighted label ``total`` per cell, added exactly as decimals."""
+    amounts = {"weight": "weight", "total": f"weight * `{training.label}`"}
+    sums = (
+        F.expr(f"double(sum(CAST({amount} AS decimal(24, 9))))").alias(name)
+        for name, amount in amounts.items()
+    )
+    return binning.with_cell(training.rows).groupBy(CELL).agg(F.count("*").alias("rows"), *sums)
+
+
+def _finest_binning(training: TrainingSet) -> Binning:
+    """Quantile bins, with their bits ordered by how much of the label each one resolves."""
+    line = Linear().fit(training)
+    counts = _mark_counts(line.predict(training.rows, "_linear"), training)
+    edges, bins, influence = [], [], []
+    for at, marks in counts.groupby("feature"):
+        middle = (marks["rows"].cumsum() - marks["rows"] / 2) / marks["rows"].sum()
+        bin_of_mark = (middle * 2**_BITS_PER_FEATURE).astype("int64").to_numpy()
+        values = np.sinh(marks["mark"].to_numpy() / _MARKS_PER_STEP) * _MARK_UNIT
+        edges.append(((values[:-1] + values[1:]) / 2)[np.diff(bin_of_mark) > 0].tolist())
+        bins.append(np.unique(bin_of_mark))
+
+        # A feature moves the label through its slope and through any curve in the residuals.
+        straight = line.coefficients[at + 1] ** 2 * training.moments.variance(training.features[at])
+        by_bin = marks.groupby(bin_of_mark).sum()
+        curved = (by_bin["residual"] ** 2 / by_bin["weight"]).sum() / training.moments.weight
+        influence.append(float(np.float32(math.sqrt(straight + curved))))
+
+    # Each further bit of a feature halves the width of its bins, and so resolves half as much.
+    bits = [(at, depth) for depth in range(_BITS_PER_FEATURE) for at in range(len(bins))]
+    bits = sorted(bits, key=lambda bit: -influence[bit[0]] / 2 ** bit[1])[:_BITS_PER_CELL]
+    codes = [np.zeros_like(numbers) for numbers in bins]
+    for place, (at, depth) in enumerate(reversed(bits)):
+        codes[at] |= (bins[at] >> (_BITS_PER_FEATURE - 1 - depth) & 1) << place
+    return Binning(training.features, edges, codes).without_bits(0)
+
+
+def _mark_counts(rows: DataFrame, training: TrainingSet) -> pd.DataFrame:
+    """Rows, weight and residual per feature and mark: at most 4,097 lines per feature."""
+    values = ", ".join(f"double(`{name}`)" for name in training.features)
+    mark = f"rint(asinh(value / {_MARK_UNIT}D) * {_MARKS_PER_STEP})"
+    counts = (
+        rows.selectExpr(
+            f"posexplode(array({values})) AS (feature, value)",
+            "weight",
+            f"weight * (`{training.label}` - _linear) AS residual",
+        )
+        .withColumn("mark", F.expr(f"greatest(least({mark}, {_LAST_MARK}), -{_LAST_MARK})"))
+        .groupBy("feature", "mark")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("weight").alias("weight"),
+            F.sum("residual").alias("residual"),
+        )
+    )
+    return counts.toArrow().to_pandas().sort_values(["feature", "mark"])

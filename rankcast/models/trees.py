@@ -1,0 +1,165 @@
+"""The in-task helper that grows regression trees from the cells that Spark aggregated."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+_NO_SPLIT = np.iinfo(np.int32).max
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    trees: int
+    max_depth: int
+    learning_rate: float = 1.0
+    subsample: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
+    min_leaf_weight: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+    seed: int = 42
+
+
+class Cells(NamedTuple):
+    """``bins`` has one line per feature; the other arrays have one entry per cell."""
+
+    bins: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+class Tree(NamedTuple):
+    """One entry per node. A bin above ``threshold`` leads to ``child + 1``, others to ``child``."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
+def bins_of(cells: np.ndarray, codes: Sequence[Sequence[int]]) -> np.ndarray:
+    """Take cell numbers apart into the bin of each feature."""
+    return np.array([np.searchsorted(own, cells & np.bitwise_or.reduce(own)) for own in codes])
+
+
+def read_cells(frame, codes: Sequence[Sequence[int]]) -> Cells:
+    frame = frame.sort_values("cell")
+    amounts = (frame[name].to_numpy() for name in ("rows", "weight", "total"))
+    return Cells(bins_of(frame["cell"].to_numpy(), codes), *amounts)
+
+
+def descend(tree: Tree, bins: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The node that each cell has reached after 0, 1, ... ``depth`` splits."""
+    count = bins.shape[1]
+    columns, lines = np.arange(count), tree.feature * count
+    path = [np.zeros(count, np.intp)]
+    for _ in range(depth):
+        node = path[-1]
+        path.append(tree.child[node] + (bins.take(lines[node] + columns) > tree.threshold[node]))
+    return path
+
+
+def boosted_trees(cells: Cells, settings: TreeSettings) -> Iterator[tuple[Tree, np.ndarray]]:
+    """Yield each tree with the cells' predictions so far. The first tree includes the mean."""
+    random = np.random.default_rng(settings.seed)
+    features = len(cells.bins)
+    mean = cells.total.sum() / cells.weight.sum()
+    predicted = np.full(len(cells.rows), mean)
+    for number in range(settings.trees):
+        sample = cells._replace(total=cells.total - predicted * cells.weight)
+        if settings.subsample < 1:
+            sample = _with_rows(sample, random.binomial(cells.rows, settings.subsample))
+        chosen = np.arange(features)
+        if settings.feature_share < 1:
+            wanted = max(round(features * settings.feature_share), 1)
+            chosen = np.sort(random.choice(features, wanted, replace=False))
+        tree, leaf = _grow(sample._replace(bins=cells.bins[chosen]), settings)
+        step = tree.value * settings.learning_rate
+        predicted = predicted + step[leaf]
+        value = step + mean if number == 0 else step
+        yield tree._replace(feature=chosen[tree.feature], value=value), predicted
+
+
+def bagged_trees(cells: Cells, settings: TreeSettings) -> Iterator[Tree]:
+    """Yield trees on bootstrap samples, drawn like MLlib's as a Poisson count of rows."""
+    random = np.random.default_rng(settings.seed)
+    for _ in range(settings.trees):
+        drawn = random.poisson(cells.rows)
+        sample = _with_rows(cells, drawn if drawn.any() else cells.rows)
+        present = np.flatnonzero(sample.rows)
+        yield _grow(Cells(*(part.take(present, axis=-1) for part in sample)), settings)[0]
+
+
+def _with_rows(cells: Cells, rows: np.ndarray) -> Cells:
+    share = rows / cells.rows
+    return Cells(cells.bins, rows, cells.weight * share, cells.total * share)
+
+
+def _grow(cells: Cells, settings: TreeSettings) -> tuple[Tree, np.ndarray]:
+    """Grow one tree level by level, and return it with the leaf of each cell."""
+    widths = cells.bins.max(axis=1) + 1
+    usable = np.flatnonzero(widths >= min(widths.max(), 2))
+    first_slot = np.cumsum(widths[usable]) - widths[usable]
+    owner = np.repeat(np.arange(len(usable)), widths[usable])
+    slots = cells.bins[usable] + first_slot[:, None]
+    amounts = [cells.total, cells.weight] + [cells.rows] * (settings.min_leaf_rows > 1)
+    amounts = [np.tile(amount.astype(float), len(usable)) for amount in amounts]
+
+    count = len(cells.rows)
+    columns, node, nodes, offset, levels = np.arange(count), np.zeros(count, np.intp), 1, 0, []
+    for _ in range(settings.max_depth):
+        index = (slots + node * len(owner)).ravel()
+        left, whole = [], []
+        for amount in amounts:
+            running = np.bincount(index, amount, nodes * len(owner)).reshape(nodes, -1).cumsum(1)
+            whole.append(running[:, widths[usable[0]] - 1, None])
+            left.append(running - whole[-1] * owner)
+        slot, gain = _best_splits(left, whole, settings)
+
+        # A node that doesn't split lives on as a single node of the next level.
+        children = 1 + (gain > 0)
+        child = children.cumsum() - children
+        feature = usable[owner[slot]]
+        threshold = np.where(gain > 0, slot - first_slot[owner[slot]], _NO_SPLIT)
+        value = _leaf_value(whole[0][:, 0], whole[1][:, 0], settings)
+        offset += nodes
+        levels.append((feature, threshold, offset + child, value, gain))
+        node = child[node] + (cells.bins.take((feature * count)[node] + columns) > threshold[node])
+        nodes = children.sum()
+
+    total, weight = (np.bincount(node, amount, nodes) for amount in (cells.total, cells.weight))
+    unused, own = np.zeros(nodes, np.intp), offset + np.arange(nodes)
+    levels.append((unused, unused + _NO_SPLIT, own, _leaf_value(total, weight, settings), unused))
+    return Tree(*map(np.concatenate, zip(*levels))), offset + node
+
+
+def _best_splits(left: list, whole: list, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the slot that removes the most squared error, and that gain; 0 if none does."""
+    right = [both - one for both, one in zip(whole, left)]
+    least_weight = settings.min_leaf_weight * (1 - 1e-9) + _ROUNDING * whole[1]
+    allowed = np.minimum(left[1], right[1]) > least_weight
+    if settings.min_leaf_rows > 1:
+        allowed &= np.minimum(left[2], right[2]) >= settings.min_leaf_rows
+
+    def removed(side: list) -> np.ndarray:
+        return _shrunk(side[0], settings.l1) ** 2 / (side[1] + (settings.l2 + _ROUNDING))
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        after = np.where(allowed, removed(left) + removed(right), 0.0)
+    slot = after.argmax(axis=1)
+    best, before = after[np.arange(len(slot)), slot], removed(whole)[:, 0]
+    return slot, np.where(best > before * (1 + 1e-9) + _ROUNDING, best - before, 0.0)
+
+
+def _leaf_value(total: np.ndarray, weight: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    return _shrunk(total, settings.l1) / np.maximum(weight + settings.l2, _ROUNDING)
+
+
+def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:
+    return total - np.clip(total, -l1, l1) if l1 else total
