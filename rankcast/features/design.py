@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rankcast.features.encodings import with_encodings, with_point_in_time_encodings
 from rankcast.features.qualifying import with_normalised_gap
 from rankcast.functions.numbers import places_gained
+from rankcast.operators.blocks import Landmarks
 from rankcast.operators.cleaning import finishers
-from rankcast.operators.history import Landmarks
 from rankcast.racing import BASE_FEATURES, DEFAULT_SPLIT, EXTRA_FEATURES, LABEL, START, SeasonSplit
 
 GAIN_LABEL = "target_delta"

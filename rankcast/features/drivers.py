@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rankcast.features.timelines import DRIVER_AT_CIRCUIT, DRIVER_CAREER, DRIVER_SEASON
 from rankcast.functions.numbers import places_gained, snap_to_zero
+from rankcast.operators.blocks import Landmarks
 from rankcast.operators.fields import margin_to_mean, standing
-from rankcast.operators.history import History, Landmarks, decay_rate, decay_reach
+from rankcast.operators.history import History, decay_rate, decay_reach
 from rankcast.racing import LABEL, RACE
 
 RECENT_STARTS = 5

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rankcast.features import drivers, qualifying, teams
 from rankcast.features.timelines import start_landmarks
-from rankcast.operators.history import Landmarks
+from rankcast.operators.blocks import Landmarks
 from rankcast.racing import RACE
 from rankcast.sources.schemas import FEATURE_TABLE
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rankcast.features import timelines
 from rankcast.features.drivers import points_so_far
+from rankcast.operators.blocks import Landmarks
 from rankcast.operators.fields import standing
-from rankcast.operators.history import History, Landmarks
+from rankcast.operators.history import History
 from rankcast.racing import LABEL, RACE
 
 RECENT_RESULTS = 3

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rankcast.operators.history import ROWS_PER_LANDMARK, Landmarks, Timeline, draw_landmarks
+from rankcast.operators.blocks import ROWS_PER_LANDMARK, Landmarks, Timeline, draw_landmarks
 from rankcast.racing import START
 
 DRIVER_CAREER = Timeline(("league_id", "driver"), ("season", "round"))

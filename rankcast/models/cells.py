@@ -57,7 +57,7 @@ class Binning:
                 outputCols=[bins[at] for at in split],
             ).transform(rows)
         terms = (
-            f"array({', '.join(f'{code}L' for code in self.codes[at])})[int({bins[at]})]"
+            f"get(array({', '.join(f'{code}L' for code in self.codes[at])}), int({bins[at]}))"
             for at in split
         )
         return rows.withColumn(CELL, F.expr(" + ".join(["0L", *terms]))).drop(*bins)

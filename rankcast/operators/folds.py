@@ -1,11 +1,12 @@
 """Unshuffled folds for cross-validation."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.operators.history import History, Timeline, draw_landmarks
+from rankcast.operators.blocks import MAX_LANDMARKS, Timeline, block_number, draw_landmarks
 
 FOLDS = 5
 RACE_ORDER = ("season", "round", "league_id", "driver")
@@ -14,16 +15,23 @@ _LANDMARKS_PER_CORE = 32
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = RACE_ORDER) -> DataFrame:
-    """Add ``row_index`` and ``fold``, both from 0, cutting ``order`` into consecutive blocks.
+    """Add ``row_index`` and ``fold``, both from 0, cutting ``order`` into consecutive folds.
 
     The first folds take one row more where the rows don't divide evenly. This equals ``ntile``,
-    without moving the rows to one task. ``rows`` is read several times, so pass a stored table.
+    but numbers the rows block by block instead of moving them all to one task. ``rows`` is read
+    three times, so pass a stored table.
     """
-    total = rows.count()
-    landmarks_wanted = _LANDMARKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    landmarks = draw_landmarks(rows, order, spacing=total // landmarks_wanted + 1)
-    earlier = History(rows, Timeline((), tuple(order)), landmarks)
-    numbered = earlier.with_columns(row_index=earlier.count())
+    wanted = _LANDMARKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    landmarks = draw_landmarks(rows, order, spacing=1, at_most=min(wanted, MAX_LANDMARKS))
+    block = block_number(rows, Timeline((), tuple(order)), landmarks)
+    blocked = rows.withColumn("_block", F.lit(0) if block is None else block)
+
+    sizes = dict(blocked.groupBy("_block").count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    *offsets, total = accumulate(in_order, initial=0)
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_block]")
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1
+    numbered = blocked.withColumn("row_index", offset + in_block).drop("_block")
 
     size, larger = divmod(total, folds)
     first_rows = [fold * size + min(fold, larger) for fold in range(1, folds)]

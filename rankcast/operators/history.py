@@ -1,65 +1,22 @@
 """Looking back along the rows of a driver, team or league, however many there are.
 
-A plain window gives one task all rows of a key. ``History`` first draws a bounded set of
-*landmarks* from the rows. A key that owns many of them is large, and is cut at its landmarks into
-blocks that separate tasks work on. Each block receives the few rows before it and the totals of
-all earlier blocks, so the values are those of the plain window wherever the cuts fall.
+A plain window gives one task all rows of a key. ``History`` cuts large keys into blocks instead.
+Each block borrows the few rows before it and opens with the totals of all earlier blocks, so the
+values are those of the plain window wherever the cuts fall. Small keys get the plain window.
 """
 
-import json
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-Landmarks = Sequence[Mapping[str, object]]
-
-ROWS_PER_LANDMARK = 4096
-MAX_LANDMARKS = 32768
-LANDMARKS_PER_BLOCK = 8
+from rankcast.operators.blocks import Landmarks, Timeline, block_number, draw_landmarks
 
 _BLOCK = "_block"
 _BORROWED = "_borrowed"
 
 
-@dataclass(frozen=True)
-class Timeline:
-    """Rows that share ``keys``, in ascending ``order``, which must have no ties and no nulls."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return self.keys + self.order
-
-
-def draw_landmarks(
-    rows: DataFrame,
-    identity: Sequence[str],
-    others: Sequence[str] = (),
-    spacing: int = ROWS_PER_LANDMARK,
-) -> Landmarks:
-    """About one row in ``spacing``, and never more than ``MAX_LANDMARKS``.
-
-    Landmarks only decide how work is divided, never a result. They are chosen by a hash of the
-    ``identity`` columns, which Spark can evaluate in the scan. One set serves every timeline whose
-    columns it holds, also on a subset of the rows.
-    """
-    lot = F.xxhash64(*identity)
-    drawn = (
-        rows.where(lot.between(-(2**63 // spacing), 2**63 // spacing - 1))
-        .groupBy(F.pmod(lot, F.lit(MAX_LANDMARKS)))
-        .agg(F.min_by(F.struct(*identity, *others), lot).alias("landmark"))
-        .select("landmark.*")
-    )
-    return [row.asDict() for row in drawn.collect()]
-
-
 def decay_reach(span: float) -> int:
     """How many rows back an exponential weight is still large enough to change a double."""
     return math.ceil(-56 / math.log2(decay_rate(span)))
@@ -88,8 +45,8 @@ class History:
             landmarks = draw_landmarks(rows, timeline.columns)
         self._rows = rows
         self._timeline = timeline
-        self._cuts = _block_starts(landmarks, timeline)
-        blocks = [_BLOCK] if self._cuts else []
+        self._block = block_number(rows, timeline, landmarks)
+        blocks = [] if self._block is None else [_BLOCK]
         self._window = Window.partitionBy(*timeline.keys, *blocks).orderBy(*timeline.order)
         self._reach = 0
         self._borrowed_columns: set[str] = set()
@@ -101,12 +58,12 @@ class History:
 
     def count(self, column: str | None = None) -> Column:
         """The number of earlier rows, or of those where ``column`` isn't null."""
-        return self._running(F.count(column or F.lit(1)))
+        return self._running(F.count, F.col(column) if column else F.lit(1))
 
     def sum(self, column: str, last: int | None = None) -> Column:
         """The sum over earlier rows; 0 if they have no value."""
         if last is None:
-            return self._running(F.sum(column))
+            return self._running(F.sum, F.col(column))
         return F.coalesce(F.sum(column).over(self._recent(column, last)), F.lit(0))
 
     def mean(self, column: str, last: int | None = None) -> Column:
@@ -131,9 +88,9 @@ class History:
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows with ``columns`` added."""
-        if not self._cuts:
+        if self._block is None:
             return self._rows.withColumns(columns)
-        rows = self._rows.withColumns({_BLOCK: self._block(), _BORROWED: F.lit(False)})
+        rows = self._rows.withColumns({_BLOCK: self._block, _BORROWED: F.lit(False)})
         split = rows.where(F.col(_BLOCK) > 0)
         if self._totals:
             # One row per block, and the number of landmarks bounds the number of blocks.
@@ -154,33 +111,15 @@ class History:
         self._borrow(column, rows)
         return self._window.rowsBetween(-rows, -1)
 
-    def _running(self, total: Column) -> Column:
+    def _running(self, total: Callable[[Column], Column], value: Column) -> Column:
         earlier = self._window.rowsBetween(Window.unboundedPreceding, -1)
-        in_block = F.coalesce(total.over(earlier), F.lit(0))
-        if not self._cuts:
-            return in_block
+        if self._block is None:
+            return F.coalesce(total(value).over(earlier), F.lit(0))
         opening = f"_opening_{len(self._totals)}"
-        self._totals[opening] = total
-        return F.coalesce(opening, F.lit(0)) + in_block
-
-    def _block(self) -> Column:
-        """The number of the cut that opens a row's block, by binary search; 0 in an uncut key."""
-        keys, columns = self._timeline.keys, self._timeline.columns
-        shape = ArrayType(self._rows.select(*columns).schema)
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts, default=str)), shape))
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            passed = F.get(cuts, found + stride - 1) <= F.struct(*columns)
-            return F.when(passed, found + stride).otherwise(found)
-
-        def if_own_key(found: Column) -> Column:
-            same = F.lit(True)
-            for key in keys:
-                same &= F.get(cuts, found - 1)[key].eqNullSafe(F.col(key))
-            return F.when(same, found).otherwise(0)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance, if_own_key)
+        self._totals[opening] = total(value)
+        # Borrowed rows are part of the opening total already.
+        in_block = total(F.when(~F.col(_BORROWED), value)).over(earlier)
+        return F.coalesce(opening, F.lit(0)) + F.coalesce(in_block, F.lit(0))
 
     def _opening_totals(self, split: DataFrame) -> DataFrame:
         """Per block, the totals of all earlier blocks of its key."""
@@ -210,17 +149,3 @@ class History:
         return last_rows.withColumn("_readers", readers).select(
             *columns, F.explode("_readers").alias(_BLOCK), F.lit(True).alias(_BORROWED)
         )
-
-
-def _block_starts(landmarks: Landmarks, timeline: Timeline) -> list[dict]:
-    """Where the blocks of the large keys begin. A start without order columns opens its key."""
-    by_key = defaultdict(set)
-    for landmark in landmarks:
-        key = tuple(landmark[name] for name in timeline.keys)
-        by_key[key].add(tuple(landmark[name] for name in timeline.order))
-    return [
-        dict(zip(timeline.columns, key + position))
-        for key, positions in by_key.items()
-        if len(positions) > LANDMARKS_PER_BLOCK
-        for position in [(), *sorted(positions)[LANDMARKS_PER_BLOCK::LANDMARKS_PER_BLOCK]]
-    ]

@@ -147,12 +147,12 @@ def feature_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> Da
     starts = load_starts(spark, data_dir)
     landmarks = start_landmarks(starts)
     features = with_team_performance(with_driver_form(starts, landmarks), landmarks)
-    # Spark applies the limit inside each task, before the rows of a league come together.
+    # On its own, this window is limited inside each task before a league's rows come together.
+    # Stacked on the feature windows, Spark would move it below them and lose that limit.
     in_race_order = Window.partitionBy("league_id").orderBy("season", "round", "driver")
-    return (
-        features.withColumn("row_no", F.row_number().over(in_race_order))
-        .where(F.col("row_no") <= rows)
-        .select(*START, "row_no", "grid_position", "driver_recent_form", "team_performance", LABEL)
+    numbered = starts.select(*START, F.row_number().over(in_race_order).alias("row_no"))
+    return features.join(numbered.where(F.col("row_no") <= rows), list(START)).select(
+        *START, "row_no", "grid_position", "driver_recent_form", "team_performance", LABEL
     )
 
 

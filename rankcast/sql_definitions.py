@@ -9,6 +9,8 @@ from pathlib import Path
 _USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+DEFINED = frozenset(_FILES)
+
 
 def sql_definition(name: str) -> str:
     """Return the named statement, made self-contained over views named like the feeds."""
