@@ -1,5 +1,7 @@
 """Features from a driver's own earlier starts. Retirements count like any other result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,31 +15,40 @@ from rankcast.racing import LABEL, RACE
 RECENT_STARTS = 5
 FORM_SPAN = 5
 
+# The measures of form that are a mean over the recent starts, and what each is the mean of.
+_RECENT_MEANS = {
+    "driver_recent_form": LABEL,
+    "dnf_rate_last5": "dnf",
+    "avg_position_gain": "position_gain",
+    "driver_vs_field": "_to_field",
+    "teammate_delta": "_to_team",
+}
+_RELATIVE = ("driver_vs_field", "teammate_delta")
+FORM_MEASURES = (*_RECENT_MEANS, "weighted_finish_form")
+
 
 def with_driver_form(
     starts: DataFrame,
+    measures: Sequence[str] = FORM_MEASURES,
     landmarks: Landmarks | None = None,
     recent: int = RECENT_STARTS,
     span: float = FORM_SPAN,
 ) -> DataFrame:
-    """Add ``position_gain`` and six measures of form over the driver's previous starts.
-
-    All share one shuffle by driver, and Spark drops the ones that a job doesn't select.
-    """
-    to_team = F.when(F.isnotnull("team"), margin_to_mean(LABEL, (*RACE, "team")))
-    margins = starts.withColumns(
-        {"position_gain": places_gained(), "_to_field": margin_to_mean(LABEL), "_to_team": to_team}
-    )
-    past = History(margins, DRIVER_CAREER, landmarks)
-    form = past.with_columns(
-        driver_recent_form=past.mean(LABEL, recent),
-        dnf_rate_last5=past.mean("dnf", recent),
-        weighted_finish_form=past.decayed_mean(LABEL, span),
-        avg_position_gain=past.mean("position_gain", recent),
-        driver_vs_field=past.mean("_to_field", recent),
-        teammate_delta=past.mean("_to_team", recent),
-    )
-    snapped = {name: snap_to_zero(name) for name in ("driver_vs_field", "teammate_delta")}
+    """Add ``position_gain`` and the chosen measures of form, which share one shuffle by driver."""
+    relative = [name for name in measures if name in _RELATIVE]
+    per_start = {"position_gain": places_gained()}
+    if relative:
+        per_start["_to_field"] = margin_to_mean(LABEL)
+        per_start["_to_team"] = F.when(F.isnotnull("team"), margin_to_mean(LABEL, (*RACE, "team")))
+    past = History(starts.withColumns(per_start), DRIVER_CAREER, landmarks)
+
+    def measure(name: str) -> Column:
+        if name == "weighted_finish_form":
+            return past.decayed_mean(LABEL, span)
+        return past.mean(_RECENT_MEANS[name], recent)
+
+    form = past.with_columns(**{name: measure(name) for name in measures})
+    snapped = {name: snap_to_zero(name) for name in relative}
     return form.withColumns(snapped).drop("_to_field", "_to_team")
 
 

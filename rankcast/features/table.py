@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from rankcast.features import drivers, qualifying, teams
 from rankcast.features.timelines import start_landmarks
 from rankcast.operators.blocks import Landmarks
-from rankcast.racing import RACE
+from rankcast.racing import BASE_FEATURES, RACE
 from rankcast.sources.schemas import FEATURE_TABLE
 
 
@@ -14,25 +14,29 @@ def with_features(
     gaps: DataFrame,
     point_in_time: bool = False,
     landmarks: Landmarks | None = None,
+    base_only: bool = False,
 ) -> DataFrame:
-    """Add every feature that comes from results and qualifying.
+    """Add the features that come from results and qualifying, or only the base features.
 
     The steps are grouped by key, so the rows are shuffled once each by driver, team and race.
     With ``point_in_time`` the team features take their leak-free forms.
     """
     if landmarks is None:
         landmarks = start_landmarks(starts)
-    rows = qualifying.with_own_gap(starts, gaps)
-    rows = drivers.with_driver_points(drivers.with_driver_form(rows, landmarks), landmarks)
+    measures = [name for name in drivers.FORM_MEASURES if name in BASE_FEATURES or not base_only]
+    rows = drivers.with_driver_form(qualifying.with_own_gap(starts, gaps), measures, landmarks)
+    rows = drivers.with_driver_points(rows, landmarks)
     if point_in_time:
-        rows = rows.join(teams.point_in_time_teams(starts, landmarks), list(teams.TEAM_RACE), "left")
+        by_team = teams.point_in_time_teams(starts, landmarks)
+        rows = rows.join(by_team, list(teams.TEAM_RACE), "left")
     else:
-        rows = teams.with_team_points(teams.with_team_performance(rows, landmarks), landmarks)
-        rows = teams.with_team_standing(rows)
-    return qualifying.with_filled_gap(drivers.with_driver_standing(rows)).drop("was_filled")
+        rows = teams.with_team_performance(rows, landmarks)
+        if not base_only:
+            rows = teams.with_team_standing(teams.with_team_points(rows, landmarks))
+    return drivers.with_driver_standing(qualifying.with_filled_gap(rows)).drop("was_filled")
 
 
-def feature_table(
+def feature_rows(
     starts: DataFrame,
     gaps: DataFrame,
     weather: DataFrame,

@@ -9,12 +9,13 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 Landmarks = Sequence[Mapping[str, object]]
 
+BLOCK = "_block"
 ROWS_PER_LANDMARK = 4096
 MAX_LANDMARKS = 32_768
 LANDMARKS_PER_BLOCK = 8
@@ -54,40 +55,51 @@ def draw_landmarks(
     return [row.asDict() for row in drawn.collect()]
 
 
-def block_number(rows: DataFrame, timeline: Timeline, landmarks: Landmarks) -> Column | None:
-    """Each row's block, or None if no key is large.
-
-    The blocks of large keys are numbered from 1 along their timelines. All other rows get 0.
-    """
-    starts = _block_starts(landmarks, timeline)
-    if not starts:
-        return None
-    shape = ArrayType(rows.select(*timeline.columns).schema)
-    cuts = F.sort_array(F.from_json(F.lit(json.dumps(starts, default=str)), shape))
-
-    def advance(found: Column, stride: Column) -> Column:
-        passed = F.get(cuts, found + stride - 1) <= F.struct(*timeline.columns)
-        return F.when(passed, found + stride).otherwise(found)
-
-    def if_own_key(found: Column) -> Column:
-        same = F.lit(True)
-        for key in timeline.keys:
-            same &= F.get(cuts, found - 1)[key].eqNullSafe(F.col(key))
-        return F.when(same, found).otherwise(0)
-
-    halving_strides = [2**power for power in reversed(range(len(starts).bit_length()))]
-    return F.aggregate(F.lit(halving_strides), F.lit(0), advance, if_own_key)
-
-
-def _block_starts(landmarks: Landmarks, timeline: Timeline) -> list[dict]:
-    """Where the blocks of the large keys begin. A start without order columns opens its key."""
-    by_key = defaultdict(set)
-    for landmark in landmarks:
-        key = tuple(landmark[name] for name in timeline.keys)
-        by_key[key].add(tuple(landmark[name] for name in timeline.order))
-    return [
-        dict(zip(timeline.columns, key + position))
-        for key, positions in by_key.items()
-        if len(positions) > LANDMARKS_PER_BLOCK
-        for position in [(), *sorted(positions)[LANDMARKS_PER_BLOCK::LANDMARKS_PER_BLOCK]]
-    ]
+class Blocks:
+    """The blocks of a timeline. False if no key is large enough to be cut."""
+
+    def __init__(self, timeline: Timeline, landmarks: Landmarks):
+        by_key = defaultdict(set)
+        for landmark in landmarks:
+            key = tuple(landmark[name] for name in timeline.keys)
+            by_key[key].add(tuple(landmark[name] for name in timeline.order))
+        self._timeline = timeline
+        # A start without order columns sorts before every row of its key.
+        self._starts = [
+            dict(zip(timeline.columns, key + position))
+            for key, positions in by_key.items()
+            if len(positions) > LANDMARKS_PER_BLOCK
+            for position in [(), *sorted(positions)[LANDMARKS_PER_BLOCK::LANDMARKS_PER_BLOCK]]
+        ]
+
+    def __bool__(self) -> bool:
+        return bool(self._starts)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``: rising from 1 along the timelines of the large keys, and 0 elsewhere."""
+        keys, columns = self._timeline.keys, self._timeline.columns
+        shape = ArrayType(rows.select(*columns).schema)
+        starts = F.sort_array(F.from_json(F.lit(json.dumps(self._starts, default=str)), shape))
+        position, found = F.struct(*columns), F.col(BLOCK)
+
+        # A binary search with one projection per step, as a lambda wouldn't be compiled.
+        rows = rows.withColumn(BLOCK, F.lit(0))
+        for power in reversed(range(len(self._starts).bit_length())):
+            passed = F.get(starts, found + (2**power - 1)) <= position
+            rows = rows.withColumn(BLOCK, found + F.when(passed, 2**power).otherwise(0))
+
+        own_key = F.lit(True)
+        for key in keys:
+            own_key &= F.get(starts, found - 1)[key].eqNullSafe(F.col(key))
+        return rows.withColumn(BLOCK, F.when(own_key, found).otherwise(0))
+
+    def of_large_keys(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of the large keys, with their ``BLOCK``."""
+        # Filters on single columns can reach the scan, where they skip most other keys.
+        for key in self._timeline.keys:
+            values = {start[key] for start in self._starts}
+            wanted = F.col(key).isin(sorted(values - {None}))
+            rows = rows.where(wanted | F.isnull(key) if None in values else wanted)
+        # The generator stands in for a filter, into which Spark would inline the whole search.
+        assigned = self.assign(rows)
+        return assigned.withColumn(BLOCK, F.explode(F.array_remove(F.array(BLOCK), 0)))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.operators.blocks import MAX_LANDMARKS, Timeline, block_number, draw_landmarks
+from rankcast.operators.blocks import BLOCK, MAX_LANDMARKS, Blocks, Timeline, draw_landmarks
 
 FOLDS = 5
 RACE_ORDER = ("season", "round", "league_id", "driver")
@@ -23,15 +23,14 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = RACE_
     """
     wanted = _LANDMARKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     landmarks = draw_landmarks(rows, order, spacing=1, at_most=min(wanted, MAX_LANDMARKS))
-    block = block_number(rows, Timeline((), tuple(order)), landmarks)
-    blocked = rows.withColumn("_block", F.lit(0) if block is None else block)
+    blocked = Blocks(Timeline((), tuple(order)), landmarks).assign(rows)
 
-    sizes = dict(blocked.groupBy("_block").count().collect())
+    sizes = dict(blocked.groupBy(BLOCK).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     *offsets, total = accumulate(in_order, initial=0)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_block]")
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1
-    numbered = blocked.withColumn("row_index", offset + in_block).drop("_block")
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{BLOCK}]")
+    in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) - 1
+    numbered = blocked.withColumn("row_index", offset + in_block).drop(BLOCK)
 
     size, larger = divmod(total, folds)
     first_rows = [fold * size + min(fold, larger) for fold in range(1, folds)]

@@ -11,9 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankcast.operators.blocks import Landmarks, Timeline, block_number, draw_landmarks
+from rankcast.operators.blocks import BLOCK, Blocks, Landmarks, Timeline, draw_landmarks
 
-_BLOCK = "_block"
 _BORROWED = "_borrowed"
 
 
@@ -45,12 +44,13 @@ class History:
             landmarks = draw_landmarks(rows, timeline.columns)
         self._rows = rows
         self._timeline = timeline
-        self._block = block_number(rows, timeline, landmarks)
-        blocks = [] if self._block is None else [_BLOCK]
-        self._window = Window.partitionBy(*timeline.keys, *blocks).orderBy(*timeline.order)
+        self._blocks = Blocks(timeline, landmarks)
+        self._partition = (*timeline.keys, BLOCK) if self._blocks else timeline.keys
+        self._window = Window.partitionBy(*self._partition).orderBy(*timeline.order)
         self._reach = 0
         self._borrowed_columns: set[str] = set()
         self._totals: dict[str, Column] = {}
+        self._helpers: dict[str, Column] = {}
 
     def previous(self, column: str) -> Column:
         self._borrow(column, 1)
@@ -73,35 +73,45 @@ class History:
         return F.avg(column).over(self._recent(column, last))
 
     def decayed_mean(self, column: str, span: float) -> Column:
-        """The exponentially weighted mean of all earlier rows, exact to double precision."""
-        rate = decay_rate(span)
-        frame = self._recent(column, decay_reach(span))
-        values = F.collect_list(F.coalesce(column, F.lit(math.nan))).over(frame)
-
-        def step(sums: Column, value: Column) -> Column:
-            total = sums[0] * rate + F.nanvl(value, F.lit(0.0))
-            weight = sums[1] * rate + (~F.isnan(value)).cast("double")
-            return F.array(total, weight)
-
-        start = F.array(F.lit(0.0), F.lit(0.0))
-        return F.aggregate(values, start, step, lambda sums: F.try_divide(sums[0], sums[1]))
+        """The exponentially weighted mean of all earlier rows, exact to double precision.
+
+        Each row first sums a short stretch before it, and then the sums of whole stretches. So a
+        reach of 100 rows takes 20 terms, and no weight can overflow in a long history.
+        """
+        rate, stretch = decay_rate(span), math.ceil(math.sqrt(decay_reach(span)))
+        self._borrow(column, stretch**2)
+        sums = []
+        for value in (f"coalesce(double(`{column}`), 0D)", f"double(`{column}` IS NOT NULL)"):
+            helper = f"_stretch_{len(self._helpers)}"
+            self._helpers[helper] = self._decayed_sum(value, rate, range(1, stretch + 1))
+            sums.append(self._decayed_sum(helper, rate, range(0, stretch**2, stretch)))
+        return F.try_divide(*sums)
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows with ``columns`` added."""
-        if self._block is None:
-            return self._rows.withColumns(columns)
-        rows = self._rows.withColumns({_BLOCK: self._block, _BORROWED: F.lit(False)})
-        split = rows.where(F.col(_BLOCK) > 0)
+        rows = self._in_blocks() if self._blocks else self._rows
+        if self._helpers:
+            rows = rows.withColumns(self._helpers)
+        rows = rows.withColumns(columns)
+        if self._blocks:
+            rows = rows.where(~F.col(_BORROWED)).drop(BLOCK, _BORROWED, *self._totals)
+        return rows.drop(*self._helpers)
+
+    def _in_blocks(self) -> DataFrame:
+        rows = self._blocks.assign(self._rows).withColumn(_BORROWED, F.lit(False))
+        large = self._blocks.of_large_keys(self._rows)
         if self._totals:
             # One row per block, and the number of landmarks bounds the number of blocks.
-            rows = rows.join(F.broadcast(self._opening_totals(split)), _BLOCK, "left")
+            rows = rows.join(F.broadcast(self._opening_totals(large)), BLOCK, "left")
         if self._reach:
-            rows = rows.unionByName(self._borrowed_rows(split), allowMissingColumns=True)
-        return (
-            rows.withColumns(columns)
-            .where(~F.col(_BORROWED))
-            .drop(_BLOCK, _BORROWED, *self._totals)
-        )
+            rows = rows.unionByName(self._borrowed_rows(large), allowMissingColumns=True)
+        return rows
+
+    def _decayed_sum(self, value: str, rate: float, ages: range) -> Column:
+        partition = f"PARTITION BY {_listed(self._partition)}" if self._partition else ""
+        window = f"OVER ({partition} ORDER BY {_listed(self._timeline.order)})"
+        terms = (f"{rate**age!r}D * lag({value}, {age}, 0D) {window}" for age in ages)
+        return F.expr(" + ".join(terms))
 
     def _borrow(self, column: str, rows: int) -> None:
         self._borrowed_columns.add(column)
@@ -113,7 +123,7 @@ class History:
 
     def _running(self, total: Callable[[Column], Column], value: Column) -> Column:
         earlier = self._window.rowsBetween(Window.unboundedPreceding, -1)
-        if self._block is None:
+        if not self._blocks:
             return F.coalesce(total(value).over(earlier), F.lit(0))
         opening = f"_opening_{len(self._totals)}"
         self._totals[opening] = total(value)
@@ -121,31 +131,33 @@ class History:
         in_block = total(F.when(~F.col(_BORROWED), value)).over(earlier)
         return F.coalesce(opening, F.lit(0)) + F.coalesce(in_block, F.lit(0))
 
-    def _opening_totals(self, split: DataFrame) -> DataFrame:
+    def _opening_totals(self, large: DataFrame) -> DataFrame:
         """Per block, the totals of all earlier blocks of its key."""
         keys = self._timeline.keys
         earlier = (
-            Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         )
         return (
-            split.groupBy(*keys, _BLOCK)
+            large.groupBy(*keys, BLOCK)
             .agg(*(total.alias(name) for name, total in self._totals.items()))
-            .select(_BLOCK, *(F.sum(name).over(earlier).alias(name) for name in self._totals))
+            .select(BLOCK, *(F.sum(name).over(earlier).alias(name) for name in self._totals))
         )
 
-    def _borrowed_rows(self, split: DataFrame) -> DataFrame:
+    def _borrowed_rows(self, large: DataFrame) -> DataFrame:
         """Copies of each block's last rows, addressed to the later blocks that can see them."""
         timeline = self._timeline
         columns = [*timeline.columns, *sorted(self._borrowed_columns - set(timeline.columns))]
-        backwards = Window.partitionBy(_BLOCK).orderBy(*map(F.desc, timeline.order))
-        last_rows = (
-            split.select(*columns, _BLOCK, F.row_number().over(backwards).alias("_from_end"))
-            .where(F.col("_from_end") <= self._reach)
-        )
+        backwards = Window.partitionBy(BLOCK).orderBy(*map(F.desc, timeline.order))
+        numbered = large.select(*columns, BLOCK, F.row_number().over(backwards).alias("_from_end"))
+        last_rows = numbered.where(F.col("_from_end") <= self._reach)
         following = (
             Window.partitionBy(*timeline.keys).orderBy(*timeline.order).rowsBetween(1, self._reach)
         )
-        readers = F.array_remove(F.collect_set(_BLOCK).over(following), F.col(_BLOCK))
+        readers = F.array_remove(F.collect_set(BLOCK).over(following), F.col(BLOCK))
         return last_rows.withColumn("_readers", readers).select(
-            *columns, F.explode("_readers").alias(_BLOCK), F.lit(True).alias(_BORROWED)
+            *columns, F.explode("_readers").alias(BLOCK), F.lit(True).alias(_BORROWED)
         )
+
+
+def _listed(names: tuple[str, ...]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

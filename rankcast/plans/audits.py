@@ -107,7 +107,7 @@ def feature_null_audit(
     spark: SparkSession, data_dir: str, *, feature_table: str | None = None
 ) -> DataFrame:
     """Count the missing values in each column of the feature table, and in total."""
-    return missing_values(load_features(spark, data_dir, feature_table, weather=True))
+    return missing_values(load_features(spark, data_dir, feature_table, whole=True))
 
 
 def team_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def feature_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> Da
     """The first rows of each league's feature table in race order."""
     starts = load_starts(spark, data_dir)
     landmarks = start_landmarks(starts)
-    features = with_team_performance(with_driver_form(starts, landmarks), landmarks)
+    form = with_driver_form(starts, ["driver_recent_form"], landmarks)
+    features = with_team_performance(form, landmarks)
     # On its own, this window is limited inside each task before a league's rows come together.
     # Stacked on the feature windows, Spark would move it below them and lose that limit.
     in_race_order = Window.partitionBy("league_id").orderBy("season", "round", "driver")

@@ -116,7 +116,8 @@ def target_encodings_point_in_time(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _driver_form(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return drivers.with_driver_form(load_starts(spark, data_dir)).select(*START, *columns)
+    measures = [name for name in columns if name in drivers.FORM_MEASURES]
+    return drivers.with_driver_form(load_starts(spark, data_dir), measures).select(*START, *columns)
 
 
 def _filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

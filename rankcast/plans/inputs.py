@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.features.design import base_design, extended_design
-from rankcast.features.table import with_features
+from rankcast.features.table import feature_rows, with_features
 from rankcast.operators.cleaning import current_starts
 from rankcast.operators.sessions import qualifying_gaps, race_weather, scheduled_races
 from rankcast.racing import (
@@ -13,7 +13,6 @@ from rankcast.racing import (
     COLLECTED_SEASONS,
     DEFAULT_SPLIT,
     LABEL,
-    RACE,
     START,
     SeasonSplit,
 )
@@ -42,13 +41,13 @@ def load_features(
     data_dir: str,
     feature_table: str | None = None,
     *,
-    weather: bool = False,
+    whole: bool = False,
     point_in_time: bool = False,
     seasons: Sequence[int] = COLLECTED_SEASONS,
 ) -> DataFrame:
     """The feature table stored at ``feature_table``, or else its rows derived from the feeds.
 
-    The weather feed is read only on request, as no model uses it.
+    Only the base features are derived, unless the ``whole`` table is asked for.
     """
     if feature_table:
         table = StoredTable(spark, feature_table, FEATURE_TABLE)
@@ -57,11 +56,11 @@ def load_features(
         return table.read()
     races = load_races(spark, data_dir, seasons)
     gaps = qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), races)
-    rows = with_features(load_starts(spark, data_dir), gaps, point_in_time)
-    if weather:
-        conditions = race_weather(read_feed(spark, data_dir, "weather_samples"), races)
-        return rows.join(conditions, list(RACE), "left").select(*FEATURE_TABLE.names)
-    return rows
+    starts = load_starts(spark, data_dir)
+    if not whole:
+        return with_features(starts, gaps, point_in_time, base_only=True)
+    weather = race_weather(read_feed(spark, data_dir, "weather_samples"), races)
+    return feature_rows(starts, gaps, weather, point_in_time)
 
 
 def stored_features(

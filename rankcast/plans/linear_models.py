@@ -148,7 +148,7 @@ def forward_feature_selection(
     candidates: Sequence[str] = CANDIDATES,
 ) -> DataFrame:
     """Add features one at a time, keeping those that lower validation error and lose no rows."""
-    features = load_features(spark, data_dir, feature_table, weather=True, seasons=split.seasons)
+    features = load_features(spark, data_dir, feature_table, whole=True, seasons=split.seasons)
     rows = training_rows(modelling_rows(with_circuit_record(features), split))
     rows = materialize(rows.select(*candidates, LABEL, "split", "weight"))
     return small_table(

@@ -57,7 +57,7 @@ def live_position_estimates(
     pace, as far as the laps of the training seasons show that it should. A late lap revises its
     race. Name ``race_laps`` as the ``lap_feed`` where that feed exists; it has the same columns.
     """
-    features = load_features(spark, data_dir, weather=True, point_in_time=True, seasons=split.seasons)
+    features = load_features(spark, data_dir, whole=True, point_in_time=True, seasons=split.seasons)
     features = materialize(features.select(*START, *BASE_FEATURES, LABEL, "dnf", "is_wet_race"))
     known = modelling_rows(features, split)
     entries = _entries(features, Linear().fit(TrainingSet(known)))
