@@ -61,105 +61,136 @@ def descend(tree: Tree, bins: np.ndarray, depth: int) -> list[np.ndarray]:
     path = [np.zeros(count, np.intp)]
     for _ in range(depth):
         node = path[-1]
-        path.append(tree.child[node] + (bins.take(lines[node] + columns) > tree.threshold[node]))
+        goes_right = bins.take(lines.take(node) + columns) > tree.threshold.take(node)
+        path.append(tree.child.take(node) + goes_right)
     return path
 
 
 def boosted_trees(cells: Cells, settings: TreeSettings) -> Iterator[tuple[Tree, np.ndarray]]:
     """Yield each tree with the cells' predictions so far. The first tree includes the mean."""
     random = np.random.default_rng(settings.seed)
-    features = len(cells.bins)
+    features = np.arange(len(cells.bins))
+    candidates = _Candidates(cells.bins, features)
     mean = cells.total.sum() / cells.weight.sum()
     predicted = np.full(len(cells.rows), mean)
     for number in range(settings.trees):
-        sample = cells._replace(total=cells.total - predicted * cells.weight)
+        amounts = np.array([cells.total - predicted * cells.weight, cells.weight, cells.rows])
         if settings.subsample < 1:
-            sample = _with_rows(sample, random.binomial(cells.rows, settings.subsample))
-        chosen = np.arange(features)
+            amounts *= random.binomial(cells.rows, settings.subsample) / cells.rows
         if settings.feature_share < 1:
-            wanted = max(round(features * settings.feature_share), 1)
-            chosen = np.sort(random.choice(features, wanted, replace=False))
-        tree, leaf = _grow(sample._replace(bins=cells.bins[chosen]), settings)
+            wanted = max(round(len(features) * settings.feature_share), 1)
+            candidates = _Candidates(cells.bins, np.sort(random.permutation(features)[:wanted]))
+        tree, leaf = _grow(candidates, amounts, settings)
         step = tree.value * settings.learning_rate
-        predicted = predicted + step[leaf]
-        value = step + mean if number == 0 else step
-        yield tree._replace(feature=chosen[tree.feature], value=value), predicted
+        predicted = predicted + step.take(leaf)
+        yield tree._replace(value=step + mean if number == 0 else step), predicted
 
 
 def bagged_trees(cells: Cells, settings: TreeSettings) -> Iterator[Tree]:
     """Yield trees on bootstrap samples, drawn like MLlib's as a Poisson count of rows."""
     random = np.random.default_rng(settings.seed)
+    features = np.arange(len(cells.bins))
+    amounts = np.array([cells.total, cells.weight, cells.rows])
     for _ in range(settings.trees):
         drawn = random.poisson(cells.rows)
-        sample = _with_rows(cells, drawn if drawn.any() else cells.rows)
-        present = np.flatnonzero(sample.rows)
-        yield _grow(Cells(*(part.take(present, axis=-1) for part in sample)), settings)[0]
-
-
-def _with_rows(cells: Cells, rows: np.ndarray) -> Cells:
-    share = rows / cells.rows
-    return Cells(cells.bins, rows, cells.weight * share, cells.total * share)
-
-
-def _grow(cells: Cells, settings: TreeSettings) -> tuple[Tree, np.ndarray]:
-    """Grow one tree level by level, and return it with the leaf of each cell."""
-    widths = cells.bins.max(axis=1) + 1
-    usable = np.flatnonzero(widths >= min(widths.max(), 2))
-    first_slot = np.cumsum(widths[usable]) - widths[usable]
-    owner = np.repeat(np.arange(len(usable)), widths[usable])
-    slots = cells.bins[usable] + first_slot[:, None]
-    amounts = [cells.total, cells.weight] + [cells.rows] * (settings.min_leaf_rows > 1)
-    amounts = [np.tile(amount.astype(float), len(usable)) for amount in amounts]
-
-    count = len(cells.rows)
-    columns, node, nodes, offset, levels = np.arange(count), np.zeros(count, np.intp), 1, 0, []
-    for _ in range(settings.max_depth):
-        index = (slots + node * len(owner)).ravel()
-        left, whole = [], []
-        for amount in amounts:
-            running = np.bincount(index, amount, nodes * len(owner)).reshape(nodes, -1).cumsum(1)
-            whole.append(running[:, widths[usable[0]] - 1, None])
-            left.append(running - whole[-1] * owner)
-        slot, gain = _best_splits(left, whole, settings)
-
-        # A node that doesn't split lives on as a single node of the next level.
-        children = 1 + (gain > 0)
+        share = drawn / cells.rows if drawn.any() else np.ones(len(drawn))
+        candidates = _Candidates(cells.bins.compress(share > 0, axis=1), features)
+        yield _grow(candidates, (amounts * share).compress(share > 0, axis=1), settings)[0]
+
+
+class _Candidates:
+    """The splits open to a tree: one per bin of each of ``features``, laid side by side."""
+
+    def __init__(self, bins: np.ndarray, features: np.ndarray):
+        widths = bins.max(axis=1) + 1
+        features = features[widths[features] >= min(widths[features].max(), 2)]
+        first = widths[features].cumsum() - widths[features]
+        owner = np.repeat(np.arange(len(features)), widths[features])
+        self.bins = bins
+        self.feature = features[owner]
+        self.threshold = np.arange(len(owner)) - first[owner]
+        self._own = bins[features] + first[:, None]
+        self._features_before = owner.astype(float)
+
+    def left_sums(self, amounts, cells: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+        """Per amount, node and candidate, the sum over those ``cells`` that would go left."""
+        index = self._own.take(cells, axis=1)
+        index += node * len(self.feature)
+        repeated = amounts.take(cells, axis=1)[:, None].repeat(len(index), axis=1)
+        size = nodes * len(self.feature)
+        sums = np.array([np.bincount(index.ravel(), line.ravel(), size) for line in repeated])
+        running = sums.reshape(len(amounts), nodes, -1).cumsum(axis=2)
+        running -= running[:, :, -1:] / len(index) * self._features_before
+        return running
+
+
+def _grow(
+    candidates: _Candidates, amounts: np.ndarray, settings: TreeSettings
+) -> tuple[Tree, np.ndarray]:
+    """Grow one tree level by level, and return it with the leaf of each cell.
+
+    ``amounts`` holds the total, weight and rows of each cell. A node that doesn't split lives on
+    as a single node of the next level, so all leaves lie on the last one.
+    """
+    amounts = amounts if settings.min_leaf_rows > 1 else amounts[:2]
+    count = amounts.shape[1]
+    cells, node = np.arange(count), np.zeros(count, np.intp)
+    left = candidates.left_sums(amounts, cells, node, 1)
+    least_weight = settings.min_leaf_weight * (1 - 1e-6) + _ROUNDING * left[1, 0, -1]
+    levels, first_node, nodes = [], 0, 1
+    for depth in range(1, settings.max_depth + 1):
+        best, gain = _best_splits(left, least_weight, settings)
+        splits = gain > 0
+        if not splits.any():
+            break
+        children = 1 + splits
         child = children.cumsum() - children
-        feature = usable[owner[slot]]
-        threshold = np.where(gain > 0, slot - first_slot[owner[slot]], _NO_SPLIT)
-        value = _leaf_value(whole[0][:, 0], whole[1][:, 0], settings)
-        offset += nodes
-        levels.append((feature, threshold, offset + child, value, gain))
-        node = child[node] + (cells.bins.take((feature * count)[node] + columns) > threshold[node])
-        nodes = children.sum()
-
-    total, weight = (np.bincount(node, amount, nodes) for amount in (cells.total, cells.weight))
-    unused, own = np.zeros(nodes, np.intp), offset + np.arange(nodes)
-    levels.append((unused, unused + _NO_SPLIT, own, _leaf_value(total, weight, settings), unused))
-    return Tree(*map(np.concatenate, zip(*levels))), offset + node
-
-
-def _best_splits(left: list, whole: list, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the slot that removes the most squared error, and that gain; 0 if none does."""
-    right = [both - one for both, one in zip(whole, left)]
-    least_weight = settings.min_leaf_weight * (1 - 1e-9) + _ROUNDING * whole[1]
-    allowed = np.minimum(left[1], right[1]) > least_weight
+        feature = candidates.feature[best]
+        threshold = np.where(splits, candidates.threshold[best], _NO_SPLIT)
+        first_node, nodes = first_node + nodes, child[-1] + children[-1]
+        levels.append((feature, threshold, first_node + child, gain, *left[:2, :, -1].copy()))
+
+        parent = node
+        bins = candidates.bins.take((feature * count).take(parent) + cells)
+        node = child.take(parent) + (bins > threshold.take(parent))
+        if depth < settings.max_depth:
+            # Only the lighter child of each split is counted. The other is what remains.
+            lighter = child + (2 * left[1, np.arange(len(best)), best] > left[1, :, -1])
+            counted = np.flatnonzero(node == np.where(splits, lighter, -1).take(parent))
+            number = splits.cumsum() - 1
+            sums = candidates.left_sums(amounts, counted, number[parent[counted]], number[-1] + 1)
+            left = left.repeat(children, axis=1)
+            left[:, (2 * child + 1 - lighter)[splits]] -= sums
+            left[:, lighter[splits]] = sums
+
+    none = np.zeros(nodes, np.intp)
+    leaves = (np.bincount(node, amount, nodes) for amount in amounts[:2])
+    levels.append((none, none + _NO_SPLIT, first_node + np.arange(nodes), none * 0.0, *leaves))
+    feature, threshold, child, gain, total, weight = map(np.concatenate, zip(*levels))
+    value = _shrunk(total, settings.l1) / np.maximum(weight + settings.l2, _ROUNDING)
+    return Tree(feature, threshold, child, value, gain), first_node + node
+
+
+def _best_splits(
+    left: np.ndarray, least_weight: float, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the candidate that removes most squared error, and that gain; 0 if none does."""
+    right = left[:, :, -1:] - left
+    smaller = np.minimum(left[1:], right[1:])
+    barred = smaller[0] <= least_weight
     if settings.min_leaf_rows > 1:
-        allowed &= np.minimum(left[2], right[2]) >= settings.min_leaf_rows
+        barred |= smaller[1] < settings.min_leaf_rows - 0.5
 
-    def removed(side: list) -> np.ndarray:
-        return _shrunk(side[0], settings.l1) ** 2 / (side[1] + (settings.l2 + _ROUNDING))
+    def removed(side: np.ndarray) -> np.ndarray:
+        return np.square(_shrunk(side[0], settings.l1)) / (side[1] + (settings.l2 + _ROUNDING))
 
-    with np.errstate(divide="ignore", invalid="ignore"):
-        after = np.where(allowed, removed(left) + removed(right), 0.0)
-    slot = after.argmax(axis=1)
-    best, before = after[np.arange(len(slot)), slot], removed(whole)[:, 0]
-    return slot, np.where(best > before * (1 + 1e-9) + _ROUNDING, best - before, 0.0)
-
-
-def _leaf_value(total: np.ndarray, weight: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    return _shrunk(total, settings.l1) / np.maximum(weight + settings.l2, _ROUNDING)
+    after = removed(left)
+    before = after[:, -1] * (1 + 1e-9) + _ROUNDING
+    after += removed(right)
+    np.putmask(after, barred, 0.0)
+    best = after.argmax(axis=1)
+    return best, np.maximum(after[np.arange(len(best)), best] - before, 0.0)
 
 
 def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:
-    return total - np.clip(total, -l1, l1) if l1 else total
+    return total - np.minimum(np.maximum(total, -l1), l1) if l1 else total
