@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankcast.features.encodings import with_encodings, with_point_in_time_encodings
 from rankcast.features.qualifying import with_normalised_gap
+from rankcast.features.timelines import start_landmarks
 from rankcast.functions.numbers import places_gained
 from rankcast.operators.blocks import Landmarks
 from rankcast.operators.cleaning import finishers
@@ -46,8 +47,10 @@ def extended_design(
 
     The new features are computed on all finishers, before incomplete rows are dropped.
     """
+    if landmarks is None:
+        landmarks = start_landmarks(features)
     encode = with_point_in_time_encodings if point_in_time else with_encodings
-    extended = encode(with_normalised_gap(finishers(features)), landmarks)
+    extended = encode(with_normalised_gap(finishers(features), landmarks), landmarks)
     return modelling_rows(extended, split).select(
         *DESIGN_COLUMNS, *EXTRA_FEATURES, places_gained().alias(GAIN_LABEL)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankcast.features.timelines import DRIVER_AT_CIRCUIT, DRIVER_CAREER, DRIVER_SEASON
 from rankcast.functions.numbers import places_gained, snap_to_zero
 from rankcast.operators.blocks import Landmarks
-from rankcast.operators.fields import margin_to_mean, standing
+from rankcast.operators.fields import Fields
 from rankcast.operators.history import History, decay_rate, decay_reach
 from rankcast.racing import LABEL, RACE
 
@@ -23,24 +23,23 @@ _RECENT_MEANS = {
     "driver_vs_field": "_to_field",
     "teammate_delta": "_to_team",
 }
-_RELATIVE = ("driver_vs_field", "teammate_delta")
 FORM_MEASURES = (*_RECENT_MEANS, "weighted_finish_form")
 
 
 def with_driver_form(
     starts: DataFrame,
+    landmarks: Landmarks,
     measures: Sequence[str] = FORM_MEASURES,
-    landmarks: Landmarks | None = None,
     recent: int = RECENT_STARTS,
     span: float = FORM_SPAN,
 ) -> DataFrame:
     """Add ``position_gain`` and the chosen measures of form, which share one shuffle by driver."""
-    relative = [name for name in measures if name in _RELATIVE]
-    per_start = {"position_gain": places_gained()}
-    if relative:
-        per_start["_to_field"] = margin_to_mean(LABEL)
-        per_start["_to_team"] = F.when(F.isnotnull("team"), margin_to_mean(LABEL, (*RACE, "team")))
-    past = History(starts.withColumns(per_start), DRIVER_CAREER, landmarks)
+    rows = starts.withColumn("position_gain", places_gained())
+    if "driver_vs_field" in measures:
+        rows = _with_margin(rows, landmarks, "_to_field", RACE)
+    if "teammate_delta" in measures:
+        rows = _with_margin(rows, landmarks, "_to_team", (*RACE, "team"))
+    past = History(rows, DRIVER_CAREER, landmarks)
 
     def measure(name: str) -> Column:
         if name == "weighted_finish_form":
@@ -48,27 +47,37 @@ def with_driver_form(
         return past.mean(_RECENT_MEANS[name], recent)
 
     form = past.with_columns(**{name: measure(name) for name in measures})
-    snapped = {name: snap_to_zero(name) for name in relative}
+    margins = [name for name in ("driver_vs_field", "teammate_delta") if name in measures]
+    snapped = {name: snap_to_zero(name) for name in margins}
     return form.withColumns(snapped).drop("_to_field", "_to_team")
 
 
+def _with_margin(
+    starts: DataFrame, landmarks: Landmarks, name: str, group: Sequence[str]
+) -> DataFrame:
+    """Add the finish less the mean of the group, itself included; null if its last key is."""
+    means = Fields(landmarks, group).with_aggregates(starts, **{name: F.avg(LABEL)})
+    return means.withColumn(name, F.when(F.isnotnull(group[-1]), F.col(LABEL) - F.col(name)))
+
+
 def points_so_far(past: History) -> Column:
     """Points of the earlier rows. A row that follows missing points gets 0; then the sum resumes."""
     return F.when(past.previous("points").isNull(), 0.0).otherwise(past.sum("points"))
 
 
-def with_driver_points(starts: DataFrame, landmarks: Landmarks | None = None) -> DataFrame:
+def with_driver_points(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add ``driver_points_before_race``, the championship points that a driver brings along."""
     past = History(starts, DRIVER_SEASON, landmarks)
     return past.with_columns(driver_points_before_race=points_so_far(past))
 
 
-def with_driver_standing(starts: DataFrame) -> DataFrame:
+def with_driver_standing(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add ``driver_standings_pos``, the rank of those points among the race's starters."""
-    return starts.withColumn("driver_standings_pos", standing("driver_points_before_race"))
+    most_first = -F.col("driver_points_before_race")
+    return Fields(landmarks).with_standing(starts, "driver_standings_pos", most_first)
 
 
-def with_circuit_record(starts: DataFrame, landmarks: Landmarks | None = None) -> DataFrame:
+def with_circuit_record(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add the number of earlier ``visits`` to the circuit and their ``circuit_avg_finish``."""
     at_known_circuit = F.when(F.isnotnull("circuit"), F.col(LABEL))
     past = History(starts.withColumn("_finish", at_known_circuit), DRIVER_AT_CIRCUIT, landmarks)

@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import snap_to_zero
-from rankcast.operators.fields import filled_with_median, z_score
+from rankcast.operators.blocks import Landmarks
+from rankcast.operators.fields import Fields
 from rankcast.racing import START
 
+_GAP = "gap_to_pole"
+
 
 def with_own_gap(starts: DataFrame, gaps: DataFrame) -> DataFrame:
     """Add each starter's ``gap_to_pole``; null without a timed lap."""
-    return starts.join(gaps.select(*START, "gap_to_pole"), list(START), "left")
+    return starts.join(gaps.select(*START, _GAP), list(START), "left")
 
 
-def with_filled_gap(starts: DataFrame) -> DataFrame:
+def with_filled_gap(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Fill missing gaps with the median among the race's starters, marked in ``was_filled``."""
-    filled = starts.withColumn("_filled", filled_with_median("gap_to_pole"))
-    was_filled = F.isnull("gap_to_pole") & F.isnotnull("_filled")
-    marked = filled.withColumns({"gap_to_pole": F.col("_filled"), "was_filled": was_filled})
-    return marked.drop("_filled")
-
-
-def with_normalised_gap(rows: DataFrame) -> DataFrame:
-    """Add ``gap_to_pole_norm``, a z-score within the race, so that circuits compare."""
-    scored = rows.withColumn("gap_to_pole_norm", z_score("gap_to_pole"))
-    return scored.withColumn("gap_to_pole_norm", snap_to_zero("gap_to_pole_norm"))
+    filled = {
+        _GAP: F.coalesce(_GAP, "_median"),
+        "was_filled": F.isnull(_GAP) & F.isnotnull("_median"),
+    }
+    with_median = Fields(landmarks).with_median(starts, "_median", _GAP)
+    return with_median.withColumns(filled).drop("_median")
+
+
+def with_normalised_gap(rows: DataFrame, landmarks: Landmarks) -> DataFrame:
+    """Add ``gap_to_pole_norm``, a z-score within the race; 0 throughout a race without spread."""
+    race = {
+        "_mean": F.avg(_GAP),
+        "_deviation": F.stddev_samp(_GAP),
+        "_least": F.min(_GAP),
+        "_most": F.max(_GAP),
+    }
+    z_score = snap_to_zero(F.try_divide(F.col(_GAP) - F.col("_mean"), "_deviation"))
+    normalised = F.when(F.col("_most") > F.col("_least"), z_score).otherwise(0.0)
+    described = Fields(landmarks).with_aggregates(rows, **race)
+    return described.withColumn("gap_to_pole_norm", normalised).drop(*race)

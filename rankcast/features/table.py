@@ -24,7 +24,7 @@ def with_features(
     if landmarks is None:
         landmarks = start_landmarks(starts)
     measures = [name for name in drivers.FORM_MEASURES if name in BASE_FEATURES or not base_only]
-    rows = drivers.with_driver_form(qualifying.with_own_gap(starts, gaps), measures, landmarks)
+    rows = drivers.with_driver_form(qualifying.with_own_gap(starts, gaps), landmarks, measures)
     rows = drivers.with_driver_points(rows, landmarks)
     if point_in_time:
         by_team = teams.point_in_time_teams(starts, landmarks)
@@ -32,8 +32,9 @@ def with_features(
     else:
         rows = teams.with_team_performance(rows, landmarks)
         if not base_only:
-            rows = teams.with_team_standing(teams.with_team_points(rows, landmarks))
-    return drivers.with_driver_standing(qualifying.with_filled_gap(rows)).drop("was_filled")
+            rows = teams.with_team_standing(teams.with_team_points(rows, landmarks), landmarks)
+    rows = qualifying.with_filled_gap(rows, landmarks).drop("was_filled")
+    return drivers.with_driver_standing(rows, landmarks)
 
 
 def feature_rows(

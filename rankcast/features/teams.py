@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rankcast.features import timelines
 from rankcast.features.drivers import points_so_far
 from rankcast.operators.blocks import Landmarks
-from rankcast.operators.fields import standing
+from rankcast.operators.fields import Fields
 from rankcast.operators.history import History
 from rankcast.racing import LABEL, RACE
 
@@ -21,22 +21,23 @@ TEAM_FEATURES = ("team_performance", "team_points_before_race", "constructor_sta
 
 
 def with_team_performance(
-    starts: DataFrame, landmarks: Landmarks | None = None, recent: int = RECENT_RESULTS
+    starts: DataFrame, landmarks: Landmarks, recent: int = RECENT_RESULTS
 ) -> DataFrame:
     """Add the mean finish of the team's previous rows, ordered by driver first and then by time."""
     past = History(starts, timelines.TEAM_BY_DRIVER, landmarks)
     return past.with_columns(team_performance=for_teams(past.mean(LABEL, recent)))
 
 
-def with_team_points(starts: DataFrame, landmarks: Landmarks | None = None) -> DataFrame:
+def with_team_points(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add ``team_points_before_race``, summed over the team's earlier rows of the season."""
     past = History(starts, timelines.TEAM_SEASON_STARTS, landmarks)
     return past.with_columns(team_points_before_race=for_teams(points_so_far(past)))
 
 
-def with_team_standing(rows: DataFrame) -> DataFrame:
+def with_team_standing(rows: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add ``constructor_standings_pos``, the rank of those points among the race's rows."""
-    return rows.withColumn("constructor_standings_pos", standing("team_points_before_race"))
+    most_first = -F.col("team_points_before_race")
+    return Fields(landmarks).with_standing(rows, "constructor_standings_pos", most_first)
 
 
 def race_totals(starts: DataFrame, *groups: str) -> DataFrame:
@@ -47,11 +48,9 @@ def race_totals(starts: DataFrame, *groups: str) -> DataFrame:
 
 
 def point_in_time_teams(
-    starts: DataFrame, landmarks: Landmarks | None = None, recent: int = RECENT_RESULTS
+    starts: DataFrame, landmarks: Landmarks, recent: int = RECENT_RESULTS
 ) -> DataFrame:
     """The three team features from strictly earlier races, one row per race and team."""
-    if landmarks is None:
-        landmarks = timelines.start_landmarks(starts)
     totals = race_totals(starts.dropna(subset="team"), "team")
     past = History(totals, timelines.TEAM_RACES, landmarks)
     form = past.with_columns(
@@ -59,7 +58,7 @@ def point_in_time_teams(
     )
     season = History(form, timelines.TEAM_SEASON_RACES, landmarks)
     points = season.with_columns(team_points_before_race=season.sum("points"))
-    return with_team_standing(points).select(*TEAM_RACE, *TEAM_FEATURES)
+    return with_team_standing(points, landmarks).select(*TEAM_RACE, *TEAM_FEATURES)
 
 
 def for_teams(value: Column) -> Column:

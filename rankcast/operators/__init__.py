@@ -1 +1 @@
-"""Functions from DataFrame to DataFrame. They read and write nothing themselves."""
+"""Functions from DataFrame to DataFrame."""

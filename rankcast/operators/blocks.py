@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -93,13 +93,17 @@ class Blocks:
             own_key &= F.get(starts, found - 1)[key].eqNullSafe(F.col(key))
         return rows.withColumn(BLOCK, F.when(own_key, found).otherwise(0))
 
-    def of_large_keys(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of the large keys, with their ``BLOCK``."""
-        # Filters on single columns can reach the scan, where they skip most other keys.
+    def may_be_large(self) -> Column:
+        """True for all large keys and few others. It tests single columns, so it reaches scans."""
+        condition = F.lit(True)
         for key in self._timeline.keys:
             values = {start[key] for start in self._starts}
-            wanted = F.col(key).isin(sorted(values - {None}))
-            rows = rows.where(wanted | F.isnull(key) if None in values else wanted)
+            listed = F.col(key).isin(sorted(values - {None}))
+            condition &= listed | F.isnull(key) if None in values else listed
+        return condition
+
+    def of_large_keys(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of the large keys, with their ``BLOCK``."""
+        assigned = self.assign(rows.where(self.may_be_large()))
         # The generator stands in for a filter, into which Spark would inline the whole search.
-        assigned = self.assign(rows)
         return assigned.withColumn(BLOCK, F.explode(F.array_remove(F.array(BLOCK), 0)))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import as_column
-from rankcast.operators.fields import finishing_order
+from rankcast.operators.blocks import Landmarks
+from rankcast.operators.fields import Fields
 from rankcast.operators.statistics import histogram
 from rankcast.racing import LABEL, RACE, START
 
@@ -34,17 +35,18 @@ def scored_rows(predictions: DataFrame, models: Mapping[str, str]) -> DataFrame:
     return predictions.unpivot([*START, "grid_position", LABEL], scores, "model", "score")
 
 
-def with_rank_errors(scored: DataFrame) -> DataFrame:
+def with_rank_errors(scored: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add each model's ``predicted_position`` and its signed ``rank_error`` and ``abs_error``."""
-    ranked = scored.withColumn("predicted_position", finishing_order("score", (*RACE, "model")))
+    ranked = Fields(landmarks, (*RACE, "model")).with_order(scored, "predicted_position", "score")
     error = F.col("predicted_position") - F.col(LABEL)
     return ranked.withColumns({"rank_error": error, "abs_error": F.abs(error)})
 
 
 def with_race_order(predictions: DataFrame, score: str = "prediction") -> DataFrame:
     """For one model's rows, add ``predicted_position`` and the ``race_mae`` of that order."""
-    ranked = predictions.withColumn("predicted_position", finishing_order(score))
-    return ranked.withColumn("race_mae", mae("predicted_position").over(Window.partitionBy(*RACE)))
+    races = Fields.of(predictions)
+    ranked = races.with_order(predictions, "predicted_position", score)
+    return races.with_aggregates(ranked, race_mae=mae("predicted_position"))
 
 
 def error_summary(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

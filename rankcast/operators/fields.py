@@ -1,45 +1,102 @@
-"""Comparing a car with the rest of its field.
+"""Comparing a row with the rest of its field: by default, a car with the others in its race.
 
-These windows hold one race in one task. They are for tables that were already reduced to one row
-per car, so a group is as large as a starting grid, whatever the size of the league or the feed.
+An ordinary field is handled by one window. Where the landmarks show a field too crowded for one
+task, its rows get the same values from partial aggregates and running counts over blocks instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.functions.numbers import as_column
+from rankcast.operators.blocks import Blocks, Landmarks, Timeline, draw_landmarks
+from rankcast.operators.history import History
 from rankcast.racing import RACE
-
-
-def margin_to_mean(value: str, field: Sequence[str] = RACE) -> Column:
-    """The value minus the mean of the field, the row itself included."""
-    return F.col(value) - F.avg(value).over(Window.partitionBy(*field))
-
-
-def gap_to_lowest(value: str, field: Sequence[str] = RACE) -> Column:
-    return F.col(value) - F.min(value).over(Window.partitionBy(*field))
-
-
-def filled_with_median(value: str, field: Sequence[str] = RACE) -> Column:
-    """The value, or else the field's exact, interpolated median."""
-    return F.coalesce(value, F.median(value).over(Window.partitionBy(*field)))
-
-
-def z_score(value: str, field: Sequence[str] = RACE) -> Column:
-    """Sample standard deviations from the field's mean; 0 throughout a field without spread."""
-    window = Window.partitionBy(*field)
-    varies = F.max(value).over(window) > F.min(value).over(window)
-    deviations = F.try_divide(margin_to_mean(value, field), F.stddev_samp(value).over(window))
-    return F.when(varies, deviations).otherwise(0.0)
-
-
-def standing(value: str, field: Sequence[str] = RACE, highest_first: bool = True) -> Column:
-    """1 plus the number of rows with a strictly better value; null for a null value."""
-    order = F.desc_nulls_last(value) if highest_first else F.asc_nulls_last(value)
-    return F.when(F.isnotnull(value), F.rank().over(Window.partitionBy(*field).orderBy(order)))
-
-
-def finishing_order(score: Column | str, field: Sequence[str] = RACE, ties: str = "driver") -> Column:
-    """The places 1 to n by ascending score, each given exactly once."""
-    return F.row_number().over(Window.partitionBy(*field).orderBy(F.asc_nulls_last(score), ties))
+from rankcast.session import materialize
+
+
+class Fields:
+    """The groups of rows with equal ``keys``. The ``landmarks`` must hold some of those columns."""
+
+    def __init__(self, landmarks: Landmarks, keys: Sequence[str] = RACE):
+        self._keys = tuple(keys)
+        self._window = Window.partitionBy(*keys)
+        known = tuple(key for key in keys if landmarks and key in landmarks[0])
+        numbered = [{**landmark, "_number": at} for at, landmark in enumerate(landmarks)]
+        self._crowded = Blocks(Timeline(known, ("_number",)), numbered)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str] = RACE) -> "Fields":
+        """The fields of rows that have one ``driver`` each, with landmarks drawn from them."""
+        return cls(draw_landmarks(rows, (*keys, "driver")), keys)
+
+    def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add the value of each aggregate function over the row's field."""
+
+        def spread(crowd: DataFrame) -> DataFrame:
+            named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+            return _attached(crowd, crowd.groupBy(*self._keys).agg(*named), self._keys)
+
+        windowed = {name: aggregate.over(self._window) for name, aggregate in aggregates.items()}
+        return self._added(rows, windowed, spread)
+
+    def with_median(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the field's exact median; for an even count, the mean of the middle two values."""
+
+        def spread(crowd: DataFrame) -> DataFrame:
+            levels = self._levels(crowd, F.col(value))
+            sizes = levels.groupBy(*self._keys).agg(F.sum("count").alias("_size"))
+            middle = _attached(levels, sizes, self._keys).where(
+                "2 * _below <= _size AND _size <= 2 * (_below + count)"
+            )
+            medians = middle.groupBy(*self._keys).agg(F.avg("_level").alias(name))
+            return _attached(crowd, medians, self._keys)
+
+        return self._added(rows, {name: F.median(value).over(self._window)}, spread)
+
+    def with_standing(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+        """Add 1 plus the number of rows with a strictly lower value; null for a null value."""
+        value = as_column(value)
+
+        def spread(crowd: DataFrame) -> DataFrame:
+            keys = (*self._keys, "_level")
+            standing = (F.col("_below") + 1).cast("int").alias(name)
+            levels = self._levels(crowd, value).select(*keys, standing)
+            return _attached(crowd.withColumn("_level", value), levels, keys).drop("_level")
+
+        rank = F.rank().over(self._window.orderBy(value.asc_nulls_last()))
+        return self._added(rows, {name: F.when(value.isNotNull(), rank)}, spread)
+
+    def with_order(self, rows: DataFrame, name: str, score: Column | str) -> DataFrame:
+        """Add the places 1 to n by ascending score, ties by driver. No score may be null."""
+
+        def spread(crowd: DataFrame) -> DataFrame:
+            scored = crowd.withColumn("_score", as_column(score))
+            ahead = History(scored, Timeline(self._keys, ("_score", "driver")))
+            return ahead.with_columns(**{name: (ahead.count() + 1).cast("int")}).drop("_score")
+
+        place = F.row_number().over(self._window.orderBy(score, "driver"))
+        return self._added(rows, {name: place}, spread)
+
+    def _added(
+        self, rows: DataFrame, windowed: dict[str, Column], spread: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if not self._crowded:
+            return rows.withColumns(windowed)
+        rows, crowded = materialize(rows), self._crowded.may_be_large()
+        ordinary = rows.where(~crowded.eqNullSafe(True)).withColumns(windowed)
+        return ordinary.unionByName(spread(rows.where(crowded)))
+
+    def _levels(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Per field and distinct value, the ``count`` of its rows and of those ``_below`` it."""
+        counts = rows.groupBy(*self._keys, value.alias("_level")).count().dropna(subset="_level")
+        lower = History(counts, Timeline(self._keys, ("_level",)))
+        return lower.with_columns(_below=lower.sum("count"))
+
+
+def _attached(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which null keys match, as they do in a window."""
+    key = F.struct(*keys)
+    keyed = values.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(keyed, "_key", "left").drop("_key")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import nan_to_null, seconds, snap_to_zero
-from rankcast.operators.fields import gap_to_lowest
 from rankcast.operators.versions import latest
 from rankcast.racing import COLLECTED_SEASONS, RACE, START
 
@@ -25,15 +24,18 @@ def best_laps(laps: DataFrame, lap_time: str = "lap_time_ms") -> DataFrame:
     return driven.groupBy(*START).agg(F.min(lap_time).alias("best_lap_ms"))
 
 
-def with_gap_to_pole(best: DataFrame) -> DataFrame:
-    """Add the seconds by which each best lap trails the fastest of its session."""
-    return best.withColumn("gap_to_pole", seconds(gap_to_lowest("best_lap_ms")))
+def with_gap_to_pole(best: DataFrame, races: DataFrame | None = None) -> DataFrame:
+    """Add the seconds by which each best lap trails its session's fastest, in all or some races."""
+    poles = best.groupBy(*RACE).agg(F.min("best_lap_ms").alias("_pole_ms"))
+    if races is not None:
+        poles = poles.join(races.select(*RACE), list(RACE))
+    gap = seconds(F.col("best_lap_ms") - F.col("_pole_ms"))
+    return best.join(poles, list(RACE)).withColumn("gap_to_pole", gap).drop("_pole_ms")
 
 
 def qualifying_gaps(laps: DataFrame, races: DataFrame) -> DataFrame:
     """Best lap and gap to pole of every driver who went out in one of ``races``."""
-    # An inner join stays above the aggregate, where Spark may push a semi join down to the laps.
-    return with_gap_to_pole(best_laps(laps).join(races.select(*RACE), list(RACE)))
+    return with_gap_to_pole(best_laps(laps), races)
 
 
 def weather_tallies(samples: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def team_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     with_team = starts.dropna(subset="team")
     by_row = teams.with_team_points(teams.with_team_performance(with_team, landmarks), landmarks)
     standings = _side_by_side_values(
-        teams.with_team_standing(by_row),
+        teams.with_team_standing(by_row, landmarks),
         teams.point_in_time_teams(starts, landmarks),
         teams.TEAM_RACE,
         teams.TEAM_FEATURES,

@@ -130,23 +130,19 @@ def selected_race_finishers(
 ) -> DataFrame:
     """One race's finishers and title per league: by default its newest season's first round."""
     starts = chosen_races(load_starts(spark, data_dir), league, season, round_number)
-    newest_first = F.struct(-F.col("season").cast("bigint"), "round")
-    selected = starts.groupBy("league_id").agg(
-        F.max("season").alias("season"), F.min_by("round", newest_first).alias("round")
-    )
-    title = F.min_by(race_title(), "driver").over(Window.partitionBy(*RACE))
-    return (
-        finishers(starts)
-        .join(selected, list(RACE), "left_semi")
-        .select(*START, title.alias("title"), "team", "grid_position", LABEL)
-    )
+    # The league's first row in this order lies in the selected race and gives it its title.
+    order = F.struct(-F.col("season").cast("bigint"), "round", "dnf", "driver")
+    first = F.min_by(F.struct("season", "round", race_title().alias("title")), order)
+    selected = starts.groupBy("league_id").agg(first.alias("race")).select("league_id", "race.*")
+    rows = finishers(starts).join(selected, list(RACE))
+    return rows.select(*START, "title", "team", "grid_position", LABEL)
 
 
 def feature_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> DataFrame:
     """The first rows of each league's feature table in race order."""
     starts = load_starts(spark, data_dir)
     landmarks = start_landmarks(starts)
-    form = with_driver_form(starts, ["driver_recent_form"], landmarks)
+    form = with_driver_form(starts, landmarks, ["driver_recent_form"])
     features = with_team_performance(form, landmarks)
     # On its own, this window is limited inside each task before a league's rows come together.
     # Stacked on the feature windows, Spark would move it below them and lose that limit.

@@ -9,6 +9,7 @@ from rankcast.functions.numbers import clip, percent_change
 from rankcast.models.base import TrainingSet
 from rankcast.models.linear import Linear
 from rankcast.operators import evaluation
+from rankcast.operators.blocks import draw_landmarks
 from rankcast.operators.forecasts import (
     newest_forecasts,
     score_matrix,
@@ -124,4 +125,6 @@ def ridge_blend(
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = newest_forecasts(read_feed(spark, data_dir, "forecast_log"))
-    return evaluation.with_rank_errors(scored_forecasts(forecasts, load_starts(spark, data_dir)))
+    starts = load_starts(spark, data_dir)
+    scored = scored_forecasts(forecasts, starts)
+    return evaluation.with_rank_errors(scored, draw_landmarks(starts, START))

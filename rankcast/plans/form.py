@@ -1,8 +1,13 @@
 """Single features for every start, for inspection or for use in other models."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.features import drivers, encodings, qualifying, teams
+from rankcast.features.timelines import start_landmarks
+from rankcast.operators.blocks import Landmarks
 from rankcast.operators.cleaning import finishers
 from rankcast.plans.inputs import load_gaps, load_starts
 from rankcast.racing import LABEL, START
@@ -26,6 +31,8 @@ __all__ = [
     "target_encodings_point_in_time",
 ]
 
+Step = Callable[[DataFrame, Landmarks], DataFrame]
+
 
 def driver_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finishing position over each starter's previous five starts."""
@@ -59,67 +66,84 @@ def teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's championship points before the race, and their rank among its starters."""
-    rows = drivers.with_driver_standing(drivers.with_driver_points(load_starts(spark, data_dir)))
+    rows = _derive(spark, data_dir, drivers.with_driver_points, drivers.with_driver_standing)
     return rows.select(*START, "driver_points_before_race", "driver_standings_pos")
 
 
 def circuit_avg_finish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean finish of each starter's earlier visits to the same circuit."""
-    rows = drivers.with_circuit_record(load_starts(spark, data_dir))
+    rows = _derive(spark, data_dir, drivers.with_circuit_record)
     return rows.select(*START, "circuit", "visits", "circuit_avg_finish")
 
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finish over the team's previous three rows, in the driver-first order of the models."""
-    rows = teams.with_team_performance(load_starts(spark, data_dir))
+    rows = _derive(spark, data_dir, teams.with_team_performance)
     return rows.select(*START, "team", LABEL, "team_performance")
 
 
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team's running points, counted start by start, and their rank among the starters."""
-    rows = teams.with_team_standing(teams.with_team_points(load_starts(spark, data_dir)))
+    rows = _derive(spark, data_dir, teams.with_team_points, teams.with_team_standing)
     return rows.select(*START, "team", "team_points_before_race", "constructor_standings_pos")
 
 
 def team_features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team form, points and standing per race and team, from strictly earlier races only."""
-    return teams.point_in_time_teams(load_starts(spark, data_dir))
+    return _derive(spark, data_dir, teams.point_in_time_teams)
 
 
 def qualifying_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's gap to pole, with the race's median where they set no time."""
-    return _filled_gaps(spark, data_dir).select(*START, "gap_to_pole", "was_filled")
+    rows = _derive(spark, data_dir, _gap_step(spark, data_dir))
+    return rows.select(*START, "gap_to_pole", "was_filled")
 
 
 def gap_to_pole_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finisher's gap to pole in standard deviations from the mean of the race's finishers."""
-    rows = qualifying.with_normalised_gap(finishers(_filled_gaps(spark, data_dir)))
-    return rows.select(*START, "gap_to_pole", "gap_to_pole_norm")
+    steps = (_gap_step(spark, data_dir), _only_finishers, qualifying.with_normalised_gap)
+    return _derive(spark, data_dir, *steps).select(*START, "gap_to_pole", "gap_to_pole_norm")
 
 
 def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finisher's driver and team as the mean of all their earlier finishes."""
-    rows = encodings.with_encodings(finishers(load_starts(spark, data_dir)))
+    rows = _derive(spark, data_dir, _only_finishers, encodings.with_encodings)
     return rows.select(*START, "team", "driver_target_enc", "team_target_enc")
 
 
 def intra_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each finisher's previous three finishes in the same season."""
-    rows = encodings.with_encodings(finishers(load_starts(spark, data_dir)))
+    rows = _derive(spark, data_dir, _only_finishers, encodings.with_encodings)
     return rows.select(*START, LABEL, "intra_season_form")
 
 
 def target_encodings_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encodings and their fill value, from strictly earlier races of the league only."""
-    rows = encodings.with_point_in_time_encodings(finishers(load_starts(spark, data_dir)))
+    rows = _derive(spark, data_dir, _only_finishers, encodings.with_point_in_time_encodings)
     return rows.select(*START, "prior_mean", *encodings.ENCODINGS)
 
 
+def _derive(spark: SparkSession, data_dir: str, *steps: Step) -> DataFrame:
+    rows = load_starts(spark, data_dir)
+    landmarks = start_landmarks(rows)
+    for step in steps:
+        rows = step(rows, landmarks)
+    return rows
+
+
 def _driver_form(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     measures = [name for name in columns if name in drivers.FORM_MEASURES]
-    return drivers.with_driver_form(load_starts(spark, data_dir), measures).select(*START, *columns)
+    rows = _derive(spark, data_dir, partial(drivers.with_driver_form, measures=measures))
+    return rows.select(*START, *columns)
+
+
+def _gap_step(spark: SparkSession, data_dir: str) -> Step:
+    def with_gap(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
+        own = qualifying.with_own_gap(starts, load_gaps(spark, data_dir))
+        return qualifying.with_filled_gap(own, landmarks)
+
+    return with_gap
 
 
-def _filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = qualifying.with_own_gap(load_starts(spark, data_dir), load_gaps(spark, data_dir))
-    return qualifying.with_filled_gap(rows)
+def _only_finishers(starts: DataFrame, _: Landmarks) -> DataFrame:
+    return finishers(starts)

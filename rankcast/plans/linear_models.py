@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankcast.features.design import in_split, modelling_rows, training_rows
 from rankcast.features.drivers import with_circuit_record
+from rankcast.features.timelines import start_landmarks
 from rankcast.models.base import TrainingSet
 from rankcast.models.linear import Linear, LinearModel, fit_per_group, group_prediction
 from rankcast.models.moments import Moments, moments_by
@@ -149,7 +150,8 @@ def forward_feature_selection(
 ) -> DataFrame:
     """Add features one at a time, keeping those that lower validation error and lose no rows."""
     features = load_features(spark, data_dir, feature_table, whole=True, seasons=split.seasons)
-    rows = training_rows(modelling_rows(with_circuit_record(features), split))
+    features = with_circuit_record(features, start_landmarks(features))
+    rows = training_rows(modelling_rows(features, split))
     rows = materialize(rows.select(*candidates, LABEL, "split", "weight"))
     return small_table(
         spark,

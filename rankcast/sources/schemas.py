@@ -73,7 +73,6 @@ FEEDS = {
 
 QUALIFYING_GAPS = schema(START_KEY, best_lap_ms=BIGINT, gap_to_pole=DOUBLE)
 RACE_WEATHER = schema(RACE_KEY, is_wet_race=INT, air_temp=DOUBLE)
-SKIPPED_SESSIONS = schema(RACE_KEY, reason=STRING)
 
 CLEANED_RESULTS = schema(
     START_KEY,

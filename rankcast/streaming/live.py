@@ -1,6 +1,6 @@
 """Estimating the finishing order lap by lap."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.features.design import modelling_rows
@@ -8,7 +8,9 @@ from rankcast.functions.numbers import clip
 from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import log_feature_weights
 from rankcast.models.linear import Linear, LinearModel
-from rankcast.operators.fields import finishing_order
+from rankcast.operators.blocks import Landmarks, Timeline, draw_landmarks
+from rankcast.operators.fields import Fields
+from rankcast.operators.history import History
 from rankcast.plans.inputs import load_features
 from rankcast.racing import (
     BASE_FEATURES,
@@ -39,7 +41,7 @@ LAP_ESTIMATES = schema(
 
 _LAP = (*START, "lap_number")
 _SAME_LAP = (*RACE, "lap_number")
-_SIGNALS = ("pre_race_estimate", "pace_pull", "early_pull", "wet_pull", "best_lap_pull")
+_SIGNALS = ("pre_race_estimate", "pace_pull", "early_pull", "wet_pull", "last_lap_pull")
 
 
 def live_position_estimates(
@@ -61,7 +63,7 @@ def live_position_estimates(
     features = materialize(features.select(*START, *BASE_FEATURES, LABEL, "dnf", "is_wet_race"))
     known = modelling_rows(features, split)
     entries = _entries(features, Linear().fit(TrainingSet(known)))
-    past_laps = lap_signals(read_feed(spark, data_dir, lap_feed), entries)
+    past_laps, _ = lap_signals(read_feed(spark, data_dir, lap_feed), entries)
     outcomes = known.select(*START, LABEL, "weight")
     model = Linear().fit(TrainingSet(past_laps.join(outcomes, list(START)), _SIGNALS))
     log_feature_weights("live estimate", model)
@@ -72,58 +74,49 @@ def live_position_estimates(
     def apply(arrived: DataFrame, batch: int) -> None:
         races = arrived.select(*RACE).distinct()
         laps = table.lookup(races).unionByName(arrived, allowMissingColumns=True)
-        table.replace(races, lap_estimates(lap_signals(laps, entries), model), batch)
+        table.replace(races, lap_estimates(laps, entries, model), batch)
 
     follow(stream_feed(spark, data_dir, lap_feed, pace.files_per_batch), apply, folder, pace)
     return table.read()
 
 
-def lap_signals(laps: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per timed lap of an entered car, how far the laps up to it pull on the pre-race estimate.
-
-    Repeats are reduced first, so a window holds at most the laps of one race.
-    """
+def lap_signals(laps: DataFrame, entries: DataFrame) -> tuple[DataFrame, Landmarks]:
+    """Per timed lap of an entered car, how far the laps up to it pull on the pre-race estimate."""
     timed = (
         laps.dropna(subset=["driver", "lap_time_ms"])
         .where("lap_number > 0")
         .groupBy(*_LAP)
         .agg(F.min("lap_time_ms").alias("lap_time_ms"))
-        .join(entries, list(START))
-    )
-    so_far = Window.partitionBy(*START).orderBy("lap_number")
-    paced = timed.withColumns(
-        {"_mean": F.avg("lap_time_ms").over(so_far), "_best": F.min("lap_time_ms").over(so_far)}
-    )
-    placed = paced.withColumns(
-        {
-            "running_position": finishing_order("_mean", _SAME_LAP),
-            "_best_lap_position": finishing_order("_best", _SAME_LAP),
-            "_cars": F.count("*").over(Window.partitionBy(*_SAME_LAP)),
-        }
     )
+    landmarks = draw_landmarks(timed, _LAP)
+    earlier = History(timed.join(entries, list(START)), Timeline(START, ("lap_number",)), landmarks)
+    mean_lap = (earlier.sum("lap_time_ms") + F.col("lap_time_ms")) / (earlier.count() + 1)
+
+    same_lap = Fields(landmarks, _SAME_LAP)
+    rows = same_lap.with_order(earlier.with_columns(_pace=mean_lap), "running_position", "_pace")
+    rows = same_lap.with_order(rows, "_last_lap_position", "lap_time_ms")
+    rows = same_lap.with_aggregates(rows, _cars=F.count("*"))
 
     def pull(position: str) -> Column:
         in_full_field = (F.col(position) - 0.5) * FIELD_SIZE / F.col("_cars") + 0.5
         return in_full_field - F.col("pre_race_estimate")
 
     on_pace = pull("running_position")
-    return placed.withColumns(
-        {
-            "pace_pull": on_pace,
-            "early_pull": on_pace / F.col("lap_number"),
-            "wet_pull": on_pace * F.col("is_wet_race"),
-            "best_lap_pull": pull("_best_lap_position"),
-        }
-    )
+    pulls = {
+        "pace_pull": on_pace,
+        "early_pull": on_pace / F.col("lap_number"),
+        "wet_pull": on_pace * F.col("is_wet_race"),
+        "last_lap_pull": pull("_last_lap_position"),
+    }
+    return rows.withColumns(pulls), landmarks
 
 
-def lap_estimates(signals: DataFrame, model: LinearModel) -> DataFrame:
+def lap_estimates(laps: DataFrame, entries: DataFrame, model: LinearModel) -> DataFrame:
+    signals, landmarks = lap_signals(laps, entries)
     estimate = clip(F.coalesce(model.prediction(), "pre_race_estimate"), 1, FIELD_SIZE)
-    return (
-        signals.withColumn("estimate", estimate)
-        .withColumn("estimated_position", finishing_order("estimate", _SAME_LAP))
-        .select(*LAP_ESTIMATES.names)
-    )
+    estimated = signals.withColumn("estimate", estimate)
+    placed = Fields(landmarks, _SAME_LAP).with_order(estimated, "estimated_position", "estimate")
+    return placed.select(*LAP_ESTIMATES.names)
 
 
 def _entries(features: DataFrame, model: LinearModel) -> DataFrame:

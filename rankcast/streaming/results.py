@@ -1,10 +1,11 @@
 """Tables that follow the stream of published results, copies and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.features.drivers import current_form
 from rankcast.operators.cleaning import newest_versions, result_versions
+from rankcast.operators.fields import Fields
 from rankcast.session import output_folder
 from rankcast.sources.feeds import stream_feed
 from rankcast.sources.schemas import (
@@ -96,30 +97,19 @@ def stream_championship_table(
         outcomes.merge(versions, newest_versions, batch)
         contenders = versions.select(*_CONTENDER).distinct()
         championships = versions.select(*_CHAMPIONSHIP).distinct()
+        # Rounded, so that the order in which points are added can't break a tie.
         changed = (
             outcomes.lookup(contenders)
             .where("started")
             .fillna({"points": 0.0})
             .groupBy(*_CONTENDER)
-            .agg(F.count("*").alias("starts"), F.sum("points").alias("points"))
+            .agg(F.count("*").alias("starts"), F.round(F.sum("points"), 9).alias("points"))
         )
         rivals = table.lookup(championships).join(contenders, list(_CONTENDER), "left_anti")
         totals = changed.unionByName(rivals.drop("standing"))
-        table.replace(championships, _with_standing(totals), batch)
+        fields = Fields.of(totals, _CHAMPIONSHIP)
+        ranked = fields.with_standing(totals, "standing", -F.col("points"))
+        table.replace(championships, ranked, batch)
 
     follow(stream_feed(spark, data_dir, "race_results", pace.files_per_batch), apply, folder, pace)
     return table.read()
-
-
-def _with_standing(totals: DataFrame) -> DataFrame:
-    """Rank through the distinct point totals, which stay few however many drivers take part."""
-    # Rounded, so that the order in which points were added can't break a tie.
-    totals = totals.withColumn("points", F.round("points", 9))
-    ahead = (
-        Window.partitionBy(*_CHAMPIONSHIP)
-        .orderBy(F.desc("points"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    standing = (1 + F.coalesce(F.sum("count").over(ahead), F.lit(0))).cast("int")
-    levels = totals.groupBy(*_CHAMPIONSHIP, "points").count().withColumn("standing", standing)
-    return totals.join(levels.drop("count"), [*_CHAMPIONSHIP, "points"])

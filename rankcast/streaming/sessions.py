@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankcast.operators.fields import standing
+from rankcast.operators.fields import Fields
 from rankcast.operators.sessions import add_tallies, best_laps, weather_tallies, with_gap_to_pole
 from rankcast.operators.sheets import newest_sheets, rate_sheets, rejected_sheets, sheet_results
 from rankcast.plans.inputs import load_races
@@ -76,8 +76,8 @@ def stream_qualifying_gaps(
     table = StoredTable(spark, f"{folder}/table", PROVISIONAL_ORDER)
 
     def reordered(laps: DataFrame) -> DataFrame:
-        gaps = with_gap_to_pole(best_laps(laps, "best_lap_ms"))
-        return gaps.withColumn("provisional_pos", standing("best_lap_ms", highest_first=False))
+        best = best_laps(laps, "best_lap_ms")
+        return Fields.of(best).with_standing(with_gap_to_pole(best), "provisional_pos", "best_lap_ms")
 
     def apply(laps: DataFrame, batch: int) -> None:
         table.merge(laps.select(*START, F.col("lap_time_ms").alias("best_lap_ms")), reordered, batch)

@@ -21,6 +21,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def unmerged_spark(spark):
+    """A session that doesn't merge small partitions, so that tests can see how rows spread."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_feeds():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -83,7 +83,7 @@ def test_teammates_share_the_point_in_time_features(spark):
 def test_encodings_skip_retirements_and_fill_with_the_overall_mean(spark):
     fill = 26 / 11
     assert_columns(
-        with_encodings(finishers(panel(spark))),
+        with_encodings(finishers(panel(spark)), []),
         driver_target_enc=[fill] * 4 + [2, 3, 4, 1, 2, 2, 3.5],
         team_target_enc=[fill, 1, fill, 3, 1.5, 3.5, 2.6667, 1.6667, 1.75, 2.75, 2.4],
         intra_season_form=[fill] * 4 + [2, 3, 4] + [fill] * 4,
@@ -92,7 +92,8 @@ def test_encodings_skip_retirements_and_fill_with_the_overall_mean(spark):
 
 def test_points_are_zero_once_after_a_missing_value_and_then_resume(spark):
     season = [(2024, at, "AAA", "X", 1, 1, p, 0, 0.0) for at, p in enumerate([10, None, 5, 1])]
-    assert_columns(with_driver_points(panel(spark, season)), driver_points_before_race=[0, 10, 0, 15])
+    points = with_driver_points(panel(spark, season), [])
+    assert_columns(points, driver_points_before_race=[0, 10, 0, 15])
 
 
 @pytest.mark.parametrize("point_in_time", [False, True])

@@ -78,11 +78,8 @@ def test_landmarks_of_other_rows_leave_empty_and_short_blocks_without_harm(spark
     assert_same_rows(rows_of(actual), list(by_brute_force(few)))
 
 
-def test_a_key_with_most_rows_is_spread_over_tasks(spark):
-    # So few bytes would otherwise be merged into one task, however well they are spread.
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(400_000).selectExpr("if(id % 10 = 0, id, -1) AS team", "id AS step")
+def test_a_key_with_most_rows_is_spread_over_tasks(unmerged_spark):
+    rows = unmerged_spark.range(400_000).selectExpr("if(id % 10 = 0, id, -1) AS team", "id AS step")
     past = History(rows, Timeline(("team",), ("step",)))
     numbered = past.with_columns(earlier=past.count()).withColumn("task", F.spark_partition_id())
     per_task = numbered.groupBy("task").agg(F.count("*"), F.max("earlier")).collect()

@@ -11,7 +11,7 @@ from rankcast.models.base import NoTrainingRows, TrainingSet
 from rankcast.models.boosting import Boosting
 from rankcast.models.cells import cell_totals, choose_binning
 from rankcast.models.mllib import Forest
-from rankcast.models.trees import Cells, TreeSettings, bagged_trees, bins_of, boosted_trees, descend
+from rankcast.models.trees import Cells, TreeSettings, bagged_trees, bins_of, descend
 from rankcast.session import materialize
 
 FEATURES = ("slope", "valley", "steps", "noise", "constant")
