@@ -11,7 +11,7 @@ from rankcast.jobs import JOBS
 from rankcast.plans.tree_models import single_model
 from rankcast.racing import SeasonSplit
 from rankcast.session import session_builder
-from rankcast.sources.sinks import store_parquet
+from rankcast.sources.sinks import store_csv, store_parquet
 from rankcast.streaming.runner import Pace
 
 
@@ -29,12 +29,19 @@ def _pace(text: str) -> Pace:
     return Pace(**json.loads(text))
 
 
+_SINKS = {"parquet": store_parquet, "csv": store_csv}
+_INPUTS = {"data_dir", "feature_table", "collected_dir", "merged_results", "results_csv", "report"}
+
 # How each parameter of a job is given on the command line.
 _OPTIONS = {
     "data_dir": {"help": "folder of the feeds"},
     "output_dir": {"help": "folder for what the job stores"},
     "feature_table": {"help": "stored feature table to use instead of the feeds"},
     "collected_dir": {"help": "folder with cleaned results, qualifying gaps and race weather"},
+    "merged_results": {"help": "stored table of merged results to use instead of the archive"},
+    "results_csv": {"help": "file with the series' raw results"},
+    "qualifying_csv": {"help": "file with the series' gaps to pole"},
+    "weather_csv": {"help": "file with the series' race weather"},
     "report": {"help": "stored report of best parameters"},
     "seasons": {"type": int, "nargs": "+", "help": "seasons to collect"},
     "split": {
@@ -56,6 +63,7 @@ _OPTIONS = {
     "grids": {"type": json.loads, "help": "JSON with one grid per model"},
     "ranges": {"type": json.loads, "help": 'JSON like {"boost_slow": {"l2": [0.1, 10, true]}}'},
     "trials": {"type": int, "help": "trials per model"},
+    "budgets": {"type": int, "nargs": "+", "help": "numbers of cells to compare"},
     "seed": {"type": int},
     "pace": {"type": _pace, "help": 'JSON like {"files_per_batch": 100, "every": "1 minute"}'},
     "lap_feed": {"choices": ("qualifying_laps", "race_laps")},
@@ -69,30 +77,37 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for option in _options_of(job):
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                required=option.kind is option.KEYWORD_ONLY and option.default is option.empty,
+                default=argparse.SUPPRESS,
+                **_OPTIONS[option.name],
+            )
         command.add_argument("--save", help="store the returned rows in a folder inside this one")
+        command.add_argument("--save-as", choices=_SINKS, default="parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    name, save = options.pop("job"), options.pop("save")
-    if options.keys().isdisjoint({"data_dir", "feature_table", "collected_dir", "report"}):
+    name, save, store = options.pop("job"), options.pop("save"), _SINKS[options.pop("save_as")]
+    if options.keys().isdisjoint(_INPUTS):
         parser.error(f"{name} needs an input, such as --data-dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rankcast").setLevel(logging.INFO)
 
     spark = session_builder(f"rankcast {name}").getOrCreate()
-    result = JOBS[name](spark, options.pop("data_dir", None), **options)
+    if "data_dir" in inspect.signature(JOBS[name]).parameters:
+        options.setdefault("data_dir", None)
+    result = JOBS[name](spark, **options)
     if save:
-        result = store_parquet(result, f"{save}/{name}_result")
+        result = store(result, f"{save}/{name}_result")
     result.show(truncate=40)
 
 
-def _options_of(job: Callable) -> list[str]:
-    names = list(inspect.signature(job).parameters)
-    if "options" in names:
-        return [name for name in _options_of(single_model) if name != "model"]
-    return names[1:]
+def _options_of(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    if "options" in parameters:
+        return [option for option in _options_of(single_model) if option.name != "model"]
+    return list(parameters.values())[1:]

@@ -61,7 +61,7 @@ def _with_margin(
 
 
 def points_so_far(past: History) -> Column:
-    """Points of the earlier rows. A row that follows missing points gets 0; then the sum resumes."""
+    """Points of the earlier rows. The row after missing points gets 0; then the sum resumes."""
     return F.when(past.previous("points").isNull(), 0.0).otherwise(past.sum("points"))
 
 
@@ -81,11 +81,15 @@ def with_circuit_record(starts: DataFrame, landmarks: Landmarks) -> DataFrame:
     """Add the number of earlier ``visits`` to the circuit and their ``circuit_avg_finish``."""
     at_known_circuit = F.when(F.isnotnull("circuit"), F.col(LABEL))
     past = History(starts.withColumn("_finish", at_known_circuit), DRIVER_AT_CIRCUIT, landmarks)
-    record = past.with_columns(visits=past.count("_finish"), circuit_avg_finish=past.mean("_finish"))
+    record = past.with_columns(
+        visits=past.count("_finish"), circuit_avg_finish=past.mean("_finish")
+    )
     return record.drop("_finish")
 
 
-def current_form(starts: DataFrame, recent: int = RECENT_STARTS, span: float = FORM_SPAN) -> DataFrame:
+def current_form(
+    starts: DataFrame, recent: int = RECENT_STARTS, span: float = FORM_SPAN
+) -> DataFrame:
     """One row per driver with the form that their next start would get.
 
     Only the last starts can matter, and Spark keeps just those of each driver before the shuffle.

@@ -41,7 +41,7 @@ def with_team_standing(rows: DataFrame, landmarks: Landmarks) -> DataFrame:
 
 
 def race_totals(starts: DataFrame, *groups: str) -> DataFrame:
-    """The number of ``cars`` and the sums of their ``places`` and ``points``, per race and group."""
+    """Per race and group, its ``cars`` and the sums of their ``places`` and ``points``."""
     return starts.groupBy(*RACE, *groups).agg(
         F.count("*").alias("cars"), F.sum(LABEL).alias("places"), F.sum("points").alias("points")
     )

@@ -17,7 +17,9 @@ from rankcast.plans import (
     form,
     full_run,
     linear_models,
+    model_checks,
     search_logs,
+    series_import,
     tree_models,
     tuning,
 )
@@ -27,6 +29,7 @@ JOB_MODULES = (
     full_run,
     collection,
     archive,
+    series_import,
     feature_store,
     form,
     audits,
@@ -38,6 +41,7 @@ JOB_MODULES = (
     tuning,
     search_logs,
     comparison,
+    model_checks,
     forecasters,
     sessions,
     results,

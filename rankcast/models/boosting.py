@@ -8,6 +8,7 @@ four times, however many trees and models are grown. ``Boosting.row_level`` give
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.models.base import TrainingSet
-from rankcast.models.cells import CELL, MAX_CELLS, Binning, cell_totals, choose_binning
+from rankcast.models.cells import CELL, Binning, cell_totals, choose_binning
 from rankcast.models.mllib import MllibRegressor
 from rankcast.models.trees import Tree, TreeSettings, bins_of, boosted_trees, descend, read_cells
 
@@ -81,7 +82,7 @@ class Boosting(TreeSettings):
     ``l1`` and ``l2`` penalise the values of its leaves.
     """
 
-    def fit(self, training: TrainingSet, max_cells: int = MAX_CELLS) -> BoostedModel:
+    def fit(self, training: TrainingSet, max_cells: int | None = None) -> BoostedModel:
         return fit_boosted([self], training, max_cells)[0]
 
     def restore(self, exported: dict, folder: str) -> BoostedModel:
@@ -107,7 +108,7 @@ class Boosting(TreeSettings):
 
 
 def fit_boosted(
-    learners: Sequence[Boosting], training: TrainingSet, max_cells: int = MAX_CELLS
+    learners: Sequence[Boosting], training: TrainingSet, max_cells: int | None = None
 ) -> list[BoostedModel]:
     """Fit several boosted models from one histogram, each in a task of its own."""
     binning = choose_binning(training, max_cells)
@@ -146,7 +147,8 @@ def fit_boosted(
 
 
 def predict_boosted(rows: DataFrame, models: Mapping[str, BoostedModel]) -> DataFrame:
-    """Add one column per model, for models that were fitted together and so share their bins."""
-    binning = next(iter(models.values())).binning
-    predictions = {column: model.cell_prediction() for column, model in models.items()}
-    return binning.with_cell(rows).withColumns(predictions).drop(CELL)
+    """Add one column per model. Models that were fitted together share the work of binning."""
+    for binning, alike in groupby(models.items(), key=lambda entry: entry[1].binning):
+        predictions = {column: model.cell_prediction() for column, model in alike}
+        rows = binning.with_cell(rows).withColumns(predictions).drop(CELL)
+    return rows

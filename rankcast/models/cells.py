@@ -6,7 +6,9 @@ and label total are all that a tree needs of them. Spark aggregates every traini
 cells in four passes, and any number of trees can then be grown without reading the rows again.
 
 The price is resolution. Each feature starts with up to 32 quantile bins. Where that gives more
-than ``max_cells`` cells, bins are merged pairwise, first on the features that move the label least.
+than ``max_cells`` cells, bins are merged pairwise, first on the features that move the label least;
+such a feature can end up with a single bin. The setting ``spark.rankcast.maxCells`` buys resolution
+back with fitting time.
 """
 
 import math
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.models.base import NoTrainingRows, TrainingSet
@@ -71,12 +73,18 @@ class Binning:
         return Binning(self.features, edges, codes)
 
 
-def choose_binning(training: TrainingSet, max_cells: int = MAX_CELLS) -> Binning:
+def cell_budget(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.rankcast.maxCells", str(MAX_CELLS)))
+
+
+def choose_binning(training: TrainingSet, max_cells: int | None = None) -> Binning:
     """The finest binning under which the rows occupy no more than about ``max_cells`` cells."""
     if training.moments.rows == 0:
         raise NoTrainingRows
+    max_cells = max_cells or cell_budget(training.rows.sparkSession)
     finest = _finest_binning(training)
-    always_enough = sum(codes[-1] for codes in finest.codes).bit_length() - int(math.log2(max_cells))
+    bits = sum(codes[-1] for codes in finest.codes).bit_length()
+    always_enough = bits - int(math.log2(max_cells))
     if training.moments.rows <= max_cells or always_enough <= 0:
         return finest
     occupied = (

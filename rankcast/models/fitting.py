@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rankcast.models.base import Learner, Model, TrainingSet
 from rankcast.models.boosting import BoostedModel, Boosting, fit_boosted, predict_boosted
+from rankcast.models.cells import cell_budget
 from rankcast.session import side_by_side
 from rankcast.sources.folders import Folder
 from rankcast.sources.sinks import describe
@@ -36,16 +37,11 @@ def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str,
 
 def predict_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's prediction as a column of its name, in one pass and without a shuffle."""
-    scored, waiting = rows, dict(models)
-    while waiting:
-        name, model = next(iter(waiting.items()))
-        if isinstance(model, BoostedModel):
-            alike = {n: m for n, m in waiting.items() if getattr(m, "binning", None) == model.binning}
-            scored = predict_boosted(scored, alike)
-        else:
-            alike = {name: model}
+    boosted = {name: model for name, model in models.items() if isinstance(model, BoostedModel)}
+    scored = predict_boosted(rows, boosted)
+    for name, model in models.items():
+        if name not in boosted:
             scored = model.predict(scored, name)
-        waiting = {n: m for n, m in waiting.items() if n not in alike}
     return scored.select(*rows.columns, *models)
 
 
@@ -63,7 +59,8 @@ class ModelStore:
         self._training = training
         columns = (*training.key, *training.features, training.label, "weight")
         checksum = F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
-        self._content = (columns, tuple(training.rows.agg(F.count("*"), checksum).first()))
+        digest = tuple(training.rows.agg(F.count("*"), checksum).first())
+        self._content = (columns, digest, cell_budget(training.rows.sparkSession))
 
     def fit_missing(self, learners: Mapping[str, Learner]) -> dict[str, Model]:
         """Fit and store those learners that have no stored model for these rows."""
@@ -72,7 +69,7 @@ class ModelStore:
             for name, learner in learners.items()
             if not self._folder.holds(self._file(name, learner))
         }
-        log.info("fitting %s, reusing %d stored models", list(missing), len(learners) - len(missing))
+        log.info("%d of %d models have to be fitted", len(missing), len(learners))
         models = fit_all(missing, self._training)
         for name, model in models.items():
             self._folder.add_json(self._file(name, learners[name]), model.export(self._path))

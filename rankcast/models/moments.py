@@ -24,7 +24,9 @@ class Moments:
     rows: int
 
     @classmethod
-    def unpack(cls, columns: Sequence[str], packed: Sequence[float] | float, rows: int) -> "Moments":
+    def unpack(
+        cls, columns: Sequence[str], packed: Sequence[float] | float, rows: int
+    ) -> "Moments":
         """From the array that ``product_sums`` aggregates."""
         upper = np.zeros((len(columns) + 1, len(columns) + 1))
         upper[np.triu_indices_from(upper)] = packed
@@ -60,7 +62,8 @@ class Moments:
         variances, directions = np.linalg.eigh(covariance[:-1, :-1] / np.outer(size, size))
         directions /= size[:, None]
         real = variances > _NO_VARIANCE
-        slopes = directions[:, real] @ (directions[:, real].T @ covariance[:-1, -1] / variances[real])
+        along = directions[:, real].T @ covariance[:-1, -1] / variances[real]
+        slopes = directions[:, real] @ along
         idle, _ = np.linalg.qr(directions[:, ~real])
         slopes -= idle @ (idle.T @ slopes)
         return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
@@ -74,7 +77,9 @@ def product_sums(columns: Sequence[str], weight: str = "weight") -> Column:
     return F.expr(f"transform(array({sums}), total -> coalesce(total, 0D))")
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], group: Column | str) -> dict[object, Moments]:
+def moments_by(
+    rows: DataFrame, columns: Sequence[str], group: Column | str
+) -> dict[object, Moments]:
     """The moments of each value of ``group``, which must have few values, like a fold number."""
     groups = rows.groupBy(group).agg(product_sums(columns), F.count("*")).collect()
     return {key: Moments.unpack(columns, packed, count) for key, packed, count in groups}

@@ -57,7 +57,8 @@ def select_forward(
         errors = dict(zip(possible, validation.agg(*map(error_with, possible)).first()))
         for candidate in upcoming:
             error = errors[(*kept, candidate)]
-            lost = nulls[candidate] + sum(m.rows for lacks, m in groups.items() if candidate in lacks)
+            lost = nulls[candidate]
+            lost += sum(moments.rows for lacks, moments in groups.items() if candidate in lacks)
             improves = None not in (error, best) and error < best - _LEAST_IMPROVEMENT
             keep = not steps or (improves and lost == 0)
             steps.append(Step(len(steps) + 1, candidate, lost, error, best, keep))

@@ -74,7 +74,9 @@ def error_histogram(ranked: DataFrame, bins: int = ERROR_BINS) -> DataFrame:
 
 def extreme_races(errors: DataFrame, count: int = 5) -> DataFrame:
     """Each model's ``count`` best and worst races. Spark keeps only that many per task."""
-    sides = errors.selectExpr("*", "stack(2, 'best', race_mae, 'worst', -race_mae) AS (side, rating)")
+    sides = errors.selectExpr(
+        "*", "stack(2, 'best', race_mae, 'worst', -race_mae) AS (side, rating)"
+    )
     return (
         sides.withColumn("place", place_by("rating", *RACE, within=("model", "side")))
         .where(F.col("place") <= count)

@@ -29,7 +29,7 @@ def with_gap_to_pole(best: DataFrame, races: DataFrame | None = None) -> DataFra
     poles = best.groupBy(*RACE).agg(F.min("best_lap_ms").alias("_pole_ms"))
     if races is not None:
         poles = poles.join(races.select(*RACE), list(RACE))
-    gap = seconds(F.col("best_lap_ms") - F.col("_pole_ms"))
+    gap = seconds(F.col("best_lap_ms").cast("double") - F.col("_pole_ms"))
     return best.join(poles, list(RACE)).withColumn("gap_to_pole", gap).drop("_pole_ms")
 
 

@@ -1,7 +1,7 @@
 """Distributions and correlations, each as a small table aggregated from all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +15,69 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) ->
     Returns ``bin`` (from 1), ``bin_start``, ``bin_end``, ``row_count`` and the ``mean``. Empty bins
     are included, and the last bin also takes the highest value.
     """
+    counts = _value_counts(rows, value, by)
     # Counting in halves keeps the edges whole when a single value is widened by 0.5 to each side.
-    widen = (F.col("low") == F.col("high")).cast("int")
-    first = 2 * F.col("low") - widen
-    extent = 2 * (F.col("high") - F.col("low") + widen)
-
-    def in_bin(tally: Column) -> Column:
-        below = F.call_function("div", (2 * tally["value"] - first) * bins, extent)
-        return F.when(F.least(below + 1, F.lit(bins)) == F.col("bin"), tally["count"]).otherwise(0)
+    widen = (F.min("value") == F.max("value")).cast("int")
+    axis = F.struct(
+        (2 * F.min("value") - widen).alias("start"),
+        (2 * (F.max("value") - F.min("value") + widen)).alias("length"),
+        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
+    )
+    axes = counts.groupBy(*by).agg(axis.alias("axis"))
+    counts = counts.join(axes, list(by)) if by else counts.withColumn("axis", axes.scalar())
+    own_bin = F.expr(f"int(least((2 * value - axis.start) * {bins} div axis.length + 1, {bins}))")
+    every_bin = _numbered(axes.where("axis.start IS NOT NULL"), "bin", 1, bins)
 
     def edge(number: Column) -> Column:
-        return (first * bins + number * extent) / (2 * bins)
-
-    return _numbered(_tallies(rows, value, by), "bin", 1, bins).select(
-        *by,
-        "bin",
-        edge(F.col("bin") - 1).alias("bin_start"),
-        edge(F.col("bin")).alias("bin_end"),
-        _sum_over_tallies(in_bin, "bigint").alias("row_count"),
-        "mean",
+        return (F.col("axis.start") * bins + number * F.col("axis.length")) / (2 * bins)
+
+    return (
+        counts.select(*by, own_bin.alias("bin"), "count")
+        .unionByName(every_bin.withColumn("count", F.lit(0)), allowMissingColumns=True)
+        .groupBy(*by, "bin")
+        .agg(F.sum("count").alias("row_count"), F.max("axis").alias("axis"))
+        .select(
+            *by,
+            "bin",
+            edge(F.col("bin") - 1).alias("bin_start"),
+            edge(F.col("bin")).alias("bin_end"),
+            "row_count",
+            "axis.mean",
+        )
     )
 
 
-def density_curve(rows: DataFrame, value: str, points: int, bins: int) -> DataFrame:
-    """Gaussian kernel density of the whole numbers in ``value``, with Scott's bandwidth.
+def density_curve(rows: DataFrame, position: str, points: int, bins: int) -> DataFrame:
+    """Gaussian kernel density of a ``position`` column, with Scott's bandwidth.
 
     Returns ``point`` (from 0), ``x``, ``density`` and the ``height`` that lays the curve over a
-    histogram with ``bins`` bins. There is no curve for fewer than two distinct values.
+    histogram with ``bins`` bins. There is no curve for fewer than two distinct positions.
     """
-    count, extent = F.col("count"), F.col("high") - F.col("low")
-    squares = _sum_over_tallies(lambda tally: tally["count"] * (tally["value"] - F.col("mean")) ** 2)
-    spread = (
-        _tallies(rows, value)
-        .where(extent > 0)
-        .withColumn("bandwidth", F.sqrt(squares / (count - 1)) * count**-0.2)
-    )
 
-    def kernel(tally: Column) -> Column:
-        distance = (F.col("x") - tally["value"]) / F.col("bandwidth")
-        return tally["count"] * F.exp(-(distance**2) / 2)
+    def summed(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(
+            "tallies", F.lit(0.0), lambda total, tally: total + tally["count"] * term(tally.value)
+        )
+
+    def kernel(value: Column) -> Column:
+        return F.exp(-(((F.col("x") - value) / F.col("bandwidth")) ** 2) / 2)
 
-    density = _sum_over_tallies(kernel) / (count * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    # No position exceeds 1,000 in size, so there are at most 2,001 tallies.
+    tallied = _value_counts(rows, position).agg(
+        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("tallies"),
+        F.min("value").alias("low"),
+        (F.max("value") - F.min("value")).alias("extent"),
+        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
+        F.sum("count").alias("count"),
+    )
+    count, extent = F.col("count"), F.col("extent")
+    deviation = F.sqrt(summed(lambda value: (value - F.col("mean")) ** 2) / (count - 1))
+    scale = count * F.col("bandwidth") * math.sqrt(2 * math.pi)
     curve = (
-        _numbered(spread, "point", 0, points - 1)
+        _numbered(tallied.where(extent > 0), "point", 0, points - 1)
+        .withColumn("bandwidth", deviation * count**-0.2)
         .withColumn("x", F.col("low") + F.col("point") * extent / (points - 1))
-        .withColumn("density", density)
+        .withColumn("density", summed(kernel) / scale)
     )
     return curve.select(
         "point",
@@ -135,7 +153,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 def quantile_estimates(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str]
 ) -> DataFrame:
-    """Per group, ``feature`` and ``pct``, an ``estimate`` within 0.05% in rank of the percentile."""
+    """Per group, ``feature`` and ``pct``, a percentile's ``estimate``, within 0.05% in rank."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], 2000)
     sketched = (
         rows.unpivot(list(by), list(columns), "feature", "value")
@@ -149,29 +167,9 @@ def quantile_estimates(
     )
 
 
-def _tallies(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with the count of each distinct value.
-
-    Positions and differences of positions have at most a few thousand distinct values.
-    """
-    values = rows.select(*by, F.col(value).cast("bigint").alias("value")).dropna(subset="value")
-    return (
-        values.groupBy(*by, "value")
-        .count()
-        .groupBy(*by)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("tallies"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
-            F.sum("count").alias("count"),
-        )
-        .dropna(subset="low")
-    )
-
-
-def _sum_over_tallies(term, kind: str = "double") -> Column:
-    return F.aggregate("tallies", F.lit(0).cast(kind), lambda total, tally: total + term(tally))
+def _value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    values = rows.select(*by, F.col(value).cast("bigint").alias("value")).dropna()
+    return values.groupBy(*by, "value").count()
 
 
 def _numbered(rows: DataFrame, name: str, first: int, last: int) -> DataFrame:

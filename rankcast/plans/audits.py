@@ -112,7 +112,8 @@ def feature_null_audit(
 
 def team_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per season how far the row-ordered team features are from their leak-free forms."""
-    starts = materialize(load_starts(spark, data_dir).select(*START, "team", LABEL, "points", "dnf"))
+    needed = (*START, "team", LABEL, "points", "dnf")
+    starts = materialize(load_starts(spark, data_dir).select(*needed))
     landmarks = start_landmarks(starts)
 
     with_team = starts.dropna(subset="team")

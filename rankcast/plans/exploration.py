@@ -85,11 +85,13 @@ def exploration_report(
     if not feature_table:
         features = materialize(features)
     scatter = features.groupBy("grid_position", LABEL).agg(F.count("*").alias("row_count"))
+    mean = features.agg(F.count("*").alias("starts"), F.avg(LABEL).alias("mean_finish"))
+    triangle = _correlation_triangle(features)
     charts = {
         "histogram": (_histogram(features), "bin", "row_count"),
-        "mean": (features.agg(F.avg(LABEL).alias("mean_finish")), F.lit(LABEL), "mean_finish"),
+        "mean": (mean, F.lit(LABEL), "mean_finish"),
         "density": (_density(features), "point", "height"),
-        "correlation": (_correlation_triangle(features), _pair("column_a", "column_b"), "correlation"),
+        "correlation": (triangle, _pair("column_a", "column_b"), "correlation"),
         "trend": (_trend(features), "point", "fitted_finish"),
         "scatter": (scatter, _pair("grid_position", LABEL), "row_count"),
     }
@@ -102,8 +104,8 @@ def exploration_report(
             F.col(amount).cast("double").alias("amount"),
         )
 
-    plotted = side_by_side(spark, (partial(publish, name, *chart) for name, chart in charts.items()))
-    return reduce(DataFrame.unionByName, plotted)
+    writes = (partial(publish, name, *chart) for name, chart in charts.items())
+    return reduce(DataFrame.unionByName, side_by_side(spark, writes))
 
 
 def race_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def prediction_matrix(
 
 
 def rank_within_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each forecaster's scores into an order of the race's finishers, with each one's error."""
+    """Turn each forecaster's scores into an order of the race's finishers, with their errors."""
     return _ranked(spark, data_dir).select(
         *START,
         "model",
@@ -101,7 +101,8 @@ def ridge_blend(
     is_fit, is_test = F.col("season") == split.validation, F.col("season") == split.test
     matrix = prediction_matrix(spark, data_dir, models=models).where(is_fit | is_test).dropna()
     matched = with_results(matrix, load_starts(spark, data_dir))
-    rows = materialize(matched.select("season", *scores, LABEL, F.when(is_fit, 1.0).alias("weight")))
+    weight = F.when(is_fit, 1.0).alias("weight")
+    rows = materialize(matched.select("season", *scores, LABEL, weight))
 
     training = TrainingSet(rows, scores)
     blends = [Linear(alpha).fit(training) for alpha in alphas]
@@ -119,7 +120,8 @@ def ridge_blend(
     return small_table(
         spark,
         lines,
-        "alpha int, term string, coefficient double, fit_rows bigint, fit_mae double, test_mae double",
+        "alpha int, term string, coefficient double, "
+        "fit_rows bigint, fit_mae double, test_mae double",
     )
 
 

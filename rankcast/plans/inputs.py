@@ -19,7 +19,7 @@ from rankcast.racing import (
 from rankcast.session import materialize
 from rankcast.sources.feeds import read_feed
 from rankcast.sources.schemas import FEATURE_TABLE
-from rankcast.sources.tables import StoredTable
+from rankcast.sources.tables import read_table
 
 
 def load_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def load_races(
 
 
 def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), load_races(spark, data_dir))
+    laps = read_feed(spark, data_dir, "qualifying_laps")
+    return qualifying_gaps(laps, load_races(spark, data_dir))
 
 
 def load_features(
@@ -50,10 +51,7 @@ def load_features(
     Only the base features are derived, unless the ``whole`` table is asked for.
     """
     if feature_table:
-        table = StoredTable(spark, feature_table, FEATURE_TABLE)
-        if not table.exists:
-            raise FileNotFoundError(f"no feature table is stored at {feature_table}")
-        return table.read()
+        return read_table(spark, feature_table, FEATURE_TABLE)
     races = load_races(spark, data_dir, seasons)
     gaps = qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), races)
     starts = load_starts(spark, data_dir)

@@ -46,7 +46,8 @@ def tuning_leaderboard(
 
 def store_report(report: DataFrame, path: str) -> DataFrame:
     """Write a parameter report as CSV, with its lists shown as ``[a, b, c]``."""
-    return _with_lists(store_csv(report.withColumn("values_tried", list_label("values_tried")), path))
+    as_text = report.withColumn("values_tried", list_label("values_tried"))
+    return _with_lists(store_csv(as_text, path))
 
 
 def _with_lists(stored: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Jobs around the random forest and the three boosted models."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.models.base import TrainingSet
+from rankcast.models.base import Model, TrainingSet
 from rankcast.models.fitting import ModelStore, fit_all, log_feature_weights
 from rankcast.models.presets import GRIDS, SINGLE_MODELS
 from rankcast.operators.cleaning import chosen_races
@@ -96,12 +98,14 @@ def feature_importance(
     return importance_table(spark, fit_all(learners, TrainingSet(design)))
 
 
-def importance_table(spark: SparkSession, models: dict) -> DataFrame:
+def importance_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
     rows = []
     for name, kind in IMPORTANCE_KINDS.items():
-        weights = models[name].split_counts() if kind == "splits" else models[name].feature_weights()
+        model = models[name]
+        weights = model.split_counts() if kind == "splits" else model.feature_weights()
         ranked = sorted(weights, key=lambda feature: (-weights[feature], feature))
-        rows += [(name, feature, kind, weights[feature], at) for at, feature in enumerate(ranked, 1)]
+        for place, feature in enumerate(ranked, 1):
+            rows.append((name, feature, kind, weights[feature], place))
     columns = "model string, feature string, kind string, importance double, place int"
     return small_table(spark, rows, columns)
 

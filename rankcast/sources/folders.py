@@ -25,6 +25,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def check_replaceable(self) -> None:
+        """Raise unless the folder is absent or holds nothing but the part files of a Spark job."""
+        foreign = [name for name in self.names() if not name.startswith("part-")]
+        if foreign:
+            raise FileExistsError(f"{self._root.toString()} holds {foreign[0]}, which no job wrote")
+
     def fingerprint(self, name: str) -> list[int]:
         """Size, file count and time of change of an entry, to tell whether it was rewritten."""
         summary = self._files.getContentSummary(self._path(name))

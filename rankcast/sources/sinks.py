@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rankcast.sources.csv_files import read_csv, write_csv
+from rankcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 
 def store_parquet(rows: DataFrame, path: str, **metrics: Column) -> DataFrame:
     """Replace the Parquet folder ``path``, log the aggregates ``metrics`` and return the copy."""
+    Folder(rows.sparkSession, path).check_replaceable()
     _write_and_report(rows, path, metrics, lambda out: out.write.mode("overwrite").parquet(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

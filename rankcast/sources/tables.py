@@ -23,6 +23,7 @@ class Layout:
 
 # A short season stays together, so that updating one league touches few files. A long one spreads.
 BY_RACE = Layout(("season",), ("league_id", "round div 64"))
+BY_LEAGUE_SEASON = Layout(("season",), ("league_id",))
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,9 @@ class StoredTable:
     Nothing is deleted, so earlier versions stay readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout = BY_RACE):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout = BY_RACE
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -69,7 +72,9 @@ class StoredTable:
         self._publish(rows, replaced=set(self._current.folders), batch=None)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
+        self, changes: DataFrame, combine: Callable[
+            [DataFrame], DataFrame
+        ], batch: int | None = None
     ) -> None:
         """Store what ``combine`` makes of the changes together with the rows stored beside them.
 
@@ -85,7 +90,8 @@ class StoredTable:
         if not self._has_applied(batch):
             parts = self._parts_of(keys)
             if parts:
-                rows = self._scan_parts(parts).join(keys, keys.columns, "left_anti").unionByName(rows)
+                kept = self._scan_parts(parts).join(keys, keys.columns, "left_anti")
+                rows = kept.unionByName(rows)
             self._publish(rows, parts, batch)
 
     def unused_folders(self) -> list[str]:
@@ -98,7 +104,8 @@ class StoredTable:
         return batch is not None and batch <= self._current.last_batch
 
     def _part(self) -> Column:
-        bucket = F.expr(f"pmod(xxhash64({', '.join(self._layout.hash_by)}), {self._current.buckets})")
+        hashed = F.xxhash64(*map(F.expr, self._layout.hash_by))
+        bucket = F.pmod(hashed, F.lit(self._current.buckets))
         return F.concat_ws("_", *self._layout.split_by, bucket).alias(_PART)
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
@@ -136,5 +143,13 @@ class StoredTable:
         self._current = version
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table that must have been stored before."""
+    table = StoredTable(spark, path, schema)
+    if not table.exists:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return table.read()
+
+
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"

@@ -9,9 +9,8 @@ from rankcast.operators.forecasts import with_results
 from rankcast.operators.versions import latest
 from rankcast.racing import LABEL, RACE, START
 from rankcast.session import output_folder
-from rankcast.sources.feeds import stream_feed
 from rankcast.sources.schemas import BIGINT, DOUBLE, INT, RACE_KEY, START_KEY, STRING, schema
-from rankcast.sources.tables import Layout, StoredTable
+from rankcast.sources.tables import BY_LEAGUE_SEASON, StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
 
 __all__ = ["stream_forecast_error"]
@@ -40,7 +39,6 @@ SEASON_ERRORS = schema(
 )
 
 _LEAGUE_SEASON = ("league_id", "season")
-_BY_LEAGUE_SEASON = Layout(("season",), ("league_id",))
 
 
 def stream_forecast_error(
@@ -53,8 +51,8 @@ def stream_forecast_error(
     """
     folder = f"{output_folder(spark, output_dir)}/live_forecast_errors"
     statements = StoredTable(spark, f"{folder}/statements", STATEMENTS)
-    race_errors = StoredTable(spark, f"{folder}/races", RACE_ERRORS, _BY_LEAGUE_SEASON)
-    table = StoredTable(spark, f"{folder}/table", SEASON_ERRORS, _BY_LEAGUE_SEASON)
+    race_errors = StoredTable(spark, f"{folder}/races", RACE_ERRORS, BY_LEAGUE_SEASON)
+    table = StoredTable(spark, f"{folder}/table", SEASON_ERRORS, BY_LEAGUE_SEASON)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         statements.merge(arrived, lambda rows: latest(rows, (*START, "model"), "version"), batch)
@@ -63,11 +61,12 @@ def stream_forecast_error(
         seasons = arrived.select(*_LEAGUE_SEASON).distinct()
         table.replace(seasons, _mean_errors(race_errors.lookup(seasons)), batch)
 
-    forecasts = stream_feed(spark, data_dir, "forecast_log", pace.files_per_batch).select(
+    forecasts = pace.read(spark, data_dir, "forecast_log").select(
         *START, "model", F.col("forecast_id").alias("version"), nan_to_null("score").alias("score")
     )
-    results = result_versions(stream_feed(spark, data_dir, "race_results", pace.files_per_batch))
-    results = results.select(*START, F.col("result_id").alias("version"), "grid_position", LABEL, "dnf")
+    results = result_versions(pace.read(spark, data_dir, "race_results")).select(
+        *START, F.col("result_id").alias("version"), "grid_position", LABEL, "dnf"
+    )
     follow(forecasts.unionByName(results, allowMissingColumns=True), apply, folder, pace)
     return table.read()
 

@@ -22,7 +22,7 @@ from rankcast.racing import (
     SeasonSplit,
 )
 from rankcast.session import materialize, output_folder
-from rankcast.sources.feeds import read_feed, stream_feed
+from rankcast.sources.feeds import read_feed
 from rankcast.sources.schemas import BIGINT, DOUBLE, INT, START_KEY, schema
 from rankcast.sources.tables import StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
@@ -76,7 +76,7 @@ def live_position_estimates(
         laps = table.lookup(races).unionByName(arrived, allowMissingColumns=True)
         table.replace(races, lap_estimates(laps, entries, model), batch)
 
-    follow(stream_feed(spark, data_dir, lap_feed, pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, lap_feed), apply, folder, pace)
     return table.read()
 
 

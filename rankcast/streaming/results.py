@@ -7,7 +7,6 @@ from rankcast.features.drivers import current_form
 from rankcast.operators.cleaning import newest_versions, result_versions
 from rankcast.operators.fields import Fields
 from rankcast.session import output_folder
-from rankcast.sources.feeds import stream_feed
 from rankcast.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -18,7 +17,7 @@ from rankcast.sources.schemas import (
     VERSIONED_RESULTS,
     schema,
 )
-from rankcast.sources.tables import Layout, StoredTable
+from rankcast.sources.tables import BY_LEAGUE_SEASON, Layout, StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
 
 __all__ = ["stream_clean_results", "stream_driver_form", "stream_championship_table"]
@@ -62,7 +61,7 @@ def stream_clean_results(
     def apply(results: DataFrame, batch: int) -> None:
         table.merge(result_versions(results), newest_versions, batch)
 
-    follow(stream_feed(spark, data_dir, "race_results", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "race_results"), apply, folder, pace)
     return table.read().where("started").drop("started")
 
 
@@ -80,7 +79,7 @@ def stream_driver_form(
         changed = versions.select(*_DRIVER).distinct()
         table.replace(changed, current_form(outcomes.lookup(changed).where("started")), batch)
 
-    follow(stream_feed(spark, data_dir, "race_results", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "race_results"), apply, folder, pace)
     return table.read()
 
 
@@ -90,7 +89,7 @@ def stream_championship_table(
     """Keep every drivers' championship current: re-add changed drivers' points, then re-rank."""
     folder = f"{output_folder(spark, output_dir)}/live_championships"
     outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES, Layout(("season",), _DRIVER))
-    table = StoredTable(spark, f"{folder}/table", CHAMPIONSHIPS, Layout(("season",), ("league_id",)))
+    table = StoredTable(spark, f"{folder}/table", CHAMPIONSHIPS, BY_LEAGUE_SEASON)
 
     def apply(results: DataFrame, batch: int) -> None:
         versions = result_versions(results).select(*OUTCOMES.names)
@@ -111,5 +110,5 @@ def stream_championship_table(
         ranked = fields.with_standing(totals, "standing", -F.col("points"))
         table.replace(championships, ranked, batch)
 
-    follow(stream_feed(spark, data_dir, "race_results", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "race_results"), apply, folder, pace)
     return table.read()

@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rankcast.sources.feeds import stream_feed
 
 
 @dataclass(frozen=True)
@@ -14,11 +16,16 @@ class Pace:
     files_per_batch: int | None = None
     every: str | None = None
 
+    def read(self, spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+        return stream_feed(spark, data_dir, feed, self.files_per_batch)
+
 
 CATCH_UP = Pace()
 
 
-def follow(feed: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+def follow(
+    feed: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace
+) -> None:
     """Call ``apply`` with each batch and its number, keeping the offsets in ``folder``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -11,7 +11,6 @@ from rankcast.operators.sheets import newest_sheets, rate_sheets, rejected_sheet
 from rankcast.plans.inputs import load_races
 from rankcast.racing import COLLECTED_SEASONS, RACE, START
 from rankcast.session import output_folder
-from rankcast.sources.feeds import stream_feed
 from rankcast.sources.schemas import (
     BIGINT,
     DOUBLE,
@@ -55,8 +54,9 @@ def stream_result_files(
     races = load_races(spark, data_dir, seasons)
 
     def of_newest_file(lines: DataFrame) -> DataFrame:
-        newest = F.max("file_id").over(Window.partitionBy(*RACE))
-        return lines.withColumn("newest", newest).where("file_id = newest").drop("newest").distinct()
+        """A race has the lines of at most two sheets here: the stored one and the batch's."""
+        marked = lines.withColumn("newest", F.max("file_id").over(Window.partitionBy(*RACE)))
+        return marked.where("file_id = newest").distinct()
 
     def apply(files: DataFrame, batch: int) -> None:
         with cached(rate_sheets(files)) as rated:
@@ -64,7 +64,7 @@ def stream_result_files(
             lines = sheet_results(races.join(newest_sheets(rated), list(RACE)))
             table.merge(lines, of_newest_file, batch)
 
-    follow(stream_feed(spark, data_dir, "result_files", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "result_files"), apply, folder, pace)
     return table.read().drop("line_no")
 
 
@@ -77,12 +77,14 @@ def stream_qualifying_gaps(
 
     def reordered(laps: DataFrame) -> DataFrame:
         best = best_laps(laps, "best_lap_ms")
-        return Fields.of(best).with_standing(with_gap_to_pole(best), "provisional_pos", "best_lap_ms")
+        gaps = with_gap_to_pole(best)
+        return Fields.of(best).with_standing(gaps, "provisional_pos", "best_lap_ms")
 
     def apply(laps: DataFrame, batch: int) -> None:
-        table.merge(laps.select(*START, F.col("lap_time_ms").alias("best_lap_ms")), reordered, batch)
+        contenders = laps.select(*START, F.col("lap_time_ms").alias("best_lap_ms"))
+        table.merge(contenders, reordered, batch)
 
-    follow(stream_feed(spark, data_dir, "qualifying_laps", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "qualifying_laps"), apply, folder, pace)
     return table.read()
 
 
@@ -96,5 +98,5 @@ def stream_weather_summary(
     def apply(samples: DataFrame, batch: int) -> None:
         table.merge(weather_tallies(samples), add_tallies, batch)
 
-    follow(stream_feed(spark, data_dir, "weather_samples", pace.files_per_batch), apply, folder, pace)
+    follow(pace.read(spark, data_dir, "weather_samples"), apply, folder, pace)
     return table.read().drop("air_temp_sum", "air_temp_count")

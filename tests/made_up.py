@@ -20,7 +20,9 @@ HEADER = ",".join(SHEET_COLUMNS)
 # Codes that differ only in case or white space, and two whose order differs between code points
 # and UTF-16 units.
 _DRIVERS = ["AAA", "aaa", "AAA ", "BBB", "CCC", "DDD", "ÉLO", "ＡX", "\U0001f3ceX", "ZED"]
-_TEAMS = ["Alpha", "Alpha", "Alpha", 'Beta, "B" Ltd.', 'Beta, "B" Ltd.', "Gamma\\", "", "", "δ", "δ"]
+_TEAMS = [
+    "Alpha", "Alpha", "Alpha", 'Beta, "B" Ltd.', 'Beta, "B" Ltd.', "Gamma\\", "", "", "δ", "δ"
+]
 _ODD_STATUSES = [None, "", "finished", "Finished ", "+6 Laps", "Engine\r\nfire", "Did not start"]
 
 
@@ -93,7 +95,9 @@ def messy_rows(seed: int = 7) -> dict[str, list[dict]]:
                 add("race_results", race | names | line | version)
                 lines.append(line)
             for lap in range(1, mostly(4, 0, 2)):
-                time = mostly(80_000 + 100 * grid.index(car) + dice.randrange(3) * 50, None, 400_000)
+                time = mostly(
+                    80_000 + 100 * grid.index(car) + dice.randrange(3) * 50, None, 400_000
+                )
                 who = {"driver": mostly(driver, None, "", "GUEST"), "lap_number": mostly(lap, None)}
                 add("qualifying_laps", race | who | {"lap_time_ms": None if number == 5 else time})
             for model in ("form", "pace", "market", "panel", "Form") if season >= 2024 else ():
@@ -124,7 +128,9 @@ def messy_rows(seed: int = 7) -> dict[str, list[dict]]:
             "trees": mostly(dice.choice((50, 100)), None),
             "max_depth": dice.choice((3, 4)) if search == 1 else None,
             "learning_rate": mostly(dice.choice((0.0001, 0.05)), None, math.nan),
-            "fold_maes": None if (search, model) == (3, "") else mostly(errors, [], [None], [math.nan]),
+            "fold_maes": None if (search, model) == (3, "") else mostly(
+                errors, [], [None], [math.nan]
+            ),
         }
         add("search_trials", trial)
 

@@ -72,7 +72,9 @@ def test_values_do_not_depend_on_where_keys_are_cut(spark, spacing):
 
 
 def test_landmarks_of_other_rows_leave_empty_and_short_blocks_without_harm(spark):
-    landmarks = draw_landmarks(small_table(spark, skewed_rows(), COLUMNS), TIMELINE.columns, spacing=1)
+    landmarks = draw_landmarks(
+        small_table(spark, skewed_rows(), COLUMNS), TIMELINE.columns, spacing=1
+    )
     few = random.Random(2).sample(skewed_rows(), 120)
     actual = looked_back(small_table(spark, few, COLUMNS), landmarks)
     assert_same_rows(rows_of(actual), list(by_brute_force(few)))

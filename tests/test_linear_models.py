@@ -54,7 +54,9 @@ def test_linear_jobs_report_nulls_without_training_rows(spark, empty_feeds):
 def test_each_league_is_fitted_alone_even_on_too_few_rows(
     spark, messy_features, training, tested, tmp_path
 ):
-    report = linear_models.league_linear_models(spark, None, str(tmp_path), feature_table=messy_features)
+    report = linear_models.league_linear_models(
+        spark, None, str(tmp_path), feature_table=messy_features
+    )
     report = report.toPandas().set_index("league_id")
     stored = pd.read_parquet(tmp_path / "league_coefficients").set_index("league_id")
     assert report["train_rows"].min() < len(BASE_FEATURES)
@@ -64,14 +66,20 @@ def test_each_league_is_fitted_alone_even_on_too_few_rows(
         errors = [linear_error(own, rows, BASE_FEATURES) for rows in (own, test)]
         expected = [len(own), len(test), *errors, error_of(test, "grid_position")]
         assert list(report.loc[league]) == pytest.approx(expected, abs=1e-8, nan_ok=True)
-        assert list(stored.loc[league]) == pytest.approx(least_squares(own, BASE_FEATURES), abs=1e-8)
+        assert list(stored.loc[league]) == pytest.approx(
+            least_squares(own, BASE_FEATURES), abs=1e-8
+        )
 
 
 def test_cross_validation(spark, messy_features, training):
     ordered = training.sort_values(["season", "round", "league_id", "driver"])
     folds = np.array_split(ordered.index, 5)
-    errors = [linear_error(training.drop(fold), training.loc[fold], BASE_FEATURES) for fold in folds]
-    report = linear_models.linear_cross_validation(spark, None, feature_table=messy_features).toPandas()
+    errors = [
+        linear_error(training.drop(fold), training.loc[fold], BASE_FEATURES) for fold in folds
+    ]
+    report = linear_models.linear_cross_validation(
+        spark, None, feature_table=messy_features
+    ).toPandas()
     assert list(report["held_rows"]) == list(map(len, folds))
     assert set(report["held_rows"] + report["train_rows"]) == {len(training)}
     assert list(report["fold_mae"]) == pytest.approx(errors)

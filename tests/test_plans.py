@@ -44,8 +44,12 @@ def test_a_chosen_season_reaches_both_scans(spark, small_feeds, capsys):
 
 @pytest.mark.parametrize("name", ["best_worst_races", "feature_preview"])
 def test_top_rows_are_chosen_before_their_group_comes_together(spark, small_feeds, capsys, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_feeds), capsys))
+    assert re.search(
+        r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_feeds), capsys)
+    )
 
 
 def test_the_prediction_matrix_takes_one_shuffle(spark, small_feeds, capsys):
-    assert operators(plan_of(JOBS["prediction_matrix"](spark, small_feeds), capsys), "Exchange") == 1
+    assert operators(
+        plan_of(JOBS["prediction_matrix"](spark, small_feeds), capsys), "Exchange"
+    ) == 1

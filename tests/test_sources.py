@@ -12,14 +12,14 @@ from rankcast.session import materialize, shared_folder, small_table
 from rankcast.sources.csv_files import read_csv, write_csv
 from rankcast.sources.folders import Folder
 from rankcast.sources.schemas import BIGINT, INT, STRING, schema
-from rankcast.sources.sinks import store_csv
+from rankcast.sources.sinks import store_csv, store_parquet
 from rankcast.sources.tables import Layout, StoredTable
 from tests.helpers import rows_of
 
 
 def test_csv_keeps_every_text_and_number(spark, tmp_path):
     dice = random.Random(11)
-    pieces = [*'",\\\n\r \t#\'aé﻿\U0001f3ce', "\r\n", '""', "null", "NaN"]
+    pieces = [*'",\\\n\r \t#\'aé\ufeff\U0001f3ce', "\r\n", '""', "null", "NaN", "\0"]
     texts = [None, *("".join(dice.choices(pieces, k=dice.randint(0, 5))) for _ in range(3000))]
     numbers = [None, 0.1 + 0.2, -1e-300, 1.7976931348623157e308, 5e-324, 12345678.5]
     rows = [(text, at, dice.choice(numbers), dice.choice(texts)) for at, text in enumerate(texts)]
@@ -31,7 +31,9 @@ def test_csv_files_have_a_header_doubled_quotes_and_empty_missing_values(spark,
     table = small_table(spark, [('say "hi", ok', math.nan, None)], "a string, b double, c string")
     write_csv(table.union(table).coalesce(1), f"{tmp_path}/out")
     write_csv(table.coalesce(1), f"{tmp_path}/out")
-    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ['a,b,c\n"say ""hi"", ok",,\n']
+    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == [
+        'a,b,c\n"say ""hi"", ok",,\n'
+    ]
 
 
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,c\n1,2\n", "a,b\nx,2\n"])
@@ -41,6 +43,16 @@ def test_csv_with_another_header_or_type_fails(spark, tmp_path, text):
         read_csv(spark, f"{tmp_path}/in.csv", schema(a=INT, b=INT)).collect()
 
 
+@pytest.mark.parametrize("store", [store_csv, store_parquet])
+def test_output_never_replaces_files_that_no_job_wrote(spark, tmp_path, store):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), str(target))
+    assert notes.read_text() == "keep"
+
+
 def test_a_feed_that_lacks_a_column_fails(spark, tmp_path):
     pq.write_table(pa.table({"result_id": [1]}), tmp_path / "race_results.parquet")
     with pytest.raises(ValueError, match="lacks the columns league_id"):

@@ -22,13 +22,16 @@ def tree_by_brute_force(bins, residual, weight, settings, depth):
 
     def value(rows):
         total = (residual * weight)[rows].sum()
-        return np.sign(total) * max(abs(total) - settings.l1, 0) / (weight[rows].sum() + settings.l2)
+        return np.sign(total) * max(abs(total) - settings.l1, 0) / (
+            weight[rows].sum() + settings.l2
+        )
 
     def removed(rows):
         return value(rows) ** 2 * (weight[rows].sum() + settings.l2)
 
     def large_enough(rows):
-        return rows.sum() >= settings.min_leaf_rows and weight[rows].sum() >= settings.min_leaf_weight
+        heavy_enough = weight[rows].sum() >= settings.min_leaf_weight
+        return heavy_enough and rows.sum() >= settings.min_leaf_rows
 
     everyone = np.ones(len(weight), bool)
     sides = [line <= edge for line in bins for edge in np.unique(line)] if depth else []
@@ -114,7 +117,9 @@ def test_cells_hold_every_row_and_resolve_the_features_that_matter(planted):
 def test_cell_numbers_come_apart_into_the_bins_of_the_values(planted):
     binning = choose_binning(training_set(planted))
     rows = binning.with_cell(planted).toPandas()
-    for name, edges, bins in zip(FEATURES, binning.edges, bins_of(rows["cell"].values, binning.codes)):
+    for name, edges, bins in zip(
+        FEATURES, binning.edges, bins_of(rows["cell"].values, binning.codes)
+    ):
         assert list(bins) == list(np.searchsorted(edges, rows[name], side="right"))
 
 
@@ -124,7 +129,9 @@ SAMPLING = Boosting(trees=80, max_depth=3, learning_rate=0.15, subsample=0.6, fe
 @pytest.mark.parametrize("learner", [SAMPLING, Forest(trees=10, max_depth=8)])
 def test_a_seeded_fit_finds_the_signal_whatever_the_order_of_the_rows(planted, learner):
     shuffled = materialize(planted.repartition(3, "label"))
-    distances = [held_out_distance(learner.fit(training_set(r)), planted) for r in (planted, shuffled)]
+    distances = [
+        held_out_distance(learner.fit(training_set(r)), planted) for r in (planted, shuffled)
+    ]
     assert distances[0] < 0.6
     assert distances[0] == pytest.approx(distances[1], abs=1e-9)
 
@@ -157,7 +164,9 @@ def test_a_bagged_tree_cut_short_is_the_shallower_tree():
     dice = np.random.default_rng(6)
     rows = dice.integers(1, 4, 500)
     cells = Cells(dice.integers(0, 12, (3, 500)), rows, rows * 0.5, dice.normal(size=500))
-    deep, shallow = (bagged_trees(cells, TreeSettings(5, depth, min_leaf_rows=4)) for depth in (7, 3))
+    deep, shallow = (
+        bagged_trees(cells, TreeSettings(5, depth, min_leaf_rows=4)) for depth in (7, 3)
+    )
     for long, short in zip(deep, shallow, strict=True):
         cut_short = long.value[descend(long, cells.bins, 7)[3]]
         assert cut_short == pytest.approx(short.value[descend(short, cells.bins, 3)[3]])
