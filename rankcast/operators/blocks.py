@@ -6,7 +6,7 @@ cut at every few of its landmarks. Landmarks only decide how work is divided, ne
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,55 +55,61 @@ def draw_landmarks(
     return [row.asDict() for row in drawn.collect()]
 
 
+def large_keys(landmarks: Landmarks, keys: Sequence[str]) -> dict[tuple, Landmarks]:
+    """The values of ``keys`` that hold more rows than one block, with their landmarks."""
+    by_key = defaultdict(list)
+    for landmark in landmarks:
+        by_key[tuple(landmark[name] for name in keys)].append(landmark)
+    return {key: own for key, own in by_key.items() if len(own) > LANDMARKS_PER_BLOCK}
+
+
+def may_be_among(keys: Sequence[str], wanted: Collection[tuple]) -> Column:
+    """True for the wanted keys and few others. It tests single columns, so it reaches the scan."""
+    condition = F.lit(True)
+    for name, values in zip(keys, map(set, zip(*wanted))):
+        listed = F.col(name).isin(sorted(values - {None}))
+        condition &= listed | F.isnull(name) if None in values else listed
+    return condition
+
+
 class Blocks:
     """The blocks of a timeline. False if no key is large enough to be cut."""
 
     def __init__(self, timeline: Timeline, landmarks: Landmarks):
-        by_key = defaultdict(set)
-        for landmark in landmarks:
-            key = tuple(landmark[name] for name in timeline.keys)
-            by_key[key].add(tuple(landmark[name] for name in timeline.order))
         self._timeline = timeline
-        # A start without order columns sorts before every row of its key.
-        self._starts = [
-            dict(zip(timeline.columns, key + position))
-            for key, positions in by_key.items()
-            if len(positions) > LANDMARKS_PER_BLOCK
-            for position in [(), *sorted(positions)[LANDMARKS_PER_BLOCK::LANDMARKS_PER_BLOCK]]
-        ]
+        self._large = large_keys(landmarks, timeline.keys)
+
+        # In Spark's sort order: per key, a cut before all its rows, the inner cuts and an end mark.
+        self._cuts = []
+        for key in sorted(self._large, key=lambda key: [(part is not None, part) for part in key]):
+            own = sorted(tuple(mark[name] for name in timeline.order) for mark in self._large[key])
+            for position in [(), *own[LANDMARKS_PER_BLOCK::LANDMARKS_PER_BLOCK]]:
+                self._cuts.append(dict(zip(timeline.columns, key + position), _end=False))
+            self._cuts.append(dict(zip(timeline.keys, key), _end=True))
 
     def __bool__(self) -> bool:
-        return bool(self._starts)
+        return bool(self._cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``: rising from 1 along the timelines of the large keys, and 0 elsewhere."""
-        keys, columns = self._timeline.keys, self._timeline.columns
-        shape = ArrayType(rows.select(*columns).schema)
-        starts = F.sort_array(F.from_json(F.lit(json.dumps(self._starts, default=str)), shape))
-        position, found = F.struct(*columns), F.col(BLOCK)
+        position = F.struct(*self._timeline.keys, F.lit(False).alias("_end"), *self._timeline.order)
+        shape = ArrayType(rows.select(position).schema[0].dataType)
+        passed = F.col(BLOCK)
 
-        # A binary search with one projection per step, as a lambda wouldn't be compiled.
+        # A binary search for the number of cuts at or before the row. Each step is a projection,
+        # which Spark compiles, unlike a lambda, and holds only the cuts that it can probe.
         rows = rows.withColumn(BLOCK, F.lit(0))
-        for power in reversed(range(len(self._starts).bit_length())):
-            passed = F.get(starts, found + (2**power - 1)) <= position
-            rows = rows.withColumn(BLOCK, found + F.when(passed, 2**power).otherwise(0))
-
-        own_key = F.lit(True)
-        for key in keys:
-            own_key &= F.get(starts, found - 1)[key].eqNullSafe(F.col(key))
-        return rows.withColumn(BLOCK, F.when(own_key, found).otherwise(0))
-
-    def may_be_large(self) -> Column:
-        """True for all large keys and few others. It tests single columns, so it reaches scans."""
-        condition = F.lit(True)
-        for key in self._timeline.keys:
-            values = {start[key] for start in self._starts}
-            listed = F.col(key).isin(sorted(values - {None}))
-            condition &= listed | F.isnull(key) if None in values else listed
-        return condition
+        for power in reversed(range(len(self._cuts).bit_length())):
+            stride = 2**power
+            probes = json.dumps(self._cuts[stride - 1 :: 2 * stride], default=str)
+            probe = F.get(F.from_json(F.lit(probes), shape), F.shiftright(passed, power + 1))
+            rows = rows.withColumn(BLOCK, passed + F.when(probe <= position, stride).otherwise(0))
+
+        ends = [number for number, cut in enumerate(self._cuts, 1) if cut["_end"]]
+        return rows.withColumn(BLOCK, F.when(passed.isin(ends), 0).otherwise(passed))
 
     def of_large_keys(self, rows: DataFrame) -> DataFrame:
         """Only the rows of the large keys, with their ``BLOCK``."""
-        assigned = self.assign(rows.where(self.may_be_large()))
+        assigned = self.assign(rows.where(may_be_among(self._timeline.keys, self._large)))
         # The generator stands in for a filter, into which Spark would inline the whole search.
         return assigned.withColumn(BLOCK, F.explode(F.array_remove(F.array(BLOCK), 0)))

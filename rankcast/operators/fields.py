@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import as_column
-from rankcast.operators.blocks import Blocks, Landmarks, Timeline, draw_landmarks
+from rankcast.operators.blocks import Landmarks, Timeline, draw_landmarks, large_keys, may_be_among
 from rankcast.operators.history import History
 from rankcast.racing import RACE
 from rankcast.session import materialize
@@ -22,9 +22,9 @@ class Fields:
     def __init__(self, landmarks: Landmarks, keys: Sequence[str] = RACE):
         self._keys = tuple(keys)
         self._window = Window.partitionBy(*keys)
-        known = tuple(key for key in keys if landmarks and key in landmarks[0])
-        numbered = [{**landmark, "_number": at} for at, landmark in enumerate(landmarks)]
-        self._crowded = Blocks(Timeline(known, ("_number",)), numbered)
+        known = [key for key in keys if landmarks and key in landmarks[0]]
+        crowded = large_keys(landmarks, known)
+        self._is_crowded = may_be_among(known, crowded) if crowded else None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = RACE) -> "Fields":
@@ -82,11 +82,11 @@ class Fields:
     def _added(
         self, rows: DataFrame, windowed: dict[str, Column], spread: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        if not self._crowded:
+        if self._is_crowded is None:
             return rows.withColumns(windowed)
-        rows, crowded = materialize(rows), self._crowded.may_be_large()
-        ordinary = rows.where(~crowded.eqNullSafe(True)).withColumns(windowed)
-        return ordinary.unionByName(spread(rows.where(crowded)))
+        rows = materialize(rows)
+        ordinary = rows.where(~self._is_crowded.eqNullSafe(True)).withColumns(windowed)
+        return ordinary.unionByName(spread(rows.where(self._is_crowded)))
 
     def _levels(self, rows: DataFrame, value: Column) -> DataFrame:
         """Per field and distinct value, the ``count`` of its rows and of those ``_below`` it."""

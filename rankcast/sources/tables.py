@@ -50,7 +50,9 @@ class StoredTable:
         self._schema = schema
         self._layout = layout
         self._versions = Folder(spark, f"{path}/versions")
-        self._current = _Version(buckets=max(spark.sparkContext.defaultParallelism // 4, 2))
+        # About one partition per core, of the cluster that first stores the table.
+        cores = spark.sparkContext.defaultParallelism
+        self._current = _Version(buckets=max(cores // 4 if layout.split_by else cores, 2))
         if published := self._versions.names():
             self._current = _Version(**self._versions.read_json(published[-1]))
 
