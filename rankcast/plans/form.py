@@ -77,7 +77,7 @@ def circuit_avg_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean finish over the team's previous three rows, in the driver-first order of the models."""
+    """Mean finish over the team's previous three rows, ordered by driver first, then by time."""
     rows = _derive(spark, data_dir, teams.with_team_performance)
     return rows.select(*START, "team", LABEL, "team_performance")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rankcast.sources.folders import Folder
 from rankcast.sources.schemas import FEEDS
 
 
@@ -26,9 +27,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a feed as a stream of the files that land in it."""
-    reader = spark.readStream.schema(FEEDS[name])
+    """Read a feed as a stream of the files that land in it, however old they are."""
+    reader = spark.readStream.schema(FEEDS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder; the one-name pattern also accepts a single file.
-    return reader.parquet(feed_path(data_dir, "{" + name + "}"))
+    if Folder(spark, data_dir).holds_file(f"{name}.parquet"):
+        # Spark streams a single file only if a pattern names it.
+        name = "{" + name + "}"
+    return reader.parquet(feed_path(data_dir, name))

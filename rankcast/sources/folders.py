@@ -18,6 +18,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def holds_file(self, name: str) -> bool:
+        return self._files.isFile(self._path(name))
+
     def names(self) -> list[str]:
         """The entries of the folder, without hidden ones."""
         if not self._files.exists(self._root):

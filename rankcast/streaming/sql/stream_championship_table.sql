@@ -1,4 +1,4 @@
--- The drivers' championship of every league and season.
+-- Points and standings in every league and season.
 -- uses: clean_results
 WITH totals AS (
     SELECT league_id, season, driver, count(*) AS starts, coalesce(sum(points), 0) AS points
