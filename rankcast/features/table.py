@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rankcast.features import drivers, qualifying, teams
 from rankcast.features.timelines import start_landmarks
 from rankcast.operators.blocks import Landmarks
+from rankcast.operators.joins import join_summary
 from rankcast.racing import BASE_FEATURES, RACE
 from rankcast.sources.schemas import FEATURE_TABLE
 
@@ -46,4 +47,4 @@ def feature_rows(
 ) -> DataFrame:
     """Cleaned results with their features and the race's weather, which is never filled in."""
     rows = with_features(starts, gaps, point_in_time, landmarks)
-    return rows.join(weather, list(RACE), "left").select(*FEATURE_TABLE.names)
+    return join_summary(rows, weather, RACE, "left").select(*FEATURE_TABLE.names)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import nan_to_null, seconds, snap_to_zero
+from rankcast.operators.joins import join_summary
 from rankcast.operators.versions import latest
 from rankcast.racing import COLLECTED_SEASONS, RACE, START
 
@@ -30,7 +31,7 @@ def with_gap_to_pole(best: DataFrame, races: DataFrame | None = None) -> DataFra
     if races is not None:
         poles = poles.join(races.select(*RACE), list(RACE))
     gap = seconds(F.col("best_lap_ms").cast("double") - F.col("_pole_ms"))
-    return best.join(poles, list(RACE)).withColumn("gap_to_pole", gap).drop("_pole_ms")
+    return join_summary(best, poles, RACE).withColumn("gap_to_pole", gap).drop("_pole_ms")
 
 
 def qualifying_gaps(laps: DataFrame, races: DataFrame) -> DataFrame:

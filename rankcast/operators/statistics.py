@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import snap_to_zero
+from rankcast.operators.joins import join_summary
 
 
 def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +25,7 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) ->
         (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
     )
     axes = counts.groupBy(*by).agg(axis.alias("axis"))
-    counts = counts.join(axes, list(by)) if by else counts.withColumn("axis", axes.scalar())
+    counts = join_summary(counts, axes, by) if by else counts.withColumn("axis", axes.scalar())
     own_bin = F.expr(f"int(least((2 * value - axis.start) * {bins} div axis.length + 1, {bins}))")
     every_bin = _numbered(axes.where("axis.start IS NOT NULL"), "bin", 1, bins)
 

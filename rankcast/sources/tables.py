@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rankcast.operators.joins import join_summary
 from rankcast.sources.folders import Folder
 
 _PART = "part"
@@ -68,7 +69,7 @@ class StoredTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, read from only the partitions that can hold them."""
-        return self._scan_parts(self._parts_of(keys)).join(keys, keys.columns, "left_semi")
+        return join_summary(self._scan_parts(self._parts_of(keys)), keys, keys.columns, "semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         self._publish(rows, replaced=set(self._current.folders), batch=None)
@@ -92,7 +93,7 @@ class StoredTable:
         if not self._has_applied(batch):
             parts = self._parts_of(keys)
             if parts:
-                kept = self._scan_parts(parts).join(keys, keys.columns, "left_anti")
+                kept = join_summary(self._scan_parts(parts), keys, keys.columns, "anti")
                 rows = kept.unionByName(rows)
             self._publish(rows, parts, batch)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators.blocks import draw_landmarks
 from rankcast.operators.fields import Fields
+from rankcast.operators.joins import join_summary
 from rankcast.session import small_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -63,3 +64,15 @@ def test_a_field_with_most_rows_is_ordered_by_several_tasks(unmerged_spark):
     per_task = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("place")).collect()
     assert sum(row[2] for row in per_task) == 30_000 + 270_000 * 270_001 // 2
     assert max(row[1] for row in per_task) < 180_000
+
+
+def test_a_summary_too_large_to_broadcast_reaches_a_large_key_in_several_tasks(unmerged_spark):
+    unmerged_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unmerged_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    unmerged_spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = unmerged_spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 = 0, id, -1) race", "id")
+    joined = join_summary(rows, rows.groupBy("race").count(), ["race"])
+    per_task = joined.groupBy("race", F.spark_partition_id()).agg(F.count("*"), F.sum("id"))
+    sizes = [row[2] for row in per_task.collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 60_000
