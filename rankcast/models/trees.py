@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 _NO_SPLIT = np.iinfo(np.int32).max
 _ROUNDING = 1e-12
@@ -48,7 +49,7 @@ def bins_of(cells: np.ndarray, codes: Sequence[Sequence[int]]) -> np.ndarray:
     return np.array([np.searchsorted(own, cells & np.bitwise_or.reduce(own)) for own in codes])
 
 
-def read_cells(frame, codes: Sequence[Sequence[int]]) -> Cells:
+def read_cells(frame: pd.DataFrame, codes: Sequence[Sequence[int]]) -> Cells:
     frame = frame.sort_values("cell")
     amounts = (frame[name].to_numpy() for name in ("rows", "weight", "total"))
     return Cells(bins_of(frame["cell"].to_numpy(), codes), *amounts)
@@ -103,6 +104,7 @@ class _Candidates:
 
     def __init__(self, bins: np.ndarray, features: np.ndarray):
         widths = bins.max(axis=1) + 1
+        # Features with a single bin can't split, so they are left out unless all are like that.
         features = features[widths[features] >= min(widths[features].max(), 2)]
         first = widths[features].cumsum() - widths[features]
         owner = np.repeat(np.arange(len(features)), widths[features])
@@ -112,7 +114,9 @@ class _Candidates:
         self._own = bins[features] + first[:, None]
         self._features_before = owner.astype(float)
 
-    def left_sums(self, amounts, cells: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+    def left_sums(
+        self, amounts: np.ndarray, cells: np.ndarray, node: np.ndarray, nodes: int
+    ) -> np.ndarray:
         """Per amount, node and candidate, the sum over those ``cells`` that would go left."""
         index = self._own.take(cells, axis=1)
         index += node * len(self.feature)
@@ -120,6 +124,7 @@ class _Candidates:
         size = nodes * len(self.feature)
         sums = np.array([np.bincount(index.ravel(), line.ravel(), size) for line in repeated])
         running = sums.reshape(len(amounts), nodes, -1).cumsum(axis=2)
+        # The running sum passes through the node's whole total once for each earlier feature.
         running -= running[:, :, -1:] / len(index) * self._features_before
         return running
 

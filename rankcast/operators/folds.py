@@ -22,7 +22,7 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = RACE_
     three times, so pass a stored table.
     """
     wanted = _LANDMARKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    landmarks = draw_landmarks(rows, order, spacing=1, at_most=min(wanted, MAX_LANDMARKS))
+    landmarks = draw_landmarks(rows, order, spacing=16, at_most=min(wanted, MAX_LANDMARKS))
     blocked = Blocks(Timeline((), tuple(order)), landmarks).assign(rows)
 
     sizes = dict(blocked.groupBy(BLOCK).count().collect())

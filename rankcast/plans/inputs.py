@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.features.design import base_design, extended_design
 from rankcast.features.table import feature_rows, with_features
+from rankcast.features.timelines import start_landmarks
+from rankcast.operators.blocks import Landmarks
 from rankcast.operators.cleaning import current_starts
 from rankcast.operators.sessions import qualifying_gaps, race_weather, scheduled_races
 from rankcast.racing import (
@@ -16,7 +18,7 @@ from rankcast.racing import (
     START,
     SeasonSplit,
 )
-from rankcast.session import materialize
+from rankcast.session import materialize, side_by_side
 from rankcast.sources.feeds import read_feed
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.tables import read_table
@@ -52,13 +54,20 @@ def load_features(
     """
     if feature_table:
         return read_table(spark, feature_table, FEATURE_TABLE)
-    races = load_races(spark, data_dir, seasons)
-    gaps = qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), races)
-    starts = load_starts(spark, data_dir)
+
+    def open_results() -> tuple[DataFrame, Landmarks]:
+        starts = load_starts(spark, data_dir)
+        return starts, start_landmarks(starts)
+
+    def open_sessions() -> tuple[DataFrame, DataFrame]:
+        races = load_races(spark, data_dir, seasons)
+        return races, qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), races)
+
+    (starts, landmarks), (races, gaps) = side_by_side(spark, [open_results, open_sessions])
     if not whole:
-        return with_features(starts, gaps, point_in_time, base_only=True)
+        return with_features(starts, gaps, point_in_time, landmarks, base_only=True)
     weather = race_weather(read_feed(spark, data_dir, "weather_samples"), races)
-    return feature_rows(starts, gaps, weather, point_in_time)
+    return feature_rows(starts, gaps, weather, point_in_time, landmarks)
 
 
 def stored_features(

@@ -1,6 +1,7 @@
 import math
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -64,6 +65,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 COUNTS = schema(season=INT, name=STRING, count=BIGINT)
 
 
