@@ -50,7 +50,7 @@ _OPTIONS = {
     },
     "since": {"type": _instant, "help": "results published from this time on are new"},
     "point_in_time": {"action": "store_true", "help": "use the leak-free forms of the features"},
-    "row_level": {"action": "store_true", "help": "fit a boosted model on single rows with MLlib"},
+    "row_level": {"action": "store_true", "help": "fit boosted models on single rows with MLlib"},
     "league": {"type": int},
     "season": {"type": int},
     "round_number": {"type": int},

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from typing import NamedTuple
 
+from rankcast.models.base import Learner
 from rankcast.models.boosting import Boosting
 from rankcast.models.linear import Linear
 from rankcast.models.mllib import Forest
@@ -77,6 +78,12 @@ HOLDOUT_RANGES = {
 HOLDOUT_TRIALS = 150
 
 
+def single_learner(model: str, row_level: bool = False) -> Learner:
+    """One of the single models. With ``row_level``, a boosted one is fitted by MLlib."""
+    learner = SINGLE_MODELS[model]
+    return learner.row_level() if row_level and isinstance(learner, Boosting) else learner
+
+
 def configured(model: str, **settings: float) -> Forest | Boosting:
     """A tree model with some settings changed.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankcast.models.base import Model, TrainingSet
 from rankcast.models.fitting import ModelStore, fit_all, log_feature_weights
-from rankcast.models.presets import GRIDS, SINGLE_MODELS
+from rankcast.models.presets import GRIDS, SINGLE_MODELS, single_learner
 from rankcast.operators.cleaning import chosen_races
 from rankcast.operators.evaluation import mae, with_race_order
 from rankcast.plans.inputs import load_design
@@ -72,8 +72,7 @@ def single_model(
     Errors and importances go to the log. ``row_level`` fits a boosted model with MLlib instead.
     """
     design = materialize(load_design(spark, data_dir, feature_table, split))
-    learner = SINGLE_MODELS[model].row_level() if row_level else SINGLE_MODELS[model]
-    fitted = learner.fit(TrainingSet(design))
+    fitted = single_learner(model, row_level).fit(TrainingSet(design))
     log_feature_weights(model, fitted)
     is_test = F.col("split") == "test"
     predictions = fitted.predict(design.where(F.isnotnull("weight") | is_test))
