@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,16 +18,16 @@ _ROW_BYTES = 256
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list]:
-    """Regroup rows that start with a text into columns that hold about ``chunk_bytes`` of text.
+    """Regroup rows into lists of columns that hold about ``chunk_bytes`` of binary values.
 
-    A text is never cut, so a chunk can be larger by its last text.
+    A row is never cut, so a chunk can be larger by its last row.
     """
     rows, size = [], 0
     for batch in batches:
         for start in range(0, len(batch), 256):
             for row in zip(*(column.to_pylist() for column in batch.slice(start, 256).columns)):
                 rows.append(row)
-                size += len(row[0]) + _ROW_BYTES
+                size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
                 if size >= chunk_bytes:
                     yield list(zip(*rows))
                     rows, size = [], 0
@@ -39,40 +39,45 @@ def annotate(
     docs: DataFrame,
     text_col: str,
     ddl: str,
-    compute: Callable[[Sequence[bytes]], Sequence],
+    compute: Callable[..., Sequence],
+    *others: Column | str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``ddl``, which ``compute`` derives from UTF-8 texts (null is empty)."""
+    """Add the columns of ``ddl``, which ``compute`` derives from one chunk at a time.
+
+    It is given the texts in UTF-8, with null as empty, and then the values of the ``others``.
+    """
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
-    def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for (texts,) in chunks((pa.record_batch([one], ["text"]) for one in batches), chunk_bytes):
-            yield _record_batch(compute(texts), arrow_schema).to_struct_array()
+    def annotations(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, rows), chunk_bytes):
+            yield _record_batch(compute(*chunk), arrow_schema).to_struct_array()
 
     annotations.__name__ = compute.__name__
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(annotations, schema).asNondeterministic()
-    return with_fields(docs, function(text_of(text_col).cast("binary")), schema.names)
+    return with_fields(docs, function(F.struct(*_inputs(text_col, others))), schema.names)
 
 
-def flat_map(
+def map_chunks(
     docs: DataFrame,
-    columns: Sequence[str],
+    text_col: str,
     ddl: str,
-    compute: Callable[..., Sequence],
+    compute: Callable[[Iterator[list]], Iterator[Sequence]],
+    *others: Column | str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Any number of rows per chunk. ``compute`` gets ``columns``, of which the first is a text."""
+    """Like ``annotate``, but ``compute`` turns all chunks of a task into any number of rows."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
-            yield _record_batch(compute(*chunk), arrow_schema)
+        for columns in compute(chunks(batches, chunk_bytes)):
+            if len(columns):
+                yield _record_batch(columns, arrow_schema)
 
     rows.__name__ = compute.__name__
-    text = text_of(columns[0]).cast("binary").alias(columns[0])
-    return docs.select(text, *columns[1:]).mapInArrow(rows, ddl)
+    return docs.select(*_inputs(text_col, others)).mapInArrow(rows, ddl)
 
 
 def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +87,12 @@ def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return sizes, column.flatten().to_numpy(zero_copy_only=False)
 
 
+def _inputs(text_col: str, others: Sequence[Column | str]) -> list[Column]:
+    columns = [text_of(text_col).cast("binary")]
+    columns += [F.col(other) if isinstance(other, str) else other for other in others]
+    return [column.alias(f"input_{at}") for at, column in enumerate(columns)]
+
+
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)

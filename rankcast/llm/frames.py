@@ -18,9 +18,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if size >= cores * (4 << 20):
         return docs
-    return docs.repartition(min(cores, 1 + size // (1 << 19)), "doc_id").sortWithinPartitions(
-        "doc_id"
-    )
+    partitions = min(cores, 1 + size // (1 << 19))
+    return docs.repartition(partitions, "doc_id").sortWithinPartitions("doc_id")
 
 
 def text_of(name: str) -> Column:
@@ -46,6 +45,23 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(held, struct).withColumns(fields).drop(held)
 
 
+def keeping_columns(
+    docs: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    shown: Sequence[str] = ("doc_id", "text"),
+) -> DataFrame:
+    """Apply a step to the ``shown`` columns and return exactly the columns of ``docs``.
+
+    The others ride along in a struct, where no output of the step can replace them.
+    """
+    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in docs.columns}
+    others = F.struct(*(column for name, column in quoted.items() if name not in shown))
+    result = step(docs.select(*shown, others.alias("others")))
+    return result.select(
+        *(F.col(name) if name in shown else F.col("others")[name].alias(name) for name in quoted)
+    )
+
+
 def attach(docs: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
     """Left-join at most one row per id, whose columns replace any that are so named."""
     added = [name for name in found.columns if name != id_col]
@@ -71,30 +87,29 @@ def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     return rows.where(lottery(id_col) < size / max(rows.count(), 1))
 
 
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``salt`` with as many values as a shuffle has partitions."""
+    salts = min(shuffle_partitions(rows.sparkSession), 1 << 16)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+
+
 def join_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    having: Column | None = None,
-    **totals: tuple[Column, Callable[[str], Column]],
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, having: str = "true", **totals: Column
 ) -> DataFrame:
     """Add aggregates over each row's group, keeping the groups that satisfy ``having``.
 
-    Groups are salted by the column ``spread_by``. A total is an aggregate over one salt's rows and
-    a function that merges those. It travels back to only the salts that its group has, so a group
-    of any size spreads over all tasks while small groups aren't multiplied. ``rows`` is read twice.
+    Rows are salted by the column ``spread_by``, and the totals travel back to only the salts that
+    their group has. So a large group spreads over all tasks, while small ones aren't multiplied.
+    ``rows`` is read twice.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), 1 << 16)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    merged = (
-        salted.groupBy(*keys, "salt")
-        .agg(*(part.alias(name) for name, (part, _) in totals.items()))
-        .groupBy(*keys)
-        .agg(
-            *(merge(name).alias(name) for name, (_, merge) in totals.items()),
-            F.collect_list("salt").alias("salt"),
-        )
-        .where(F.lit(True) if having is None else having)
-        .withColumn("salt", F.explode("salt"))
-    )
-    return salted.join(merged, [*keys, "salt"]).drop("salt")
+    rows = salted(rows, spread_by)
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = rows.groupBy(*keys).agg(*named, F.collect_set("salt").alias("salt")).where(having)
+    return rows.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """Inner-join one wide row per key to narrow rows, any share of which may have the same key."""
+    rows = salted(rows, spread_by)
+    copies = rows.select(key, "salt").distinct().join(lookup, key)
+    return rows.join(copies, [key, "salt"]).drop("salt")

@@ -104,8 +104,8 @@ def dedup_lines(
         repeats,
         HASH,
         spread_by="id",
-        having=F.col("others") + 1 >= min_documents,
-        others=(F.count_distinct("id"), F.sum),
+        having=f"others + 1 >= {min_documents:d}",
+        others=F.count_distinct("id"),
     )
     return _without_lines(docs, widespread, id_col, text_col)
 

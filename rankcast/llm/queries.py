@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.decontamination import find_contamination
 from rankcast.llm.frames import read_documents, text_of
+from rankcast.llm.language_id import fit_language_centroids, identify_languages
+from rankcast.llm.language_model import score_documents, train_language_model
 from rankcast.llm.line_dedup import dedup_lines
+from rankcast.llm.near_dedup import near_duplicate_classes
+from rankcast.llm.quality_classifier import fit_quality_model, score_quality
 from rankcast.llm.quality_rules import apply_rules
+from rankcast.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from rankcast.llm.sentence_pieces import encode_documents, load_model
+from rankcast.llm.substring_dedup import dedup_substrings
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +43,107 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that learns from six sevenths of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7, fold=2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def sentencepiece_round_trip(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of their decoded text."""
+    docs = read_documents(spark, data_dir)
+    encoded = encode_documents(docs, load_model(model_path), round_trip=True)
+    return encoded.select("doc_id", *token_digests())
+
+
+def token_digests() -> list[Column]:
+    return [
+        _size("token_ids", "n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " "), "ids"),
+        _digest(F.col("decoded"), "decoded"),
+    ]
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, named by the class's smallest id."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's suspect spans, and one of kind ``live`` for each that seems to be in use.
+
+    A document counts as a repository, and its source as the owner.
+    """
+    docs, kinds = read_documents(spark, data_dir), list(BASE_DETECTORS)
+
+    def spans(kind: Column, where: Column) -> Column:
+        order = F.array_position(F.lit([*kinds, "live"]), kind).alias("order")
+        text = F.concat_ws(":", kind, "start", "end").alias("text")
+        return F.collect_set(F.when(where, F.struct("start", order, "end", text)))
+
+    def listed(found: Column) -> Column:
+        return F.concat_ws(",", F.sort_array(found)["text"])
+
+    kind, verdict = F.col("kind"), F.col("verdict")
+    found = (
+        scan_secrets(docs)
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(kind == name).alias(name) for name in kinds),
+            spans(kind, kind.isin(kinds)).alias("base"),
+            *(spans(verdict, verdict == name).alias(name) for name in ("live", "copied")),
+        )
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            *(F.zeroifnull(name).alias(f"n_{name}") for name in kinds),
+            _digest(listed(F.col("base")), "base"),
+            listed(F.concat("base", "live")).alias("spans"),
+            _size("live", "n_live"),
+            _size("copied", "n_copied"),
+        )
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that learns from two thirds of the labelled ones."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=3, fold=1)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = score_quality(docs, fit_quality_model(docs, labels, metadata=["n_chars"]))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words that stay."""
+    deduped = dedup_substrings(read_documents(spark, data_dir))
+    spaced = F.trim(F.regexp_replace(text_of("text"), r"\s{2,}|[\t-\r]", " "))
+    return deduped.select("doc_id", "n_words", "n_removed", _digest(spaced, "kept"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by centroids that are learned from four fifths of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=5, fold=0)
+    identified = identify_languages(docs, fit_language_centroids(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
 def _digest(text: Column, name: str) -> Column:
     return F.sha2(text, 256).alias(f"{name}_sha256")
 
 
 def _size(values: Column | str, name: str) -> Column:
-    return F.size(values).cast("bigint").alias(name)
+    return F.zeroifnull(F.array_size(values)).cast("bigint").alias(name)
