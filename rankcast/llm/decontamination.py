@@ -118,22 +118,21 @@ def find_contamination(
     """
     shards = _shards(benchmark, shard_bytes)
     found = _search(docs, next(shards), window, text_col)
-    texts = docs.select(id_col, text_col)
-    further = [
-        materialize(_search(texts, shard, window, text_col).drop(text_col).where("contaminated"))
-        for shard in shards
-    ]
+    key, more = unused_name(found, "key"), unused_name(found, "more")
+    row_key = F.md5(F.concat_ws(" ", F.isnull(id_col), id_col, text_of(text_col)))
+    texts, lists = docs.select(id_col, text_col), ("hit_words", "items")
+    searches = (_search(texts, shard, window, text_col).where("contaminated") for shard in shards)
+    further = [materialize(hits.select(row_key.alias(key), *lists)) for hits in searches]
     if not further:
         return found
 
-    more, lists = unused_name(found, "more"), ("hit_words", "items")
     gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
-    hits = reduce(DataFrame.union, further).groupBy(id_col).agg(gathered.alias(more))
+    hits = reduce(DataFrame.union, further).groupBy(key).agg(gathered.alias(more))
     merged = {
         name: F.coalesce(F.sort_array(F.array_union(name, F.col(more)[name])), name)
         for name in lists
     }
-    found = attach(found, hits, id_col).withColumns(merged).drop(more)
+    found = attach(found.withColumn(key, row_key), hits, key).withColumns(merged).drop(key, more)
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 

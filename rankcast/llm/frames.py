@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.session import materialize, shuffle_partitions
 from rankcast.sources.folders import Folder
 
 # The most ids that are broadcast: 16 MB of them.
@@ -26,10 +27,6 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
     taken = {column.lower() for column in rows.columns}
@@ -77,6 +74,34 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, id_col: str, how: str) -> Dat
     return docs.join(ids, F.col(id_col) == F.col(listed), how)
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in a stored column of ids, and all other rows."""
+    return filter_by_ids(docs, ids, id_col, "semi"), filter_by_ids(docs, ids, id_col, "anti")
+
+
+def resolve_repeated_ids(
+    docs: DataFrame, id_col: str, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``resolve`` to only the rows that share their id, so that no others are shuffled."""
+    counts = docs.select(F.col(id_col).alias("id")).groupBy("id").count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs
+    sharing, single = split_by_ids(docs, repeated, id_col)
+    return single.union(resolve(sharing))
+
+
+def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One ``(id, text)`` per id that names a single text. A null text is empty."""
+
+    def unambiguous(rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy("id").agg(F.min("text").alias("text"), F.max("text").alias("other"))
+        return ends.where("text = other").drop("other")
+
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
+    return resolve_repeated_ids(texts.where("id IS NOT NULL"), "id", unambiguous)
+
+
 def lottery(id_col: str) -> Column:
     """A number from 0 up to 1 that depends on the id alone."""
     return F.pmod(F.xxhash64(F.lit("lottery"), id_col), F.lit(1 << 52)) / (1 << 52)

@@ -116,7 +116,7 @@ def train(
     hidden, steps = weights["embedding"].shape[1], 0
     for symbols in streams:
         # The stream is cut into lanes that are read side by side. The last one wraps around.
-        lanes = int(np.clip(len(symbols) // (32 * window), 1, 256))
+        lanes = int(np.clip(len(symbols) // (32 * window), 1, 768))
         shape = (lanes, -(-len(symbols) // lanes))
         inputs = np.resize(np.roll(symbols, 1), shape).T.copy()
         targets = np.resize(symbols, shape).T.copy()

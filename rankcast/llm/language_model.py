@@ -100,8 +100,9 @@ def score_documents(
     """Per row the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``; no other columns.
 
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
-    that under add-one word counts alone. A null text is empty, repeated rows are each scored, and
-    an empty table gives no rows. Counts of words that aren't broadcast come from a join.
+    that under add-one word counts alone. A null text is empty, rows are each scored whether their id
+    is null or repeated, and an empty table gives no rows. Counts of the words that aren't broadcast
+    come from a join, which the commonest words therefore can't skew.
     """
     common, weights, rare_mass = model.common, model.weights, model.rare_mass
     counts = np.append(model.token_counts, 0)
@@ -126,18 +127,15 @@ def score_documents(
         "id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
         "words array<binary>"
     )
-    scored = materialize(
-        map_chunks(docs, text_col, columns, score_texts, id_col, chunk_bytes=_CHUNK_BYTES)
-    )
+    scored = map_chunks(docs, text_col, columns, score_texts, id_col, chunk_bytes=_CHUNK_BYTES)
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
-        scored.select("id", F.explode("words").alias("word"))
+        scored.select("row", F.explode("words").alias("word"))
         .join(model.counts, "word")
-        .groupBy("id")
+        .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
-        .join(scored.groupBy("id").agg(F.count("*").alias("copies")), "id")
-        .selectExpr("id", "known div copies AS known", "gain / copies AS gain")
     )
-    return scored.join(looked_up, "id", "left").select(
+    return scored.join(looked_up, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         F.expr("n_known + coalesce(known, 0) AS n_known"),

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm.frames import attach, join_group_totals, shuffle_partitions, text_of, unused_name
-from rankcast.session import scratch_folder
+from rankcast.llm.frames import attach, identified_texts, join_group_totals, text_of, unused_name
+from rankcast.session import scratch_folder, shuffle_partitions
 
 # Two independent 64-bit hashes, so that even 10^12 different lines don't collide.
 HASH = ["high", "low"]
@@ -84,11 +84,12 @@ def dedup_lines(
     change the result.
 
     A null or empty text is one empty line and stays as it is. Texts of any length are read whole.
-    Repeated rows count as one document and are treated alike. An empty table stays empty.
+    Repeated rows count as one document and are treated alike. Rows whose id is null or also names
+    another text take no part and stay as they are. An empty table stays empty.
     """
     spark = docs.sparkSession
-    hashed = _line_hashes(docs, min_length, id_col, text_col)
-    hashed = hashed.withColumn("batch", _batch_of(docs, batches, id_col))
+    texts = identified_texts(docs, id_col, text_col)
+    hashed = _line_hashes(texts, min_length).withColumn("batch", _batch_of(texts, batches))
     path = scratch_folder(spark)
     hashed.write.partitionBy("batch").parquet(path)
     lines = spark.read.schema(hashed.schema).parquet(path)
@@ -110,15 +111,14 @@ def dedup_lines(
     return _without_lines(docs, widespread, id_col, text_col)
 
 
-def _line_hashes(docs: DataFrame, min_length: int, id_col: str, text_col: str) -> DataFrame:
+def _line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
     line = F.col("line")
     # lower() is much faster than translate(), but beyond ASCII it changes more than A-Z.
     key = F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(
         F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
     )
-    split = F.posexplode(F.split(text_of(text_col), "\n")).alias("position", "line")
     return (
-        docs.select(F.col(id_col).alias("id"), split)
+        texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("line", F.btrim(line, F.lit(string.whitespace)))
         .where(F.length(line) >= min_length)
         .withColumn("line", key)
@@ -131,10 +131,10 @@ def _line_hashes(docs: DataFrame, min_length: int, id_col: str, text_col: str) -
     )
 
 
-def _batch_of(docs: DataFrame, batches: int, id_col: str) -> Column:
+def _batch_of(texts: DataFrame, batches: int) -> Column:
     """Batches of about equal size, numbered from the largest ids down."""
     shares = [(batch + 1) / batches for batch in range(batches)]
-    cuts = docs.agg(F.percentile_approx(id_col, shares, 100 * batches)).first()[0] or []
+    cuts = texts.agg(F.percentile_approx("id", shares, 100 * batches)).first()[0] or []
     return sum(((F.col("id") <= cut).cast("int") for cut in cuts[:-1]), F.lit(0))
 
 

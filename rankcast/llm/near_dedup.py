@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from rankcast.llm.batches import annotate, map_chunks
 from rankcast.llm.components import connected_components, with_roots
 from rankcast.llm.darts import dart_signatures, pair_similarities, shingle_sets
-from rankcast.llm.frames import filter_by_ids, join_group_totals, join_spread, text_of
+from rankcast.llm.frames import (
+    filter_by_ids,
+    identified_texts,
+    join_group_totals,
+    join_spread,
+    resolve_repeated_ids,
+)
 from rankcast.llm.words import GOLDEN, lists, mix
 from rankcast.session import materialize
 
@@ -32,9 +38,13 @@ def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", **options
     return with_roots(docs.select(id_col), redundant(docs, id_col, **options), id_col, "class_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of each class. Options as for ``redundant``."""
-    return filter_by_ids(docs, redundant(docs, id_col, **options).select("id"), id_col, "anti")
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """Keep one row of each class, that with the smallest id. Options as for ``redundant``."""
+    dropped = redundant(docs, id_col, text_col, **options).select("id")
+    once = resolve_repeated_ids(docs, id_col, lambda rows: rows.dropDuplicates([id_col, text_col]))
+    return filter_by_ids(once, dropped, id_col, "anti")
 
 
 def redundant(
@@ -53,10 +63,10 @@ def redundant(
     counts. With the default bands, a pair at exactly 0.8 shares a bucket 99.995% of the time.
 
     A shorter text is linked only to texts of the same words, so null, empty and blank texts form one
-    class. Texts of any length are read whole. Repeated rows count as one document, other columns are
-    ignored, and an empty table gives no rows.
+    class. Texts of any length are read whole. Repeated rows count as one document. Rows whose id is
+    null or also names another text are linked to nothing. An empty table gives no rows.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
+    docs = identified_texts(docs, id_col, text_col)
     sketches = materialize(_sketches(docs, width, bands, band_size))
     content = ["high", "low"]
     alike = join_group_totals(
@@ -67,9 +77,10 @@ def redundant(
         root=F.min("id"),
         last=F.max("id"),
     )
-    copies = materialize(alike.where("id != root").select("id", "root").distinct())
+    copies = materialize(alike.where("id != root").select("id", "root"))
 
-    members = materialize(_bucket_members(filter_by_ids(sketches, copies.select("id"), "id", "anti")))
+    distinct = filter_by_ids(sketches, copies.select("id"), "id", "anti")
+    members = materialize(_bucket_members(distinct))
     stars = materialize(members.select("id", "centre").distinct())
     candidates = stars.select("id").union(stars.select("centre"))
     texts = materialize(filter_by_ids(docs, candidates, "id", "semi"))
@@ -82,7 +93,7 @@ def redundant(
         having="is_mixed",
         is_mixed=F.min("root") != F.max("root"),
     )
-    undecided = undecided.select("id", "root").distinct().join(texts, "id").dropDuplicates(["id"])
+    undecided = undecided.select("id", "root").distinct().join(texts, "id")
     overlooked = _possible_links(undecided, width, threshold)
     forest = connected_components(_confirmed(overlooked, texts, width, threshold), forest)
     return materialize(forest.unionByName(with_roots(copies, forest, "root", "root")))

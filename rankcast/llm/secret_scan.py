@@ -64,8 +64,8 @@ def scan_secrets(
     random, ``shared`` if it has several owners, and else ``live``.
 
     Each kind's matches are leftmost and don't overlap; different kinds may. Whole texts are searched
-    in linear time. Null and empty texts and empty tables give no rows, repeated rows count once,
-    and a null owner or repository isn't counted. Other input columns are ignored.
+    in linear time. Null and empty texts and empty tables give no rows, and repeated rows count once.
+    A null owner or repository isn't counted, a null id is reported so, and other columns are ignored.
     """
     held = docs.select(
         F.col(id_col).alias("id"),
@@ -99,20 +99,22 @@ def _candidates(docs: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame
         for at, detector in enumerate(detectors.values())
     }
     matches = F.concat(*map(_matches, found, detectors, detectors.values()))
-    so_far = Window.partitionBy("id", "kind").orderBy("number")
+    row = ("id", "repository", "owner", "checksum")
+    so_far = Window.partitionBy(*row, "kind").orderBy("number")
     value = F.col("match.value")
     variety = F.size(F.array_distinct(F.split(value, "")))
     looks_random = (variety >= _FEWEST_DIFFERENT_CHARACTERS) & ~value.rlike(_PLACEHOLDER)
     return (
-        docs.withColumns(found)
-        .select("id", "repository", "owner", F.posexplode(matches).alias("number", "match"))
+        docs.withColumns(found | {"checksum": F.xxhash64("text")})
+        .select(*row, F.posexplode(matches).alias("number", "match"))
         .select(
-            *("id", "repository", "owner", "number", "match.kind", "match.advance", "match.passes"),
+            *row,
+            *("number", "match.kind", "match.advance", "match.passes"),
             F.length(value).alias("length"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
             looks_random.alias("looks_random"),
         )
-        .repartition("id", "kind")
+        .repartition(*row)
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where("passes")

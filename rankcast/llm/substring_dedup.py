@@ -27,9 +27,10 @@ from rankcast.llm.batches import annotate, map_chunks
 from rankcast.llm.frames import (
     attach,
     filter_by_ids,
+    identified_texts,
     join_group_totals,
     salted,
-    text_of,
+    split_by_ids,
     unused_name,
 )
 from rankcast.llm.suffix_automaton import SuffixAutomaton
@@ -38,7 +39,6 @@ from rankcast.session import materialize, small_table
 
 _ANCHORS = "anchor bigint, id bigint, start int, end int"
 _SPANS = "id bigint, start int, end int"
-_SIDES = ("semi", "anti")
 
 _WINDOWS_PER_ANCHOR = 128
 _WORDS_PER_SHARD_ORIGIN = 1024
@@ -62,9 +62,10 @@ def dedup_substrings(
     of an anchor that share a shard. It and ``broadcast_bytes`` don't change the result.
 
     A null text stays null and has no words. Texts of any length are read whole. A repeat within one
-    document stays, so repeated rows don't remove each other. An empty table stays empty.
+    document stays, so repeated rows don't remove each other. Rows whose id is null or also names
+    another text take no part and stay as they are. An empty table stays empty.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
+    texts = identified_texts(docs, id_col, text_col)
     passages = materialize(_passages(texts, _routes(texts, min_words, crowd)))
     found = unused_name(docs, "found")
     spans = _matches(passages, min_words, broadcast_bytes).groupBy(F.col("id").alias(id_col))
@@ -79,7 +80,7 @@ def dedup_substrings(
         "removed_spans array<struct<start: int, end: int>>"
     )
     # Only the documents that lose something are shuffled.
-    affected, spared = (filter_by_ids(docs, spans.select(id_col), id_col, how) for how in _SIDES)
+    affected, spared = split_by_ids(docs, spans.select(id_col), id_col)
     marked = spared.unionByName(attach(affected, spans, id_col), allowMissingColumns=True)
     return annotate(marked, text_col, columns, cut_spans, found, F.isnull(text_col)).drop(found)
 
@@ -193,7 +194,7 @@ def _matches(passages: DataFrame, min_words: int, broadcast_bytes: int) -> DataF
     spark = passages.sparkSession
     popular = _popular_shards(passages, broadcast_bytes)
     listed = F.broadcast(small_table(spark, zip(popular), "shard bigint"))
-    near, far = (passages.join(listed, "shard", how) for how in _SIDES)
+    near, far = (passages.join(listed, "shard", how) for how in ("semi", "anti"))
 
     references = defaultdict(list)
     for row in near.where("is_reference").select("shard", "id", "text").collect():
