@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
+_MOST_LISTED_VALUES = 256
 
 
 def join_summary(
@@ -18,6 +20,18 @@ def join_summary(
     return _without_partitioning(rows.join(_without_partitioning(summary), list(keys), how))
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns.
+
+    If the first of those has few values, they also become a filter, which reaches the scan.
+    """
+    leading = keys.columns[0]
+    values = keys.select(leading).distinct().limit(_MOST_LISTED_VALUES + 1).collect()
+    if len(values) <= _MOST_LISTED_VALUES:
+        rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+    return join_summary(rows, keys, keys.columns, "semi").select(*rows.columns)
+
+
 def _without_partitioning(rows: DataFrame) -> DataFrame:
     """Make Spark forget how the rows are partitioned. No row moves and no partition is merged."""
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

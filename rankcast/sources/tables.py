@@ -1,61 +1,52 @@
-"""Parquet tables that can be updated in part and are never seen half updated."""
+"""Parquet tables that are updated by appending, and are never seen half updated."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankcast.operators.joins import join_summary
+from rankcast.operators.joins import rows_matching
+from rankcast.racing import RACE
+from rankcast.session import materialize
 from rankcast.sources.folders import Folder
 
-_PART = "part"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Rows are filed by the values of ``split_by`` and by a hash of the expressions ``hash_by``."""
-
-    split_by: tuple[str, ...]
-    hash_by: tuple[str, ...]
-
-
-# A short season stays together, so that updating one league touches few files. A long one spreads.
-BY_RACE = Layout(("season",), ("league_id", "round div 64"))
-BY_LEAGUE_SEASON = Layout(("season",), ("league_id",))
+_FEWEST_TO_COMPACT = 4
 
 
 @dataclass(frozen=True)
 class _Version:
-    buckets: int
+    """``segments`` maps folder names, oldest first, to their size in bytes."""
+
+    key: Sequence[str]
     number: int = 0
     last_batch: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    segments: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A partitioned Parquet table with one writer at a time.
+    """A table with one writer at a time, whose rows are replaced by ``key``, which is never null.
 
-    An update writes the partitions that it touches to a new folder, then publishes one small file
-    that names every partition's current folder. A stop before that leaves the table as it was.
-    Nothing is deleted, so earlier versions stay readable.
+    An update appends a segment with the keys that it changes and their new rows, if any, and then
+    publishes one small file that lists the segments. A stop before that leaves the table as it was.
+    A segment is rewritten only once the later ones together outweigh it, so updates cost what they
+    change, and the number of segments stays logarithmic. Earlier versions stay readable.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, layout: Layout = BY_RACE
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = RACE
     ):
         self._spark = spark
-        self._path = path
+        self._data = f"{path}/data"
         self._schema = schema
-        self._layout = layout
         self._versions = Folder(spark, f"{path}/versions")
-        # About one partition per core, of the cluster that first stores the table.
-        cores = spark.sparkContext.defaultParallelism
-        self._current = _Version(buckets=max(cores // 4 if layout.split_by else cores, 2))
+        self._current = _Version(key)
         if published := self._versions.names():
             self._current = _Version(**self._versions.read_json(published[-1]))
+        self._key = list(self._current.key)
 
     @property
     def exists(self) -> bool:
@@ -64,84 +55,105 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of an earlier one. The first version is 1."""
         if version is None:
-            return self._scan(self._current.folders.values())
-        return self._scan(self._versions.read_json(_file_name(version))["folders"].values())
+            return self._resolved(list(self._current.segments))
+        return self._resolved(list(self._versions.read_json(_file_name(version))["segments"]))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, read from only the partitions that can hold them."""
-        return join_summary(self._scan_parts(self._parts_of(keys)), keys, keys.columns, "semi")
+        """The rows that match the columns of ``keys``. Files are sorted, so most pages are skipped."""
+        return rows_matching(self.read(), keys) if self.exists else self.read()
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._publish(rows, replaced=set(self._current.folders), batch=None)
+    def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
+        self._publish(self._write(rows), batch)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[
-            [DataFrame], DataFrame
-        ], batch: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: int | None = None,
     ) -> None:
-        """Store what ``combine`` makes of the changes together with the rows stored beside them.
+        """Store what ``combine`` makes of the changes together with the stored rows of their keys."""
+        keys = changes.select(*self._key).distinct()
+        if self.exists:
+            changes = changes.unionByName(self.lookup(keys).select(*changes.columns))
+        self.replace(keys, combine(changes), batch)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """Remove the rows of ``keys`` and add ``rows``, whose keys must be among them.
 
         A numbered ``batch`` that was applied before is skipped, so a stream may replay it.
         """
-        if not self._has_applied(batch):
-            parts = self._parts_of(changes)
-            beside = self._scan_parts(parts).select(*changes.columns)
-            self._publish(combine(beside.unionByName(changes)), parts, batch)
-
-    def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
-        """Remove the rows that match ``keys`` and add ``rows``, all of which must match too."""
-        if not self._has_applied(batch):
-            parts = self._parts_of(keys)
-            if parts:
-                kept = join_summary(self._scan_parts(parts), keys, keys.columns, "anti")
-                rows = kept.unionByName(rows)
-            self._publish(rows, parts, batch)
+        if not self.exists:
+            self.overwrite(rows, batch)
+        elif batch is None or batch > self._current.last_batch:
+            added = self._write(rows, keys)
+            if not self._part("keys", *added).isEmpty():
+                self._publish(self._compacted(self._current.segments | added), batch)
+
+    def revise(self, stored: DataFrame, fresh: DataFrame, batch: int | None = None) -> None:
+        """Turn some ``stored`` rows into ``fresh`` ones, one per key, writing only what differs."""
+        if not self.exists:
+            return self.overwrite(fresh, batch)
+        values = F.struct(*(name for name in self._schema.names if name not in self._key))
+        both = stored.select(*self._key, values.alias("stored")).join(
+            fresh.select(*self._key, values.alias("fresh")), self._key, "full"
+        )
+        changes = materialize(both.where("stored IS DISTINCT FROM fresh").drop("stored"))
+        rows = changes.dropna(subset="fresh").select(*self._key, "fresh.*")
+        return self.replace(changes.select(*self._key), rows, batch)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version doesn't read, for a retention job to expire."""
-        used = {folder.split("/")[0] for folder in self._current.folders.values()}
-        written = Folder(self._spark, f"{self._path}/data").names()
-        return [f"{self._path}/data/{name}" for name in written if name not in used]
-
-    def _has_applied(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self._current.last_batch
-
-    def _part(self) -> Column:
-        hashed = F.xxhash64(*map(F.expr, self._layout.hash_by))
-        bucket = F.pmod(hashed, F.lit(self._current.buckets))
-        return F.concat_ws("_", *self._layout.split_by, bucket).alias(_PART)
-
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        """The stored partitions that ``rows`` fall into: at most seasons times buckets."""
-        if not self._current.folders:
-            return set()
-        touched = rows.select(self._part()).distinct().collect()
-        return {row[_PART] for row in touched} & set(self._current.folders)
-
-    def _scan_parts(self, parts: set[str]) -> DataFrame:
-        return self._scan(self._current.folders[part] for part in parts)
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/data/{folder}" for folder in sorted(folders)]
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, replaced: set[str], batch: int | None) -> None:
-        write = uuid.uuid4().hex
-        target = f"{self._path}/data/{write}"
-        filed = rows.select(*self._schema.names, self._part())
-        filed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
-
-        folders = {part: at for part, at in self._current.folders.items() if part not in replaced}
-        for name in Folder(self._spark, target).names():
-            folders[name.removeprefix(f"{_PART}=")] = f"{write}/{name}"
-        version = _Version(
-            buckets=self._current.buckets,
-            number=self._current.number + 1,
-            last_batch=self._current.last_batch if batch is None else batch,
-            folders=folders,
+        written = Folder(self._spark, self._data).names()
+        return [f"{self._data}/{name}" for name in written if name not in self._current.segments]
+
+    def _part(self, part: str, segment: str) -> DataFrame:
+        names = self._key if part == "keys" else self._schema.names
+        schema = StructType([self._schema[name] for name in names])
+        return self._spark.read.schema(schema).parquet(f"{self._data}/{segment}/{part}")
+
+    def _numbered(self, part: str, segments: Sequence[str], first: int = 0) -> DataFrame:
+        parts = (
+            self._part(part, segment).withColumn("segment", F.lit(number))
+            for number, segment in enumerate(segments[first:], first)
         )
+        return reduce(DataFrame.union, parts)
+
+    def _resolved(self, segments: Sequence[str]) -> DataFrame:
+        """The rows whose key no later one of the segments lists."""
+        if not segments:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        if len(segments) == 1:
+            return self._part("rows", *segments)
+        changed = self._numbered("keys", segments, first=1)
+        changed = changed.toDF(*(f"changed_{name}" for name in changed.columns))
+        outdated = [F.col(name) == F.col(f"changed_{name}") for name in self._key]
+        outdated.append(F.col("segment") < F.col("changed_segment"))
+        return self._numbered("rows", segments).join(changed, outdated, "anti").drop("segment")
+
+    def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> dict[str, int]:
+        """A new segment, in as many files as its size calls for."""
+        segment = uuid.uuid4().hex
+        filed = rows.select(*self._schema.names).hint("rebalance", self._key[0])
+        filed.sortWithinPartitions(*self._key).write.parquet(f"{self._data}/{segment}/rows")
+        if keys is not None:
+            keys.select(*self._key).write.parquet(f"{self._data}/{segment}/keys")
+        size, _, _ = Folder(self._spark, self._data).fingerprint(segment)
+        return {segment: size}
+
+    def _compacted(self, segments: dict[str, int]) -> dict[str, int]:
+        names, sizes = list(segments), list(segments.values())
+        for first in range(len(names) - _FEWEST_TO_COMPACT + 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                keys = None
+                if first:
+                    keys = self._numbered("keys", names, first).drop("segment").distinct()
+                merged = self._write(self._resolved(names[first:]), keys)
+                return dict(zip(names[:first], sizes)) | merged
+        return segments
+
+    def _publish(self, segments: dict[str, int], batch: int | None) -> None:
+        last_batch = self._current.last_batch if batch is None else batch
+        version = _Version(self._key, self._current.number + 1, last_batch, segments)
         self._versions.add_json(_file_name(version.number), asdict(version))
         self._current = version
 

@@ -10,7 +10,7 @@ from rankcast.operators.versions import latest
 from rankcast.racing import LABEL, RACE, START
 from rankcast.session import output_folder
 from rankcast.sources.schemas import BIGINT, DOUBLE, INT, RACE_KEY, START_KEY, STRING, schema
-from rankcast.sources.tables import BY_LEAGUE_SEASON, StoredTable
+from rankcast.sources.tables import StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
 
 __all__ = ["stream_forecast_error"]
@@ -50,9 +50,9 @@ def stream_forecast_error(
     per race, so a superseded forecast or result leaves no trace.
     """
     folder = f"{output_folder(spark, output_dir)}/live_forecast_errors"
-    statements = StoredTable(spark, f"{folder}/statements", STATEMENTS)
-    race_errors = StoredTable(spark, f"{folder}/races", RACE_ERRORS, BY_LEAGUE_SEASON)
-    table = StoredTable(spark, f"{folder}/table", SEASON_ERRORS, BY_LEAGUE_SEASON)
+    statements = StoredTable(spark, f"{folder}/statements", STATEMENTS, START)
+    race_errors = StoredTable(spark, f"{folder}/races", RACE_ERRORS, RACE)
+    table = StoredTable(spark, f"{folder}/table", SEASON_ERRORS, _LEAGUE_SEASON)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         statements.merge(arrived, lambda rows: latest(rows, (*START, "model"), "version"), batch)

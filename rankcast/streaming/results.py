@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankcast.features.drivers import current_form
 from rankcast.operators.cleaning import newest_versions, result_versions
 from rankcast.operators.fields import Fields
+from rankcast.racing import START
 from rankcast.session import output_folder
 from rankcast.sources.schemas import (
     BIGINT,
@@ -17,7 +18,7 @@ from rankcast.sources.schemas import (
     VERSIONED_RESULTS,
     schema,
 )
-from rankcast.sources.tables import BY_LEAGUE_SEASON, Layout, StoredTable
+from rankcast.sources.tables import StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
 
 __all__ = ["stream_clean_results", "stream_driver_form", "stream_championship_table"]
@@ -56,7 +57,7 @@ def stream_clean_results(
 ) -> DataFrame:
     """Keep the cleaned results current. A withdrawn result is remembered, so it stays withdrawn."""
     folder = f"{output_folder(spark, output_dir)}/live_results"
-    table = StoredTable(spark, f"{folder}/table", VERSIONED_RESULTS)
+    table = StoredTable(spark, f"{folder}/table", VERSIONED_RESULTS, START)
 
     def apply(results: DataFrame, batch: int) -> None:
         table.merge(result_versions(results), newest_versions, batch)
@@ -70,8 +71,8 @@ def stream_driver_form(
 ) -> DataFrame:
     """Keep the form that each driver takes into their next race, recomputing only changed ones."""
     folder = f"{output_folder(spark, output_dir)}/live_form"
-    outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES, Layout((), _DRIVER))
-    table = StoredTable(spark, f"{folder}/table", DRIVER_FORM, Layout((), _DRIVER))
+    outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES, START)
+    table = StoredTable(spark, f"{folder}/table", DRIVER_FORM, _DRIVER)
 
     def apply(results: DataFrame, batch: int) -> None:
         versions = result_versions(results).select(*OUTCOMES.names)
@@ -88,8 +89,8 @@ def stream_championship_table(
 ) -> DataFrame:
     """Keep every drivers' championship current: re-add changed drivers' points, then re-rank."""
     folder = f"{output_folder(spark, output_dir)}/live_championships"
-    outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES, Layout(("season",), _DRIVER))
-    table = StoredTable(spark, f"{folder}/table", CHAMPIONSHIPS, BY_LEAGUE_SEASON)
+    outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES, START)
+    table = StoredTable(spark, f"{folder}/table", CHAMPIONSHIPS, _CONTENDER)
 
     def apply(results: DataFrame, batch: int) -> None:
         versions = result_versions(results).select(*OUTCOMES.names)
@@ -104,11 +105,12 @@ def stream_championship_table(
             .groupBy(*_CONTENDER)
             .agg(F.count("*").alias("starts"), F.round(F.sum("points"), 9).alias("points"))
         )
-        rivals = table.lookup(championships).join(contenders, list(_CONTENDER), "left_anti")
+        stored = table.lookup(championships)
+        rivals = stored.join(contenders, list(_CONTENDER), "left_anti")
         totals = changed.unionByName(rivals.drop("standing"))
         fields = Fields.of(totals, _CHAMPIONSHIP)
         ranked = fields.with_standing(totals, "standing", -F.col("points"))
-        table.replace(championships, ranked, batch)
+        table.revise(stored, ranked, batch)
 
     follow(pace.read(spark, data_dir, "race_results"), apply, folder, pace)
     return table.read()

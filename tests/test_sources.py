@@ -14,7 +14,7 @@ from rankcast.sources.csv_files import read_csv, write_csv
 from rankcast.sources.folders import Folder
 from rankcast.sources.schemas import BIGINT, INT, STRING, schema
 from rankcast.sources.sinks import store_csv, store_parquet
-from rankcast.sources.tables import Layout, StoredTable
+from rankcast.sources.tables import StoredTable
 from tests.helpers import rows_of
 
 
@@ -76,7 +76,7 @@ COUNTS = schema(season=INT, name=STRING, count=BIGINT)
 
 
 def open_table(spark, folder):
-    return StoredTable(spark, str(folder), COUNTS, Layout(("season",), ("name",)))
+    return StoredTable(spark, str(folder), COUNTS, ("season", "name"))
 
 
 def counts(spark, *rows):
@@ -91,27 +91,40 @@ def content(rows):
     return sorted(map(tuple, rows.collect()))
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_no_stored_file(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.overwrite(counts(spark, (2023, "a", 1), (2024, "a", 1), (2024, "b", 1)))
-    old_season = {file for file in table.read().inputFiles() if "=2023_" in file}
+    stored = set(table.read().inputFiles())
     table.merge(counts(spark, (2024, "a", 5), (2025, "c", 2)), added_up)
     assert content(table.read()) == [(2023, "a", 1), (2024, "a", 6), (2024, "b", 1), (2025, "c", 2)]
-    assert old_season and old_season < set(table.read().inputFiles())
+    assert stored and stored < set(table.read().inputFiles())
     assert content(table.read(version=1)) == [(2023, "a", 1), (2024, "a", 1), (2024, "b", 1)]
 
 
-def test_replacing_can_empty_a_partition_and_the_table(spark, tmp_path):
+def test_replacing_can_remove_some_keys_and_all(spark, tmp_path):
     table = open_table(spark, tmp_path)
     stored = counts(spark, (2023, "a", 1), (2024, "a", 1), (2024, "a", 2))
     table.overwrite(stored)
     table.replace(stored.select("season", "name"), counts(spark, (2024, "a", 9)))
     assert content(table.read()) == [(2024, "a", 9)]
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True]
     table.replace(stored.select("season", "name"), counts(spark))
     assert content(open_table(spark, tmp_path).read()) == []
 
 
+def test_small_segments_are_compacted_without_the_large_one_and_keep_their_deletions(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    table.overwrite(spark.range(20_000).selectExpr("2024 season", "string(id) name", "id count"))
+    large = set(table.read().inputFiles())
+    table.replace(counts(spark, (2024, "7", 0)), counts(spark))
+    for _ in range(5):
+        table.merge(counts(spark, (2024, "8", 1)), added_up)
+    assert content(table.lookup(counts(spark, (2024, "7", 0), (2024, "8", 0)).drop("count"))) == [
+        (2024, "8", 13)
+    ]
+    assert table.read().count() == 19_999 and large < set(table.read().inputFiles())
+    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 4
+
+
 def test_a_replayed_batch_is_skipped(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         open_table(spark, tmp_path).merge(counts(spark, (2024, "a", 1)), added_up, batch)
