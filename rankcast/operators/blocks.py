@@ -9,15 +9,16 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rankcast.session import shuffle_partitions
+
 Landmarks = Sequence[Mapping[str, object]]
 
 BLOCK = "_block"
 ROWS_PER_LANDMARK = 4096
-MAX_LANDMARKS = 32_768
 LANDMARKS_PER_BLOCK = 8
 
 
@@ -33,12 +34,21 @@ class Timeline:
         return self.keys + self.order
 
 
+def landmark_budget(spark: SparkSession) -> int:
+    """Enough landmarks for four blocks per shuffle partition, and for at least 4,096 blocks.
+
+    So blocks grow in number with the partitions that the data is given, and a key that stays whole
+    is never more than about a quarter of an average task's rows or one block of the least size.
+    """
+    return LANDMARKS_PER_BLOCK * max(4096, 4 * shuffle_partitions(spark))
+
+
 def draw_landmarks(
     rows: DataFrame,
     identity: Sequence[str],
     others: Sequence[str] = (),
     spacing: int = ROWS_PER_LANDMARK,
-    at_most: int = MAX_LANDMARKS,
+    at_most: int | None = None,
 ) -> Landmarks:
     """The ``identity`` and ``others`` of about one row in ``spacing``, up to ``at_most`` of them.
 
@@ -48,7 +58,7 @@ def draw_landmarks(
     lot = F.xxhash64(*identity)
     drawn = (
         rows.where(lot.between(-(2**63 // spacing), 2**63 // spacing - 1))
-        .groupBy(F.pmod(lot, F.lit(at_most)))
+        .groupBy(F.pmod(lot, F.lit(at_most or landmark_budget(rows.sparkSession))))
         .agg(F.min_by(F.struct(*identity, *others), lot).alias("landmark"))
         .select("landmark.*")
     )

@@ -6,12 +6,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.operators.blocks import BLOCK, MAX_LANDMARKS, Blocks, Timeline, draw_landmarks
+from rankcast.operators.blocks import BLOCK, Blocks, Timeline, draw_landmarks
+from rankcast.session import shuffle_partitions
 
 FOLDS = 5
 RACE_ORDER = ("season", "round", "league_id", "driver")
 
-_LANDMARKS_PER_CORE = 32
+_LANDMARKS_PER_PARTITION = 32
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = RACE_ORDER) -> DataFrame:
@@ -21,8 +22,8 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = RACE_
     but numbers the rows block by block instead of moving them all to one task. ``rows`` is read
     three times, so pass a stored table.
     """
-    wanted = _LANDMARKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    landmarks = draw_landmarks(rows, order, spacing=16, at_most=min(wanted, MAX_LANDMARKS))
+    wanted = _LANDMARKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    landmarks = draw_landmarks(rows, order, spacing=16, at_most=wanted)
     blocked = Blocks(Timeline((), tuple(order)), landmarks).assign(rows)
 
     sizes = dict(blocked.groupBy(BLOCK).count().collect())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rankcast.operators.blocks import BLOCK, Blocks, Landmarks, Timeline, draw_landmarks
+from rankcast.session import materialize
 
 _BORROWED = "_borrowed"
 
@@ -98,8 +99,10 @@ class History:
         return rows.drop(*self._helpers)
 
     def _in_blocks(self) -> DataFrame:
-        rows = self._blocks.assign(self._rows).withColumn(_BORROWED, F.lit(False))
-        large = self._blocks.of_large_keys(self._rows)
+        # Stored, because they are read up to three times, and histories come in chains.
+        stored = materialize(self._rows)
+        rows = self._blocks.assign(stored).withColumn(_BORROWED, F.lit(False))
+        large = self._blocks.of_large_keys(stored)
         if self._totals:
             # One row per block, and the number of landmarks bounds the number of blocks.
             rows = rows.join(F.broadcast(self._opening_totals(large)), BLOCK, "left")

@@ -132,12 +132,14 @@ def selected_race_finishers(
 ) -> DataFrame:
     """One race's finishers and title per league: by default its newest season's first round."""
     starts = chosen_races(load_starts(spark, data_dir), league, season, round_number)
+    shown = ("team", "grid_position", LABEL)
+    starts = materialize(starts.select(*START, *shown, "dnf", "event_name", "circuit"))
     # The league's first row in this order lies in the selected race and gives it its title.
     order = F.struct(-F.col("season").cast("bigint"), "round", "dnf", "driver")
     first = F.min_by(F.struct("season", "round", race_title().alias("title")), order)
     selected = starts.groupBy("league_id").agg(first.alias("race")).select("league_id", "race.*")
     rows = finishers(starts).join(selected, list(RACE))
-    return rows.select(*START, "title", "team", "grid_position", LABEL)
+    return rows.select(*START, "title", *shown)
 
 
 def feature_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> DataFrame:

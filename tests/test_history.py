@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rankcast.operators.blocks import MAX_LANDMARKS, Timeline, draw_landmarks
+from rankcast.operators.blocks import Timeline, draw_landmarks, landmark_budget
 from rankcast.operators.folds import with_folds
 from rankcast.operators.history import History
 from rankcast.session import small_table
@@ -89,8 +89,11 @@ def test_a_key_with_most_rows_is_spread_over_tasks(unmerged_spark):
     assert max(row[1] for row in per_task) < 200_000
 
 
-def test_the_number_of_landmarks_is_bounded(spark):
-    assert len(draw_landmarks(spark.range(500_000), ["id"], spacing=1)) <= MAX_LANDMARKS
+def test_the_number_of_landmarks_is_bounded_and_grows_with_the_partitions(spark):
+    assert len(draw_landmarks(spark.range(500_000), ["id"], spacing=1)) <= 32_768
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert (landmark_budget(spark), landmark_budget(large)) == (32_768, 640_000)
 
 
 @pytest.mark.parametrize("span", [1.5, 5, 20])
