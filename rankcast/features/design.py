@@ -16,7 +16,12 @@ DESIGN_COLUMNS = (*START, "team", *BASE_FEATURES, LABEL, "split", "weight")
 
 
 def modelling_rows(features: DataFrame, split: SeasonSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Finishers with all base features, labelled with their ``split`` and recency ``weight``.
+    """Finishers with all base features, labelled with their ``split`` and recency ``weight``."""
+    return with_split(finishers(features).dropna(subset=list(BASE_FEATURES)), split)
+
+
+def with_split(rows: DataFrame, split: SeasonSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Add each row's ``split`` and recency ``weight``.
 
     The split is ``inner``, ``validation``, ``test`` or ``none``. Only rows with a weight are
     training rows.
@@ -29,8 +34,7 @@ def modelling_rows(features: DataFrame, split: SeasonSplit = DEFAULT_SPLIT) -> D
         .otherwise("none")
     )
     weight = F.coalesce(*(F.when(season == year, float(w)) for year, w in split.weights.items()))
-    complete = finishers(features).dropna(subset=list(BASE_FEATURES))
-    return complete.withColumns({"split": part, "weight": weight})
+    return rows.withColumns({"split": part, "weight": weight})
 
 
 def base_design(features: DataFrame, split: SeasonSplit = DEFAULT_SPLIT) -> DataFrame:
@@ -45,12 +49,16 @@ def extended_design(
 ) -> DataFrame:
     """The base design with four more features and the places gained as a second label.
 
-    The new features are computed on all finishers, before incomplete rows are dropped.
+    The new features are computed on all finishers, before incomplete rows are dropped. As nobody
+    knows those before a race, the point-in-time form standardises the gap among all starters.
     """
     if landmarks is None:
         landmarks = start_landmarks(features)
-    encode = with_point_in_time_encodings if point_in_time else with_encodings
-    extended = encode(with_normalised_gap(finishers(features), landmarks), landmarks)
+    if point_in_time:
+        normalised = finishers(with_normalised_gap(features, landmarks))
+        extended = with_point_in_time_encodings(normalised, landmarks)
+    else:
+        extended = with_encodings(with_normalised_gap(finishers(features), landmarks), landmarks)
     return modelling_rows(extended, split).select(
         *DESIGN_COLUMNS, *EXTRA_FEATURES, places_gained().alias(GAIN_LABEL)
     )

@@ -108,19 +108,34 @@ def test_cutting_every_history_into_blocks_changes_no_feature(starts, gaps, poin
         assert_same_rows(cut, whole)
 
 
+def test_hot_drivers_and_teams_do_not_multiply_the_reads_of_the_cleaned_table(spark, starts, gaps):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = starts.mapInArrow(counted, starts.schema)
+    rows = rows_of(with_features(watched, gaps, landmarks=start_landmarks(starts, spacing=2)))
+    assert reads.value == len(rows)
+    assert_same_rows(rows, rows_of(with_features(starts, gaps, landmarks=[])))
+
+
 def test_point_in_time_features_ignore_the_results_of_their_own_and_later_races(starts, gaps):
     from_then_on = F.expr("(season, round) >= (2024, 70)")
+    retiring = F.col("driver") < "C"
     rewritten = starts.withColumns(
         {
             name: F.when(from_then_on, 30 - F.col(name)).otherwise(F.col(name))
             for name in ("finish_position", "points")
         }
-    )
+    ).withColumn("dnf", F.when(from_then_on & retiring, 1 - F.col("dnf")).otherwise(F.col("dnf")))
 
     def features_then(results, point_in_time):
         rows = materialize(with_features(results, gaps, point_in_time, []))
         design = extended_design(rows, point_in_time=point_in_time, landmarks=[])
-        then = design.where("season = 2024 AND round = 70").orderBy(*START)
+        then = design.where("season = 2024 AND round = 70").where(~retiring).orderBy(*START)
         return rows_of(then.select(*START, *EXTENDED_FEATURES))
 
     assert_same_rows(features_then(rewritten, True), features_then(starts, True))
