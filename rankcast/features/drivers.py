@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rankcast.features.timelines import DRIVER_AT_CIRCUIT, DRIVER_CAREER, DRIVER_SEASON
 from rankcast.functions.numbers import places_gained, snap_to_zero
-from rankcast.operators.blocks import Landmarks
+from rankcast.operators.blocks import Landmarks, Timeline
 from rankcast.operators.fields import Fields
 from rankcast.operators.history import History, decay_rate, decay_reach
-from rankcast.racing import LABEL, RACE
+from rankcast.racing import LABEL, RACE, START
+from rankcast.session import materialize
 
 RECENT_STARTS = 5
 FORM_SPAN = 5
@@ -112,3 +113,23 @@ def current_form(
         )
     )
     return starts.groupBy(*driver).agg(F.count("*").alias("starts")).join(form, list(driver))
+
+
+def form_on_entry(cars: DataFrame, starts: DataFrame, recent: int = RECENT_STARTS) -> DataFrame:
+    """Each car's ``driver_recent_form`` from earlier races, whether or not its own has a result.
+
+    The cars are slotted into their drivers' careers to count the starts before them, and then take
+    the form that the driver had after that many starts.
+    """
+    driver, starts = DRIVER_CAREER.keys, materialize(starts.select(*START, LABEL))
+    slotted = cars.select(*START).unionByName(starts, allowMissingColumns=True)
+    slotted = slotted.withColumn("_is_start", F.isnotnull(LABEL))
+    before = History(slotted, Timeline(driver, (*DRIVER_CAREER.order, "_is_start")))
+    counted = before.with_columns(_starts=before.count(LABEL)).where("NOT _is_start")
+
+    past = History(starts, DRIVER_CAREER)
+    number = past.count() + 1
+    form = (past.sum(LABEL, recent - 1) + F.col(LABEL)) / F.least(number, F.lit(recent))
+    after = past.with_columns(_starts=number, driver_recent_form=form)
+    after = after.select(*driver, "_starts", "driver_recent_form")
+    return counted.join(after, [*driver, "_starts"], "left").select(*START, "driver_recent_form")

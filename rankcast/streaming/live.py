@@ -1,34 +1,35 @@
-"""Estimating the finishing order lap by lap."""
+"""Estimating the finishing order lap by lap, while a race runs."""
+
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.features.design import modelling_rows
+from rankcast.features.design import with_split
+from rankcast.features.drivers import form_on_entry
+from rankcast.features.encodings import MID_FIELD
 from rankcast.functions.numbers import clip
 from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import log_feature_weights
 from rankcast.models.linear import Linear, LinearModel
 from rankcast.operators.blocks import Landmarks, Timeline, draw_landmarks
+from rankcast.operators.cleaning import finishers
 from rankcast.operators.fields import Fields
 from rankcast.operators.history import History
-from rankcast.plans.inputs import load_features
-from rankcast.racing import (
-    BASE_FEATURES,
-    DEFAULT_SPLIT,
-    FIELD_SIZE,
-    LABEL,
-    RACE,
-    START,
-    SeasonSplit,
-)
+from rankcast.operators.joins import join_summary, rows_matching
+from rankcast.plans.inputs import load_starts
+from rankcast.racing import DEFAULT_SPLIT, FIELD_SIZE, LABEL, RACE, START, SeasonSplit
 from rankcast.session import materialize, output_folder
 from rankcast.sources.feeds import read_feed
-from rankcast.sources.schemas import BIGINT, DOUBLE, INT, START_KEY, schema
+from rankcast.sources.folders import Folder
+from rankcast.sources.schemas import BIGINT, DOUBLE, INT, START_KEY, TIMESTAMP, schema
 from rankcast.sources.tables import StoredTable
 from rankcast.streaming.runner import CATCH_UP, Pace, follow
 
 __all__ = ["live_position_estimates"]
 
+STORED_LAPS = schema(START_KEY, lap_number=INT, lap_time_ms=BIGINT, recorded_at=TIMESTAMP)
+ENTRANTS = schema(START_KEY, pre_race_estimate=DOUBLE)
 LAP_ESTIMATES = schema(
     START_KEY,
     lap_number=INT,
@@ -42,6 +43,7 @@ LAP_ESTIMATES = schema(
 _LAP = (*START, "lap_number")
 _SAME_LAP = (*RACE, "lap_number")
 _SIGNALS = ("pre_race_estimate", "pace_pull", "early_pull", "wet_pull", "last_lap_pull")
+_MODEL_FILE = "model.json"
 
 
 def live_position_estimates(
@@ -51,45 +53,59 @@ def live_position_estimates(
     *,
     pace: Pace = CATCH_UP,
     split: SeasonSplit = DEFAULT_SPLIT,
-    lap_feed: str = "qualifying_laps",
 ) -> DataFrame:
-    """Keep each starter's estimated finishing position after every timed lap current.
+    """Keep each car's estimated finishing position after every timed lap current.
 
-    The estimate starts from a leak-free linear prediction and moves toward the car's place on
-    pace, as far as the laps of the training seasons show that it should. A late lap revises its
-    race. Name ``race_laps`` as the ``lap_feed`` where that feed exists; it has the same columns.
+    A race needs nothing but its laps. A car starts from its driver's form in earlier races and moves
+    toward its place on pace, as far as the laps of the training seasons show that it should. Only
+    laps and rain up to then count. A late lap revises the later estimates of its race. The model is
+    fitted once and stored, so a restart goes on with the same one.
     """
-    features = load_features(spark, data_dir, whole=True, point_in_time=True, seasons=split.seasons)
-    features = materialize(features.select(*START, *BASE_FEATURES, LABEL, "dnf", "is_wet_race"))
-    known = modelling_rows(features, split)
-    entries = _entries(features, Linear().fit(TrainingSet(known)))
-    past_laps, _ = lap_signals(read_feed(spark, data_dir, lap_feed), entries)
-    outcomes = known.select(*START, LABEL, "weight")
-    model = Linear().fit(TrainingSet(past_laps.join(outcomes, list(START)), _SIGNALS))
-    log_feature_weights("live estimate", model)
-
     folder = f"{output_folder(spark, output_dir)}/live_estimates"
-    table = StoredTable(spark, f"{folder}/table", LAP_ESTIMATES)
+    model = _stored_model(spark, data_dir, Folder(spark, folder), split)
+    laps = StoredTable(spark, f"{folder}/laps", STORED_LAPS, _LAP)
+    entrants = StoredTable(spark, f"{folder}/entrants", ENTRANTS, START)
+    table = StoredTable(spark, f"{folder}/table", LAP_ESTIMATES, _LAP)
 
     def apply(arrived: DataFrame, batch: int) -> None:
+        arrived = materialize(distinct_laps(arrived))
+        laps.merge(arrived, distinct_laps, batch)
         races = arrived.select(*RACE).distinct()
-        laps = table.lookup(races).unionByName(arrived, allowMissingColumns=True)
-        table.replace(races, lap_estimates(laps, entries, model), batch)
-
-    follow(pace.read(spark, data_dir, lap_feed), apply, folder, pace)
+        cars = arrived.select(*START).distinct()
+        newcomers = materialize(cars.join(entrants.lookup(races), list(START), "anti"))
+        if not newcomers.isEmpty():
+            priors = pre_race_estimates(newcomers, load_starts(spark, data_dir))
+            entrants.replace(newcomers, priors, batch)
+        weather = rows_matching(read_feed(spark, data_dir, "weather_samples"), races)
+        signals = lap_signals(laps.lookup(races), entrants.lookup(races), weather)
+        table.revise(table.lookup(races), lap_estimates(*signals, model), batch)
+
+    follow(pace.read(spark, data_dir, "race_laps"), apply, folder, pace)
     return table.read()
 
 
-def lap_signals(laps: DataFrame, entries: DataFrame) -> tuple[DataFrame, Landmarks]:
-    """Per timed lap of an entered car, how far the laps up to it pull on the pre-race estimate."""
-    timed = (
-        laps.dropna(subset=["driver", "lap_time_ms"])
-        .where("lap_number > 0")
-        .groupBy(*_LAP)
-        .agg(F.min("lap_time_ms").alias("lap_time_ms"))
-    )
+def distinct_laps(laps: DataFrame) -> DataFrame:
+    """One row per car and lap, timed or not. Of several readings the lowest counts."""
+    placed = laps.where("driver IS NOT NULL AND lap_number > 0").groupBy(*_LAP)
+    return placed.agg(*(F.min(name).alias(name) for name in ("lap_time_ms", "recorded_at")))
+
+
+def pre_race_estimates(cars: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each car's driver's recent form. A newcomer is expected in mid-field."""
+    theirs = rows_matching(starts, cars.select("league_id", "driver").distinct())
+    estimate = F.coalesce("driver_recent_form", F.lit(MID_FIELD)).alias("pre_race_estimate")
+    return form_on_entry(cars, theirs).select(*START, estimate)
+
+
+def lap_signals(
+    laps: DataFrame, entrants: DataFrame, weather: DataFrame
+) -> tuple[DataFrame, Landmarks]:
+    """Per timed lap, how far the race up to it pulls on the pre-race estimate."""
+    timed = laps.dropna(subset="lap_time_ms")
     landmarks = draw_landmarks(timed, _LAP)
-    earlier = History(timed.join(entries, list(START)), Timeline(START, ("lap_number",)), landmarks)
+    rain = weather.where("rainfall").groupBy(*RACE).agg(F.min("sampled_at").alias("_rain_at"))
+    known = join_summary(join_summary(timed, entrants, START), rain, RACE, "left")
+    earlier = History(known, Timeline(START, ("lap_number",)), landmarks)
     mean_lap = (earlier.sum("lap_time_ms") + F.col("lap_time_ms")) / (earlier.count() + 1)
 
     same_lap = Fields(landmarks, _SAME_LAP)
@@ -105,22 +121,33 @@ def lap_signals(laps: DataFrame, entries: DataFrame) -> tuple[DataFrame, Landmar
     pulls = {
         "pace_pull": on_pace,
         "early_pull": on_pace / F.col("lap_number"),
-        "wet_pull": on_pace * F.col("is_wet_race"),
+        "wet_pull": F.when(F.col("_rain_at") <= F.col("recorded_at"), on_pace).otherwise(0.0),
         "last_lap_pull": pull("_last_lap_position"),
     }
     return rows.withColumns(pulls), landmarks
 
 
-def lap_estimates(laps: DataFrame, entries: DataFrame, model: LinearModel) -> DataFrame:
-    signals, landmarks = lap_signals(laps, entries)
-    estimate = clip(F.coalesce(model.prediction(), "pre_race_estimate"), 1, FIELD_SIZE)
-    estimated = signals.withColumn("estimate", estimate)
-    placed = Fields(landmarks, _SAME_LAP).with_order(estimated, "estimated_position", "estimate")
+def lap_estimates(signals: DataFrame, landmarks: Landmarks, model: LinearModel) -> DataFrame:
+    """Where there was nothing to fit the model on, a car is expected to finish as it runs."""
+    estimate = F.coalesce(model.prediction(), "running_position")
+    estimated = signals.withColumn("estimate", clip(estimate, 1, FIELD_SIZE))
+    placed = Fields(landmarks, _SAME_LAP).with_order(estimated, "estimated_position", estimate)
     return placed.select(*LAP_ESTIMATES.names)
 
 
-def _entries(features: DataFrame, model: LinearModel) -> DataFrame:
-    """Every starter's pre-race estimate. A newcomer is expected to finish where they start."""
-    from_grid = F.when(F.col("grid_position") > 0, F.col("grid_position")).otherwise(FIELD_SIZE)
-    estimate = F.coalesce(model.prediction(), from_grid).alias("pre_race_estimate")
-    return features.select(*START, estimate, "is_wet_race").fillna({"is_wet_race": 0})
+def _stored_model(
+    spark: SparkSession, data_dir: str, folder: Folder, split: SeasonSplit
+) -> LinearModel:
+    if folder.holds(_MODEL_FILE):
+        return LinearModel(**folder.read_json(_MODEL_FILE))
+    starts = load_starts(spark, data_dir)
+    laps = read_feed(spark, data_dir, "race_laps").where(F.col("season").isin(*split.weights))
+    laps = materialize(distinct_laps(laps))
+    entrants = pre_race_estimates(laps.select(*START).distinct(), starts)
+    signals, _ = lap_signals(laps, entrants, read_feed(spark, data_dir, "weather_samples"))
+    outcomes = with_split(finishers(starts), split).select(*START, LABEL, "weight")
+    model = Linear().fit(TrainingSet(signals.join(outcomes, list(START)), _SIGNALS))
+    log_feature_weights("live estimate", model)
+    if model.coefficients is not None:
+        folder.add_json(_MODEL_FILE, asdict(model))
+    return model

@@ -6,11 +6,19 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 
+from rankcast.models.presets import HOLDOUT_RANGES, Range
 from rankcast.racing import LABEL, RACE
 from rankcast.sources.schemas import FEEDS
 from rankcast.sql_definitions import sql_definition
 
+# The holdout search's ranges, with few and fast-learning trees.
+SHORT_RANGES = {
+    model: ranges | {"trees": Range(15, 30), "learning_rate": Range(0.12, 0.2, log=True)}
+    for model, ranges in HOLDOUT_RANGES.items()
+}
+
 
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -24,6 +32,10 @@ def csv_lines(folder: Path, delimiter: str = ",") -> list[dict]:
     return lines
 
 
+def rows_in_files(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def defined_rows(name: str, feeds: str) -> list[dict]:
     """What DuckDB makes of the named SQL definition."""
     with duckdb.connect() as database:
