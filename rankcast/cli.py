@@ -50,7 +50,6 @@ _OPTIONS = {
     },
     "since": {"type": _instant, "help": "results published from this time on are new"},
     "point_in_time": {"action": "store_true", "help": "use the leak-free forms of the features"},
-    "row_level": {"action": "store_true", "help": "fit boosted models on single rows with MLlib"},
     "league": {"type": int},
     "season": {"type": int},
     "round_number": {"type": int},
@@ -61,12 +60,10 @@ _OPTIONS = {
     "candidates": {"nargs": "+", "help": "features to try, in order"},
     "grid": {"type": json.loads, "help": 'JSON like {"trees": [50, 100], "max_depth": [4, 6]}'},
     "grids": {"type": json.loads, "help": "JSON with one grid per model"},
-    "ranges": {"type": json.loads, "help": 'JSON like {"boost_slow": {"l2": [0.1, 10, true]}}'},
+    "ranges": {"type": json.loads, "help": 'JSON like {"boost_slow": {"trees": [100, 300]}}'},
     "trials": {"type": int, "help": "trials per model"},
-    "budgets": {"type": int, "nargs": "+", "help": "numbers of cells to compare"},
     "seed": {"type": int},
     "pace": {"type": _pace, "help": 'JSON like {"files_per_batch": 100, "every": "1 minute"}'},
-    "lap_feed": {"choices": ("qualifying_laps", "race_laps")},
 }
 
 

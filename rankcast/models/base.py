@@ -1,14 +1,23 @@
 """What all learners and fitted models have in common."""
 
+import math
 from collections.abc import Sequence
 from threading import Lock
 from typing import Protocol
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.models.moments import Moments, product_sums
 from rankcast.racing import BASE_FEATURES, LABEL, START
+from rankcast.session import checkpointed
+
+VECTOR = "_feature_vector"
+
+
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
 
 
 class TrainingSet:
@@ -30,6 +39,7 @@ class TrainingSet:
         self.label = label
         self.key = tuple(key)
         self._moments: Moments | None = None
+        self._vectors: DataFrame | None = None
         self._lock = Lock()
 
     @property
@@ -42,6 +52,26 @@ class TrainingSet:
                 self._moments = Moments.unpack(columns, packed, count)
             return self._moments
 
+    @property
+    def vectors(self) -> DataFrame:
+        """The rows as MLlib takes them, stored once for all learners.
+
+        MLlib draws its samples partition by partition. So that a rerun draws the same ones, the
+        partitions and their order depend on nothing but the rows.
+        """
+        with self._lock:
+            if self._vectors is None:
+                count = self.rows.count()
+                if count == 0:
+                    raise NoTrainingRows
+                # Every partition sends a full set of split statistics, so few rows get few of them.
+                partitions = math.ceil(max(math.sqrt(count) / 80, count / 2_000_000))
+                rows = self.rows.select(*self.key, *self.features, self.label, "weight")
+                ordered = rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+                assembled = with_vector(ordered, self.features)
+                self._vectors = checkpointed(assembled.select(VECTOR, self.label, "weight"))
+            return self._vectors
+
 
 class Model(Protocol):
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:

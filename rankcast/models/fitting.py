@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.models.base import Learner, Model, TrainingSet
-from rankcast.models.boosting import BoostedModel, Boosting, fit_boosted, predict_boosted
-from rankcast.models.cells import cell_budget
 from rankcast.session import side_by_side
 from rankcast.sources.folders import Folder
 from rankcast.sources.sinks import describe
@@ -19,30 +17,16 @@ log = logging.getLogger(__name__)
 
 
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str, Model]:
-    """Fit the learners side by side. The boosted ones share their passes over the rows."""
-    boosted = {name: learner for name, learner in learners.items() if isinstance(learner, Boosting)}
-
-    def fit_one(name: str) -> dict[str, Model]:
-        return {name: learners[name].fit(training)}
-
-    def fit_together() -> dict[str, Model]:
-        return dict(zip(boosted, fit_boosted(list(boosted.values()), training))) if boosted else {}
-
-    jobs = [fit_together, *(partial(fit_one, name) for name in learners if name not in boosted)]
-    models = {}
-    for fitted in side_by_side(training.rows.sparkSession, jobs):
-        models.update(fitted)
-    return {name: models[name] for name in learners}
+    """Fit the learners side by side."""
+    fits = (partial(learner.fit, training) for learner in learners.values())
+    return dict(zip(learners, side_by_side(training.rows.sparkSession, fits)))
 
 
 def predict_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's prediction as a column of its name, in one pass and without a shuffle."""
-    boosted = {name: model for name, model in models.items() if isinstance(model, BoostedModel)}
-    scored = predict_boosted(rows, boosted)
     for name, model in models.items():
-        if name not in boosted:
-            scored = model.predict(scored, name)
-    return scored.select(*rows.columns, *models)
+        rows = model.predict(rows, name)
+    return rows
 
 
 def log_feature_weights(name: str, model: Model) -> None:
@@ -60,7 +44,7 @@ class ModelStore:
         columns = (*training.key, *training.features, training.label, "weight")
         checksum = F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
         digest = tuple(training.rows.agg(F.count("*"), checksum).first())
-        self._content = (columns, digest, cell_budget(training.rows.sparkSession))
+        self._content = (columns, digest)
 
     def fit_missing(self, learners: Mapping[str, Learner]) -> dict[str, Model]:
         """Fit and store those learners that have no stored model for these rows."""

@@ -1,17 +1,21 @@
-"""MLlib regressors as learners: the random forest, and any other one as an ensemble member."""
+"""MLlib's regressors as learners: the random forest, boosted trees, and any other as a member.
 
-import math
+Every fit is distributed and sees every training row and feature.
+"""
+
+import re
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer, regression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from rankcast.models.base import NoTrainingRows, TrainingSet
+from rankcast.models.base import VECTOR, TrainingSet, with_vector
 
-_VECTOR = "_feature_vector"
+# The most thresholds that a tree chooses among per feature, plus one.
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -19,44 +23,64 @@ class MllibModel:
     features: Sequence[str]
     fitted: Transformer
 
-    @classmethod
-    def restored(cls, exported: dict, folder: str) -> "MllibModel":
-        kind = getattr(regression, exported["kind"])
-        return cls(exported["features"], kind.load(f"{folder}/{exported['saved_as']}"))
-
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        assembled = _assembled(rows, self.features)
-        return self.fitted.transform(assembled, {self.fitted.predictionCol: column}).drop(_VECTOR)
+        assembled = with_vector(rows, self.features)
+        return self.fitted.transform(assembled, {self.fitted.predictionCol: column}).drop(VECTOR)
 
     def feature_weights(self) -> dict[str, float]:
         is_tree = hasattr(self.fitted, "featureImportances")
         weights = self.fitted.featureImportances if is_tree else self.fitted.coefficients
         return dict(zip(self.features, weights.toArray().tolist()))
 
+    def split_counts(self) -> dict[str, float]:
+        """How often a tree model splits on each feature."""
+        splits = Counter(re.findall(r"If \(feature (\d+) ", self.fitted.toDebugString))
+        return {name: float(splits[str(at)]) for at, name in enumerate(self.features)}
+
+    def staged_losses(self, rows: DataFrame, loss: str) -> list[float]:
+        """A booster's mean ``squared`` or ``absolute`` error by ``weight``, after each tree."""
+        return list(self.fitted.evaluateEachIteration(with_vector(rows, self.features), loss))
+
     def export(self, folder: str) -> dict:
         saved_as = uuid.uuid4().hex
         self.fitted.save(f"{folder}/{saved_as}")
         return {"features": self.features, "kind": type(self.fitted).__name__, "saved_as": saved_as}
 
 
-@dataclass(frozen=True)
-class MllibRegressor:
-    """Any ``pyspark.ml`` regressor that accepts weights."""
+class MllibLearner:
+    """A learner that names the ``pyspark.ml`` regressor to fit, which must accept weights."""
 
-    estimator: Estimator
+    def estimator_for(self, training: TrainingSet) -> Estimator:
+        raise NotImplementedError
 
     def fit(self, training: TrainingSet) -> MllibModel:
-        columns = {"featuresCol": _VECTOR, "labelCol": training.label, "weightCol": "weight"}
-        settings = {self.estimator.getParam(name): value for name, value in columns.items()}
-        rows = _assembled(_in_fixed_order(training), training.features)
-        return MllibModel(training.features, self.estimator.fit(rows, settings))
+        rows, estimator = training.vectors, self.estimator_for(training)
+        columns = {"featuresCol": VECTOR, "labelCol": training.label, "weightCol": "weight"}
+        settings = {estimator.getParam(name): value for name, value in columns.items()}
+        return MllibModel(training.features, estimator.fit(rows, settings))
 
     def restore(self, exported: dict, folder: str) -> MllibModel:
-        return MllibModel.restored(exported, folder)
+        kind = getattr(regression, exported["kind"])
+        return MllibModel(exported["features"], kind.load(f"{folder}/{exported['saved_as']}"))
+
+
+@dataclass(frozen=True, repr=False)
+class MllibRegressor(MllibLearner):
+    """Any regressor, set up by the caller."""
+
+    estimator: Estimator
+
+    def estimator_for(self, training: TrainingSet) -> Estimator:
+        return self.estimator
+
+    def __repr__(self) -> str:
+        """The settings, under which a fitted model is stored, rather than a random id."""
+        settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
+        return f"{type(self.estimator).__name__}({sorted(settings.items())})"
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(MllibLearner):
     """Regression trees on bootstrap samples, with all features open to every split."""
 
     trees: int
@@ -64,34 +88,49 @@ class Forest:
     min_leaf_rows: int = 1
     seed: int = 42
 
-    def fit(self, training: TrainingSet) -> MllibModel:
-        estimator = regression.RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="all",
-            seed=self.seed,
+    def estimator_for(self, training: TrainingSet) -> Estimator:
+        return regression.RandomForestRegressor(
+            numTrees=self.trees, featureSubsetStrategy="all", **_tree_settings(self, training)
         )
-        return MllibRegressor(estimator).fit(training)
 
-    def restore(self, exported: dict, folder: str) -> MllibModel:
-        return MllibModel.restored(exported, folder)
 
+@dataclass(frozen=True)
+class Boosting(MllibLearner):
+    """Trees fitted one after another to the residuals of squared error.
+
+    Each tree sees a random ``subsample`` of the rows, and each node ``feature_share`` of the
+    features. The first tree is fitted to the labels and counts in full.
+    """
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
+    trees: int
+    max_depth: int
+    learning_rate: float = 0.1
+    subsample: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
+    min_leaf_weight: float = 0.0
+    seed: int = 42
 
+    def estimator_for(self, training: TrainingSet) -> Estimator:
+        least_share = self.min_leaf_weight and self.min_leaf_weight / training.moments.weight
+        return regression.GBTRegressor(
+            maxIter=self.trees,
+            # MLlib fits each later tree to twice the residual.
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minWeightFractionPerNode=min(least_share, 0.499),
+            **_tree_settings(self, training),
+        )
 
-def _in_fixed_order(training: TrainingSet) -> DataFrame:
-    """Partitions that depend on the rows alone.
 
-    MLlib draws its samples partition by partition. A rerun, or a task that is repeated after an
-    executor was lost, must meet the same rows in the same order to draw the same samples.
-    """
-    count = training.rows.count()
-    if count == 0:
-        raise NoTrainingRows
-    # Every partition sends a full set of split statistics, so small inputs get few partitions.
-    partitions = math.ceil(max(math.sqrt(count) / 32, count / 2_000_000))
-    rows = training.rows.select(*training.key, *training.features, training.label, "weight")
-    return rows.repartition(partitions, *training.key).sortWithinPartitions(*training.key)
+def _tree_settings(learner: Forest | Boosting, training: TrainingSet) -> dict[str, int]:
+    # Every running task holds the split statistics of all nodes that one pass works on.
+    executor_mb = training.rows.sparkSession.sparkContext._jsc.sc().executorMemory()
+    return {
+        "maxDepth": learner.max_depth,
+        "maxBins": MAX_BINS,
+        "minInstancesPerNode": learner.min_leaf_rows,
+        "maxMemoryInMB": max(executor_mb // 32, 16),
+        "seed": learner.seed,
+    }

@@ -3,10 +3,8 @@
 from dataclasses import replace
 from typing import NamedTuple
 
-from rankcast.models.base import Learner
-from rankcast.models.boosting import Boosting
 from rankcast.models.linear import Linear
-from rankcast.models.mllib import Forest
+from rankcast.models.mllib import Boosting, Forest
 
 SINGLE_MODELS = {
     "linear_regression": Linear(),
@@ -61,8 +59,6 @@ HOLDOUT_RANGES = {
         "subsample": Range(0.5, 1.0),
         "feature_share": Range(0.5, 1.0),
         "min_leaf": Range(1, 10),
-        "l1": Range(1e-4, 10.0, log=True),
-        "l2": Range(1e-4, 10.0, log=True),
     },
     "boost_slow": {
         "trees": Range(100, 600),
@@ -71,19 +67,11 @@ HOLDOUT_RANGES = {
         "subsample": Range(0.5, 1.0),
         "feature_share": Range(0.5, 1.0),
         "min_leaf": Range(5, 30),
-        "l1": Range(1e-4, 10.0, log=True),
-        "l2": Range(1e-4, 10.0, log=True),
     },
 }
 HOLDOUT_TRIALS = 150
 
 
-def single_learner(model: str, row_level: bool = False) -> Learner:
-    """One of the single models. With ``row_level``, a boosted one is fitted by MLlib."""
-    learner = SINGLE_MODELS[model]
-    return learner.row_level() if row_level and isinstance(learner, Boosting) else learner
-
-
 def configured(model: str, **settings: float) -> Forest | Boosting:
     """A tree model with some settings changed.
 

@@ -1,4 +1,4 @@
-"""Jobs that measure what two modelling choices are worth on the data at hand."""
+"""Measuring what the leaks in the row-ordered features are worth on the data at hand."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -12,11 +12,11 @@ from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import fit_all, predict_all
 from rankcast.models.presets import SINGLE_MODELS
 from rankcast.operators.evaluation import mae
-from rankcast.plans.inputs import load_design, load_extended_design
+from rankcast.plans.inputs import load_extended_design
 from rankcast.racing import DEFAULT_SPLIT, EXTENDED_FEATURES, START, SeasonSplit
 from rankcast.session import materialize, side_by_side, small_table
 
-__all__ = ["leakage_impact", "boosting_resolution"]
+__all__ = ["leakage_impact"]
 
 
 def leakage_impact(
@@ -51,28 +51,3 @@ def leakage_impact(
         "model string, test_rows bigint, row_ordered_mae double, leak_free_mae double",
     )
     return errors.withColumn("change_pct", percent_change("leak_free_mae", "row_ordered_mae"))
-
-
-def boosting_resolution(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    feature_table: str | None = None,
-    split: SeasonSplit = DEFAULT_SPLIT,
-    model: str = "boost_deep",
-    budgets: Sequence[int] = (1024, 4096, 16_384, 65_536),
-) -> DataFrame:
-    """Show a boosted model's validation error by size of its histogram, to choose that size.
-
-    ``bins`` lists how many bins each base feature gets under that budget of cells.
-    """
-    design = materialize(load_design(spark, data_dir, feature_table, split))
-    inner = TrainingSet(in_split(design, "inner"))
-
-    def line(budget: int) -> tuple:
-        fitted = SINGLE_MODELS[model].fit(inner, budget)
-        (error,) = fitted.predict(in_split(design, "validation")).agg(mae("prediction")).first()
-        return budget, [len(codes) for codes in fitted.binning.codes], error
-
-    lines = side_by_side(spark, (partial(line, budget) for budget in budgets))
-    return small_table(spark, lines, "max_cells int, bins array<int>, validation_mae double")

@@ -1,5 +1,6 @@
 """Jobs around the random forest and the three boosted models."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankcast.models.base import Model, TrainingSet
 from rankcast.models.fitting import ModelStore, fit_all, log_feature_weights
-from rankcast.models.presets import GRIDS, SINGLE_MODELS, single_learner
+from rankcast.models.presets import GRIDS, SINGLE_MODELS
 from rankcast.operators.cleaning import chosen_races
 from rankcast.operators.evaluation import mae, with_race_order
 from rankcast.plans.inputs import load_design
@@ -65,14 +66,13 @@ def single_model(
     model: str,
     feature_table: str | None = None,
     split: SeasonSplit = DEFAULT_SPLIT,
-    row_level: bool = False,
 ) -> DataFrame:
     """Fit one model and store its predictions for the training and test rows under its name.
 
-    Errors and importances go to the log. ``row_level`` fits a boosted model with MLlib instead.
+    Errors and importances go to the log.
     """
     design = materialize(load_design(spark, data_dir, feature_table, split))
-    fitted = single_learner(model, row_level).fit(TrainingSet(design))
+    fitted = SINGLE_MODELS[model].fit(TrainingSet(design))
     log_feature_weights(model, fitted)
     is_test = F.col("split") == "test"
     predictions = fitted.predict(design.where(F.isnotnull("weight") | is_test))
@@ -120,10 +120,10 @@ def boosting_training_curve(
 ) -> DataFrame:
     """Write the weighted training error after each tree to ``training_curve``, tab-separated."""
     training = TrainingSet(materialize(load_design(spark, data_dir, feature_table, split)))
-    errors = SINGLE_MODELS[model].fit(training).training_rmse
+    losses = SINGLE_MODELS[model].fit(training).staged_losses(training.rows, "squared")
     curve = small_table(
         spark,
-        [(iteration, training.moments.rows, rmse) for iteration, rmse in enumerate(errors)],
+        [(at, training.moments.rows, math.sqrt(loss)) for at, loss in enumerate(losses)],
         "iteration int, train_rows bigint, rmse double",
     )
     return store_csv(curve.coalesce(1), f"{output_folder(spark, output_dir)}/training_curve", "\t")
@@ -146,15 +146,20 @@ def race_prediction_report(
     The model is fitted and stored under ``models`` unless it is there already. ``league``,
     ``season`` and ``round_number`` narrow the report down, as far as a single race.
     """
-    if model not in GRIDS:
-        raise ValueError(f"model must be one of {', '.join(GRIDS)}")
     design = load_design(spark, data_dir, feature_table, split)
     if not feature_table:
         design = materialize(design)
-    store = ModelStore(f"{output_folder(spark, output_dir)}/models", TrainingSet(design))
-    store.fit_missing({model: SINGLE_MODELS[model]})
-    stored = store.load(model, SINGLE_MODELS[model])
+    stored = stored_tree_model(model, TrainingSet(design), output_folder(spark, output_dir))
     predictions = stored.predict(chosen_races(design, league, season, round_number))
     return with_race_order(
         predictions.select(*START, "split", "team", "grid_position", LABEL, "prediction")
     )
+
+
+def stored_tree_model(model: str, training: TrainingSet, output_dir: str) -> Model:
+    """The copy under ``models`` of the named model for these rows, fitted first if there is none."""
+    if model not in GRIDS:
+        raise ValueError(f"model must be one of {', '.join(GRIDS)}")
+    store = ModelStore(f"{output_dir}/models", training)
+    store.fit_missing({model: SINGLE_MODELS[model]})
+    return store.load(model, SINGLE_MODELS[model])

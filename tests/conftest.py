@@ -1,9 +1,16 @@
+import io
+import logging
 import os
+from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
+from rankcast.jobs import JOBS
+from rankcast.models.presets import BOOSTING_GRIDS, SINGLE_MODELS
 from rankcast.plans.feature_store import build_feature_table, extended_design_matrix
-from rankcast.session import session_builder
+from rankcast.session import session_builder, side_by_side
 from tests import made_up
 
 
@@ -29,14 +36,20 @@ def unmerged_spark(spark):
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +85,33 @@ def messy_design(spark, messy_features):
 @pytest.fixture(scope="session")
 def medium_design(spark, medium_features):
     return extended_design_matrix(spark, None, feature_table=medium_features).toPandas()
+
+
+@pytest.fixture(scope="session")
+def full_size(spark, request, medium_feeds, medium_features):
+    """The results and the log of the jobs that tests marked ``full_size`` name.
+
+    They run side by side, as a booster on so few rows keeps less than one core busy.
+    """
+
+    def run(name):
+        source = {} if name == "sessions_to_finishing_order" else {"feature_table": medium_features}
+        return JOBS[name](spark, medium_feeds, **source).toPandas()
+
+    marks = [mark for item in request.session.items for mark in item.iter_markers("full_size")]
+    names = sorted({name for mark in marks for name in mark.args})
+    logger, handler = logging.getLogger("rankcast"), logging.StreamHandler(io.StringIO())
+    logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
+    try:
+        results = side_by_side(spark, (partial(run, name) for name in names))
+    finally:
+        logger.removeHandler(handler)
+    return SimpleNamespace(**dict(zip(names, results)), log=handler.stream.getvalue())
+
+
+@pytest.fixture
+def short_boosters(monkeypatch):
+    """For tests of how jobs store, reuse and report their models rather than of their accuracy."""
+    for name in BOOSTING_GRIDS:
+        monkeypatch.setitem(SINGLE_MODELS, name, replace(SINGLE_MODELS[name], trees=4))

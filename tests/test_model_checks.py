@@ -2,10 +2,11 @@ import pandas as pd
 import pytest
 
 from rankcast.plans import model_checks
-from rankcast.racing import BASE_FEATURES, EXTENDED_FEATURES, START
+from rankcast.racing import EXTENDED_FEATURES, START
 from tests.helpers import defined_rows, linear_error
 
 
+@pytest.mark.usefixtures("short_boosters")
 def test_leakage_impact_scores_both_designs_on_their_shared_rows(spark, messy_feeds):
     names = ("extended_design_matrix", "point_in_time_design_matrix")
     designs = [pd.DataFrame(defined_rows(name, messy_feeds)) for name in names]
@@ -20,15 +21,3 @@ def test_leakage_impact_scores_both_designs_on_their_shared_rows(spark, messy_fe
     assert len(report) == 3
     change = 100 * (errors[1] / errors[0] - 1)
     assert report["linear_regression"] == pytest.approx((len(shared), *errors, change))
-
-
-def test_more_cells_give_finer_bins_and_a_lower_validation_error(
-    spark, medium_features, medium_design
-):
-    options = {"feature_table": medium_features, "budgets": [16, 4096]}
-    coarse, fine = model_checks.boosting_resolution(spark, None, **options).collect()
-    assert all(few <= many for few, many in zip(coarse.bins, fine.bins, strict=True))
-    seasons = (medium_design[medium_design["split"] == part] for part in ("inner", "validation"))
-    assert fine.validation_mae < 1.02 * linear_error(
-        *seasons, BASE_FEATURES
-    ) < coarse.validation_mae

@@ -1,75 +1,41 @@
-"""Trees grown from cells against a plain recursive tree on single rows."""
+"""The tree learners on a planted signal."""
 
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from rankcast.models.base import NoTrainingRows, TrainingSet
-from rankcast.models.boosting import Boosting
-from rankcast.models.cells import cell_totals, choose_binning
-from rankcast.models.mllib import Forest
-from rankcast.models.trees import Cells, TreeSettings, bagged_trees, bins_of, descend
+from rankcast.models.fitting import ModelStore
+from rankcast.models.mllib import Boosting, Forest, MllibRegressor
 from rankcast.session import materialize
 
-FEATURES = ("slope", "valley", "steps", "noise", "constant")
-
-
-def tree_by_brute_force(bins, residual, weight, settings, depth):
-    """Each row's leaf value, found by trying every split on the rows themselves."""
-
-    def value(rows):
-        total = (residual * weight)[rows].sum()
-        return np.sign(total) * max(abs(total) - settings.l1, 0) / (
-            weight[rows].sum() + settings.l2
-        )
-
-    def removed(rows):
-        return value(rows) ** 2 * (weight[rows].sum() + settings.l2)
-
-    def large_enough(rows):
-        heavy_enough = weight[rows].sum() >= settings.min_leaf_weight
-        return heavy_enough and rows.sum() >= settings.min_leaf_rows
-
-    everyone = np.ones(len(weight), bool)
-    sides = [line <= edge for line in bins for edge in np.unique(line)] if depth else []
-    sides = [left for left in sides if large_enough(left) and large_enough(~left)]
-    left = max(sides, key=lambda side: removed(side) + removed(~side), default=None)
-    leaves = np.full(len(weight), value(everyone))
-    if left is not None and removed(left) + removed(~left) > removed(everyone) + 1e-9:
-        for rows in (left, ~left):
-            part = (bins[:, rows], residual[rows], weight[rows])
-            leaves[rows] = tree_by_brute_force(*part, settings, depth - 1)
-    return leaves
-
-
-def boosting_by_brute_force(bins, label, weight, settings):
-    predicted = np.full(len(label), np.average(label, weights=weight))
-    for _ in range(settings.trees):
-        leaves = tree_by_brute_force(bins, label - predicted, weight, settings, settings.max_depth)
-        predicted += settings.learning_rate * leaves
-    return predicted
+FEATURES = ("slope", "valley", "steps", "weak", "noise", "constant")
+TRAINING_ROWS = 20_000
+SAMPLING = Boosting(trees=20, max_depth=4, learning_rate=0.4, subsample=0.6, feature_share=0.6)
 
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    dice, count = np.random.default_rng(4), 6000
+    dice, count = np.random.default_rng(4), TRAINING_ROWS + 1000
     rows = pd.DataFrame(
         {
             "id": range(count),
             "slope": dice.normal(size=count),
             "valley": dice.uniform(-3, 3, count),
             "steps": dice.integers(0, 3, count),
+            "weak": dice.integers(0, 2, count),
             "noise": dice.lognormal(sigma=4, size=count),
             "constant": 1.0,
         }
     )
-    rows["signal"] = 3 * rows["slope"] + rows["valley"] ** 2 + rows["steps"]
+    rows["signal"] = 3 * rows["slope"] + rows["valley"] ** 2 + rows["steps"] + 0.4 * rows["weak"]
     rows["label"] = rows["signal"] + dice.normal(size=count)
     rows["weight"] = dice.choice([0.25, 0.5, 1.0], count)
-    weight = F.when(F.col("id") < 5000, F.col("weight"))
+    weight = F.when(F.col("id") < TRAINING_ROWS, F.col("weight"))
     return materialize(spark.createDataFrame(rows).withColumn("weight", weight))
 
 
@@ -82,51 +48,21 @@ def held_out_distance(model, rows):
     return scored.selectExpr("avg(abs(prediction - signal))").first()[0]
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [
-        Boosting(trees=6, max_depth=3, learning_rate=0.5),
-        Boosting(trees=4, max_depth=5, learning_rate=0.3, min_leaf_rows=400),
-        Boosting(trees=4, max_depth=4, learning_rate=0.7, min_leaf_weight=90, l1=150.0, l2=40.0),
-    ],
-)
-def test_boosting_on_cells_equals_boosting_on_all_binned_rows(planted, learner):
-    training = training_set(planted)
-    model = learner.fit(training, max_cells=300)
-    rows = model.binning.with_cell(model.predict(training.rows)).toPandas()
-    assert rows["cell"].nunique() < len(rows) / 10
-
-    bins = bins_of(rows["cell"].to_numpy(), model.binning.codes)
-    expected = boosting_by_brute_force(bins, rows["label"].values, rows["weight"].values, learner)
-    assert rows["prediction"].to_numpy() == pytest.approx(expected, abs=1e-7)
-    squared = np.average((expected - rows["label"]) ** 2, weights=rows["weight"])
-    assert model.training_rmse[-1] == pytest.approx(np.sqrt(squared))
-
-
-def test_cells_hold_every_row_and_resolve_the_features_that_matter(planted):
-    training = training_set(planted)
-    binning = choose_binning(training, max_cells=500)
-    cells = cell_totals(training, binning).toPandas()
-    assert 200 < len(cells) <= 600
-    assert cells["rows"].sum() == 5000
-    bins = dict(zip(FEATURES, map(len, binning.codes)))
-    assert min(bins["slope"], bins["valley"]) >= 8
-    assert (bins["noise"], bins["constant"]) == (1, 1)
-
-
-def test_cell_numbers_come_apart_into_the_bins_of_the_values(planted):
-    binning = choose_binning(training_set(planted))
-    rows = binning.with_cell(planted).toPandas()
-    for name, edges, bins in zip(
-        FEATURES, binning.edges, bins_of(rows["cell"].values, binning.codes)
-    ):
-        assert list(bins) == list(np.searchsorted(edges, rows[name], side="right"))
-
-
-SAMPLING = Boosting(trees=80, max_depth=3, learning_rate=0.15, subsample=0.6, feature_share=0.6)
+def test_a_weak_feature_is_used_among_many_distinct_rows_and_without_python(planted, capsys):
+    model = Boosting(trees=25, max_depth=4, learning_rate=0.5).fit(training_set(planted))
+    without, with_it = (
+        model.predict(planted.withColumn("weak", F.lit(value))).agg(F.avg("prediction")).first()[0]
+        for value in (0, 1)
+    )
+    assert with_it - without == pytest.approx(0.4, abs=0.12)
+    splits = model.split_counts()
+    assert splits["weak"] > 0 == splits["constant"]
+    assert 2 * sum(splits.values()) + 25 == model.fitted.totalNumNodes
+    model.predict(planted).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("learner", [SAMPLING, Forest(trees=10, max_depth=8)])
+@pytest.mark.parametrize("learner", [SAMPLING, Forest(trees=10, max_depth=9)])
 def test_a_seeded_fit_finds_the_signal_whatever_the_order_of_the_rows(planted, learner):
     shuffled = materialize(planted.repartition(3, "label"))
     distances = [
@@ -136,22 +72,24 @@ def test_a_seeded_fit_finds_the_signal_whatever_the_order_of_the_rows(planted, l
     assert distances[0] == pytest.approx(distances[1], abs=1e-9)
 
 
-def test_the_row_level_booster_agrees_with_the_one_on_cells(planted):
-    learner = Boosting(trees=15, max_depth=4, learning_rate=0.4)
-    on_cells = held_out_distance(learner.fit(training_set(planted), max_cells=2000), planted)
-    on_rows = held_out_distance(learner.row_level().fit(training_set(planted)), planted)
-    assert on_cells < 1.1 * on_rows < 0.7
+def test_a_tree_on_a_subsample_has_not_seen_the_other_rows(planted):
+    rows = planted.where("id < 100")
+    model = Boosting(trees=1, max_depth=20, subsample=0.6).fit(training_set(rows))
+    assert 45 <= model.predict(rows).where("abs(prediction - label) < 1e-9").count() <= 75
 
 
-def test_one_training_row_gives_a_constant_model_and_a_null_feature_no_prediction(planted):
-    model = SAMPLING.fit(training_set(planted.where("id = 0")))
-    label = planted.where("id = 0").first().label
-    assert model.predict(planted).select("prediction").distinct().first()[0] == pytest.approx(label)
-    assert set(model.feature_weights().values()) == {0.0}
+def test_no_leaf_is_lighter_than_the_least_weight(planted):
+    rows = planted.where("id < 200")
+    model = Boosting(trees=1, max_depth=8, min_leaf_weight=10).fit(training_set(rows))
+    leaves = [weight for _, weight in model.predict(rows).groupBy("prediction").sum("weight").collect()]
+    assert len(leaves) > 4 and min(leaves) >= 10
 
-    model = replace(SAMPLING, trees=2).fit(training_set(planted))
-    lacking = planted.limit(1).withColumn("slope", F.lit(None).cast("double"))
-    assert model.predict(lacking).first().prediction is None
+
+def test_one_training_row_gives_a_constant_model(planted):
+    model = replace(SAMPLING, trees=2, subsample=1.0).fit(training_set(planted.where("id = 0")))
+    ((prediction,),) = model.predict(planted).select("prediction").distinct().collect()
+    assert prediction == pytest.approx(planted.where("id = 0").first().label)
+    assert set(model.feature_weights().values()) == {0.0}
 
 
 @pytest.mark.parametrize("learner", [SAMPLING, Forest(trees=1, max_depth=1)])
@@ -160,13 +98,13 @@ def test_trees_need_training_rows(planted, learner):
         learner.fit(training_set(planted.where("weight IS NULL")))
 
 
-def test_a_bagged_tree_cut_short_is_the_shallower_tree():
-    dice = np.random.default_rng(6)
-    rows = dice.integers(1, 4, 500)
-    cells = Cells(dice.integers(0, 12, (3, 500)), rows, rows * 0.5, dice.normal(size=500))
-    deep, shallow = (
-        bagged_trees(cells, TreeSettings(5, depth, min_leaf_rows=4)) for depth in (7, 3)
-    )
-    for long, short in zip(deep, shallow, strict=True):
-        cut_short = long.value[descend(long, cells.bins, 7)[3]]
-        assert cut_short == pytest.approx(short.value[descend(short, cells.bins, 3)[3]])
+def test_stored_models_are_found_again_by_the_settings_of_freshly_built_learners(planted, tmp_path):
+    def fitted_anew(depth):
+        learners = {
+            "boosted": Boosting(trees=2, max_depth=2),
+            "tree": MllibRegressor(DecisionTreeRegressor(maxDepth=depth)),
+        }
+        store = ModelStore(str(tmp_path), training_set(planted.where("id < 100")))
+        return list(store.fit_missing(learners))
+
+    assert [fitted_anew(depth) for depth in (2, 2, 3)] == [["boosted", "tree"], [], ["tree"]]
