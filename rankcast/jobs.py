@@ -22,6 +22,7 @@ from rankcast.plans import (
     series_import,
     tree_models,
     tuning,
+    upcoming,
 )
 from rankcast.streaming import forecasts, live, results, sessions
 
@@ -37,6 +38,7 @@ JOB_MODULES = (
     baselines,
     linear_models,
     tree_models,
+    upcoming,
     ensembles,
     tuning,
     search_logs,

@@ -18,19 +18,20 @@ _PLAIN_NAMES = {
 }
 
 
+def whole_place(name: str, field_size: int = FIELD_SIZE) -> Column:
+    """A raw position as an integer. A missing one is the back of the field."""
+    return F.coalesce(nan_to_null(name).cast("int"), F.lit(field_size))
+
+
 def clean_values(
     raw: DataFrame, finished: Sequence[str] = FINISHED_STATUSES, field_size: int = FIELD_SIZE
 ) -> DataFrame:
     """Give raw rows plain names, whole positions and the flags ``dnf`` and ``started``."""
-
-    def place(name: str) -> Column:
-        return F.coalesce(nan_to_null(name).cast("int"), F.lit(field_size))
-
     status = F.col("status")
     return raw.withColumnsRenamed(_PLAIN_NAMES).withColumns(
         {
-            "grid_position": place("grid_position"),
-            "finish_position": place("finish_position"),
+            "grid_position": whole_place("grid_position", field_size),
+            "finish_position": whole_place("finish_position", field_size),
             "points": nan_to_null("points"),
             "dnf": F.when(status.isin(*finished), 0).otherwise(1),
             "started": ~status.eqNullSafe(DID_NOT_START),

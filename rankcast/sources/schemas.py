@@ -46,6 +46,15 @@ FEEDS = {
     "result_files": schema(schema(file_id=BIGINT), RACE_KEY, fetched_at=TIMESTAMP, csv_text=STRING),
     "qualifying_laps": LAPS,
     "race_laps": LAPS,
+    "race_entries": schema(
+        schema(entry_id=BIGINT),
+        START_KEY,
+        team=STRING,
+        grid_position=DOUBLE,
+        best_lap_ms=BIGINT,
+        withdrawn=BOOLEAN,
+        published_at=TIMESTAMP,
+    ),
     "weather_samples": schema(
         RACE_KEY,
         sampled_at=TIMESTAMP,
