@@ -45,7 +45,7 @@ def stored_stage(spark, folder: str, name: str) -> list[dict]:
     return rows_of(spark.read.parquet(f"{folder}/out/{name}"))
 
 
-@pytest.mark.parametrize(("name", "rows"), zip(STAGES, (1, 7, 4, 7, 7)))
+@pytest.mark.parametrize(("name", "rows"), [*zip(STAGES, (1, 7, 4, 7, 7))])
 def test_a_stage_takes_odd_texts_without_any_further_column(spark, small_feeds, name, rows):
     docs = frame(spark, [*ODD_TEXTS, document(-3, "")]).select("doc_id", "text")
     assert len(STAGES[name](spark, docs, small_feeds).collect()) == rows
