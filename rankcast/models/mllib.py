@@ -1,13 +1,12 @@
-"""MLlib's regressors as learners: the random forest, boosted trees, and any other as a member.
+"""MLlib's regressors as learners: the random forest, and any other one as an ensemble member.
 
 Every fit is distributed and sees every training row and feature.
 """
 
-import re
 import uuid
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Estimator, Transformer, regression
 from pyspark.sql import DataFrame
@@ -23,8 +22,16 @@ class MllibModel:
     features: Sequence[str]
     fitted: Transformer
 
+    @classmethod
+    def restored(cls, exported: dict, folder: str) -> Self:
+        kind = getattr(regression, exported["kind"])
+        return cls(exported["features"], kind.load(f"{folder}/{exported['saved_as']}"))
+
+    def assembled(self, rows: DataFrame) -> DataFrame:
+        return with_vector(rows, self.features)
+
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        assembled = with_vector(rows, self.features)
+        assembled = self.assembled(rows)
         return self.fitted.transform(assembled, {self.fitted.predictionCol: column}).drop(VECTOR)
 
     def feature_weights(self) -> dict[str, float]:
@@ -32,46 +39,28 @@ class MllibModel:
         weights = self.fitted.featureImportances if is_tree else self.fitted.coefficients
         return dict(zip(self.features, weights.toArray().tolist()))
 
-    def split_counts(self) -> dict[str, float]:
-        """How often a tree model splits on each feature."""
-        splits = Counter(re.findall(r"If \(feature (\d+) ", self.fitted.toDebugString))
-        return {name: float(splits[str(at)]) for at, name in enumerate(self.features)}
-
-    def staged_losses(self, rows: DataFrame, loss: str) -> list[float]:
-        """A booster's mean ``squared`` or ``absolute`` error by ``weight``, after each tree."""
-        return list(self.fitted.evaluateEachIteration(with_vector(rows, self.features), loss))
-
     def export(self, folder: str) -> dict:
         saved_as = uuid.uuid4().hex
         self.fitted.save(f"{folder}/{saved_as}")
         return {"features": self.features, "kind": type(self.fitted).__name__, "saved_as": saved_as}
 
 
-class MllibLearner:
-    """A learner that names the ``pyspark.ml`` regressor to fit, which must accept weights."""
+@dataclass(frozen=True, repr=False)
+class MllibRegressor:
+    """Any ``pyspark.ml`` regressor that accepts weights."""
 
-    def estimator_for(self, training: TrainingSet) -> Estimator:
-        raise NotImplementedError
+    estimator: Estimator
 
     def fit(self, training: TrainingSet) -> MllibModel:
-        rows, estimator = training.vectors, self.estimator_for(training)
-        columns = {"featuresCol": VECTOR, "labelCol": training.label, "weightCol": "weight"}
-        settings = {estimator.getParam(name): value for name, value in columns.items()}
-        return MllibModel(training.features, estimator.fit(rows, settings))
+        return MllibModel(training.features, self.fit_vectors(training.vectors, training.label))
 
-    def restore(self, exported: dict, folder: str) -> MllibModel:
-        kind = getattr(regression, exported["kind"])
-        return MllibModel(exported["features"], kind.load(f"{folder}/{exported['saved_as']}"))
-
-
-@dataclass(frozen=True, repr=False)
-class MllibRegressor(MllibLearner):
-    """Any regressor, set up by the caller."""
-
-    estimator: Estimator
+    def fit_vectors(self, vectors: DataFrame, label: str) -> Transformer:
+        columns = {"featuresCol": VECTOR, "labelCol": label, "weightCol": "weight"}
+        settings = {self.estimator.getParam(name): value for name, value in columns.items()}
+        return self.estimator.fit(vectors, settings)
 
-    def estimator_for(self, training: TrainingSet) -> Estimator:
-        return self.estimator
+    def restore(self, exported: dict, folder: str) -> MllibModel:
+        return MllibModel.restored(exported, folder)
 
     def __repr__(self) -> str:
         """The settings, under which a fitted model is stored, rather than a random id."""
@@ -80,57 +69,33 @@ class MllibRegressor(MllibLearner):
 
 
 @dataclass(frozen=True)
-class Forest(MllibLearner):
-    """Regression trees on bootstrap samples, with all features open to every split."""
-
+class TreeSettings:
     trees: int
     max_depth: int
     min_leaf_rows: int = 1
     seed: int = 42
 
-    def estimator_for(self, training: TrainingSet) -> Estimator:
-        return regression.RandomForestRegressor(
-            numTrees=self.trees, featureSubsetStrategy="all", **_tree_settings(self, training)
-        )
+    def tree_params(self, training: TrainingSet) -> dict[str, int]:
+        # Every running task holds the split statistics of all nodes that one pass works on.
+        executor_mb = training.rows.sparkSession.sparkContext._jsc.sc().executorMemory()
+        return {
+            "maxDepth": self.max_depth,
+            "maxBins": MAX_BINS,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxMemoryInMB": max(executor_mb // 32, 16),
+            "seed": self.seed,
+        }
 
 
 @dataclass(frozen=True)
-class Boosting(MllibLearner):
-    """Trees fitted one after another to the residuals of squared error.
-
-    Each tree sees a random ``subsample`` of the rows, and each node ``feature_share`` of the
-    features. The first tree is fitted to the labels and counts in full.
-    """
-
-    trees: int
-    max_depth: int
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 1
-    min_leaf_weight: float = 0.0
-    seed: int = 42
+class Forest(TreeSettings):
+    """Regression trees on bootstrap samples, with all features open to every split."""
 
-    def estimator_for(self, training: TrainingSet) -> Estimator:
-        least_share = self.min_leaf_weight and self.min_leaf_weight / training.moments.weight
-        return regression.GBTRegressor(
-            maxIter=self.trees,
-            # MLlib fits each later tree to twice the residual.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minWeightFractionPerNode=min(least_share, 0.499),
-            **_tree_settings(self, training),
+    def fit(self, training: TrainingSet) -> MllibModel:
+        estimator = regression.RandomForestRegressor(
+            numTrees=self.trees, featureSubsetStrategy="all", **self.tree_params(training)
         )
+        return MllibRegressor(estimator).fit(training)
 
-
-def _tree_settings(learner: Forest | Boosting, training: TrainingSet) -> dict[str, int]:
-    # Every running task holds the split statistics of all nodes that one pass works on.
-    executor_mb = training.rows.sparkSession.sparkContext._jsc.sc().executorMemory()
-    return {
-        "maxDepth": learner.max_depth,
-        "maxBins": MAX_BINS,
-        "minInstancesPerNode": learner.min_leaf_rows,
-        "maxMemoryInMB": max(executor_mb // 32, 16),
-        "seed": learner.seed,
-    }
+    def restore(self, exported: dict, folder: str) -> MllibModel:
+        return MllibModel.restored(exported, folder)

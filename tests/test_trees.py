@@ -1,7 +1,5 @@
 """The tree learners on a planted signal."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,8 +7,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from rankcast.models.base import NoTrainingRows, TrainingSet
+from rankcast.models.boosting import Boosting
 from rankcast.models.fitting import ModelStore
-from rankcast.models.mllib import Boosting, Forest, MllibRegressor
+from rankcast.models.mllib import Forest, MllibRegressor
 from rankcast.session import materialize
 
 FEATURES = ("slope", "valley", "steps", "weak", "noise", "constant")
@@ -57,7 +56,7 @@ def test_a_weak_feature_is_used_among_many_distinct_rows_and_without_python(plan
     assert with_it - without == pytest.approx(0.4, abs=0.12)
     splits = model.split_counts()
     assert splits["weak"] > 0 == splits["constant"]
-    assert 2 * sum(splits.values()) + 25 == model.fitted.totalNumNodes
+    assert 25 * 12 < sum(splits.values()) <= 25 * 15
     model.predict(planted).explain()
     assert "Python" not in capsys.readouterr().out
 
@@ -72,6 +71,16 @@ def test_a_seeded_fit_finds_the_signal_whatever_the_order_of_the_rows(planted, l
     assert distances[0] == pytest.approx(distances[1], abs=1e-9)
 
 
+@pytest.mark.parametrize("depth", [1, 3, 8])
+def test_boosting_starts_from_the_mean_and_shrinks_its_first_tree(planted, depth):
+    training = training_set(planted.where("id < 200"))
+    boosted = Boosting(trees=1, max_depth=depth, learning_rate=0.1).fit(training)
+    tree = MllibRegressor(DecisionTreeRegressor(maxDepth=depth, maxBins=256)).fit(training)
+    rows = tree.predict(boosted.predict(training.rows), "tree").toPandas()
+    mean = np.average(rows["label"], weights=rows["weight"])
+    assert rows["prediction"].values == pytest.approx(mean + 0.1 * (rows["tree"] - mean), abs=0.01)
+
+
 def test_a_tree_on_a_subsample_has_not_seen_the_other_rows(planted):
     rows = planted.where("id < 100")
     model = Boosting(trees=1, max_depth=20, subsample=0.6).fit(training_set(rows))
@@ -86,7 +95,7 @@ def test_no_leaf_is_lighter_than_the_least_weight(planted):
 
 
 def test_one_training_row_gives_a_constant_model(planted):
-    model = replace(SAMPLING, trees=2, subsample=1.0).fit(training_set(planted.where("id = 0")))
+    model = Boosting(trees=2, max_depth=3).fit(training_set(planted.where("id = 0")))
     ((prediction,),) = model.predict(planted).select("prediction").distinct().collect()
     assert prediction == pytest.approx(planted.where("id = 0").first().label)
     assert set(model.feature_weights().values()) == {0.0}
