@@ -40,6 +40,10 @@ class Folder:
         changed_at = self._files.getFileStatus(self._path(name)).getModificationTime()
         return [summary.getLength(), summary.getFileCount(), changed_at]
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._files.deleteOnExit(self._root)
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path(name))
         try:
