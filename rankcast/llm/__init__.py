@@ -1,7 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Documents have an integer id and a text. Operators that return the documents keep every input column,
-nulls included, except that a column named like one of their outputs is replaced.
+Documents have an integer id and a text. Operators that return the documents keep every input
+column, nulls included, except that a column named like one of their outputs is replaced.
 """
 
 import sys

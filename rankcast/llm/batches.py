@@ -4,35 +4,38 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankcast.llm.frames import text_of, with_fields
+from rankcast.llm.words import offsets_of
 
 CHUNK_BYTES = 1 << 20
 
-# What a row counts for besides its text, so that a chunk of tiny texts is bounded too.
-_ROW_BYTES = 256
+# What a row or an entry of a list counts for, so that a chunk of tiny texts is bounded too.
+_OBJECT_BYTES = 256
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list]:
-    """Regroup rows into lists of columns that hold about ``chunk_bytes`` of binary values.
+    """Regroup rows into lists of columns that hold about ``chunk_bytes`` of texts and lists.
 
     A row is never cut, so a chunk can be larger by its last row.
     """
-    rows, size = [], 0
+    parts, room = [], chunk_bytes
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            for row in zip(*(column.to_pylist() for column in batch.slice(start, 256).columns)):
-                rows.append(row)
-                size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
-                if size >= chunk_bytes:
-                    yield list(zip(*rows))
-                    rows, size = [], 0
-    if rows:
-        yield list(zip(*rows))
+        offsets, start = offsets_of(_row_sizes(batch)), 0
+        while start < len(batch):
+            end = min(int(np.searchsorted(offsets, offsets[start] + room)), len(batch))
+            parts.append(batch[start:end])
+            room, start = room - (offsets[end] - offsets[start]), end
+            if room <= 0:
+                yield _columns(parts)
+                parts, room = [], chunk_bytes
+    if parts:
+        yield _columns(parts)
 
 
 def annotate(
@@ -87,6 +90,20 @@ def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return sizes, column.flatten().to_numpy(zero_copy_only=False)
 
 
+def _row_sizes(batch: pa.RecordBatch) -> np.ndarray:
+    sizes = np.full(len(batch), _OBJECT_BYTES)
+    for column in batch.columns:
+        if column.type in (pa.binary(), pa.large_binary()):
+            sizes += pc.binary_length(column).to_numpy()
+        elif pa.types.is_list(column.type):
+            sizes += column.value_lengths().fill_null(0).to_numpy() * np.int64(_OBJECT_BYTES)
+    return sizes
+
+
+def _columns(parts: list[pa.RecordBatch]) -> list[list]:
+    return [column.to_pylist() for column in pa.Table.from_batches(parts).columns]
+
+
 def _inputs(text_col: str, others: Sequence[Column | str]) -> list[Column]:
     columns = [text_of(text_col).cast("binary")]
     columns += [F.col(other) if isinstance(other, str) else other for other in others]

@@ -1,10 +1,10 @@
 """Weighted sets of word shingles, and their DartMinHash signatures (Christiani, 2020).
 
-Every element owns a region that is as wide as its weight and extends through time. Darts fall on the
-plane at a rate of one per unit of area, at places that hashing fixes once for all sets, and each
-belongs to one coordinate. A signature holds the earliest dart per coordinate that hits the set. Two
-sets share that dart with a probability equal to their weighted Jaccard similarity. About ``k ln k``
-darts fill ``k`` coordinates, so the cost is that plus the set's size, not their product.
+Every element owns a region that is as wide as its weight and extends through time. Darts fall on
+the plane at a rate of one per unit of area, at places that hashing fixes once for all sets, and
+each belongs to one coordinate. A signature holds the earliest dart per coordinate that hits the
+set. Two sets share that dart with a probability equal to their weighted Jaccard similarity. About
+``k ln k`` darts fill ``k`` coordinates, so the cost is that plus the set's size, not their product.
 """
 
 import math
@@ -24,7 +24,7 @@ _TIME_FRACTION_BITS = 44
 
 
 class WeightedSets(NamedTuple):
-    """``count`` sets as one list of elements, sorted by the set that owns them and then by value."""
+    """``count`` sets as one list of elements, sorted by their owning set and then by value."""
 
     count: int
     owners: np.ndarray

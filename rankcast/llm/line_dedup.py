@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.frames import attach, identified_texts, join_group_totals, text_of, unused_name
-from rankcast.session import scratch_folder, shuffle_partitions
+from rankcast.session import materialize, scratch_folder, shuffle_partitions
+from rankcast.sources.folders import Folder
 
 # Two independent 64-bit hashes, so that even 10^12 different lines don't collide.
 HASH = ["high", "low"]
@@ -57,10 +58,11 @@ class SortedRuns:
 
     def _write(self, hashes: DataFrame) -> DataFrame:
         # Spark records buckets only in the catalog. The returned scan outlives the entry.
-        name = f"line_run_{uuid.uuid4().hex}"
+        name, path = f"line_run_{uuid.uuid4().hex}", scratch_folder(self._spark)
         writer = hashes.repartition(self._buckets, *HASH).write.format("parquet")
         writer = writer.bucketBy(self._buckets, *HASH).sortBy(*HASH)
-        writer.saveAsTable(name, path=scratch_folder(self._spark))
+        writer.saveAsTable(name, path=path)
+        Folder(self._spark, path).remove_at_exit()
         run = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")
         return run
@@ -87,14 +89,11 @@ def dedup_lines(
     Repeated rows count as one document and are treated alike. Rows whose id is null or also names
     another text take no part and stay as they are. An empty table stays empty.
     """
-    spark = docs.sparkSession
     texts = identified_texts(docs, id_col, text_col)
     hashed = _line_hashes(texts, min_length).withColumn("batch", _batch_of(texts, batches))
-    path = scratch_folder(spark)
-    hashed.write.partitionBy("batch").parquet(path)
-    lines = spark.read.schema(hashed.schema).parquet(path)
+    lines = materialize(hashed, partition_by="batch")
 
-    index = SortedRuns(spark, fanout)
+    index = SortedRuns(docs.sparkSession, fanout)
     for batch in range(batches):
         arriving = lines.where(F.col("batch") == batch)
         index.add(arriving.groupBy(*HASH).agg(F.max("id").alias("owner")))

@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, found by banding DartMinHash signatures.
 
 Two documents are linked if the weighted Jaccard similarity of their word shingles reaches the
-threshold, and a class is a connected group. Every link is confirmed on the whole texts. No bucket is
-capped, and none is expanded into its pairs:
+threshold, and a class is a connected group. Every link is confirmed on the whole texts. No bucket
+is capped, and none is expanded into its pairs:
 
 1. Documents with the same shingles are folded into the first of them.
 2. Each member of a band's bucket is compared with the bucket's most central member.
@@ -26,6 +26,7 @@ from rankcast.llm.frames import (
     join_spread,
     resolve_repeated_ids,
 )
+from rankcast.llm.prefix_filter import possible_links
 from rankcast.llm.words import GOLDEN, lists, mix
 from rankcast.session import materialize
 
@@ -59,12 +60,12 @@ def redundant(
 ) -> DataFrame:
     """``(id, root)`` for each document whose class holds one with a smaller id, ``root`` the least.
 
-    Shingles are ``width`` words between ASCII white space, with A-Z in lower case, weighted by their
-    counts. With the default bands, a pair at exactly 0.8 shares a bucket 99.995% of the time.
+    Shingles are ``width`` words between ASCII white space, with A-Z in lower case, weighted by
+    their counts. With the default bands, a pair at exactly 0.8 shares a bucket 99.995% of the time.
 
-    A shorter text is linked only to texts of the same words, so null, empty and blank texts form one
-    class. Texts of any length are read whole. Repeated rows count as one document. Rows whose id is
-    null or also names another text are linked to nothing. An empty table gives no rows.
+    A shorter text is linked only to texts of the same words, so null, empty and blank texts form
+    one class. Texts of any length are read whole. Repeated rows count as one document. Rows whose
+    id is null or also names another text are linked to nothing. An empty table gives no rows.
     """
     docs = identified_texts(docs, id_col, text_col)
     sketches = materialize(_sketches(docs, width, bands, band_size))
@@ -82,7 +83,7 @@ def redundant(
     distinct = filter_by_ids(sketches, copies.select("id"), "id", "anti")
     members = materialize(_bucket_members(distinct))
     stars = materialize(members.select("id", "centre").distinct())
-    candidates = stars.select("id").union(stars.select("centre"))
+    candidates = stars.select("id").union(stars.select("centre")).distinct()
     texts = materialize(filter_by_ids(docs, candidates, "id", "semi"))
     forest = connected_components(_confirmed(stars, texts, width, threshold))
 
@@ -94,7 +95,7 @@ def redundant(
         is_mixed=F.min("root") != F.max("root"),
     )
     undecided = undecided.select("id", "root").distinct().join(texts, "id")
-    overlooked = _possible_links(undecided, width, threshold)
+    overlooked = possible_links(undecided, width, threshold)
     forest = connected_components(_confirmed(overlooked, texts, width, threshold), forest)
     return materialize(forest.unionByName(with_roots(copies, forest, "root", "root")))
 
@@ -117,7 +118,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, band_size: int) -> DataFr
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(bucket, id, centre)`` for all but the centre: the member with most company in all bands."""
+    """``(bucket, id, centre)`` for all but the centre, which has most company in all bands."""
     buckets = sketches.select("id", F.explode("buckets").alias("bucket"))
     shared = join_group_totals(
         buckets, ["bucket"], spread_by="id", having="size > 1", size=F.count("*")
@@ -142,55 +143,3 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
     inputs = ("other_text", "id", "other")
     compared = map_chunks(both.join(texts, "id"), "text", columns, compare_texts, *inputs)
     return materialize(compared.where(F.col("similarity") >= threshold).drop("similarity"))
-
-
-def _possible_links(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Pairs of documents with different ``root``, among them all that reach the threshold.
-
-    Order all shingles from rare to common. Similar documents share so many that the first shared one
-    must come early in both. A passage that many documents have in common comes last, so it pairs none.
-    """
-
-    def list_shingles(chunks: Iterator[list]) -> Iterator[tuple]:
-        for texts, ids, roots in chunks:
-            sets = shingle_sets(texts, width)
-            owners, hashes, _ = sets.columns()
-            per_text = (ids, roots, sets.masses.astype(np.int64))
-            yield *(np.take(values, owners) for values in per_text), hashes.view(np.int64)
-
-    columns = "id bigint, root bigint, size bigint, shingle bigint"
-    shared = join_group_totals(
-        materialize(map_chunks(docs, "text", columns, list_shingles, "id", "root")),
-        ["shingle"],
-        spread_by="id",
-        having="holders > 1",
-        holders=F.count("*"),
-        is_mixed=F.min("root") != F.max("root"),
-    )
-    # A shingle's ``reach`` is the most that two documents can share if it is the first they share.
-    from_the_end = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
-    reach, size, least = F.col("reach"), F.col("size"), threshold - 1e-9
-    early = materialize(
-        shared.withColumn("reach", F.row_number().over(from_the_end))
-        .where(F.col("is_mixed") & (reach >= least * size))
-        .select("shingle", "id", "root", "size", "reach")
-    )
-
-    # The members of a shingle's largest class never meet each other.
-    largest = early.groupBy("shingle", "root").count().groupBy("shingle")
-    largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    early = materialize(join_spread(early, largest, "shingle", spread_by="id"))
-    is_outside, needed = F.col("root") != F.col("largest"), least / (1 + least)
-
-    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        smaller = smaller.where(reach >= 2 * needed * size)
-        return (
-            smaller.alias("a")
-            .join(larger.alias("b"), "shingle")
-            .where("a.root != b.root AND (a.size < b.size OR a.size = b.size AND a.id < b.id)")
-            .where(F.least("a.reach", "b.reach") >= needed * F.expr("a.size + b.size"))
-            .selectExpr("a.id AS smaller", "b.id AS larger")
-        )
-
-    outside, inside = early.where(is_outside), early.where(~is_outside)
-    return materialize(pairs(outside, early).union(pairs(inside, outside)).distinct())

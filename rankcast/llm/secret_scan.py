@@ -1,8 +1,8 @@
 """Finding credentials, and telling copied examples from live ones by who holds them.
 
-A value that many owners have is almost surely from a manual or a template. One that looks random and
-belongs to a single owner, in however many of their repositories, may well be in use. Only hashes of
-the values are stored or shuffled, and only DataFrame functions are used.
+A value that many owners have is almost surely from a manual or a template. One that looks random
+and belongs to a single owner, in however many of their repositories, may well be in use. Only
+hashes of the values are stored or shuffled, and only DataFrame functions are used.
 """
 
 from collections.abc import Mapping
@@ -57,15 +57,17 @@ def scan_secrets(
     text_col: str = "text",
 ) -> DataFrame:
     """One row per candidate: the id, ``kind``, ``start``, ``end`` (in code points, exclusive), its
+
     SHA-256 ``digest``, the numbers of ``repositories`` and ``owners`` that hold it, and a verdict.
 
     The ``verdict`` is ``copied`` with ``copied_owners`` owners, or with several owners and
     ``copied_repositories`` repositories. Otherwise it is ``placeholder`` if the value doesn't look
     random, ``shared`` if it has several owners, and else ``live``.
 
-    Each kind's matches are leftmost and don't overlap; different kinds may. Whole texts are searched
-    in linear time. Null and empty texts and empty tables give no rows, and repeated rows count once.
-    A null owner or repository isn't counted, a null id is reported so, and other columns are ignored.
+    Each kind's matches are leftmost and don't overlap; different kinds may. Whole texts are
+    searched in linear time. Null and empty texts and empty tables give no rows, and repeated rows
+    count once. A null owner or repository isn't counted, a null id is reported so, and other
+    columns are ignored.
     """
     held = docs.select(
         F.col(id_col).alias("id"),

@@ -2,16 +2,9 @@
 
 Documents are streamed through an automaton for their matching statistics, and the maximal matches
 that reach the length threshold are removed. Streaming every document through automata of the whole
-corpus would be quadratic. So the reference holds only passages that may recur, and text is streamed
-through only the shards that can match it:
-
-1. Each window of words is anchored at its phrase with the least hash. Equal windows get equal
-   anchors, and neighbouring windows mostly share theirs.
-2. An anchor that several documents hold belongs to the shard of the place where it first occurs.
-   A crowded one is replaced by hashes of its whole windows, each of which needs just one reference.
-   That bounds the size of a shard.
-3. The automata most in demand are broadcast, up to a fixed size. Each other shard is sent to only
-   those tasks that hold text for it.
+corpus would be quadratic. So the shards hold only passages that may recur, and text is streamed
+through only the shards that can match it. The automata most in demand are broadcast, up to a fixed
+size. Each other shard is sent to just those tasks that hold text for it.
 """
 
 import itertools
@@ -24,24 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.batches import annotate, map_chunks
-from rankcast.llm.frames import (
-    attach,
-    filter_by_ids,
-    identified_texts,
-    join_group_totals,
-    salted,
-    split_by_ids,
-    unused_name,
-)
+from rankcast.llm.frames import attach, identified_texts, salted, split_by_ids, unused_name
+from rankcast.llm.passage_shards import merged_spans, sharded_passages
 from rankcast.llm.suffix_automaton import SuffixAutomaton
-from rankcast.llm.words import Words, expand, run_starts, window_hashes
+from rankcast.llm.words import Words
 from rankcast.session import materialize, small_table
 
-_ANCHORS = "anchor bigint, id bigint, start int, end int"
 _SPANS = "id bigint, start int, end int"
-
-_WINDOWS_PER_ANCHOR = 128
-_WORDS_PER_SHARD_ORIGIN = 1024
 _MOST_BROADCAST_SHARDS = 4096
 
 
@@ -58,21 +40,21 @@ def dedup_substrings(
 
     Adds ``n_words`` (before), ``n_removed`` and ``removed_spans``, as word positions with the end
     exclusive. Words lie between ASCII white space and are compared exactly, on the input texts. A
-    span goes with the white space after it; all else stays as written. ``crowd`` is the most holders
-    of an anchor that share a shard. It and ``broadcast_bytes`` don't change the result.
+    span goes with the white space after it; all else stays as written. ``crowd`` is the most
+    holders of an anchor that share a shard. It and ``broadcast_bytes`` don't change the result.
 
     A null text stays null and has no words. Texts of any length are read whole. A repeat within one
     document stays, so repeated rows don't remove each other. Rows whose id is null or also names
     another text take no part and stay as they are. An empty table stays empty.
     """
     texts = identified_texts(docs, id_col, text_col)
-    passages = materialize(_passages(texts, _routes(texts, min_words, crowd)))
+    passages = sharded_passages(texts, min_words, crowd)
     found = unused_name(docs, "found")
     spans = _matches(passages, min_words, broadcast_bytes).groupBy(F.col("id").alias(id_col))
     spans = materialize(spans.agg(F.collect_set(F.array("start", "end")).alias(found)))
 
     def cut_spans(texts: Sequence[bytes], found: Sequence, nulls: Sequence[bool]) -> list:
-        rows = [_without(text, _merged(spans or ())) for text, spans in zip(texts, found)]
+        rows = [_without(text, merged_spans(spans or ())) for text, spans in zip(texts, found)]
         return list(zip(*((None, 0, 0, []) if null else row for row, null in zip(rows, nulls))))
 
     columns = (
@@ -85,157 +67,62 @@ def dedup_substrings(
     return annotate(marked, text_col, columns, cut_spans, found, F.isnull(text_col)).drop(found)
 
 
-def _routes(texts: DataFrame, width: int, crowd: int) -> DataFrame:
-    """Word ranges with their ``shard``, and whether each goes into its automaton or through it."""
-    phrase = max(1, 2 * width // 5)
-
-    def anchor_windows(chunks: Iterator[list]) -> Iterator[tuple]:
-        for texts, ids in chunks:
-            words = Words(texts)
-            least, covered = window_hashes(words.hashes(), phrase), phrase
-            while covered < width:
-                step = min(covered - phrase + 1, width - covered)
-                least, covered = np.minimum(least[:-step], least[step:]), covered + step
-            text, start = expand(np.maximum(words.counts - width + 1, 0))
-            yield _runs(least[words.offsets[text] + start], ids, text, start, width)
-
-    def hash_windows(chunks: Iterator[list]) -> Iterator[tuple]:
-        for texts, ids, ranges in chunks:
-            words = Words(texts)
-            spans = [(at, *span) for at, own in enumerate(ranges) for span in _merged(own)]
-            text, start, end = np.array(spans).T
-            span, shift = expand(end - start - width + 1)
-            text, start = text[span], start[span] + shift
-            hashes = window_hashes(words.hashes(), width)
-            yield _runs(hashes[words.offsets[text] + start], ids, text, start, width)
-
-    anchored = _recurring(map_chunks(texts, "text", _ANCHORS, anchor_windows, "id"))
-    is_crowded = F.col("holders") > crowd
-    crowded = _with_ranges(texts, anchored.where(is_crowded), ["start", "end"])
-    hashed = _recurring(map_chunks(crowded, "text", _ANCHORS, hash_windows, "id", "ranges"))
-
-    def routed(ranges: DataFrame, in_crowd: bool, is_reference: str) -> DataFrame:
-        origin = f"origin.id, origin.start div {_WORDS_PER_SHARD_ORIGIN}"
-        return ranges.selectExpr(
-            "id",
-            "start",
-            "end",
-            f"xxhash64({in_crowd}, {origin}) AS shard",
-            f"{in_crowd} AS in_crowd",
-            f"{is_reference} AS is_reference",
-            "id > origin.id AS is_query",
-        )
-
-    return routed(anchored.where(~is_crowded), False, "id < last").union(
-        routed(hashed, True, "id = origin.id AND start = origin.start")
-    )
-
-
-def _runs(
-    anchors: np.ndarray, ids: Sequence[int], text: np.ndarray, start: np.ndarray, width: int
-) -> tuple:
-    """One row per run of adjacent windows with the same anchor, with the words that they cover."""
-    firsts = run_starts(anchors, text, start - np.arange(len(start)))
-    windows = np.diff(firsts, append=len(start))
-    run, piece = expand(-(-windows // _WINDOWS_PER_ANCHOR))
-    skipped = piece * _WINDOWS_PER_ANCHOR
-    firsts, windows = firsts[run] + skipped, np.minimum(windows[run] - skipped, _WINDOWS_PER_ANCHOR)
-    start = start[firsts]
-    end = start + windows + width - 1
-    return anchors[firsts].view(np.int64), np.take(ids, text[firsts]), start, end
-
-
-def _recurring(anchors: DataFrame) -> DataFrame:
-    """The rows of anchors that several documents hold, with the ``origin`` where each comes first."""
-    return materialize(
-        join_group_totals(
-            materialize(anchors),
-            ["anchor"],
-            spread_by="id",
-            having="origin.id < last",
-            origin=F.min(F.struct("id", "start")),
-            last=F.max("id"),
-            holders=F.count("*"),
-        ).drop("anchor")
-    )
-
-
-def _with_ranges(texts: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The texts that have ranges, each with the list of them: at most one per word and level."""
-    values = F.array(*(F.col(name).cast("bigint") for name in columns))
-    listed = materialize(ranges.groupBy("id").agg(F.collect_list(values).alias("ranges")))
-    return filter_by_ids(texts, listed.select("id"), "id", "semi").join(listed, "id")
-
-
-def _passages(texts: DataFrame, routes: DataFrame) -> DataFrame:
-    """The text of the routes, with overlapping ones of the same shard and role joined up."""
-
-    def cut_passages(chunks: Iterator[list]) -> Iterator[list]:
-        for texts, ids, ranges in chunks:
-            words, rows = Words(texts), []
-            for first, owner, own in zip(words.offsets.tolist(), ids, ranges):
-                by_role = defaultdict(list)
-                for start, end, shard, in_crowd, *roles in own:
-                    for is_reference in itertools.compress((True, False), roles):
-                        by_role[shard, bool(in_crowd), is_reference].append((start, end))
-                for role, spans in by_role.items():
-                    for start, end in _merged(spans):
-                        cut = slice(words.starts[first + start], words.ends[first + end - 1])
-                        rows.append((*role, owner, start, words.stream[cut]))
-            yield list(zip(*rows))
-
-    listed = _with_ranges(texts, routes, routes.columns[1:])
-    columns = "shard bigint, in_crowd boolean, is_reference boolean, id bigint, start int, text binary"
-    return map_chunks(listed, "text", columns, cut_passages, "id", "ranges")
-
-
 def _matches(passages: DataFrame, min_words: int, broadcast_bytes: int) -> DataFrame:
     """The maximal spans of all passages that are streamed through a shard."""
-    spark = passages.sparkSession
-    popular = _popular_shards(passages, broadcast_bytes)
-    listed = F.broadcast(small_table(spark, zip(popular), "shard bigint"))
-    near, far = (passages.join(listed, "shard", how) for how in ("semi", "anti"))
+    popular = zip(_popular_shards(passages, broadcast_bytes))
+    popular = F.broadcast(small_table(passages.sparkSession, popular, "shard bigint"))
+    near, far = (passages.join(popular, "shard", how) for how in ("semi", "anti"))
+    return _match_in_place(near, min_words).union(_match_by_shard(far, min_words))
+
 
+def _match_in_place(passages: DataFrame, min_words: int) -> DataFrame:
+    """Build the automata once and broadcast them, so that no text moves."""
     references = defaultdict(list)
-    for row in near.where("is_reference").select("shard", "id", "text").collect():
+    for row in passages.where("is_reference").select("shard", "id", "text").collect():
         references[row.shard].append((row.id, bytes(row.text)))
-    automata = {shard: tuple(_automaton(own)) for shard, own in references.items()}
-    everywhere = spark.sparkContext.broadcast(automata)
-
-    def spans(automaton: SuffixAutomaton, text: bytes, owner: int, shift: int) -> list[tuple]:
-        found = automaton.maximal_spans(text.split(), owner, min_words)
-        return [(owner, shift + start, shift + end) for start, end in _merged(found.items())]
+    built = {shard: tuple(_automaton(own)) for shard, own in references.items()}
+    automata = passages.sparkSession.sparkContext.broadcast(built)
 
     def match_in_place(chunks: Iterator[list]) -> Iterator[list]:
         for chunk in chunks:
-            rows = []
+            spans = []
             for *passage, shard in zip(*chunk):
-                rows += spans(SuffixAutomaton(*everywhere.value[shard]), *passage)
-            yield list(zip(*rows))
+                spans += _spans(SuffixAutomaton(*automata.value[shard]), min_words, *passage)
+            yield list(zip(*spans))
+
+    streamed = passages.where("NOT is_reference")
+    return map_chunks(streamed, "text", _SPANS, match_in_place, "id", "start", "shard")
+
+
+def _match_by_shard(passages: DataFrame, min_words: int) -> DataFrame:
+    """Sort each shard's references ahead of its text. A crowded shard is copied to every salt."""
+
+    def spans(chunks: Iterator[list]) -> Iterator[tuple]:
+        rows = (row for chunk in chunks for row in zip(*chunk))
+        for (_, _, is_reference), alike in itertools.groupby(rows, itemgetter(3, 4, 5)):
+            if is_reference:
+                automaton = _automaton((owner, text) for text, owner, *_ in alike)
+            else:
+                for row in alike:
+                    yield from _spans(automaton, min_words, *row[:3])
 
     def match_by_shard(chunks: Iterator[list]) -> Iterator[list]:
-        def found() -> Iterator[tuple]:
-            rows = (row for chunk in chunks for row in zip(*chunk))
-            for (is_reference, *_), alike in itertools.groupby(rows, itemgetter(3, 4, 5)):
-                if is_reference:
-                    automaton = _automaton((owner, text) for text, owner, *_ in alike)
-                else:
-                    yield from (span for row in alike for span in spans(automaton, *row[:3]))
+        return (list(zip(*found)) for found in itertools.batched(spans(chunks), 4096))
 
-        for rows in itertools.batched(found(), 4096):
-            yield list(zip(*rows))
+    group = ("shard", "salt")
+    streamed = salted(passages.where("NOT is_reference"), "id")
+    streamed = streamed.withColumn("salt", F.expr("if(in_crowd, salt, 0)"))
+    copies = passages.where("is_reference").join(streamed.select(*group).distinct(), "shard")
+    dealt = copies.unionByName(streamed).repartition(*group)
+    dealt = dealt.sortWithinPartitions(*group, F.desc("is_reference"))
+    return map_chunks(dealt, "text", _SPANS, match_by_shard, "id", "start", *group, "is_reference")
 
-    # Text for a crowded shard is salted, and every salt gets a copy of the references ahead of it.
-    queries = salted(far.where("NOT is_reference"), "id")
-    queries = queries.withColumn("salt", F.expr("if(in_crowd, salt, 0)"))
-    copies = far.where("is_reference").join(queries.select("shard", "salt").distinct(), "shard")
-    dealt = copies.unionByName(queries).repartition("shard", "salt")
-    dealt = dealt.sortWithinPartitions("shard", "salt", F.desc("is_reference"))
-    role = ("is_reference", "shard", "salt")
-    unmoved = near.where("NOT is_reference")
-    return map_chunks(dealt, "text", _SPANS, match_by_shard, "id", "start", *role).union(
-        map_chunks(unmoved, "text", _SPANS, match_in_place, "id", "start", "shard")
-    )
+
+def _spans(
+    automaton: SuffixAutomaton, min_words: int, text: bytes, owner: int, first_word: int
+) -> list[tuple[int, int, int]]:
+    found = merged_spans(automaton.maximal_spans(text.split(), owner, min_words).items())
+    return [(owner, first_word + start, first_word + end) for start, end in found]
 
 
 def _popular_shards(passages: DataFrame, budget: int) -> list[int]:
@@ -259,17 +146,6 @@ def _automaton(references: Iterable[tuple[int, bytes]]) -> SuffixAutomaton:
     return SuffixAutomaton.of((owner, text.split()) for text, owner in earliest.items())
 
 
-def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
-    """Sorted spans, with those that overlap or touch joined."""
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple:
     """What is left of the text, its numbers of words and of removed ones, and the spans."""
     words = Words([text])

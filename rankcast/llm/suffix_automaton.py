@@ -56,7 +56,7 @@ class SuffixAutomaton(NamedTuple):
         return {end - length: end for end, length in matches if length >= least}
 
     def _state_after(self, state: int, word: Hashable) -> int:
-        """The state whose longest phrase is that of ``state`` plus ``word``, split off if need be."""
+        """The state whose longest phrase is that of ``state`` plus ``word``, cloned if need be."""
         moves, links, lengths, owners = self
         target = moves[state][word]
         if lengths[target] == lengths[state] + 1:

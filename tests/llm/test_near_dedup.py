@@ -8,7 +8,8 @@ import pytest
 from rankcast.llm import queries
 from rankcast.llm.components import connected_components
 from rankcast.llm.darts import WeightedSets, dart_signatures, pair_similarities
-from rankcast.llm.near_dedup import _possible_links, drop_near_duplicates, near_duplicate_classes
+from rankcast.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from rankcast.llm.prefix_filter import possible_links
 from rankcast.llm.words import mix
 from rankcast.session import small_table
 from tests.helpers import assert_same_rows, rows_of
@@ -106,7 +107,7 @@ def test_the_prefix_filter_loses_no_link_and_pairs_nothing_for_a_shared_passage(
     crowd = numbered((f"{prose(7, 100)} {prose(seed, 30)}" for seed in range(500, 600)), 1000)
     docs = families() + crowd
     rows = [(doc["doc_id"], doc["doc_id"] // 3, doc["text"]) for doc in docs]
-    pairs = _possible_links(small_table(spark, rows, "id long, root long, text string"), 5, 0.8)
+    pairs = possible_links(small_table(spark, rows, "id long, root long, text string"), 5, 0.8)
     pairs = {tuple(sorted(pair)) for pair in pairs.collect()}
     assert pairs >= {(a, b) for a, b in links_by_brute_force(docs) if a // 3 != b // 3}
     assert all(a // 3 != b // 3 and b < 1000 for a, b in pairs)
