@@ -2,10 +2,10 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage works on all that the
-stage before it kept, and all but the last return the columns that they were given. They read whole
-texts of any length, treat repeated rows alike, leave nulls in other columns as they are, and turn an
-empty table into an empty one.
+``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage works on all that
+the stage before it kept, and all but the last return the columns that they were given. They read
+whole texts of any length, treat repeated rows alike, leave nulls in other columns as they are, and
+turn an empty table into an empty one.
 """
 
 import argparse
