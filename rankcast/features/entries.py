@@ -19,7 +19,7 @@ from rankcast.racing import BASE_FEATURES, RACE, START
 
 
 def upcoming_entries(published: DataFrame, starts: DataFrame) -> DataFrame:
-    """The standing entries of races that have a qualifying time and follow all of their league's."""
+    """The standing entries of races that have qualified and come after their league's last."""
     entries = latest(published, START, "entry_id").where("withdrawn IS NOT TRUE")
     when = F.struct("season", "round")
     last_run = starts.groupBy("league_id").agg(F.max(when).alias("last_run"))

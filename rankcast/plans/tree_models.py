@@ -157,7 +157,7 @@ def race_prediction_report(
 
 
 def stored_tree_model(model: str, training: TrainingSet, output_dir: str) -> Model:
-    """The copy under ``models`` of the named model for these rows, fitted first if there is none."""
+    """The copy under ``models`` of the named model for these rows, fitted first if missing."""
     if model not in GRIDS:
         raise ValueError(f"model must be one of {', '.join(GRIDS)}")
     store = ModelStore(f"{output_dir}/models", training)

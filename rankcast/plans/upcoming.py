@@ -39,8 +39,9 @@ def upcoming_race_order(
     training = TrainingSet(base_design(history, split))
     fitted = stored_tree_model(model, training, output_folder(spark, output_dir))
 
-    published = chosen_races(read_feed(spark, data_dir, "race_entries"), league, season, round_number)
-    rows = materialize(entry_features(materialize(upcoming_entries(published, history)), history))
+    published = read_feed(spark, data_dir, "race_entries")
+    entries = upcoming_entries(chosen_races(published, league, season, round_number), history)
+    rows = materialize(entry_features(materialize(entries), history))
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in BASE_FEATURES))
     scored = fitted.predict(rows.where(is_complete))
     ordered = Fields.of(rows).with_order(scored, "predicted_position", "prediction")

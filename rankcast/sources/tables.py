@@ -59,7 +59,7 @@ class StoredTable:
         return self._resolved(list(self._versions.read_json(_file_name(version))["segments"]))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match the columns of ``keys``. Files are sorted, so most pages are skipped."""
+        """The rows that match the columns of ``keys``. Sorted files let the scan skip pages."""
         return rows_matching(self.read(), keys) if self.exists else self.read()
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -71,7 +71,7 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
     ) -> None:
-        """Store what ``combine`` makes of the changes together with the stored rows of their keys."""
+        """Store what ``combine`` makes of the changes and the stored rows of their keys."""
         keys = changes.select(*self._key).distinct()
         if self.exists:
             changes = changes.unionByName(self.lookup(keys).select(*changes.columns))

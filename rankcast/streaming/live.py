@@ -56,10 +56,10 @@ def live_position_estimates(
 ) -> DataFrame:
     """Keep each car's estimated finishing position after every timed lap current.
 
-    A race needs nothing but its laps. A car starts from its driver's form in earlier races and moves
-    toward its place on pace, as far as the laps of the training seasons show that it should. Only
-    laps and rain up to then count. A late lap revises the later estimates of its race. The model is
-    fitted once and stored, so a restart goes on with the same one.
+    A race needs nothing but its laps. A car starts from its driver's form in earlier races and
+    moves toward its place on pace, as far as the laps of the training seasons show that it should.
+    Only laps and rain up to then count. A late lap revises the later estimates of its race. The
+    model is fitted once and stored, so a restart goes on with the same one.
     """
     folder = f"{output_folder(spark, output_dir)}/live_estimates"
     model = _stored_model(spark, data_dir, Folder(spark, folder), split)

@@ -111,7 +111,7 @@ def test_replacing_can_remove_some_keys_and_all(spark, tmp_path):
     assert content(open_table(spark, tmp_path).read()) == []
 
 
-def test_small_segments_are_compacted_without_the_large_one_and_keep_their_deletions(spark, tmp_path):
+def test_small_segments_are_compacted_among_themselves_and_keep_their_deletions(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.overwrite(spark.range(20_000).selectExpr("2024 season", "string(id) name", "id count"))
     large = set(table.read().inputFiles())

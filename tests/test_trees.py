@@ -90,7 +90,7 @@ def test_a_tree_on_a_subsample_has_not_seen_the_other_rows(planted):
 def test_no_leaf_is_lighter_than_the_least_weight(planted):
     rows = planted.where("id < 200")
     model = Boosting(trees=1, max_depth=8, min_leaf_weight=10).fit(training_set(rows))
-    leaves = [weight for _, weight in model.predict(rows).groupBy("prediction").sum("weight").collect()]
+    leaves = dict(model.predict(rows).groupBy("prediction").sum("weight").collect()).values()
     assert len(leaves) > 4 and min(leaves) >= 10
 
 
