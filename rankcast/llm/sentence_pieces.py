@@ -52,6 +52,8 @@ class PieceModel:
         pieces = {
             library.id_to_piece(at).replace(_SPACE_MARK, " "): at for at in ids if at not in special
         }
+        if any(" " in piece.lstrip(" ") for piece in pieces):
+            raise ValueError("the model has pieces that reach across words")
 
         surfaces = {at: piece.encode() for piece, at in pieces.items()}
         self._spaced = np.array([surfaces.get(at, b"").startswith(b" ") for at in ids])
