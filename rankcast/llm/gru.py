@@ -5,7 +5,7 @@ of the symbol within the class. The last symbol has a class to itself. Symbol ``
 and resets the state. States are held as columns, one for each sequence that is being read.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -17,7 +17,9 @@ Weights = dict[str, np.ndarray]
 
 # States lie within +-1, so bounding the output weights bounds the logits and exp() can't overflow.
 _LARGEST_LOGIT = 64
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 32_768
+_SOFTMAX_BLOCK = 900
+_HALF = np.array(0.5, np.float32)
 
 
 def initial_weights(prior: np.ndarray, class_size: int, hidden: int, seed: int) -> Weights:
@@ -61,7 +63,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) ->
             state = _advance(weights, drive[:, done : done + lanes], state[:, :lanes])[0]
             states.append(state)
             done += lanes
-        likelihoods, _ = _predict(weights, np.hstack(states).T, symbols[positions])
+        likelihoods, _ = _predict(weights, np.hstack(states), symbols[positions])
         totals[longest_first] += np.bincount(lane, likelihoods, len(sizes))
     return totals
 
@@ -76,24 +78,24 @@ def window_gradients(
     hidden = len(state)
     embedded = weights["embedding"][inputs]
     carried = (inputs != END).astype(state.dtype)
-    states, trace = np.empty_like(embedded), []
+    states, trace = np.empty((hidden, *inputs.shape), state.dtype), []
     for step in range(len(inputs)):
         before = state * carried[step]
         drive = weights["input"] @ embedded[step].T + weights["gate_bias"]
         state, *inner = _advance(weights, drive, before)
-        states[step] = state.T
+        states[:, step] = state
         trace.append((before, *inner))
 
     gradients = {name: np.zeros_like(values) for name, values in weights.items()}
-    likelihoods, slopes = _predict(weights, states.reshape(-1, hidden), targets.ravel(), gradients)
+    likelihoods, slopes = _predict(weights, states.reshape(hidden, -1), targets.ravel(), gradients)
     slopes = slopes.reshape(states.shape)
-    by_state, by_embedded = np.zeros_like(state), np.empty((hidden, *inputs.shape), state.dtype)
+    by_state, by_embedded = np.zeros_like(state), np.empty_like(states)
     for step, (before, update, reset, recalled, proposal) in reversed(list(enumerate(trace))):
-        by_state += slopes[step].T
+        by_state += slopes[:, step]
         admitted = by_state * update
         by_proposal = admitted * (1 - proposal * proposal)
         by_update = admitted * (proposal - before) * (1 - update)
-        by_reset = by_proposal * recalled * reset * (1 - reset)
+        by_reset = by_proposal * recalled * (1 - reset)
         by_gates = np.concatenate([by_update, by_reset, by_proposal])
         gradients["input"] += by_gates @ embedded[step]
         gradients["gate_bias"] += by_gates.sum(1, keepdims=True)
@@ -139,52 +141,50 @@ def train(
 def _advance(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state, and the update gate, reset gate, recalled and proposed state behind it."""
     hidden = len(state)
-    recurrent = weights["recurrent"] @ state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (recurrent[: 2 * hidden] + drive[: 2 * hidden]))
-    update, reset, recalled = gates[:hidden], gates[hidden:], recurrent[2 * hidden :]
-    proposal = np.tanh(reset * recalled + drive[2 * hidden :])
+    recurrent = weights["recurrent"].dot(state)
+    gates, recalled = recurrent[: 2 * hidden], recurrent[2 * hidden :]
+    # The logistic function, in place and by way of tanh, which can't overflow.
+    gates += drive[: 2 * hidden]
+    gates *= _HALF
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    update, reset = gates[:hidden], gates[hidden:]
+    recalled *= reset
+    proposal = np.tanh(recalled + drive[2 * hidden :])
     return state + update * (proposal - state), update, reset, recalled, proposal
 
 
 def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Each target's log probability. Given ``gradients`` to fill, also the loss's slope by state."""
+    """Each target's log probability. Given ``gradients`` to add to, also the slope by state."""
     of_class, in_class = weights["of_class"], weights["in_class"]
-    classes, members = np.divmod(targets, in_class.shape[2])
-    order = np.argsort(classes.astype(np.uint16), kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(len(in_class) + 1)).tolist()
-    parts, shared = list(map(slice, bounds, bounds[1:])), order[: bounds[-1]]
-    features = np.ones((len(states), len(of_class)), states.dtype)
-    features[:, :-1] = states
-    features = features.take(order, axis=0)
-
-    outer = features @ of_class
-    inner = np.empty((len(shared), in_class.shape[2]), states.dtype)
-    for part, matrix in zip(parts, in_class):
-        np.matmul(features[part], matrix, out=inner[part])
-    likelihoods = np.empty(len(states))
-    likelihoods[order] = _log_softmax(outer, classes[order], gradients is not None)
-    likelihoods[shared] += _log_softmax(inner, members[shared], gradients is not None)
-    if gradients is None:
-        return likelihoods, None
-
-    gradients["of_class"] = features.T @ outer
-    sorted_slopes = outer @ of_class[:-1].T
-    for part, matrix, gradient in zip(parts, in_class, gradients["in_class"]):
-        np.matmul(features[part].T, inner[part], out=gradient)
-        sorted_slopes[part] += inner[part] @ matrix[:-1].T
-    slopes = np.empty_like(sorted_slopes)
-    slopes[order] = sorted_slopes
-    return likelihoods, slopes
-
-
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_slopes: bool) -> np.ndarray:
-    """The log probability of each row's chosen column. ``logits`` is overwritten."""
-    cells = np.arange(len(logits)) * logits.shape[1] + chosen
-    picked = logits.ravel()[cells]
-    sums = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-    if leave_slopes:
-        logits *= (1 / sums)[:, None]
-        logits.ravel()[cells] -= 1
-    return picked - np.log(sums)
+    order = np.argsort((targets // in_class.shape[2]).astype(np.uint16), kind="stable")
+    classes, members = np.divmod(targets[order], in_class.shape[2])
+    features = np.ones((len(of_class), len(order)), states.dtype)
+    states.take(order, axis=1, out=features[:-1], mode="clip")
+    likelihoods, slopes = np.zeros(len(order)), np.zeros_like(states) if gradients else None
+
+    def softmax(name: str, which: tuple, begin: int, end: int, chosen: np.ndarray) -> None:
+        matrix = weights[name][which]
+        for start in range(begin, end, _SOFTMAX_BLOCK):
+            part = slice(start, min(start + _SOFTMAX_BLOCK, end))
+            logits = matrix.T @ features[:, part]
+            cells = chosen[part] * logits.shape[1] + np.arange(logits.shape[1])
+            picked = logits.take(cells)
+            sums = np.exp(logits, out=logits).sum(0)
+            likelihoods[part] += picked - np.log(sums)
+            if gradients:
+                logits *= 1 / sums
+                logits.ravel()[cells] -= 1
+                gradients[name][which] += features[:, part] @ logits.T
+                slopes[:, part] += matrix[:-1] @ logits
+
+    softmax("of_class", (), 0, len(order), classes)
+    bounds = np.searchsorted(classes, np.arange(len(in_class) + 1)).tolist()
+    for number, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+        softmax("in_class", (number,), begin, end, members)
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return likelihoods[back], slopes.take(back, axis=1) if gradients else None

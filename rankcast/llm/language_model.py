@@ -5,6 +5,7 @@ network predicts the commonest words one by one and all others as one symbol. Th
 divided by add-one counts, with one count for any unknown word, so probabilities sum to one.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -21,16 +22,19 @@ from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods, tra
 from rankcast.llm.words import LOWER_CASED, Words, lists, offsets_of
 from rankcast.session import materialize
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _LONGEST_BROADCAST_WORD = 64
 _TOKENS_PER_REPLICA = 10_000_000
 
+# The more texts advance side by side, the less the single steps through the longest one weigh.
+_CHUNKS_SCORED_TOGETHER = 5
+
 # Weights are averaged as whole multiples of 1 / _FIXED_POINT, whose sum doesn't depend on order.
 _FIXED_POINT = 1 << 20
 
 
 class LanguageModel(NamedTuple):
-    """``counts`` has every training word. Token ``i + 1`` is the ``i``-th of the ``common`` ones."""
+    """``counts`` has every training word. Token ``i + 1`` is the word ``common[i]``."""
 
     counts: DataFrame
     common: pa.Array
@@ -100,28 +104,31 @@ def score_documents(
     """Per row the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``; no other columns.
 
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
-    that under add-one word counts alone. A null text is empty, rows are each scored whether their id
-    is null or repeated, and an empty table gives no rows. Counts of the words that aren't broadcast
-    come from a join, which the commonest words therefore can't skew.
+    that under add-one word counts alone. A null text is empty, rows are each scored whether their
+    id is null or repeated, and an empty table gives no rows. Counts of the words that aren't
+    broadcast come from a join, which the commonest words therefore can't skew.
     """
     common, weights, rare_mass = model.common, model.weights, model.rare_mass
     counts = np.append(model.token_counts, 0)
     rare, uncommon = len(weights["embedding"]) - 1, len(counts) - 1
-    symbols = np.minimum(np.arange(len(counts)), rare)
+    symbols = np.minimum(np.arange(len(counts), dtype=np.int32), rare)
     symbols[uncommon] = rare
     base = np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1))
     share = np.where(symbols == rare, np.log10((counts + 1) / rare_mass), 0)
 
     def score_texts(chunks: Iterator[list]) -> Iterator[tuple]:
-        for texts, ids in chunks:
-            tokens, sizes, unlisted = _tokens(texts, common, uncommon)
+        tokenised = ((*_tokens(texts, common, uncommon), ids) for texts, ids in chunks)
+        for several in itertools.batched(tokenised, _CHUNKS_SCORED_TOGETHER):
+            tokens, sizes, unlisted, ids = zip(*several)
+            tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
             starts = offsets_of(sizes)[:-1]
             known, base_score, shares, waiting = (
-                np.add.reduceat(values, starts)
-                for values in (counts[tokens] > 0, base[tokens], share[tokens], tokens == uncommon)
+                np.add.reduceat(per_token[tokens], starts)
+                for per_token in (counts > 0, base, share, np.arange(len(counts)) == uncommon)
             )
             score = log_likelihoods(weights, symbols[tokens], sizes) / math.log(10) + shares
-            yield ids, sizes, known, base_score, score, lists(offsets_of(waiting), unlisted)
+            unlisted = lists(offsets_of(waiting), pa.concat_arrays(unlisted))
+            yield sum(ids, []), sizes, known, base_score, score, unlisted
 
     columns = (
         "id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
