@@ -1,17 +1,21 @@
-import io
-import logging
 import os
 from dataclasses import replace
-from functools import partial
-from types import SimpleNamespace
 
 import pytest
 
-from rankcast.jobs import JOBS
 from rankcast.models.presets import BOOSTING_GRIDS, SINGLE_MODELS
 from rankcast.plans.feature_store import build_feature_table, extended_design_matrix
-from rankcast.session import session_builder, side_by_side
+from rankcast.session import session_builder
 from tests import made_up
+from tests.full_size import running_apart
+
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
+
+def pytest_collection_modifyitems(items):
+    """Tests of the full-size jobs come last, by when those have had time to finish."""
+    items.sort(key=lambda item: item.get_closest_marker("full_size") is not None)
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +25,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOBS)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -87,27 +92,21 @@ def medium_design(spark, medium_features):
     return extended_design_matrix(spark, None, feature_table=medium_features).toPandas()
 
 
-@pytest.fixture(scope="session")
-def full_size(spark, request, medium_feeds, medium_features):
-    """The results and the log of the jobs that tests marked ``full_size`` name.
-
-    They run side by side, as a booster on so few rows keeps less than one core busy.
-    """
-
-    def run(name):
-        source = {} if name == "sessions_to_finishing_order" else {"feature_table": medium_features}
-        return JOBS[name](spark, medium_feeds, **source).toPandas()
-
+@pytest.fixture(scope="session", autouse=True)
+def wait_for_full_size(request, tmp_path_factory):
+    """Starts the jobs that the selected tests name in their ``full_size`` marks."""
     marks = [mark for item in request.session.items for mark in item.iter_markers("full_size")]
     names = sorted({name for mark in marks for name in mark.args})
-    logger, handler = logging.getLogger("rankcast"), logging.StreamHandler(io.StringIO())
-    logger.addHandler(handler)
-    logger.setLevel(logging.INFO)
-    try:
-        results = side_by_side(spark, (partial(run, name) for name in names))
-    finally:
-        logger.removeHandler(handler)
-    return SimpleNamespace(**dict(zip(names, results)), log=handler.stream.getvalue())
+    if not names:
+        yield None
+        return
+    with running_apart(names, _sample_tables("sf0.01"), tmp_path_factory.mktemp("full")) as wait:
+        yield wait
+
+
+@pytest.fixture(scope="session")
+def full_size(wait_for_full_size):
+    return wait_for_full_size()
 
 
 @pytest.fixture
