@@ -3,6 +3,9 @@
 Order all shingles from rare to common, counting each repeat within a text as a shingle of its own.
 Similar documents share so many that the first shared one must come early in both. A passage that
 many documents have in common comes last, so it pairs none of them.
+
+Variants of one text pass that test even where they differ a little too much. Those pairs are ruled
+out by parity bits: two documents differ in at least as many shingles as their bits do.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,9 @@ from rankcast.session import materialize
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# Each shingle flips one of the 64 bits of one of these columns.
+_PARITIES = [f"parity_{number}" for number in range(16)]
+
 
 def possible_links(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Stored pairs of ids with different ``root``, among them all that reach the threshold.
@@ -40,6 +46,7 @@ def _early_shingles(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """The shingles that could be the first that a document shares with one of another class.
 
     A shingle's ``reach`` counts it and all later ones: the most that the two can then share.
+    ``private`` counts the document's shingles that no other has; the parities cover the rest.
     """
 
     def list_shingles(chunks: Iterator[list]) -> Iterator[tuple]:
@@ -59,20 +66,31 @@ def _early_shingles(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         is_mixed=F.min("root") != F.max("root"),
     )
     from_the_end = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
+    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {
+        "reach": F.row_number().over(from_the_end),
+        "private": F.col("size") - F.count("*").over(whole),
+    }
+    column, bit = f"pmod(shingle >> 6, {len(_PARITIES)})", "shiftleft(1L, int(shingle & 63))"
+    for number, name in enumerate(_PARITIES):
+        added[name] = F.bit_xor(F.expr(f"if({column} = {number}, {bit}, 0L)")).over(whole)
     return (
-        shared.withColumn("reach", F.row_number().over(from_the_end))
+        shared.withColumns(added)
         .where(F.col("is_mixed") & (F.col("reach") >= threshold * F.col("size")))
-        .select("shingle", "id", "root", "size", "reach")
+        .select("shingle", "id", "root", "size", *added)
     )
 
 
 def _pairs(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
-    needed = threshold / (1 + threshold)
+    needed, sizes = threshold / (1 + threshold), F.expr("a.size + b.size")
+    flipped = (f"bit_count(a.{name} ^ b.{name})" for name in _PARITIES)
+    fewest_differences = F.expr(" + ".join(["a.private", "b.private", *flipped]))
     return (
         smaller.where(F.col("reach") >= 2 * needed * F.col("size"))
         .alias("a")
         .join(larger.alias("b"), "shingle")
         .where("a.root != b.root AND (a.size < b.size OR a.size = b.size AND a.id < b.id)")
-        .where(F.least("a.reach", "b.reach") >= needed * F.expr("a.size + b.size"))
+        .where(F.least("a.reach", "b.reach") >= needed * sizes)
+        .where(fewest_differences <= (1 - 2 * needed) * sizes)
         .selectExpr("a.id AS smaller", "b.id AS larger")
     )

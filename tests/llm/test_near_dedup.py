@@ -113,6 +113,15 @@ def test_the_prefix_filter_loses_no_link_and_pairs_nothing_for_a_shared_passage(
     assert all(a // 3 != b // 3 and b < 1000 for a, b in pairs)
 
 
+def test_the_prefix_filter_pairs_few_variants_that_differ_a_little_too_much(spark):
+    dice = random.Random(8)
+    docs = numbered(" ".join(edited(word_list(8, 150), dice, 2)) for _ in range(200))
+    rows = [(doc["doc_id"], doc["doc_id"], doc["text"]) for doc in docs]
+    pairs = possible_links(small_table(spark, rows, "id long, root long, text string"), 5, 0.8)
+    pairs, links = {tuple(sorted(pair)) for pair in pairs.collect()}, links_by_brute_force(docs)
+    assert links <= pairs and len(pairs - links) < 0.1 * (200 * 199 / 2 - len(links))
+
+
 def test_components_of_long_paths_and_a_star(spark):
     path = random.Random(7).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((at, at + 1) for at in range(100, 130)), (77, 77)]
