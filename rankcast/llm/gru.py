@@ -161,7 +161,7 @@ def _predict(
     """Each target's log probability. Given ``gradients`` to add to, also the slope by state."""
     of_class, in_class = weights["of_class"], weights["in_class"]
     order = np.argsort((targets // in_class.shape[2]).astype(np.uint16), kind="stable")
-    classes, members = np.divmod(targets[order], in_class.shape[2])
+    classes, members = np.divmod(targets[order].astype(np.int64), in_class.shape[2])
     features = np.ones((len(of_class), len(order)), states.dtype)
     states.take(order, axis=1, out=features[:-1], mode="clip")
     likelihoods, slopes = np.zeros(len(order)), np.zeros_like(states) if gradients else None

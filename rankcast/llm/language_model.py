@@ -16,18 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.batches import map_chunks
+from rankcast.llm.batches import flattened, map_chunks
 from rankcast.llm.frames import lottery
 from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods, train
-from rankcast.llm.words import LOWER_CASED, Words, lists, offsets_of
+from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, lists, offsets_of
 from rankcast.session import materialize
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 _LONGEST_BROADCAST_WORD = 64
 _TOKENS_PER_REPLICA = 10_000_000
 
 # The more texts advance side by side, the less the single steps through the longest one weigh.
-_CHUNKS_SCORED_TOGETHER = 5
+_CHUNKS_SCORED_TOGETHER = 16
 
 # Weights are averaged as whole multiples of 1 / _FIXED_POINT, whose sum doesn't depend on order.
 _FIXED_POINT = 1 << 20
@@ -88,7 +88,7 @@ def train_language_model(
     prior[: len(modelled)], prior[-1] = modelled, rare_mass
     weights = initial_weights(prior, class_size, hidden, seed)
 
-    vocabulary = pa.concat_arrays([common[: len(modelled) - 1]])
+    vocabulary = Vocabulary(common.take(np.arange(len(modelled) - 1)))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     replicas = cores * max(1, math.ceil(tokens / _TOKENS_PER_REPLICA / cores))
     for number in range(rounds):
@@ -108,33 +108,47 @@ def score_documents(
     id is null or repeated, and an empty table gives no rows. Counts of the words that aren't
     broadcast come from a join, which the commonest words therefore can't skew.
     """
-    common, weights, rare_mass = model.common, model.weights, model.rare_mass
+    common, weights, rare_mass = Vocabulary(model.common), model.weights, model.rare_mass
     counts = np.append(model.token_counts, 0)
     rare, uncommon = len(weights["embedding"]) - 1, len(counts) - 1
-    symbols = np.minimum(np.arange(len(counts), dtype=np.int32), rare)
+    symbols = np.minimum(np.arange(len(counts)), rare).astype(np.min_scalar_type(rare))
     symbols[uncommon] = rare
     base = np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1))
     share = np.where(symbols == rare, np.log10((counts + 1) / rare_mass), 0)
 
+    def counted(texts: Sequence[bytes], ids: Sequence[int]) -> pa.Table:
+        tokens, sizes, unlisted = _tokens(texts, common, uncommon)
+        offsets = offsets_of(sizes)
+        known, base_score, shares, waiting = (
+            np.add.reduceat(per_token[tokens], offsets[:-1])
+            for per_token in (counts > 0, base, share, np.arange(len(counts)) == uncommon)
+        )
+        return pa.table(
+            {
+                "id": pa.array(ids, pa.int64()),
+                "n_tokens": sizes,
+                "n_known": known,
+                "base_score": base_score,
+                "score": shares,
+                "words": lists(offsets_of(waiting), unlisted.cast(pa.binary())),
+                "symbols": lists(offsets, symbols[tokens]),
+            }
+        )
+
     def score_texts(chunks: Iterator[list]) -> Iterator[tuple]:
-        tokenised = ((*_tokens(texts, common, uncommon), ids) for texts, ids in chunks)
-        for several in itertools.batched(tokenised, _CHUNKS_SCORED_TOGETHER):
-            tokens, sizes, unlisted, ids = zip(*several)
-            tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
-            starts = offsets_of(sizes)[:-1]
-            known, base_score, shares, waiting = (
-                np.add.reduceat(per_token[tokens], starts)
-                for per_token in (counts > 0, base, share, np.arange(len(counts)) == uncommon)
-            )
-            score = log_likelihoods(weights, symbols[tokens], sizes) / math.log(10) + shares
-            unlisted = lists(offsets_of(waiting), pa.concat_arrays(unlisted))
-            yield sum(ids, []), sizes, known, base_score, score, unlisted
+        tables = itertools.starmap(counted, chunks)
+        while several := list(itertools.islice(tables, _CHUNKS_SCORED_TOGETHER)):
+            (several,) = pa.concat_tables(several).combine_chunks().to_batches()
+            *leading, shares, words, texts = several.columns
+            sizes, read = flattened(texts)
+            score = log_likelihoods(weights, read, sizes) / math.log(10) + shares.to_numpy()
+            yield *leading, score, words
 
     columns = (
         "id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
         "words array<binary>"
     )
-    scored = map_chunks(docs, text_col, columns, score_texts, id_col, chunk_bytes=_CHUNK_BYTES)
+    scored = map_chunks(docs, text_col, columns, score_texts, id_col)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
         scored.select("row", F.explode("words").alias("word"))
@@ -162,24 +176,23 @@ def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _tokens(
-    texts: Sequence[bytes], vocabulary: pa.Array, other: int
+    texts: Sequence[bytes], vocabulary: Vocabulary, other: int
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """All tokens, their number per text, and the words that became the token ``other``."""
     words = Words(texts, LOWER_CASED)
-    strings = words.strings()
-    found = pc.index_in(strings, vocabulary)
-    tokens = np.insert(found.fill_null(other - 1).to_numpy() + 1, words.offsets[1:], END)
-    return tokens, words.counts + 1, strings.filter(found.is_null())
+    places, unlisted = vocabulary.find(words)
+    tokens = np.insert(np.where(places < 0, other, places + 1), words.offsets[1:], END)
+    return tokens, words.counts + 1, unlisted
 
 
 def _train_round(
-    docs: DataFrame, text_col: str, vocabulary: pa.Array, weights: Weights, window: int, rate: float
+    docs: DataFrame, text_col: str, words: Vocabulary, weights: Weights, window: int, rate: float
 ) -> Weights:
     """The mean of one replica per partition, weighted by the steps that each has taken."""
     rare = len(weights["embedding"]) - 1
 
     def train_replica(chunks: Iterator[list]) -> Iterator[tuple]:
-        streams = (_tokens(texts, vocabulary, rare)[0] for (texts,) in chunks)
+        streams = (_tokens(texts, words, rare)[0] for (texts,) in chunks)
         trained, steps = train(weights, streams, window, rate)
         if steps:
             flat = np.concatenate([values.ravel() for values in trained.values()])

@@ -4,7 +4,9 @@ import string
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -109,6 +111,26 @@ class Words:
         return hashes + sizes.view(np.uint64) * GOLDEN
 
 
+class Vocabulary:
+    """Distinct words with a compact index, which is built once and serves any number of chunks."""
+
+    def __init__(self, words: pa.Array):
+        self._words = words
+        hashes = Words(words.to_pylist()).hashes()
+        # Of words with the same hash, only the first is found.
+        shadowed = np.flatnonzero(pd.Index(hashes).duplicated())
+        hashes[shadowed] = shadowed
+        self._index = pd.Index(hashes)
+
+    def find(self, words: Words) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place or -1, and the words without a place. Hash hits are confirmed."""
+        strings, places = words.strings(), self._index.get_indexer(words.hashes())
+        listed = self._words.take(pa.array(places, mask=places < 0))
+        absent = pc.not_equal(listed, strings).fill_null(True)
+        places[absent.to_numpy(zero_copy_only=False)] = -1
+        return places.astype(np.int32), strings.filter(absent)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive values, built from runs of doubling width."""
     covered = 1

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankcast.llm.batches import chunks
-from rankcast.llm.words import LOWER_CASED, Words, window_hashes
+from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, window_hashes
 
 TEXTS = st.lists(st.text("aA\0é \n\x0b", max_size=60).map(str.encode), min_size=1, max_size=5)
 
@@ -28,6 +28,12 @@ def test_windows_hash_alike_only_if_equal(values, width):
     assert len(set(hashes)) == len(set(windows)) == len(set(zip(windows, hashes, strict=True)))
 
 
+def test_a_vocabulary_finds_its_own_words_and_hands_back_the_others():
+    vocabulary = Vocabulary(pa.array([b"one", b"two"], pa.large_binary()))
+    places, others = vocabulary.find(Words([b"two One", b"", b"one twos"]))
+    assert (list(places), others.to_pylist()) == ([1, -1, 0, -1], [b"One", b"twos"])
+
+
 def test_chunks_are_bounded_and_never_cut_a_text():
     texts = [b"x" * size for size in (10, 5000, 10, 10, 10, 10, 10)]
     batches = [pa.record_batch([texts[:3]], ["text"]), pa.record_batch([texts[3:]], ["text"])]
