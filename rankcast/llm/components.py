@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.llm.frames import fits_broadcast, join_spread
 from rankcast.session import materialize
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     ``links`` is a stored table of two id columns, and ``known`` an earlier result to add them to.
     In each round every root hooks onto its smallest neighbour, pointers are doubled until they all
     lead to roots, and links inside a tree are dropped. Rounds and doublings are logarithmic in
-    number. Rows are two ids wide, and adaptive execution splits the joins at a hot root.
+    number. Rows are two ids wide, and shuffles are salted, so a root may have any share of them.
     """
     links = links.toDF("left", "right")
     forest = links.toDF("id", "root").limit(0) if known is None else known
@@ -24,21 +25,32 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     return forest
 
 
-def with_roots(rows: DataFrame, forest: DataFrame, id_col: str, root_col: str) -> DataFrame:
-    """Set ``root_col`` to the root of each row's id. An id without links is its own root."""
-    joined = rows.join(forest.toDF(id_col, "found_root"), id_col, "left")
+def with_roots(
+    rows: DataFrame, forest: DataFrame, id_col: str, root_col: str, spread_by: str | None = None
+) -> DataFrame:
+    """Set ``root_col`` to the root of each row's id. An id without links is its own root.
+
+    Where very many rows may have the same id, name a column that tells them apart as ``spread_by``.
+    They are then salted by it, unless the forest is so small that they aren't shuffled at all.
+    """
+    roots = forest.toDF(id_col, "found_root")
+    if spread_by is None or fits_broadcast(roots):
+        joined = rows.join(roots, id_col, "left")
+    else:
+        joined = join_spread(rows, roots, id_col, "left", spread_by=spread_by)
     return joined.withColumn(root_col, F.coalesce("found_root", id_col)).drop("found_root")
 
 
 def _flattened(forest: DataFrame) -> DataFrame:
     while True:
-        doubled = materialize(with_roots(forest, forest, "root", "further"))
+        doubled = materialize(with_roots(forest, forest, "root", "further", spread_by="id"))
         forest = doubled.select("id", F.col("further").alias("root"))
         if doubled.where("further != root").isEmpty():
             return forest
 
 
 def _between_trees(links: DataFrame, forest: DataFrame) -> DataFrame:
-    for end in links.columns:
-        links = with_roots(links, forest, end, end)
-    return materialize(links.select("left", "right").where("left != right"))
+    links = with_roots(links, forest, "left", "left_root", spread_by="right")
+    links = with_roots(links, forest, "right", "right_root", spread_by="left")
+    links = links.selectExpr("left_root AS left", "right_root AS right")
+    return materialize(links.where("left != right").distinct())

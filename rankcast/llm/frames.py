@@ -112,6 +112,12 @@ def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     return rows.where(lottery(id_col) < size / max(rows.count(), 1))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark sizes the rows so small that it broadcasts them unasked. No job is run."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a ``salt`` with as many values as a shuffle has partitions."""
     salts = min(shuffle_partitions(rows.sparkSession), 1 << 16)
@@ -133,8 +139,10 @@ def join_group_totals(
     return rows.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Inner-join one wide row per key to narrow rows, any share of which may have the same key."""
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Inner- or left-join one row per key to narrow rows, any share of which may have one key."""
     rows = salted(rows, spread_by)
     copies = rows.select(key, "salt").distinct().join(lookup, key)
-    return rows.join(copies, [key, "salt"]).drop("salt")
+    return rows.join(copies, [key, "salt"], how).drop("salt")

@@ -97,7 +97,8 @@ def redundant(
     undecided = undecided.select("id", "root").distinct().join(texts, "id")
     overlooked = possible_links(undecided, width, threshold)
     forest = connected_components(_confirmed(overlooked, texts, width, threshold), forest)
-    return materialize(forest.unionByName(with_roots(copies, forest, "root", "root")))
+    copies = with_roots(copies, forest, "root", "root", spread_by="id")
+    return materialize(forest.unionByName(copies))
 
 
 def _sketches(docs: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:

@@ -9,9 +9,10 @@ out by parity bits: two documents differ in at least as many shingles as their b
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.llm.batches import map_chunks
@@ -25,27 +26,44 @@ _SLACK = 1e-9
 # Each shingle flips one of the 64 bits of one of these columns.
 _PARITIES = [f"parity_{number}" for number in range(16)]
 
+# About the most holders of one shingle that meet under one join key, on either side.
+BLOCK_ROWS = 2048
+
+
+class _Side(NamedTuple):
+    rows: DataFrame
+    per_shingle: Column
+
 
 def possible_links(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Stored pairs of ids with different ``root``, among them all that reach the threshold.
 
     ``docs`` has ``id``, ``text`` and the ``root`` of the class that each is already known to be in.
-    The members of a shingle's largest class never meet each other, not even inside the join.
+    The members of a shingle's largest class never meet each other, not even inside the join. Its
+    other holders meet block by block, so no task gets them all, however many they are.
     """
     threshold -= _SLACK
     early = materialize(_early_shingles(docs, width, threshold))
-    classes = early.groupBy("shingle", "root").count().groupBy("shingle")
-    largest = classes.agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    early = materialize(join_spread(early, largest, "shingle", spread_by="id"))
+    early = materialize(join_spread(early, _holders(early), "shingle", spread_by="id"))
     outside, inside = early.where("root != largest"), early.where("root = largest")
-    pairs = _pairs(outside, early, threshold).union(_pairs(inside, outside, threshold))
-    return materialize(pairs.distinct())
+    from_outside = _pairs(
+        _Side(outside.where("leads"), F.col("leading_outside")),
+        _Side(early, F.expr("holding_inside + holding_outside")),
+        threshold,
+    )
+    from_inside = _pairs(
+        _Side(inside.where("leads"), F.col("leading_inside")),
+        _Side(outside, F.col("holding_outside")),
+        threshold,
+    )
+    return materialize(from_outside.union(from_inside).distinct())
 
 
 def _early_shingles(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """The shingles that could be the first that a document shares with one of another class.
 
-    A shingle's ``reach`` counts it and all later ones: the most that the two can then share.
+    A shingle's ``reach`` counts it and all later ones: the most that the two can then share. It
+    ``leads`` if that is enough even where the other document is the larger one.
     ``private`` counts the document's shingles that no other has; the parities cover the rest.
     """
 
@@ -74,23 +92,53 @@ def _early_shingles(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     column, bit = f"pmod(shingle >> 6, {len(_PARITIES)})", "shiftleft(1L, int(shingle & 63))"
     for number, name in enumerate(_PARITIES):
         added[name] = F.bit_xor(F.expr(f"if({column} = {number}, {bit}, 0L)")).over(whole)
+    leads = F.col("reach") >= 2 * threshold / (1 + threshold) * F.col("size")
     return (
         shared.withColumns(added)
         .where(F.col("is_mixed") & (F.col("reach") >= threshold * F.col("size")))
-        .select("shingle", "id", "root", "size", *added)
+        .select("shingle", "id", "root", "size", *added, leads.alias("leads"))
+    )
+
+
+def _holders(early: DataFrame) -> DataFrame:
+    """Per shingle its ``largest`` class, and how many hold it or lead with it, inside and out."""
+    classes = early.groupBy("shingle", "root").agg(
+        F.count("*").alias("holding"), F.count_if("leads").alias("leading")
+    )
+    largest = F.max(F.struct("holding", "root", "leading"))
+    return (
+        classes.groupBy("shingle")
+        .agg(
+            largest["root"].alias("largest"),
+            largest["holding"].alias("holding_inside"),
+            largest["leading"].alias("leading_inside"),
+            (F.sum("holding") - largest["holding"]).alias("holding_outside"),
+            (F.sum("leading") - largest["leading"]).alias("leading_outside"),
+        )
+        .where("holding_outside > 0 AND leading_inside + leading_outside > 0")
     )
 
 
-def _pairs(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+def _pairs(smaller: _Side, larger: _Side, threshold: float) -> DataFrame:
     needed, sizes = threshold / (1 + threshold), F.expr("a.size + b.size")
     flipped = (f"bit_count(a.{name} ^ b.{name})" for name in _PARITIES)
     fewest_differences = F.expr(" + ".join(["a.private", "b.private", *flipped]))
     return (
-        smaller.where(F.col("reach") >= 2 * needed * F.col("size"))
+        _tiled(smaller, larger, "down", "across")
         .alias("a")
-        .join(larger.alias("b"), "shingle")
+        .join(_tiled(larger, smaller, "across", "down").alias("b"), ["shingle", "down", "across"])
         .where("a.root != b.root AND (a.size < b.size OR a.size = b.size AND a.id < b.id)")
         .where(F.least("a.reach", "b.reach") >= needed * sizes)
         .where(fewest_differences <= (1 - 2 * needed) * sizes)
         .selectExpr("a.id AS smaller", "b.id AS larger")
     )
+
+
+def _tiled(own: _Side, other: _Side, own_block: str, other_block: str) -> DataFrame:
+    """Deal each shingle's rows into blocks, with a copy for every block of the other side."""
+    own_last, other_last = (F.floor(side.per_shingle / BLOCK_ROWS) for side in (own, other))
+    return (
+        own.rows.where(other.per_shingle > 0)
+        .withColumn(own_block, F.pmod(F.xxhash64("id"), own_last + 1))
+        .withColumn(other_block, F.explode(F.sequence(F.lit(0), other_last)))
+    )

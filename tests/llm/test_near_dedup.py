@@ -4,9 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rankcast.llm import queries
-from rankcast.llm.components import connected_components
+from rankcast.llm import prefix_filter, queries
+from rankcast.llm.components import connected_components, with_roots
 from rankcast.llm.darts import WeightedSets, dart_signatures, pair_similarities
 from rankcast.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from rankcast.llm.prefix_filter import possible_links
@@ -122,6 +123,25 @@ def test_the_prefix_filter_pairs_few_variants_that_differ_a_little_too_much(spar
     assert links <= pairs and len(pairs - links) < 0.1 * (200 * 199 / 2 - len(links))
 
 
+def test_the_size_of_the_blocks_does_not_change_the_pairs(spark, monkeypatch):
+    rows = [(doc["doc_id"], doc["doc_id"] // 3, doc["text"]) for doc in families()]
+    docs = small_table(spark, rows, "id long, root long, text string")
+    whole = sorted(possible_links(docs, 5, 0.8).collect())
+    monkeypatch.setattr(prefix_filter, "BLOCK_ROWS", 2)
+    assert whole and sorted(possible_links(docs, 5, 0.8).collect()) == whole
+
+
+def test_the_members_of_a_hot_class_find_their_root_in_many_tasks(unmerged_spark):
+    unmerged_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = unmerged_spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS root")
+    forest = small_table(unmerged_spark, [(-1, -2)], "id bigint, root bigint")
+    rooted = with_roots(copies, forest, "root", "root", spread_by="id")
+    tasks = rooted.withColumn("task", F.spark_partition_id()).toPandas()
+    hot = tasks[tasks["root"] != tasks["id"]]
+    assert (len(tasks), len(hot), set(hot["root"])) == (30_000, 10_000, {-2})
+    assert hot["task"].nunique() >= 4
+
+
 def test_components_of_long_paths_and_a_star(spark):
     path = random.Random(7).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((at, at + 1) for at in range(100, 130)), (77, 77)]
@@ -131,6 +151,13 @@ def test_components_of_long_paths_and_a_star(spark):
     assert dict(forest.collect()) == {at: root for at, root in expected.items() if at != root}
 
 
+def test_components_are_the_same_where_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = small_table(session, [(9, leaf) for leaf in range(1, 20)], "a bigint, b bigint")
+    assert dict(connected_components(links).collect()) == dict.fromkeys(range(2, 20), 1)
+
+
 def test_one_row_per_class_stays_and_so_do_rows_without_a_sound_id(spark):
     docs = ODD_IDS + ODD_TEXTS[:3] + numbered([prose(70_001)], 80_000)
     assert_same_rows(rows_of(drop_near_duplicates(frame(spark, docs))), ODD_IDS[1:] + ODD_TEXTS[:1])
