@@ -6,66 +6,14 @@ other occurrence of a hash is a repeat. Only DataFrame functions are used.
 """
 
 import string
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.frames import attach, identified_texts, join_group_totals, text_of, unused_name
-from rankcast.session import materialize, scratch_folder, shuffle_partitions
-from rankcast.sources.folders import Folder
-
-# Two independent 64-bit hashes, so that even 10^12 different lines don't collide.
-HASH = ["high", "low"]
-
-
-class SortedRuns:
-    """A growing set of line hashes with their ``owner``, as disjoint runs in the shared folder.
-
-    Runs are Parquet tables that are bucketed and sorted alike, so a merge join never shuffles them.
-    Once a level holds ``fanout`` runs they are compacted into one run of the next level, which
-    keeps the number of runs logarithmic in the number of batches.
-    """
-
-    def __init__(self, spark: SparkSession, fanout: int = 3):
-        if fanout < 2:
-            raise ValueError("fanout must be at least 2")
-        self.levels: list[list[DataFrame]] = [[]]
-        self._spark = spark
-        self._fanout = fanout
-        self._buckets = min(shuffle_partitions(spark), 100_000)
-
-    @property
-    def runs(self) -> list[DataFrame]:
-        return [run for level in reversed(self.levels) for run in level]
-
-    def unseen(self, hashes: DataFrame) -> DataFrame:
-        """The rows whose hash is in no run."""
-        for run in self.runs:
-            hashes = hashes.join(run.hint("merge"), HASH, "anti")
-        return hashes
-
-    def add(self, hashes: DataFrame) -> None:
-        """Store the unseen ones of a batch's distinct hashes as a run, and compact full levels."""
-        self.levels[0].append(self._write(self.unseen(hashes)))
-        for number, level in enumerate(self.levels):
-            if len(level) == self._fanout:
-                if number + 1 == len(self.levels):
-                    self.levels.append([])
-                self.levels[number + 1].append(self._write(reduce(DataFrame.union, level)))
-                level.clear()
-
-    def _write(self, hashes: DataFrame) -> DataFrame:
-        # Spark records buckets only in the catalog. The returned scan outlives the entry.
-        name, path = f"line_run_{uuid.uuid4().hex}", scratch_folder(self._spark)
-        writer = hashes.repartition(self._buckets, *HASH).write.format("parquet")
-        writer = writer.bucketBy(self._buckets, *HASH).sortBy(*HASH)
-        writer.saveAsTable(name, path=path)
-        Folder(self._spark, path).remove_at_exit()
-        run = self._spark.table(name)
-        self._spark.sql(f"DROP TABLE {name}")
-        return run
+from rankcast.llm.sorted_runs import HASH, SortedRuns
+from rankcast.session import materialize
 
 
 def dedup_lines(
@@ -93,15 +41,12 @@ def dedup_lines(
     hashed = _line_hashes(texts, min_length).withColumn("batch", _batch_of(texts, batches))
     lines = materialize(hashed, partition_by="batch")
 
-    index = SortedRuns(docs.sparkSession, fanout)
+    index = SortedRuns(docs.sparkSession, fanout=fanout)
     for batch in range(batches):
-        arriving = lines.where(F.col("batch") == batch)
-        index.add(arriving.groupBy(*HASH).agg(F.max("id").alias("owner")))
+        index.add(_claims(lines.where(F.col("batch") == batch)))
 
-    owners = reduce(DataFrame.union, index.runs).withColumnRenamed("owner", "id")
-    repeats = lines.drop("batch").join(owners, [*HASH, "id"], "anti")
     widespread = join_group_totals(
-        repeats,
+        _not_owned(lines.drop("batch"), reduce(DataFrame.union, index.runs)),
         HASH,
         spread_by="id",
         having=f"others + 1 >= {min_documents:d}",
@@ -110,6 +55,35 @@ def dedup_lines(
     return _without_lines(docs, widespread, id_col, text_col)
 
 
+def drop_seen_lines(
+    docs: DataFrame,
+    index: SortedRuns,
+    *,
+    min_length: int = 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Add a new batch of a growing corpus to the index, and drop the lines that others have.
+
+    A line stays only in the first batch that brings it, and there in the document with the largest
+    id. Ids must not recur in other batches. Earlier texts aren't read and the runs aren't shuffled.
+    A batch that is given again, as after a stop, gets the same result. The added columns, and what
+    becomes of nulls, repeated rows and empty tables, are as for ``dedup_lines``.
+    """
+    lines = materialize(_line_hashes(identified_texts(docs, id_col, text_col), min_length))
+    claims = materialize(_claims(lines))
+    index.add(claims)
+    return _without_lines(docs, _not_owned(lines, index.entries(claims)), id_col, text_col)
+
+
+def _claims(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*HASH).agg(F.max("id").alias("owner"))
+
+
+def _not_owned(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    return lines.join(entries.withColumnRenamed("owner", "id"), [*HASH, "id"], "anti")
+
+
 def _line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
     line = F.col("line")
     # lower() is much faster than translate(), but beyond ASCII it changes more than A-Z.

@@ -5,7 +5,9 @@ from collections import defaultdict
 import pytest
 
 from rankcast.llm import queries
-from rankcast.llm.line_dedup import SortedRuns, dedup_lines
+from rankcast.llm.line_dedup import dedup_lines, drop_seen_lines
+from rankcast.llm.sorted_runs import SortedRuns
+from rankcast.sources.folders import Folder
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
     ODD_IDS,
@@ -66,21 +68,53 @@ def test_batches_and_compactions_do_not_change_the_result(spark, batches, fanout
     assert sorted(map(tuple, rows)) == list(by_brute_force(shared_lines(), min_documents))
 
 
-def test_runs_stay_disjoint_are_compacted_and_are_never_shuffled(spark):
-    def batch(number):
-        ids = spark.range(10 * number, 10 * number + 25)
-        return ids.selectExpr("id AS high", "-id AS low", f"{number}L AS owner")
+def hashes(spark, number: int):
+    ids = spark.range(10 * number, 10 * number + 25)
+    return ids.selectExpr("id AS high", "-id AS low", f"{number}L AS owner")
+
 
+def test_runs_stay_disjoint_are_compacted_and_are_never_shuffled(spark):
     index = SortedRuns(spark, fanout=2)
     for number in range(3):
-        index.add(batch(number))
+        index.add(hashes(spark, number))
     assert [[run.count() for run in level] for level in index.levels] == [[10], [35]]
     assert dict(index.runs[0].groupBy("owner").count().collect()) == {0: 25, 1: 10}
-    plan = plan_of(index.unseen(batch(3)))
+    plan = plan_of(index.unseen(hashes(spark, 3)))
     assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (2, 1)
     assert not spark.catalog.listTables(pattern="line_run*")
 
 
+def test_a_stored_index_keeps_its_buckets_and_forgets_a_stopped_batch(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    path = str(tmp_path / "the crawl's lines")
+    SortedRuns(spark, path).add(hashes(spark, 0))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "add_json", stop)
+        SortedRuns(spark, path).add(hashes(spark, 1))
+
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "3")
+    index = SortedRuns(later, path)
+    unseen = index.unseen(hashes(later, 1))
+    assert plan_of(unseen).count("Exchange") == 1
+    assert sorted(row.high for row in unseen.collect()) == list(range(25, 35))
+    assert len(index.unused_folders()) == 1
+
+
+def test_batches_of_a_growing_corpus_match_one_pass_and_can_be_given_again(spark, tmp_path):
+    def deduped(batch):
+        rows = drop_seen_lines(frame(spark, batch), SortedRuns(spark, str(tmp_path), fanout=2))
+        return sorted(map(tuple, rows.select("doc_id", "n_lines", "n_dropped", "text").collect()))
+
+    docs = ODD_TEXTS[:3] + shared_lines()
+    first, nothing, second = deduped(docs[50:]), deduped([]), deduped(docs[:50])
+    assert second[0] == (docs[0]["doc_id"], 1, 0, None)
+    assert second[1:] + nothing + first == list(by_brute_force(docs[1:], min_documents=2))
+    assert deduped(docs[50:]) == first
+
+
 def test_repeated_rows_count_once_and_rows_without_a_sound_id_stay(spark):
     docs = [*ODD_IDS, *ODD_TEXTS[:2], document(90_000, prose(70_001))]
     unchanged = [doc | {"n_lines": 1, "n_dropped": 0} for doc in docs]
