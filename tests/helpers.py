@@ -36,11 +36,11 @@ def rows_in_files(files) -> int:
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def defined_rows(name: str, feeds: str) -> list[dict]:
+def defined_rows(name: str, feeds: str, tables=FEEDS) -> list[dict]:
     """What DuckDB makes of the named SQL definition."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for feed in FEEDS:
+        for feed in tables:
             path = Path(feeds, f"{feed}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
