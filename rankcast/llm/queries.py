@@ -1,10 +1,12 @@
-"""Each operator applied to a folder of tables, with one row of counts and digests per document."""
+"""Each operator applied to a folder of tables, with long outputs reduced to counts and digests."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.llm.collocations import mine_collocations
 from rankcast.llm.decontamination import find_contamination
 from rankcast.llm.frames import read_documents, text_of
+from rankcast.llm.hard_negatives import mine_hard_negatives
 from rankcast.llm.language_id import fit_language_centroids, identify_languages
 from rankcast.llm.language_model import score_documents, train_language_model
 from rankcast.llm.line_dedup import dedup_lines
@@ -14,6 +16,17 @@ from rankcast.llm.quality_rules import apply_rules
 from rankcast.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from rankcast.llm.sentence_pieces import encode_documents, load_model
 from rankcast.llm.substring_dedup import dedup_substrings
+from rankcast.llm.url_filter import ALLOW, BLOCK, judge_urls
+from rankcast.session import small_table
+
+# The verdict, host and path of each rule by which pages are judged.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +150,34 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits them, and whether it is allowed."""
+    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    judged = judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases.
+
+    A phrase occurs ``a`` times, the two parts of its weakest cut ``l`` and ``r`` times, and the
+    language has ``n`` words.
+    """
+    found = mine_collocations(read_documents(spark, data_dir)).drop("cut")
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every anchor.
+
+    Ids divisible by 50 are anchors. Those divisible by 7 count under the next of the ten labels,
+    which is the kind of label noise that the window of scores guards against.
+    """
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet").withColumn("label", label)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 

@@ -60,6 +60,20 @@ ODD_IDS = [
     document(None, None, lang=None, source=None),
 ]
 
+# Made-up addresses: odd, very long and repeated ones, and some that only nearly fit a rule.
+ODD_URLS = [
+    *(None, "", "example.com/en/", "://", "http:///en/", "a://b://example.com/en/"),
+    *("http://example.com", "http://example.com?x=/en/", "http://example.com#/en/"),
+    *("HTTP://WWW.Example.COM/en/1", "http://m.www.example.com/en/", "http://xwww.example.com/en/"),
+    *("http://example.com/EN/", "http://example.com/en", "http://badexample.com/en/"),
+    *("http://example.com:80/en/", "http://example.com./en/", "http://me@example.com/en/"),
+    *("http://net/es/?q#r", "http://example.net/fr/\n", "http://example.net\n/fr/"),
+    *("http://ads.example.org", "http://a.test/abc", "http://b.test/abc", "http://both.test/"),
+    *("http://é.test/über", "http://É.test/über", "http://example.com/de/", "http://\x00.com/"),
+    *["http://example.net/es/1"] * 2,
+    f"http://{'a.' * 30_000}example.com/en/{'b/' * 30_000}",
+]
+
 
 def write_tables(folder: Path, documents: list[dict], benchmark=(), labels=()) -> str:
     items = pa.schema([("item_id", pa.int64()), ("text", pa.string())])

@@ -2,12 +2,14 @@
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rankcast.llm import queries
 from rankcast.session import side_by_side
 from tests.helpers import assert_same_rows, defined_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, numbered, prose, stored, write_tables
+from tests.llm.corpus import ODD_TEXTS, ODD_URLS, numbered, prose, stored, write_tables
 
 QUERIES = {
     "quality_rules": queries.quality_rules,
@@ -15,7 +17,11 @@ QUERIES = {
     "benchmark_decontamination": queries.benchmark_decontamination,
     "near_duplicate_classes": queries.minhash_near_dedup,
     "substring_dedup": queries.substring_dedup,
+    "url_verdicts": queries.url_verdicts,
+    "phrase_collocations": queries.phrase_collocations,
+    "hard_negatives": queries.hard_negatives,
 }
+TABLES = ("documents", "benchmark", "pages", "embeddings")
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +30,20 @@ def corpus(small_feeds, tmp_path_factory):
     items = [(item["item_id"], item["text"]) for item in stored(small_feeds, "benchmark")]
     items += [(-1, prose(2, 3)), (-2, None)]
     docs = stored(small_feeds) + sharing + ODD_TEXTS[:-1]
-    return write_tables(tmp_path_factory.mktemp("corpus"), docs, items)
+    folder = write_tables(tmp_path_factory.mktemp("corpus"), docs, items)
+    odd_vectors = [(None, [0.1] * 64), (1, None), (1, [None] * 64), (1, [float("nan")] * 64)]
+    odd_rows = {
+        "pages": [{"page_id": -at, "url": url} for at, url in enumerate(ODD_URLS, 1)],
+        "embeddings": [
+            {"vec_id": -50 * at, "label": label, "embedding": vector}
+            for at, (label, vector) in enumerate(odd_vectors, 1)
+        ],
+    }
+    for name, rows in odd_rows.items():
+        table = pq.read_table(f"{small_feeds}/{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -37,4 +56,5 @@ def results(spark, corpus):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_definition(results, corpus, name):
-    assert_same_rows(results[name], defined_rows(name, corpus, ("documents", "benchmark")))
+    assert results[name]
+    assert_same_rows(results[name], defined_rows(name, corpus, TABLES))
