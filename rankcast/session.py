@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from rankcast.sources.folders import Folder
 
 T = TypeVar("T")
 
+# A restarted driver may get its application id again, but never this.
+_RUN = uuid.uuid4().hex
+
 
 def session_builder(app_name: str = "rankcast") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run on any other session."""
@@ -44,8 +48,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/rankcast/{application}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A folder that all jobs of this application share, and that is removed when it ends."""
+    path = f"{_application_folder(spark)}/{name}-{_RUN}"
+    folder = Folder(spark, path)
+    folder.create()
+    folder.remove_at_exit()
+    return path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -66,7 +78,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Folder(rows.sparkSession, path).remove_at_exit()
+    return stored
+
+
+def driver_memory(spark: SparkSession) -> int:
+    """The most bytes that the driver's heap may take."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -85,8 +105,29 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def side_by_side(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int | None = None
 ) -> list[T]:
-    """Submit independent Spark jobs at the same time and return their results in order."""
-    jobs = list(jobs)
-    with ThreadPoolExecutor(at_once or max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+    """Submit independent Spark jobs at the same time and return their results in order.
+
+    After a failure or an interrupt, the running jobs finish, but those that wait for one of the
+    ``at_once`` places are called off.
+    """
+    jobs, stopped = list(jobs), Event()
+    at_once = at_once or max(len(jobs), 1)
+
+    def run(number: int) -> T | None:
+        try:
+            return None if number >= at_once and stopped.is_set() else jobs[number]()
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        try:
+            numbers = range(len(jobs))
+            futures = [pool.submit(inheritable_thread_target(spark)(run), at) for at in numbers]
+            return [future.result() for future in futures]
+        finally:
+            stopped.set()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/rankcast/{spark.sparkContext.applicationId}"

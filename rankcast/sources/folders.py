@@ -1,10 +1,30 @@
 """Listings and small JSON files on any file system that the cluster can reach."""
 
+import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def digest(*parts: object) -> str:
+    """A short name for what depends on these values. They must print alike in every run."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
+def rows_digest(rows: DataFrame) -> str:
+    """A digest of the columns and content of a table, whatever the order of its rows."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
+    return digest(rows.columns, *rows.agg(F.count("*"), checksum).first())
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, size and time of every file under the paths. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return rows_digest(files.select("path", "length", "modificationTime"))
 
 
 class Folder:
@@ -40,6 +60,9 @@ class Folder:
         changed_at = self._files.getFileStatus(self._path(name)).getModificationTime()
         return [summary.getLength(), summary.getFileCount(), changed_at]
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run made."""
         self._files.deleteOnExit(self._root)

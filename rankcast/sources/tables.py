@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from rankcast.operators.joins import rows_matching
 from rankcast.racing import RACE
 from rankcast.session import materialize
-from rankcast.sources.folders import Folder
+from rankcast.sources.folders import Folder, digest
 
 _FEWEST_TO_COMPACT = 4
 
@@ -52,6 +52,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current.number > 0
 
+    @property
+    def stamp(self) -> str:
+        """What tells the newest version from every other, of this or any table. No row is read."""
+        return digest(*self._current.segments)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of an earlier one. The first version is 1."""
         if version is None:
