@@ -1,11 +1,13 @@
 """A gated recurrent network over symbols, with an output softmax that is factored by class.
 
-Symbol ``s`` lies in class ``s // class_size``, and its probability is that of its class times that
-of the symbol within the class. The last symbol has a class to itself. Symbol ``END`` closes a text
-and resets the state. States are held as columns, one for each sequence that is being read.
+A symbol's probability is that of its class times that of the symbol within the class. Symbols come
+commonest first, and class sizes grow as 1, 3, 5 and so on, which under Zipf's law makes the second
+softmax cheapest. The last symbol has a class to itself. Symbol ``END`` closes a text and resets the
+state. States are held as columns, one for each sequence that is being read.
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,23 +24,29 @@ _SOFTMAX_BLOCK = 900
 _HALF = np.array(0.5, np.float32)
 
 
-def initial_weights(prior: np.ndarray, class_size: int, hidden: int, seed: int) -> Weights:
+def class_bounds(symbols: int, classes: int) -> np.ndarray:
+    """Where each class starts, followed by where the last one ends."""
+    return symbols * np.arange(classes + 1) ** 2 // classes**2
+
+
+def initial_weights(prior: np.ndarray, classes: int, hidden: int, seed: int) -> Weights:
     """A network that predicts each symbol in proportion to ``prior``, whatever came before."""
     random = np.random.default_rng(seed)
     prior = np.maximum(prior / prior.sum(), 1e-18)
-    members = prior[:-1].reshape(-1, class_size)
+    bounds = class_bounds(len(prior) - 1, classes)
+    of_class = np.add.reduceat(prior, bounds)
     weights = {
         "embedding": random.normal(0, 0.3, (len(prior), hidden)),
         "input": random.normal(0, hidden**-0.5, (3 * hidden, hidden)),
         "recurrent": random.normal(0, hidden**-0.5, (3 * hidden, hidden)),
         "gate_bias": np.zeros((3 * hidden, 1)),
-        "of_class": np.zeros((hidden + 1, len(members) + 1)),
-        "in_class": np.zeros((len(members), hidden + 1, class_size)),
+        "of_class": np.zeros((classes + 1, hidden + 1)),
+        "in_class": np.zeros((len(prior) - 1, hidden + 1)),
     }
-    # The update gates start with a range of memory lengths. The outputs' last rows are biases.
+    # The update gates start with a range of memory lengths. The outputs' last columns are biases.
     weights["gate_bias"][:hidden, 0] = np.linspace(-3, 1, hidden)
-    weights["of_class"][-1] = np.log([*members.sum(1), prior[-1]])
-    weights["in_class"][:, -1] = np.log(members / members.sum(1, keepdims=True))
+    weights["of_class"][:, -1] = np.log(of_class)
+    weights["in_class"][:, -1] = np.log(prior[:-1] / np.repeat(of_class[:-1], np.diff(bounds)))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -133,7 +141,7 @@ def train(
                 means[name] += 0.1 * (gradient + 1e-20 - means[name])
                 squares[name] += 0.01 * (gradient * gradient + 1e-4 - squares[name])
                 weights[name] -= rate * means[name] / np.sqrt(squares[name])
-            for output in (weights["of_class"][:-1], weights["in_class"][:, :-1]):
+            for output in (weights["of_class"][:, :-1], weights["in_class"][:, :-1]):
                 np.clip(output, -_LARGEST_LOGIT / hidden, _LARGEST_LOGIT / hidden, out=output)
     return weights, steps
 
@@ -159,18 +167,20 @@ def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Each target's log probability. Given ``gradients`` to add to, also the slope by state."""
-    of_class, in_class = weights["of_class"], weights["in_class"]
-    order = np.argsort((targets // in_class.shape[2]).astype(np.uint16), kind="stable")
-    classes, members = np.divmod(targets[order].astype(np.int64), in_class.shape[2])
-    features = np.ones((len(of_class), len(order)), states.dtype)
+    bounds = class_bounds(len(weights["in_class"]), len(weights["of_class"]) - 1)
+    order = np.argsort(targets, kind="stable")
+    firsts = np.searchsorted(targets[order], bounds)
+    classes = np.repeat(np.arange(len(bounds)), np.diff(firsts, append=len(order)))
+    members = targets[order] - bounds[classes]
+    features = np.ones((len(states) + 1, len(order)), states.dtype)
     states.take(order, axis=1, out=features[:-1], mode="clip")
     likelihoods, slopes = np.zeros(len(order)), np.zeros_like(states) if gradients else None
 
-    def softmax(name: str, which: tuple, begin: int, end: int, chosen: np.ndarray) -> None:
+    def softmax(name: str, which: slice, begin: int, end: int, chosen: np.ndarray) -> None:
         matrix = weights[name][which]
         for start in range(begin, end, _SOFTMAX_BLOCK):
             part = slice(start, min(start + _SOFTMAX_BLOCK, end))
-            logits = matrix.T @ features[:, part]
+            logits = matrix @ features[:, part]
             cells = chosen[part] * logits.shape[1] + np.arange(logits.shape[1])
             picked = logits.take(cells)
             sums = np.exp(logits, out=logits).sum(0)
@@ -178,13 +188,12 @@ def _predict(
             if gradients:
                 logits *= 1 / sums
                 logits.ravel()[cells] -= 1
-                gradients[name][which] += features[:, part] @ logits.T
-                slopes[:, part] += matrix[:-1] @ logits
+                gradients[name][which] += logits @ features[:, part].T
+                slopes[:, part] += matrix[:, :-1].T @ logits
 
-    softmax("of_class", (), 0, len(order), classes)
-    bounds = np.searchsorted(classes, np.arange(len(in_class) + 1)).tolist()
-    for number, (begin, end) in enumerate(zip(bounds, bounds[1:])):
-        softmax("in_class", (number,), begin, end, members)
+    softmax("of_class", slice(None), 0, len(order), classes)
+    for own, (begin, end) in zip(pairwise(bounds.tolist()), pairwise(firsts.tolist())):
+        softmax("in_class", slice(*own), begin, end, members)
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     return likelihoods[back], slopes.take(back, axis=1) if gradients else None

@@ -1,8 +1,9 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
-network predicts the commonest words one by one and all others as one symbol. That symbol's share is
-divided by add-one counts, with one count for any unknown word, so probabilities sum to one.
+network predicts the commonest words one by one, the next ones by their band of frequency, and the
+rarest as one symbol. A shared symbol's probability is divided by add-one counts, with one count for
+any unknown word, so probabilities sum to one.
 """
 
 import itertools
@@ -17,31 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.batches import flattened, map_chunks
-from rankcast.llm.frames import lottery
-from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods, train
-from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, lists, offsets_of
+from rankcast.llm.frames import join_spread
+from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods
+from rankcast.llm.replicas import train_by_replicas
+from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, lists, offsets_of, slices
 from rankcast.session import materialize
 
 _CHUNK_BYTES = 3 << 20
 _LONGEST_BROADCAST_WORD = 64
-_TOKENS_PER_REPLICA = 10_000_000
 
 # The more texts advance side by side, the less the single steps through the longest one weigh.
 _CHUNKS_SCORED_TOGETHER = 16
 
-# Weights are averaged as whole multiples of 1 / _FIXED_POINT, whose sum doesn't depend on order.
-_FIXED_POINT = 1 << 20
-
 
 class LanguageModel(NamedTuple):
-    """``counts`` has every training word. Token ``i + 1`` is the word ``common[i]``."""
+    """``counts`` has every training word. Token ``i + 1`` is the word ``common[i]``.
+
+    ``symbols`` has each token's symbol and then that of all other words, and ``masses`` the sum of
+    the add-one counts behind each symbol.
+    """
 
     counts: DataFrame
     common: pa.Array
     token_counts: np.ndarray
+    symbols: np.ndarray
+    masses: np.ndarray
     train_tokens: int
     distinct_tokens: int
-    rare_mass: int
     weights: Weights
 
 
@@ -49,10 +52,11 @@ def train_language_model(
     docs: DataFrame,
     *,
     hidden: int = 16,
-    classes: int = 63,
-    class_size: int = 64,
+    classes: int = 64,
+    first_class: int = 4,
+    bands: int = 15,
     window: int = 16,
-    rounds: int = 3,
+    rounds: int | None = None,
     learning_rate: float = 0.02,
     broadcast_words: int = 1 << 18,
     seed: int = 42,
@@ -61,12 +65,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens and train the network for one pass over every whole text.
 
-    Each round takes a larger slice of the documents. Every task trains a replica on its share by
-    backpropagation through ``window`` steps, and Spark averages the replicas. The same table in the
-    same partitions gives the same model. At most ``broadcast_words`` short words reach the driver.
+    The network has ``first_class * classes ** 2`` symbols. Of them, ``bands`` stand for equal
+    shares of the next commonest words, up to the ``broadcast_words`` that reach the driver.
+    Training is as for ``train_by_replicas``, so the same rows give the same model on any cluster
+    and in any layout of files.
 
-    A null text is empty: one end token. Repeated rows count again. Words with equal counts rank by
-    their bytes. With no documents the model knows only the end and the unknown word.
+    A null text is empty: one end token. Repeated rows count again, and ids may be null. Words with
+    equal counts rank by their bytes. No other column is looked at. With no documents the model
+    knows only the end and the unknown word.
     """
     counts = materialize(_word_counts(docs, text_col))
     texts = docs.count()
@@ -82,20 +88,18 @@ def train_language_model(
     common = top["word"].combine_chunks().cast(pa.large_binary())
     token_counts = np.concatenate([[texts], top["count"].to_numpy()])
 
-    prior = np.zeros(classes * class_size + 1)
-    modelled = token_counts[: len(prior) - 1] + 1
-    rare_mass = max(tokens + distinct + 1 - int(modelled.sum()), 1)
-    prior[: len(modelled)], prior[-1] = modelled, rare_mass
-    weights = initial_weights(prior, class_size, hidden, seed)
-
-    vocabulary = Vocabulary(common.take(np.arange(len(modelled) - 1)))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    replicas = cores * max(1, math.ceil(tokens / _TOKENS_PER_REPLICA / cores))
-    for number in range(rounds):
-        part = docs.where(F.floor(F.sqrt(lottery(id_col)) * rounds) % rounds == number)
-        rate = learning_rate / (number + 1)
-        weights = _train_round(part.coalesce(replicas), text_col, vocabulary, weights, window, rate)
-    return LanguageModel(counts, common, token_counts, tokens, distinct, rare_mass, weights)
+    symbols = _assign_symbols(token_counts[1:], first_class * classes**2, bands)
+    rare_mass = max(tokens + distinct + 1 - int((token_counts + 1).sum()), 1)
+    masses = np.bincount(symbols, np.append(token_counts + 1, rare_mass))
+    weights = train_by_replicas(
+        _symbol_texts(docs, Vocabulary(common), symbols, id_col, text_col),
+        tokens,
+        initial_weights(masses, classes, hidden, seed),
+        window,
+        learning_rate,
+        rounds,
+    )
+    return LanguageModel(counts, common, token_counts, symbols, masses, tokens, distinct, weights)
 
 
 def score_documents(
@@ -106,15 +110,13 @@ def score_documents(
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
     that under add-one word counts alone. A null text is empty, rows are each scored whether their
     id is null or repeated, and an empty table gives no rows. Counts of the words that aren't
-    broadcast come from a join, which the commonest words therefore can't skew.
+    broadcast come from a salted join, as a long address may stand in every document.
     """
-    common, weights, rare_mass = Vocabulary(model.common), model.weights, model.rare_mass
+    common, weights, symbols = Vocabulary(model.common), model.weights, model.symbols
     counts = np.append(model.token_counts, 0)
-    rare, uncommon = len(weights["embedding"]) - 1, len(counts) - 1
-    symbols = np.minimum(np.arange(len(counts)), rare).astype(np.min_scalar_type(rare))
-    symbols[uncommon] = rare
+    uncommon = len(counts) - 1
     base = np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1))
-    share = np.where(symbols == rare, np.log10((counts + 1) / rare_mass), 0)
+    share = np.log10((counts + 1) / model.masses[symbols])
 
     def counted(texts: Sequence[bytes], ids: Sequence[int]) -> pa.Table:
         tokens, sizes, unlisted = _tokens(texts, common, uncommon)
@@ -150,9 +152,9 @@ def score_documents(
     )
     scored = map_chunks(docs, text_col, columns, score_texts, id_col)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    waiting = scored.select("row", F.explode("words").alias("word"))
     looked_up = (
-        scored.select("row", F.explode("words").alias("word"))
-        .join(model.counts, "word")
+        join_spread(waiting, model.counts, "word", spread_by="row")
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
     )
@@ -175,6 +177,14 @@ def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _assign_symbols(word_counts: np.ndarray, size: int, bands: int) -> np.ndarray:
+    """The end and the bands come first, as the symbols that are most often due."""
+    single = np.arange(1 + bands, size)[: len(word_counts)]
+    before = offsets_of(word_counts[len(single) :])
+    banded = 1 + bands * before[:-1] // max(before[-1], 1)
+    return np.concatenate([[END], single, banded, [size]]).astype(np.min_scalar_type(size))
+
+
 def _tokens(
     texts: Sequence[bytes], vocabulary: Vocabulary, other: int
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -185,26 +195,14 @@ def _tokens(
     return tokens, words.counts + 1, unlisted
 
 
-def _train_round(
-    docs: DataFrame, text_col: str, words: Vocabulary, weights: Weights, window: int, rate: float
-) -> Weights:
-    """The mean of one replica per partition, weighted by the steps that each has taken."""
-    rare = len(weights["embedding"]) - 1
-
-    def train_replica(chunks: Iterator[list]) -> Iterator[tuple]:
-        streams = (_tokens(texts, words, rare)[0] for (texts,) in chunks)
-        trained, steps = train(weights, streams, window, rate)
-        if steps:
-            flat = np.concatenate([values.ravel() for values in trained.values()])
-            weighted = np.rint(flat * _FIXED_POINT).astype(np.int64) * steps
-            yield np.arange(len(flat) + 1), np.append(weighted, steps)
-
-    columns = "position int, amount bigint"
-    replicas = map_chunks(docs, text_col, columns, train_replica, chunk_bytes=_CHUNK_BYTES)
-    sums = replicas.groupBy("position").agg(F.sum("amount").alias("amount")).toArrow()
-    if not len(sums):
-        return weights
-    amounts = sums.sort_by("position")["amount"].to_numpy()
-    flat = (amounts[:-1] / amounts[-1] / _FIXED_POINT).astype(np.float32)
-    parts = np.split(flat, np.cumsum([values.size for values in weights.values()]))
-    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+def _symbol_texts(
+    docs: DataFrame, vocabulary: Vocabulary, symbols: np.ndarray, id_col: str, text_col: str
+) -> DataFrame:
+    def spell_symbols(chunks: Iterator[list]) -> Iterator[tuple]:
+        for texts, ids in chunks:
+            tokens, sizes, _ = _tokens(texts, vocabulary, len(symbols) - 1)
+            spelled = slices(offsets_of(sizes) * symbols.itemsize, symbols[tokens].tobytes())
+            yield ids, spelled.cast(pa.binary())
+
+    spelled = map_chunks(docs, text_col, "id bigint, symbols binary", spell_symbols, id_col)
+    return spelled.select(F.xxhash64("id", "symbols").alias("draw"), "symbols")

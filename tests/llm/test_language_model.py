@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from rankcast.llm import gru, queries
+from rankcast.llm import gru, queries, replicas
 from rankcast.llm.language_model import score_documents, train_language_model
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
@@ -14,6 +15,7 @@ from tests.llm.corpus import (
     fold_of,
     frame,
     numbered,
+    plan_of,
     prose,
     stored,
     words_of,
@@ -43,23 +45,26 @@ def step_by_step(weights: gru.Weights, symbols) -> float:
     def softmax(logits):
         return np.exp(logits) / np.exp(logits).sum()
 
+    classes = len(weights["of_class"]) - 1
+    first_class = len(weights["in_class"]) // classes**2
     state, total = np.zeros(weights["embedding"].shape[1]), 0.0
     for previous, symbol in zip([gru.END, *symbols], symbols):
         x = weights["input"] @ weights["embedding"][previous] + weights["gate_bias"][:, 0]
         x, h = x.reshape(3, -1), (weights["recurrent"] @ state).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-x[:2] - h[:2]))
         state = (1 - update) * state + update * np.tanh(x[2] + reset * h[2])
-        group, member = divmod(symbol, weights["in_class"].shape[2])
-        total += math.log(softmax([*state, 1] @ weights["of_class"])[group])
-        if group < len(weights["in_class"]):
-            total += math.log(softmax([*state, 1] @ weights["in_class"][group])[member])
+        group = math.isqrt(symbol // first_class)
+        total += math.log(softmax(weights["of_class"] @ [*state, 1])[group])
+        if group < classes:
+            begin, end = first_class * group**2, first_class * (group + 1) ** 2
+            total += math.log(softmax(weights["in_class"][begin:end] @ [*state, 1])[symbol - begin])
     return total
 
 
 @pytest.fixture
 def weights():
     dice = np.random.default_rng(1)
-    shapes = gru.initial_weights(np.ones(13), class_size=4, hidden=3, seed=1)
+    shapes = gru.initial_weights(np.ones(13), classes=2, hidden=3, seed=1)
     return {name: dice.normal(0, 0.7, values.shape) for name, values in shapes.items()}
 
 
@@ -88,7 +93,7 @@ def test_gradients_match_finite_differences(weights):
 def test_training_learns_a_dependency_that_no_pair_of_symbols_shows():
     openers = np.random.default_rng(4).integers(1, 3, 4000)
     stream = np.concatenate([[opener, 3, 3, 3, opener + 3, gru.END] for opener in openers])
-    start = gru.initial_weights(np.bincount(stream, minlength=9) + 1.0, 4, hidden=8, seed=1)
+    start = gru.initial_weights(np.bincount(stream, minlength=9) + 1.0, 2, hidden=8, seed=1)
     trained, _ = gru.train(start, [stream] * 8, window=12, learning_rate=0.03)
     right, wrong = gru.log_likelihoods(
         trained, np.array([1, 3, 3, 3, 4, 0, 1, 3, 3, 3, 5, 0]), np.array([6, 6])
@@ -111,19 +116,22 @@ def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark,
 def test_odd_rows_and_words_that_are_not_broadcast_get_their_exact_scores(spark):
     training = numbered(prose(seed % 7, 40 + seed) for seed in range(30)) + ODD_TEXTS + ODD_IDS
     docs = training + numbered(["never seen", prose(3, 30).upper()], 100)
-    sizes = {"hidden": 4, "classes": 3, "class_size": 4, "broadcast_words": 40, "rounds": 1}
-    model = train_language_model(frame(spark, training), **sizes)
+    sizes = {"hidden": 4, "classes": 3, "first_class": 2, "bands": 3, "broadcast_words": 40}
+    model = train_language_model(frame(spark, training), rounds=1, **sizes)
     rows = rows_of(score_documents(frame(spark, docs), model))
     scores = {row["doc_id"]: row.pop("score") for row in rows}
     assert_same_rows(rows, list(counted_scores(training, docs)))
 
     counts = Counter(token for doc in training for token in tokens_of(doc))
-    modelled = [None, *(word.decode() for word in model.common.to_pylist()[:11])]
-    rare_mass = 1 + sum(count + 1 for token, count in counts.items() if token not in modelled)
+    listed = [None, *(word.decode() for word in model.common.to_pylist())]
+    symbol_of, masses = dict(zip(listed, model.symbols.tolist())), Counter({18: 1})
+    for token, count in counts.items():
+        masses[symbol_of.get(token, 18)] += count + 1
+    assert list(symbol_of.values())[:15] == [0, *range(4, 18)] and len(masses) == 19
     for doc in [*docs[:3], *docs[-2:], *ODD_TEXTS]:
         tokens = tokens_of(doc)
-        symbols = [modelled.index(token) if token in modelled else 12 for token in tokens]
-        shares = [(counts[token] + 1) / rare_mass for token in tokens if token not in modelled]
+        symbols = [symbol_of.get(token, 18) for token in tokens]
+        shares = [(counts[token] + 1) / masses[symbol] for token, symbol in zip(tokens, symbols)]
         expected = step_by_step(model.weights, symbols) / math.log(10) + np.log10(shares).sum()
         assert scores[doc["doc_id"]] == pytest.approx(expected, rel=1e-5)
 
@@ -133,3 +141,34 @@ def test_an_empty_table_trains_a_model_and_gives_no_scores(spark):
     assert score_documents(frame(spark, []), model).collect() == []
     (row,) = score_documents(frame(spark, numbered(["two words"])), model).collect()
     assert tuple(row) == pytest.approx((0, 3, 0, 0, 3 * math.log10(0.5)))
+
+
+def test_scores_depend_neither_on_the_files_nor_on_the_partitions(spark, small_feeds, tmp_path):
+    docs = spark.read.parquet(f"{small_feeds}/documents.parquet")
+    docs.repartition(7, "n_chars").sortWithinPartitions("text").write.parquet(f"{tmp_path}/docs")
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    layouts = (docs, other.read.parquet(f"{tmp_path}/docs"))
+    models = list(map(train_language_model, layouts))
+    for name, values in models[0].weights.items():
+        assert (values == models[1].weights[name]).all()
+    first, second = (
+        dict(score_documents(*scored).select("doc_id", "score").collect())
+        for scored in zip(layouts, models)
+    )
+    assert first == pytest.approx(second, rel=1e-6)
+
+
+def test_a_long_word_in_every_document_is_looked_up_under_many_keys(spark):
+    docs = numbered(f"{'w' * 80} {prose(seed, 3)}" for seed in range(40))
+    model = train_language_model(frame(spark, docs), rounds=1)
+    scored = score_documents(frame(spark, docs), model).drop("score")
+    assert re.search(r"Join \[word#\d+, salt#", plan_of(scored))
+    assert_same_rows(rows_of(scored), list(counted_scores(docs, docs)))
+
+
+def test_more_tokens_bring_more_rounds_and_no_longer_replicas():
+    assert [replicas.round_count(10**power) for power in (0, 8, 10, 13)] == [3, 3, 14, 140]
+    for tokens in (0, 10**6, 10**9, 10**12):
+        assert tokens / replicas.replica_count(tokens) <= 10**7
