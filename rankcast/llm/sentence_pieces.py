@@ -106,12 +106,15 @@ class PieceModel:
             for text, first in zip(spelled, np.searchsorted(visible, offsets))
         ]
 
-    def check(self, texts: Sequence[bytes], id_lists: pa.ListArray, add_end: bool) -> None:
+    def check(
+        self, texts: Sequence[bytes], id_lists: pa.ListArray, decoded: Sequence[str], add_end: bool
+    ) -> None:
         """Raise unless the sentencepiece library gives these ids and decodes them alike."""
-        expected = [self._library.encode(_text(text), add_eos=add_end) for text in texts]
-        decoded = [self._library.decode(ids) if ids else "" for ids in expected]
-        if id_lists.to_pylist() != expected or self.decode(id_lists) != decoded:
-            raise ValueError("the pieces of a text differ from those of the sentencepiece library")
+        for text, ids, spelled in zip(texts, id_lists, decoded, strict=True):
+            expected = self._library.encode(_text(text), add_eos=add_end)
+            restored = self._library.decode(expected) if expected else ""
+            if ids.values.to_numpy().tolist() != expected or spelled != restored:
+                raise ValueError("a text's pieces differ from those of the sentencepiece library")
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -203,9 +206,13 @@ class PieceModel:
         return [symbol for symbol in symbols if symbol is not None]
 
 
+def model_file(path: str | None = None) -> Path:
+    """A model's file on the driver; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+
+
 def load_model(path: str | None = None) -> PieceModel:
-    """Read a model file on the driver; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
-    return PieceModel(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+    return PieceModel(model_file(path).read_bytes())
 
 
 def encode_documents(
@@ -214,20 +221,21 @@ def encode_documents(
     *,
     add_end: bool = True,
     round_trip: bool = False,
-    check_every: int = 32,
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``token_ids`` and, with ``round_trip``, the text ``decoded`` from them.
 
-    In every batch, one text in ``check_every`` is also put through the sentencepiece library, and
-    any difference fails the job. A null text is empty and gets only the end id. Texts of any length
-    are encoded whole. Rows are independent, so repeated rows agree and an empty table stays empty.
+    Every text of every batch is also put through the sentencepiece library, and any difference
+    fails the job. A null text is empty and gets only the end id. Texts of any length are encoded
+    whole. Rows are independent, so repeated rows agree and an empty table stays empty. Columns
+    named like the added ones are replaced.
     """
 
     def encode_pieces(texts: Sequence[bytes]) -> tuple:
         ids = model.encode(texts, add_end)
-        model.check(texts[::check_every], ids[::check_every], add_end)
-        return (ids, model.decode(ids)) if round_trip else (ids,)
+        decoded = model.decode(ids)
+        model.check(texts, ids, decoded, add_end)
+        return (ids, decoded) if round_trip else (ids,)
 
     columns = "token_ids array<int>" + (", decoded string" if round_trip else "")
     return annotate(docs, text_col, columns, encode_pieces, chunk_bytes=4 << 20)
