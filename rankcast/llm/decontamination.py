@@ -7,7 +7,8 @@ that end so, and they are compared with the text itself. Skipped words are never
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.batches import annotate
 from rankcast.llm.frames import attach, text_of, unused_name
-from rankcast.llm.words import GOLDEN, Words, byte_table, expand
+from rankcast.llm.shipping import broadcast_value
+from rankcast.llm.words import GOLDEN, Words, byte_table, expand, offsets_of, run_starts
 from rankcast.session import materialize
 
 # Words are runs of letters, digits and anything beyond ASCII, with A-Z in lower case.
@@ -25,51 +27,83 @@ _WORD_BYTES = byte_table(bytes(byte for byte in range(128) if not chr(byte).isal
 # Search windows start this many words apart and advance together, as one array.
 _LANE_WORDS = 128
 
-Item = tuple[str | None, bytes]
+# Tables are built from this much of the benchmark at a time.
+_BUILT_AT_ONCE = 1 << 20
+
+# With more words than this, most pairs of common words occur, so a block is three words.
+_FEW_WORDS = 1 << 16
+
+# The most that a word adds to the tables (a key, a start and 16 shifts), and an item besides.
+_BYTES_PER_WORD = 28
+_BYTES_PER_ITEM = 256
+
+# The ids of the items that have each text, whose words are joined by single spaces.
+Items = Mapping[bytes, set[str | None]]
 
 
 class WuManber:
-    """The tables for patterns of ``length`` words each, joined by single spaces."""
+    """The tables for all runs of ``length`` words in some items, none of which is shorter.
 
-    def __init__(self, items_by_pattern: Mapping[bytes, set], length: int):
+    Patterns overlap, so each is held only as its start in the items' text.
+    """
+
+    def __init__(self, items: Items, length: int):
+        texts = list(items)
         self.length = length
-        self._block = min(2, length)
-        patterns = list(items_by_pattern)
-        words = Words(patterns)
-        first = words.offsets[:-1]
-        self._bits = max(12, (16 * len(patterns)).bit_length())
+        self._text = b" ".join([*texts, b""])
+        self._item_starts = offsets_of([len(text) + 1 for text in texts])
+        listed = [list(ids - {None}) for ids in items.values()]
+        self._items = pa.array(listed, pa.list_(pa.string()))
+        word_count = self._text.count(b" ")
+        self._block = min(2 if word_count <= _FEW_WORDS else 3, length)
+        self._bits = max(12, (8 * word_count).bit_length())
 
         longest = min(length - self._block + 1, 255)
         self._shift = np.full(1 << self._bits, longest, np.uint8)
-        for shift in reversed(range(longest)):
-            self._shift[self._slots(words, first + length - 1 - shift)] = shift
-
-        keys = self._bucket_keys(words, first + length - 1)
+        keys, starts = [], []
+        cuts = run_starts(self._item_starts[:-1] // _BUILT_AT_ONCE)
+        for begin, end in pairwise([*cuts, len(texts)]):
+            words = Words(texts[begin:end])
+            _, place = expand(words.counts)
+            last = np.flatnonzero(place >= self._block - 1)
+            shifts = np.clip(length - 1 - place[last], 0, longest).astype(np.uint8)
+            np.minimum.at(self._shift, self._slots(words, last), shifts)
+            last = np.flatnonzero(place >= length - 1)
+            keys.append(self._bucket_keys(words, last))
+            start = words.starts[last - length + 1] - words.starts[0] + self._item_starts[begin]
+            starts.append(start.astype(np.min_scalar_type(len(self._text))))
+        keys = np.concatenate(keys)
         order = np.argsort(keys)
-        self._buckets = keys[order]
-        self._patterns = pa.array(patterns, pa.large_binary()).take(order)
-        owners = [list(items - {None}) for items in items_by_pattern.values()]
-        self._items = pa.array(owners, pa.list_(pa.string())).take(order)
+        self._buckets, self._starts = keys[order], np.concatenate(starts)[order]
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, list[str]]]:
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, frozenset[str]]]:
         """The text, the position in it and the items of every occurrence of a pattern."""
         last = self._stops(words)
         keys = self._bucket_keys(words, last)
-        bucket = np.searchsorted(self._buckets, keys)
-        stop, place = expand(np.searchsorted(self._buckets, keys, "right") - bucket)
-        candidates, last = bucket[stop] + place, last[stop]
-        first = last - self.length + 1
+        buckets = np.stack([self._buckets.searchsorted(keys, side) for side in ("left", "right")])
+        filled = buckets[0] < buckets[1]
+        first, last = last[filled] - self.length + 1, last[filled]
         texts = np.searchsorted(words.offsets, last, "right") - 1
-        for text, position, start, end, pattern, items in zip(
+        confirmed = cache(self._confirmed)
+        for text, position, start, end, bucket in zip(
             texts.tolist(),
             (first - words.offsets[texts]).tolist(),
             words.starts[first].tolist(),
             words.ends[last].tolist(),
-            self._patterns.take(candidates).to_pylist(),
-            map(self._items.__getitem__, candidates.tolist()),
+            buckets.T[filled].tolist(),
         ):
-            if position >= 0 and b" ".join(words.stream[start:end].split()) == pattern:
-                yield text, position, items.as_py()
+            items = confirmed(b" ".join([*words.stream[start:end].split(), b""]), *bucket)
+            if position >= 0 and items is not None:
+                yield text, position, items
+
+    def _confirmed(self, window: bytes, begin: int, end: int) -> frozenset[str] | None:
+        """The items of a bucket's patterns that equal the window, or None if none does."""
+        candidates = self._starts[begin:end].tolist()
+        starts = [start for start in candidates if self._text.startswith(window, start)]
+        if not starts:
+            return None
+        holders = self._items.take(np.searchsorted(self._item_starts, starts, "right") - 1)
+        return frozenset(holders.flatten().to_pylist())
 
     def _stops(self, words: Words) -> np.ndarray:
         """The last words of the windows at which the shift is zero."""
@@ -101,7 +135,7 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window: int = 10,
-    shard_bytes: int = 2 << 20,
+    table_bytes: int = 384 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -109,14 +143,17 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Its patterns are all runs of ``window`` words; a
     shorter item is one pattern. Case of A-Z and ASCII punctuation are ignored. Both lists are
-    sorted. Items are broadcast in shards of ``shard_bytes``: the documents are read once per shard,
-    and aren't shuffled if there is only one.
+    sorted.
+
+    The documents are read once and aren't shuffled, as long as the broadcast tables fit
+    ``table_bytes``, which every Python worker must be able to hold. They take about six times the
+    benchmark's size. A benchmark beyond that is searched in several passes, with the same result.
 
     Null and empty texts have no words, on either side. An item without an id hits words but isn't
     listed. Texts of any length are read whole, repeated rows get the same result, repeated items
-    count once, and either table may be empty.
+    count once, and either table may be empty. Columns named like the added ones are replaced.
     """
-    shards = _shards(benchmark, shard_bytes)
+    shards = _shards(benchmark, table_bytes)
     found = _search(docs, next(shards), window, text_col)
     key, more = unused_name(found, "key"), unused_name(found, "more")
     row_key = F.md5(F.concat_ws(" ", F.isnull(id_col), id_col, text_of(text_col)))
@@ -136,41 +173,43 @@ def find_contamination(
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
-    """At least one shard. Only a single item can make one larger than ``shard_bytes``."""
+def _shards(benchmark: DataFrame, table_bytes: int) -> Iterator[Items]:
+    """At least one shard. Only a single item can make one's tables outgrow ``table_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").cast("binary"))
-    shard, size = [], 0
-    for item, text in items.where(F.length(text_of("text")) > 0).toLocalIterator():
-        if shard and size + len(text) > shard_bytes:
+    shard, size = defaultdict(set), 0
+    for item, text in items.toLocalIterator():
+        words = bytes(text).translate(_WORD_BYTES).split()
+        if not words:
+            continue
+        own_size = len(text) + _BYTES_PER_WORD * len(words) + _BYTES_PER_ITEM
+        if shard and size + own_size > table_bytes:
             yield shard
-            shard, size = [], 0
-        shard.append((item, bytes(text)))
-        size += len(text)
+            shard, size = defaultdict(set), 0
+        shard[b" ".join(words)].add(item)
+        size += own_size
     yield shard
 
 
-def _matchers(items: Sequence[Item], window: int) -> list[WuManber]:
+def _matchers(items: Items, window: int) -> list[WuManber]:
     """One matcher per pattern length, so that short items don't shorten the others' shifts."""
-    patterns = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = text.translate(_WORD_BYTES).split()
-        length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
-            patterns[length][b" ".join(words[start : start + length])].add(item)
-    return [WuManber(alike, length) for length, alike in patterns.items()]
+    by_length = defaultdict(dict)
+    for text, ids in items.items():
+        by_length[min(window, text.count(b" ") + 1)][text] = ids
+    return [WuManber(alike, length) for length, alike in by_length.items()]
 
 
-def _search(docs: DataFrame, items: Sequence[Item], window: int, text_col: str) -> DataFrame:
-    matchers = _matchers(items, window)
+def _search(docs: DataFrame, items: Items, window: int, text_col: str) -> DataFrame:
+    matchers = broadcast_value(docs.sparkSession, _matchers(items, window))
 
     def search_patterns(texts: Sequence[bytes]) -> tuple:
         words = Words(texts, _WORD_BYTES)
         hit, owners = [set() for _ in texts], [set() for _ in texts]
-        for matcher in matchers:
+        for matcher in matchers.value:
             for text, position, found in matcher.occurrences(words):
                 hit[text].update(range(position, position + matcher.length))
-                owners[text].update(found)
-        return words.counts, [*map(sorted, hit)], [*map(sorted, owners)], [*map(bool, hit)]
+                owners[text].add(found)
+        listed = [sorted(frozenset().union(*found)) for found in owners]
+        return words.counts, [*map(sorted, hit)], listed, [*map(bool, hit)]
 
     columns = "n_words bigint, hit_words array<int>, items array<string>, contaminated boolean"
     return annotate(docs, text_col, columns, search_patterns, chunk_bytes=4 << 20)
