@@ -8,7 +8,7 @@ and the reason given, never which documents are kept.
 import string
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,16 +19,11 @@ from pyspark.sql import functions as F
 from rankcast.llm.batches import annotate
 from rankcast.llm.frames import hash_sample
 
+MIN_WORDS = 50
+
 # Characters that mark up or decorate text rather than spell it.
 SYMBOLS = b"#*$%&|<>"
 
-# Common English insults. Other languages need a rule of their own.
-INSULTS = frozenset(
-    b"""asshole bastard bitch cretin disgusting dumb dumbass fool fools garbage hate idiot idiotic
-    idiots imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash ugly
-    worthless""".split()
-)
-
 _UPPER = string.ascii_uppercase.encode()
 _LOWER = string.ascii_lowercase.encode()
 _PUNCTUATION = string.punctuation.encode()
@@ -84,27 +79,37 @@ class Document:
         """Words that hold something besides digits and ASCII punctuation."""
         return len(self.text.translate(None, _NOT_LETTERS).split())
 
-    @cached_property
-    def n_insults(self) -> int:
-        words = self.text.lower().translate(None, _PUNCTUATION).split()
-        return 0 if INSULTS.isdisjoint(words) else sum(word in INSULTS for word in words)
-
 
 Rules = Mapping[str, Callable[[Document], bool]]
 
 # Each rule says whether it rejects a document.
 RULES: Rules = {
-    "too_short": lambda doc: doc.n_words < 50,
+    "too_short": lambda doc: doc.n_words < MIN_WORDS,
     "repeated_phrases": lambda doc: 2 * doc.n_repeat_words > doc.n_words,
     "repeated_lines": lambda doc: doc.n_dup_lines > max(2, 0.3 * len(doc.lines)),
     "odd_word_length": lambda doc: not 3 * doc.n_words <= doc.word_chars <= 10 * doc.n_words,
     "many_symbols": lambda doc: 10 * doc.n_symbols > doc.n_words,
     "few_spelled_words": lambda doc: doc.n_spelled_words < 0.8 * doc.n_words,
     "shouting": lambda doc: doc.n_capitals > max(doc.n_words, doc.count(_LOWER)),
-    "abusive": lambda doc: doc.n_insults >= max(2, 0.005 * doc.n_words),
 }
 
 
+def word_list_rule(
+    words: Iterable[str], least: int = 2, share: float = 0.005
+) -> Callable[[Document], bool]:
+    """A rule against texts with at ``least`` so many, and this ``share``, of listed words.
+
+    Case of A-Z and ASCII punctuation are ignored. No list suits every corpus, so none is built in.
+    """
+    listed = frozenset(word.encode().lower().translate(None, _PUNCTUATION) for word in words)
+
+    def rejects(doc: Document) -> bool:
+        bare = doc.text.lower().translate(None, _PUNCTUATION).split()
+        return sum(word in listed for word in bare) >= max(least, share * doc.n_words)
+
+    return rejects
+
+
 class RuleEstimate(NamedTuple):
     """A rule's mean cost, and the share that it rejects of the documents that reach it."""
 
@@ -177,7 +182,8 @@ def apply_rules(
     """Add ``kept``, ``rejected_by`` (a rule's name or null) and the named ``Document`` measures.
 
     Rows are judged one by one on their whole text, without a shuffle, so repeated rows get the same
-    verdict and an empty table stays empty. A null text is empty, and so too short.
+    verdict and an empty table stays empty. A null text is empty, and so too short. Columns named
+    like the added ones are replaced.
     """
     order = [rule.name for rule in estimate_rules(docs, rules, sample_size, id_col, text_col)]
 

@@ -18,12 +18,7 @@ WITH phrases AS (
            coalesce(repeats.n_repeat_words, 0) AS n_repeat_words,
            len(regexp_extract_all(text, '[A-Z]')) AS n_capitals,
            len(regexp_extract_all(text, '[a-z]')) AS n_small_letters,
-           len([word FOR word IN words IF regexp_matches(word, '[^0-9[:punct:]]')]) AS n_spelled,
-           len([word FOR word IN words IF regexp_full_match(
-               regexp_replace(word, '[[:punct:]]', '', 'g'),
-               'asshole|bastard|bitch|cretin|disgusting|dumb|dumbass|fools?|garbage|hate|idiots?|'
-               || 'idiotic|imbecile|jerk|losers?|morons?|pathetic|scum|scumbag|stupid|trash|ugly|'
-               || 'worthless', 'i')]) AS n_insults
+           len([word FOR word IN words IF regexp_matches(word, '[^0-9[:punct:]]')]) AS n_spelled
     FROM document_words LEFT JOIN repeats USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -33,6 +28,5 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            AND word_chars BETWEEN 3 * n_words AND 10 * n_words
            AND 10 * n_symbols <= n_words
            AND n_spelled >= 0.8::DOUBLE * n_words
-           AND n_capitals <= greatest(n_words, n_small_letters)
-           AND n_insults < greatest(2, 0.005::DOUBLE * n_words) AS kept
+           AND n_capitals <= greatest(n_words, n_small_letters) AS kept
 FROM measured

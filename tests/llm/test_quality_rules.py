@@ -1,10 +1,18 @@
 import re
+import string
 from collections import Counter
 
 import numpy as np
 
 from rankcast.llm import queries
-from rankcast.llm.quality_rules import RULES, Document, apply_rules, estimate_rules, order_rules
+from rankcast.llm.quality_rules import (
+    RULES,
+    Document,
+    apply_rules,
+    estimate_rules,
+    order_rules,
+    word_list_rule,
+)
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
     ODD_IDS,
@@ -27,7 +35,6 @@ JUNK = {
     "many_symbols": prose(5).replace(" ", "# "),
     "few_spelled_words": prose(6, 60) + "".join(f" {10_000 + at}" for at in range(40)),
     "shouting": prose(7).upper(),
-    "abusive": prose(8) + " Idiot! stupid,",
 }
 
 
@@ -37,15 +44,25 @@ def measures_by_brute_force(doc: dict) -> dict:
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     counts = Counter(windows)
     repeated = {at + step for at, w in enumerate(windows) if counts[w] > 1 for step in range(3)}
+    characters, symbols = sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text))
+    dup_lines = sum(line in lines[:at] for at, line in enumerate(lines))
+    spelled = [word for word in words if word.strip(string.punctuation + string.digits)]
+    capitals, small = (len(re.findall(letters, text)) for letters in ("[A-Z]", "[a-z]"))
+    base_failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return {
         "doc_id": doc["doc_id"],
         "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
-        "n_dup_lines": sum(line in lines[:at] for at, line in enumerate(lines)),
+        "word_chars": characters,
+        "n_symbols": symbols,
+        "n_dup_lines": dup_lines,
         "n_repeat_words": len(repeated),
-        "base_failed": len(words) < 50 or 100 * len(repeated) > 50 * len(words),
-        "kept": not any(rule(Document(text.encode())) for rule in RULES.values()),
+        "base_failed": base_failed,
+        "kept": not base_failed
+        and (dup_lines <= 2 or 10 * dup_lines <= 3 * len(lines))
+        and 3 <= characters / len(words) <= 10
+        and symbols / len(words) <= 0.1
+        and len(spelled) / len(words) >= 0.8
+        and (capitals <= len(words) or capitals <= small),
     }
 
 
@@ -100,3 +117,13 @@ def test_other_columns_stay_and_an_empty_table_stays_empty(spark):
     (row,) = rows_of(apply_rules(frame(spark, ODD_TEXTS[:1])))
     assert row == ODD_TEXTS[0] | {"kept": False, "rejected_by": "too_short"}
     assert apply_rules(frame(spark, [])).collect() == []
+
+
+def test_words_reject_a_text_only_if_the_caller_lists_them(spark):
+    technical = f"Garbage collection frees the garbage that a program leaves behind. {prose(1, 50)}"
+    docs = frame(spark, numbered([technical, f"{prose(2)} Jackpot! CASINO,", f"{prose(3)} casino"]))
+    assert all(row.kept for row in apply_rules(docs).collect())
+    judged = apply_rules(docs, RULES | {"gambling": word_list_rule(["casino", "jackpot"])})
+    assert [row.rejected_by for row in judged.orderBy("doc_id").collect()] == [
+        None, "gambling", None
+    ]
