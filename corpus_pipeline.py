@@ -9,19 +9,23 @@ turn an empty table into an empty one.
 """
 
 import argparse
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.decontamination import find_contamination
-from rankcast.llm.frames import keeping_columns, read_documents
+from rankcast.llm.frames import keeping_columns, read_documents, text_of
 from rankcast.llm.line_dedup import dedup_lines
 from rankcast.llm.near_dedup import drop_near_duplicates
-from rankcast.llm.quality_rules import apply_rules
+from rankcast.llm.quality_rules import MIN_WORDS, apply_rules
 from rankcast.llm.queries import token_digests
-from rankcast.llm.sentence_pieces import encode_documents, load_model
+from rankcast.llm.sentence_pieces import encode_documents, load_model, model_file
 from rankcast.session import output_folder, session_builder
-from rankcast.sources.folders import Folder
+from rankcast.sources.folders import Folder, digest, files_digest
+
+_TABLES = ("documents", "benchmark")
+_FINISHED = "_finished.json"
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +36,12 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that three documents share from all but the last, and update ``n_chars``.
 
-    Every document stays, also one that is left empty. A null text stays null.
+    A document that this leaves too short for the quality rules goes too. One that loses no line
+    stays as it is, even if it is null or empty.
     """
-    deduped = keeping_columns(docs, dedup_lines)
+    enough_words = text_of("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    is_sound = (F.col("n_dropped") == 0) | enough_words
+    deduped = keeping_columns(docs, lambda texts: dedup_lines(texts).where(is_sound))
     if "n_chars" not in docs.columns:
         return deduped
     return deduped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -72,19 +79,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, storing each one's result as Parquet under its name.
+    """Apply the stages to the documents as ``run_stages`` does, and return the last one's rows."""
+    *_, last = run_stages(spark, sf_dir, output_folder(spark, output_dir)).values()
+    return spark.read.parquet(last)
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Store each stage's result as Parquet, and return the folders by the names of the stages.
 
-    Run again with the same ``output_dir``, it goes on after the last finished stage. Nothing is
-    overwritten: the folder of a stage that was stopped while writing has to be removed first.
+    They lie in a folder of ``output_dir`` that is named for the input files and the tokenizer. Run
+    again on the same ones, this goes on after the last finished stage; on others, it starts over.
+    A stage that was stopped while writing is redone in a new folder. Nothing is overwritten.
     """
-    output_dir = output_folder(spark, output_dir)
-    docs = read_documents(spark, sf_dir)
+    inputs = files_digest(spark, [f"{sf_dir}/{name}.parquet" for name in _TABLES])
+    run_dir = f"{output_dir}/{digest(inputs, model_file().read_bytes(), list(dict(STAGES)))}"
+    docs, folders = read_documents(spark, sf_dir), {}
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if not Folder(spark, path).holds("_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+        for attempt in itertools.count(1):
+            folders[name] = f"{run_dir}/{name}-{attempt}"
+            if not Folder(spark, run_dir).holds(f"{name}-{attempt}"):
+                stage(spark, docs, sf_dir).write.parquet(folders[name])
+                Folder(spark, folders[name]).add_json(_FINISHED, {"stage": name})
+            if Folder(spark, folders[name]).holds(_FINISHED):
+                break
+        docs = spark.read.parquet(folders[name])
+    return folders
 
 
 if __name__ == "__main__":
@@ -92,4 +111,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)
+    session = session_builder("corpus-pipeline").getOrCreate()
+    for stored in run_stages(session, arguments.data_dir, arguments.output_dir).items():
+        print(*stored)

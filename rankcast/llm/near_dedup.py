@@ -42,10 +42,19 @@ def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", **options
 def drop_near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:
-    """Keep one row of each class, that with the smallest id. Options as for ``redundant``."""
+    """Keep one row of each class, that with the smallest id. Options as for ``redundant``.
+
+    Of rows with the same id and text, the one that sorts first when written as JSON stays. All
+    columns are returned as they are, whatever their names.
+    """
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        whole = rows.select(F.struct(id_col, text_col).alias("key"), F.struct("*").alias("row"))
+        first = F.min_by("row", F.to_json("row")).alias("row")
+        return whole.groupBy("key").agg(first).select("row.*")
+
     dropped = redundant(docs, id_col, text_col, **options).select("id")
-    once = resolve_repeated_ids(docs, id_col, lambda rows: rows.dropDuplicates([id_col, text_col]))
-    return filter_by_ids(once, dropped, id_col, "anti")
+    return filter_by_ids(resolve_repeated_ids(docs, id_col, first_of_each), dropped, id_col, "anti")
 
 
 def redundant(

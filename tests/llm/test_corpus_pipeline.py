@@ -25,7 +25,11 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     folder = write_tables(tmp_path, numbered(texts) + ODD_TEXTS + ODD_IDS, [(1, prose(5, 30))])
     encoded = corpus_pipeline.run(spark, folder, f"{folder}/out").toArrow()
 
-    kept = [stored_stage(spark, folder, name) for name in list(STAGES)[:-1]]
+    written = sorted(tmp_path.glob("out/**/*"))
+    *folders, _ = corpus_pipeline.run_stages(spark, folder, f"{folder}/out").values()
+    assert sorted(tmp_path.glob("out/**/*")) == written
+
+    kept = [rows_of(spark.read.parquet(path)) for path in folders]
     ids = [sorted(row["doc_id"] for row in rows if row["doc_id"] in range(7)) for rows in kept]
     assert ids == [[0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 5], [0, 1, 2, 3]]
     assert all(list(rows[0]) == SCHEMA.names for rows in kept)
@@ -36,13 +40,40 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(decoded) == sorted(doc["text"] for doc in expected)
     assert encoded["decoded_sha256"].to_pylist() == list(map(sha256, decoded))
 
-    written = sorted(tmp_path.glob("out/*/*"))
-    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(expected)
-    assert sorted(tmp_path.glob("out/*/*")) == written
+
+def test_a_stopped_stage_is_redone_and_changed_inputs_start_over(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(len(calls))
+        return docs.where("raise_error('stopped') IS NULL") if len(calls) == 2 else docs
+
+    def ids():
+        rows = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        return sorted(row.doc_id for row in rows)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    write_tables(tmp_path, numbered(["a", "b", "c"]))
+    with pytest.raises(Exception, match="stopped"):
+        ids()
+    assert list(tmp_path.glob("out/*/second-1"))
+    assert (ids(), len(calls)) == ([0, 1, 2], 3)
+    write_tables(tmp_path, numbered(["a", "b", "c"], 4))
+    assert (ids(), len(calls)) == ([4, 5, 6], 5)
+
+
+def test_a_text_that_shared_lines_leave_too_short_goes(spark, tmp_path):
+    own = [prose(1, 49), prose(2, 50), "", prose(3, 1)]
+    docs = frame(spark, numbered(f"{text}\n{prose(9)}" for text in own))
+    kept = STAGES["line_dedup"](spark, docs, str(tmp_path)).collect()
+    assert sorted((row.doc_id, len(row.text.split())) for row in kept) == [(1, 50), (3, 121)]
 
 
-def stored_stage(spark, folder: str, name: str) -> list[dict]:
-    return rows_of(spark.read.parquet(f"{folder}/out/{name}"))
+def test_of_rows_that_tie_on_id_and_text_the_same_one_stays_in_any_order(spark, tmp_path):
+    docs = [document(1, prose(1), source=source) for source in "bac"]
+    docs += [document(2, prose(2), source=source) for source in "cab"]
+    kept = STAGES["minhash_near_dedup"](spark, frame(spark, docs), str(tmp_path))
+    assert_same_rows(rows_of(kept), [docs[1], docs[4]])
 
 
 @pytest.mark.parametrize(("name", "rows"), [*zip(STAGES, (1, 7, 4, 7, 7))])
