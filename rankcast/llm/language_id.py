@@ -21,7 +21,6 @@ from rankcast.llm.words import byte_table, expand, lists, offsets_of
 from rankcast.session import small_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _LONGEST_GRAM = 3
 _CHUNK_BYTES = 1 << 18
@@ -47,6 +46,7 @@ def fit_language_centroids(
     examples: int = 1000,
     coverage: float = 0.99,
     bits: int = 13,
+    model_bytes: int = 1 << 30,
     lang_col: str = "lang",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -56,23 +56,28 @@ def fit_language_centroids(
     Document frequencies of the ``2 ** bits`` hashed n-grams are counted over all of them. Each
     language is then clustered in a task of its own, from about ``examples`` documents that are
     chosen by a hash of their id. Its radius takes in the share ``coverage`` of those.
+
+    Repeated rows count again in the frequencies but are one example, and different texts under one
+    id are examples each. The centroids are broadcast, so the fit refuses to start if they could
+    outgrow ``model_bytes``. The defaults allow 8,192 languages, more than are spoken.
     """
     labelled = docs.select(id_col, F.col(lang_col).cast("string"), text_col)
     labelled = labelled.toDF("id", "lang", "text").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
+    most = model_bytes // (4 * centroids << bits)
+    sizes = labelled.groupBy("lang").count().limit(most + 1).collect()
+    if len(sizes) > most:
+        raise ValueError(f"{lang_col} has more than {most} values, too many for model_bytes")
     idf = _inverse_frequencies(labelled, bits)
 
     def sparse_vectors(chunks: Iterator[list]) -> Iterator[tuple]:
-        for texts, ids, languages in chunks:
+        for texts, *keys in chunks:
             vectors = _vectors(texts, idf)
             rows, grams = np.nonzero(vectors)
             offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-            yield ids, languages, lists(offsets, grams), lists(offsets, vectors[rows, grams])
+            yield *keys, lists(offsets, grams), lists(offsets, vectors[rows, grams])
 
     def cluster_language(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
+        group = group.sort_by([("id", "ascending"), ("digest", "ascending")])
         counts, grams = flattened(group["grams"])
         vectors = np.zeros((len(group), len(idf)), np.float32)
         vectors[expand(counts)[0], grams] = flattened(group["values"])[1]
@@ -84,11 +89,11 @@ def fit_language_centroids(
     sizes = small_table(docs.sparkSession, sizes, "lang string, size bigint")
     sample = labelled.join(F.broadcast(sizes), "lang")
     sample = sample.where(lottery("id") * F.col("size") < examples)
-    columns = "id bigint, lang string, grams array<int>, values array<float>"
+    columns = "id bigint, digest bigint, lang string, grams array<int>, values array<float>"
     found = (
-        map_chunks(sample, "text", columns, sparse_vectors, "id", "lang")
+        map_chunks(sample, "text", columns, sparse_vectors, "id", F.xxhash64("text"), "lang")
         .where(F.size("grams") > 0)
-        .dropDuplicates(["id", "lang"])
+        .dropDuplicates(["id", "digest", "lang"])
         .groupBy("lang")
         .applyInArrow(cluster_language, "lang string, radius double, centroid array<float>")
         .toArrow()
@@ -105,7 +110,8 @@ def identify_languages(
 
     Whole texts are read. One that is null or has no letter is ``und``, scores 0 and is rejected, as
     are all texts if no language was learned. Ties go to the language that sorts first. Rows are
-    independent and aren't shuffled, so repeated rows agree and an empty table stays empty.
+    independent and aren't shuffled, so repeated rows agree and an empty table stays empty. Columns
+    named like the added ones are replaced.
     """
 
     def nearest_centroid(texts: Sequence[bytes]) -> tuple:

@@ -35,7 +35,8 @@ def dedup_lines(
 
     A null or empty text is one empty line and stays as it is. Texts of any length are read whole.
     Repeated rows count as one document and are treated alike. Rows whose id is null or also names
-    another text take no part and stay as they are. An empty table stays empty.
+    another text take no part and stay as they are. An empty table stays empty. Columns named like
+    the added ones are replaced.
     """
     texts = identified_texts(docs, id_col, text_col)
     hashed = _line_hashes(texts, min_length).withColumn("batch", _batch_of(texts, batches))

@@ -89,6 +89,15 @@ class FactorisationMachine(NamedTuple):
         logits = self.bias + np.add.reduceat(single, rows.starts) + (sums * sums).sum(0) / 2
         return 0.5 + 0.5 * np.tanh(logits.astype(np.float64) / 2), terms, sums
 
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The slopes of the mean logistic loss by ``bias``, ``weights`` and ``factors``."""
+        predicted, terms, sums = self.forward(rows)
+        errors = (predicted - labels) / len(labels)
+        pulls = np.repeat(errors, rows.sizes) * rows.values
+        by_factor = (np.repeat(sums, rows.sizes, axis=1) - terms) * pulls
+        slopes = [np.bincount(rows.features, row, len(self.weights)) for row in (pulls, *by_factor)]
+        return errors.sum(keepdims=True), slopes[0], np.array(slopes[1:])
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -109,6 +118,7 @@ def fit_quality_model(
     Spark extracts their features from the whole texts; each has at most ``2 ** bits`` hashed words.
     ``metadata`` names further columns of ``docs``: numbers count by their order of magnitude, and
     null is a value of its own. Null labels are ignored and an id's repeated labels are averaged.
+    Of different rows under one id, that with the greatest text and then metadata is learned from.
     Without any label, the model scores every document 0.5.
     """
     known = labels.where(F.isnotnull(label_col)).groupBy(F.col(id_col).alias("id"))
@@ -123,9 +133,11 @@ def fit_quality_model(
 
     inputs = docs.select(id_col, text_col, _tags(docs, metadata)).toDF("id", "text", "tags")
     labelled = inputs.join(F.broadcast(chosen), "id")
+    labelled = labelled.groupBy("id", "label").agg(F.max(F.struct("text", "tags")).alias("row"))
+    labelled = labelled.select("id", "label", "row.*")
     columns = "id bigint, label float, features array<int>, values array<float>"
     sample = map_chunks(labelled, "text", columns, extract_features, "tags", "id", "label")
-    sample = sample.dropDuplicates(["id"]).toArrow().sort_by("id")
+    sample = sample.toArrow().sort_by("id")
     rows = SparseRows(*flattened(sample["features"]), flattened(sample["values"])[1])
 
     width = _STATISTICS + (2 << bits)
@@ -145,7 +157,7 @@ def score_quality(
     """Add ``score``, the probability of label 1, from the whole text and the model's metadata.
 
     A null text is empty and is scored too. Rows are independent and aren't shuffled, so repeated
-    rows agree and an empty table stays empty.
+    rows agree and an empty table stays empty. A column named ``score`` is replaced.
     """
 
     def score_features(texts: Sequence[bytes], tags: Sequence[list]) -> list:
@@ -213,19 +225,9 @@ def _descend(
     model.factors[:] = random.normal(0, 0.02, model.factors.shape)
     parameters = (model.bias, model.weights, model.factors)
     squares = [np.full_like(values, 1e-3) for values in parameters]
-    width = len(model.weights)
     for _ in range(steps):
         chosen = random.integers(len(labels), size=64)
-        batch = rows.take(chosen)
-        predicted, terms, sums = model.forward(batch)
-        errors = (predicted - labels[chosen]) / len(chosen)
-        pulls = np.repeat(errors, batch.sizes) * batch.values
-        by_factor = (np.repeat(sums, batch.sizes, axis=1) - terms) * pulls
-        gradients = (
-            errors.sum(),
-            np.bincount(batch.features, pulls, width),
-            [np.bincount(batch.features, row, width) for row in by_factor],
-        )
+        gradients = model.gradients(rows.take(chosen), labels[chosen])
         for values, gradient, square in zip(parameters, gradients, squares):
             gradient = np.array(gradient, np.float32) + 1e-4 * values
             square += gradient * gradient

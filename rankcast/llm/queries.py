@@ -91,7 +91,8 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's suspect spans, and one of kind ``live`` for each that seems to be in use.
 
-    A document counts as a repository, and its source as the owner.
+    A document counts as a repository, and its source as the owner. Spans are listed by id: rows
+    that share one each get those of all its texts, and a row without an id gets none.
     """
     docs, kinds = read_documents(spark, data_dir), list(BASE_DETECTORS)
 

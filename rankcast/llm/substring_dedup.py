@@ -45,7 +45,8 @@ def dedup_substrings(
 
     A null text stays null and has no words. Texts of any length are read whole. A repeat within one
     document stays, so repeated rows don't remove each other. Rows whose id is null or also names
-    another text take no part and stay as they are. An empty table stays empty.
+    another text take no part and stay as they are. An empty table stays empty. Columns named like
+    the added ones are replaced.
     """
     texts = identified_texts(docs, id_col, text_col)
     passages = sharded_passages(texts, min_words, crowd)

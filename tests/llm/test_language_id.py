@@ -1,5 +1,9 @@
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from rankcast.llm import queries
@@ -71,3 +75,59 @@ def test_an_empty_table_teaches_no_language_and_stays_empty(spark):
     rows = identify_languages(frame(spark, ODD_IDS), model).select("lang_pred", "score", "rejected")
     assert rows.collect() == [("und", 0, True)] * len(ODD_IDS)
     assert identify_languages(frame(spark, []), model).collect() == []
+
+
+def hashed_grams(text: str | None) -> Counter:
+    """Counts of the two- and three-character runs of the words, each hashed to 13 bits."""
+    words = re.findall(r"[A-Za-z\x80-\U0010ffff]+", text or "")
+    spaced, counts = f" {' '.join(words)} ".lower(), Counter()
+    for size in (2, 3) if any(map(str.isalpha, spaced)) else ():
+        for at in range(len(spaced) - size + 1):
+            code = 0
+            for character in spaced[at : at + size]:
+                code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[code >> 19] += 1
+    return counts
+
+
+def test_predictions_equal_plain_tf_idf_and_cosines(spark, small_feeds):
+    docs = [doc for doc in stored(small_feeds) if doc["n_chars"] < 2500] + ODD_TEXTS[:3]
+    training, grams = docs[::2], {doc["doc_id"]: hashed_grams(doc["text"]) for doc in docs}
+    examples = [doc for doc in training if doc["lang"] and grams[doc["doc_id"]]]
+    holders = Counter(gram for doc in examples for gram in grams[doc["doc_id"]])
+
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1)
+
+    def tf_idf(doc):
+        vector = np.zeros(2**13)
+        for gram, count in grams[doc["doc_id"]].items():
+            idf = 1 + math.log((1 + len(examples)) / (1 + holders[gram]))
+            vector[gram] = math.sqrt(count) * idf
+        return unit(vector)
+
+    model = fit_language_centroids(frame(spark, training))
+    centroids = []
+    for lang in sorted({doc["lang"] for doc in examples}):
+        own = np.array([tf_idf(doc) for doc in examples if doc["lang"] == lang])
+        nearest = (own @ model.centroids[model.languages == lang].T).argmax(1)
+        centroids += [(lang, unit(own[nearest == at].sum(0))) for at in np.unique(nearest)]
+    assert np.allclose([centroid for _, centroid in centroids], model.centroids, atol=1e-5)
+
+    for row in identify_languages(frame(spark, docs), model).collect():
+        vector = tf_idf(row)
+        score, lang = max((centroid @ vector, lang) for lang, centroid in centroids)
+        assert (row.lang_pred, row.score) == (lang if score else "und", pytest.approx(score, 1e-4))
+
+
+def test_the_texts_of_one_id_all_count_whatever_their_order(spark):
+    docs = [document(1, babble(letters, 1)) for letters in ("abc", "xyz", "xyz")]
+    first, second = (fit_language_centroids(frame(spark, rows)) for rows in (docs, docs[::-1]))
+    assert len(first.centroids) == 2 and (first.centroids == second.centroids).all()
+
+
+def test_more_languages_than_the_model_has_room_for_are_refused(spark):
+    docs = frame(spark, [document(at, prose(at), lang=f"l{at}") for at in range(3)])
+    assert len(fit_language_centroids(docs, model_bytes=3 << 17).languages) == 3
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_language_centroids(docs, model_bytes=2 << 17)

@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import defaultdict
 
 from rankcast.llm import queries
 from rankcast.llm.secret_scan import DETECTORS, _candidates, scan_secrets
 from tests.llm.corpus import (
+    ODD_IDS,
     ODD_TEXTS,
     document,
     frame,
@@ -91,3 +93,37 @@ def test_an_empty_table_has_no_secrets_and_no_step_runs_python(spark, tmp_path):
     held = spark.range(1).selectExpr("id", "id AS repository", "id AS owner", "string(id) AS text")
     plans = plan_of(result) + plan_of(_candidates(held, DETECTORS))
     assert not re.search("Python|Arrow|Pandas", plans)
+
+
+def live_spans_by_brute_force(docs: list[dict]) -> dict[int, set[str]]:
+    holders, live = defaultdict(list), defaultdict(set)
+    for doc in docs:
+        text = doc["text"] or ""
+        spans = [tuple(map(int, span.split(":")[1:])) for span in spans_by_brute_force(text)]
+        for token in re.finditer(r"[\w-]{24,}", text, re.ASCII):
+            if all(re.search(kind, token[0]) for kind in ("[0-9]", "[a-z]", "[A-Z]")):
+                spans.append(token.span())
+        for start, end in spans:
+            holders[text[start:end]].append((doc, f"live:{start}:{end}"))
+    fillers = "example sample changeme placeholder dummy redacted your_ your- xxxx 12345678".split()
+    for value, held in holders.items():
+        looks_random = len(set(value)) >= 7 and not any(word in value.lower() for word in fillers)
+        if looks_random and len({doc["source"] for doc, _ in held} - {None}) <= 1:
+            for doc, span in held:
+                live[doc["doc_id"]].add(span)
+    return live
+
+
+def test_live_spans_match_brute_force_and_are_listed_by_id(spark, small_feeds, tmp_path):
+    dice = random.Random(9)
+    values = [f"token=made-up-{at:04x}Q" for at in range(40)] + ["token=your_token_here"]
+    values += [f"MadeUp_{at}hQ2xLw9Zr4Kp8Vn3Ty" for at in range(20)]
+    docs = stored(small_feeds) + ODD_TEXTS + ODD_IDS
+    for doc_id in [*range(5000, 5050), 5000, None]:
+        text = " ".join(dice.choices(values, k=2))
+        docs.append(document(doc_id, text, source=dice.choice(["ann", "bo", None])))
+    live = live_spans_by_brute_force(docs) | {None: set()}
+    rows = queries.secret_scan(spark, write_tables(tmp_path, docs)).collect()
+    assert len(rows) == len(docs) and len(live) > 20
+    for row in rows:
+        assert set(re.findall("live[^,]+", row.spans)) == live[row.doc_id]
