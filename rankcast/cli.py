@@ -62,7 +62,12 @@ _OPTIONS = {
     "grids": {"type": json.loads, "help": "JSON with one grid per model"},
     "ranges": {"type": json.loads, "help": 'JSON like {"boost_slow": {"trees": [100, 300]}}'},
     "trials": {"type": int, "help": "trials per model"},
+    "families": {"type": int, "help": "fits per model, each of which serves several trials"},
     "seed": {"type": int},
+    "search": {"help": "stored trials of a holdout search to take the tuned settings from"},
+    "save_model": {"help": "new folder for the fitted ensemble"},
+    "saved_model": {"help": "folder of a saved ensemble to score with instead of fitting one"},
+    "splittable": {"action": "store_true", "help": "have many tasks read each file"},
     "pace": {"type": _pace, "help": 'JSON like {"files_per_batch": 100, "every": "1 minute"}'},
 }
 

@@ -46,16 +46,17 @@ def import_series(
     qualifying_csv: str,
     weather_csv: str,
     league: int = 1,
+    splittable: bool = False,
 ) -> DataFrame:
     """Build the table ``features`` from one series' files of results, gaps to pole and weather.
 
     The files carry no ids that could tell a correction from its original, so repeated lines count
-    once and contradicting ones fail the job.
+    once and contradicting ones fail the job. ``splittable`` has many tasks read each file.
     """
 
     def read(path: str, header: StructType) -> DataFrame:
         names = (_COLUMN_NAMES.get(name, name.lower()) for name in header.names)
-        rows = read_foreign_csv(spark, path, header).toDF(*names).distinct()
+        rows = read_foreign_csv(spark, path, header, splittable).toDF(*names).distinct()
         return rows.withColumn("league_id", F.lit(league).cast("bigint"))
 
     def checked(rows: DataFrame, key: tuple[str, ...], path: str) -> DataFrame:
