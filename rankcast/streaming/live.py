@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rankcast.features.design import with_split
 from rankcast.features.drivers import form_on_entry
 from rankcast.features.encodings import MID_FIELD
-from rankcast.functions.numbers import clip
 from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import log_feature_weights
 from rankcast.models.linear import Linear, LinearModel
@@ -18,7 +17,7 @@ from rankcast.operators.fields import Fields
 from rankcast.operators.history import History
 from rankcast.operators.joins import join_summary, rows_matching
 from rankcast.plans.inputs import load_starts
-from rankcast.racing import DEFAULT_SPLIT, FIELD_SIZE, LABEL, RACE, START, SeasonSplit
+from rankcast.racing import DEFAULT_SPLIT, LABEL, RACE, START, SeasonSplit
 from rankcast.session import materialize, output_folder
 from rankcast.sources.feeds import read_feed
 from rankcast.sources.folders import Folder
@@ -33,16 +32,25 @@ ENTRANTS = schema(START_KEY, pre_race_estimate=DOUBLE)
 LAP_ESTIMATES = schema(
     START_KEY,
     lap_number=INT,
-    lap_time_ms=BIGINT,
-    running_position=INT,
-    pre_race_estimate=DOUBLE,
-    estimate=DOUBLE,
-    estimated_position=INT,
+    recorded_at=TIMESTAMP,
+    track_position=INT,
+    prediction=DOUBLE,
+    predicted_position=INT,
 )
 
+# A car's pre-race estimate is the mean of this many of its driver's last finishes.
+FORM_FINISHES = 10
+
 _LAP = (*START, "lap_number")
 _SAME_LAP = (*RACE, "lap_number")
-_SIGNALS = ("pre_race_estimate", "pace_pull", "early_pull", "wet_pull", "last_lap_pull")
+_SIGNALS = (
+    "pre_race_estimate",
+    "track_pull",
+    "early_pull",
+    "wet_pull",
+    "pace_pull",
+    "last_lap_pull",
+)
 _MODEL_FILE = "model.json"
 
 
@@ -54,10 +62,10 @@ def live_position_estimates(
     pace: Pace = CATCH_UP,
     split: SeasonSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Keep each car's estimated finishing position after every timed lap current.
+    """Keep each car's estimated finishing position after every completed lap current.
 
     A race needs nothing but its laps. A car starts from its driver's form in earlier races and
-    moves toward its place on pace, as far as the laps of the training seasons show that it should.
+    moves toward its places on the track and on pace, as far as the training seasons bear that out.
     Only laps and rain up to then count. A late lap revises the later estimates of its race. The
     model is fitted once and stored, so a restart goes on with the same one.
     """
@@ -85,43 +93,44 @@ def live_position_estimates(
 
 
 def distinct_laps(laps: DataFrame) -> DataFrame:
-    """One row per car and lap, timed or not. Of several readings the lowest counts."""
-    placed = laps.where("driver IS NOT NULL AND lap_number > 0").groupBy(*_LAP)
+    """One row per car and lap, timed or not. The earliest end and the lowest time count."""
+    placed = laps.dropna(subset=["driver", "lap_number", "recorded_at"]).groupBy(*_LAP)
     return placed.agg(*(F.min(name).alias(name) for name in ("lap_time_ms", "recorded_at")))
 
 
 def pre_race_estimates(cars: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each car's driver's recent form. A newcomer is expected in mid-field."""
-    theirs = rows_matching(starts, cars.select("league_id", "driver").distinct())
+    """The mean of each driver's last finishes. A newcomer is expected in mid-field."""
+    theirs = rows_matching(finishers(starts), cars.select("league_id", "driver").distinct())
     estimate = F.coalesce("driver_recent_form", F.lit(MID_FIELD)).alias("pre_race_estimate")
-    return form_on_entry(cars, theirs).select(*START, estimate)
+    return form_on_entry(cars, theirs, FORM_FINISHES).select(*START, estimate)
 
 
 def lap_signals(
     laps: DataFrame, entrants: DataFrame, weather: DataFrame
 ) -> tuple[DataFrame, Landmarks]:
-    """Per timed lap, how far the race up to it pulls on the pre-race estimate."""
-    timed = laps.dropna(subset="lap_time_ms")
-    landmarks = draw_landmarks(timed, _LAP)
+    """Per lap the ``track_position``, and how far the race up to it pulls on the estimate."""
+    landmarks = draw_landmarks(laps, _LAP)
     rain = weather.where("rainfall").groupBy(*RACE).agg(F.min("sampled_at").alias("_rain_at"))
-    known = join_summary(join_summary(timed, entrants, START), rain, RACE, "left")
+    known = join_summary(join_summary(laps, entrants, START), rain, RACE, "left")
+    known = known.withColumn("_time", F.col("lap_time_ms").cast("double"))
     earlier = History(known, Timeline(START, ("lap_number",)), landmarks)
-    mean_lap = (earlier.sum("lap_time_ms") + F.col("lap_time_ms")) / (earlier.count() + 1)
+    timed_laps = earlier.count("_time") + F.isnotnull("_time").cast("int")
+    mean_lap = F.try_divide(earlier.sum("_time") + F.zeroifnull("_time"), timed_laps)
 
-    same_lap = Fields(landmarks, _SAME_LAP)
-    rows = same_lap.with_order(earlier.with_columns(_pace=mean_lap), "running_position", "_pace")
-    rows = same_lap.with_order(rows, "_last_lap_position", "lap_time_ms")
-    rows = same_lap.with_aggregates(rows, _cars=F.count("*"))
+    rows, same_lap = earlier.with_columns(_pace=mean_lap), Fields(landmarks, _SAME_LAP)
+    rows = same_lap.with_standing(rows, "track_position", F.unix_micros("recorded_at"))
+    rows = same_lap.with_standing(rows, "_pace_position", "_pace")
+    rows = same_lap.with_standing(rows, "_last_lap_position", "_time")
 
     def pull(position: str) -> Column:
-        in_full_field = (F.col(position) - 0.5) * FIELD_SIZE / F.col("_cars") + 0.5
-        return in_full_field - F.col("pre_race_estimate")
+        return F.coalesce(position, "track_position") - F.col("pre_race_estimate")
 
-    on_pace = pull("running_position")
+    on_track = pull("track_position")
     pulls = {
-        "pace_pull": on_pace,
-        "early_pull": on_pace / F.col("lap_number"),
-        "wet_pull": F.when(F.col("_rain_at") <= F.col("recorded_at"), on_pace).otherwise(0.0),
+        "track_pull": on_track,
+        "early_pull": on_track / F.sqrt(F.greatest("lap_number", F.lit(1))),
+        "wet_pull": F.when(F.col("_rain_at") <= F.col("recorded_at"), on_track).otherwise(0.0),
+        "pace_pull": pull("_pace_position"),
         "last_lap_pull": pull("_last_lap_position"),
     }
     return rows.withColumns(pulls), landmarks
@@ -129,9 +138,8 @@ def lap_signals(
 
 def lap_estimates(signals: DataFrame, landmarks: Landmarks, model: LinearModel) -> DataFrame:
     """Where there was nothing to fit the model on, a car is expected to finish as it runs."""
-    estimate = F.coalesce(model.prediction(), "running_position")
-    estimated = signals.withColumn("estimate", clip(estimate, 1, FIELD_SIZE))
-    placed = Fields(landmarks, _SAME_LAP).with_order(estimated, "estimated_position", estimate)
+    estimated = signals.withColumn("prediction", F.coalesce(model.prediction(), "track_position"))
+    placed = Fields(landmarks, _SAME_LAP).with_order(estimated, "predicted_position", "prediction")
     return placed.select(*LAP_ESTIMATES.names)
 
 

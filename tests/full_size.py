@@ -17,6 +17,8 @@ import pandas as pd
 from rankcast.jobs import JOBS
 from rankcast.session import session_builder, side_by_side
 
+_ON_FEEDS_ONLY = ("sessions_to_finishing_order", "live_position_estimates")
+
 
 @contextmanager
 def running_apart(
@@ -28,7 +30,7 @@ def running_apart(
         status, log = process.wait(), (folder / "log").read_text()
         assert status == 0, log
         results = {name: pd.read_parquet(folder / f"{name}.parquet") for name in names}
-        return SimpleNamespace(**results, log=log)
+        return SimpleNamespace(**results, log=log, shared_folder=folder / "shared")
 
     command = [sys.executable, "-m", __name__, feeds, str(folder), *names]
     with (folder / "log").open("w") as out:
@@ -48,6 +50,7 @@ def main(feeds: str, folder: str, *names: str) -> None:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
+        .config("spark.checkpoint.dir", f"{folder}/shared")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -55,7 +58,7 @@ def main(feeds: str, folder: str, *names: str) -> None:
 
     def run(name: str) -> None:
         stored = {"feature_table": f"{folder}/features"}
-        source = {} if name == "sessions_to_finishing_order" else stored
+        source = {} if name in _ON_FEEDS_ONLY else stored
         JOBS[name](spark, feeds, **source).toPandas().to_parquet(f"{folder}/{name}.parquet")
 
     JOBS["build_feature_table"](spark, feeds, folder)
