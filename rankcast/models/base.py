@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankcast.models.moments import Moments, product_sums
 from rankcast.racing import BASE_FEATURES, LABEL, START
 from rankcast.session import checkpointed
+from rankcast.sources.folders import rows_digest
 
 VECTOR = "_feature_vector"
 
@@ -38,10 +39,20 @@ class TrainingSet:
         self.features = tuple(features)
         self.label = label
         self.key = tuple(key)
+        self._content: str | None = None
         self._moments: Moments | None = None
         self._vectors: DataFrame | None = None
         self._lock = Lock()
 
+    @property
+    def content(self) -> str:
+        """A digest of all that a fit depends on, under which its outcome can be filed."""
+        with self._lock:
+            if self._content is None:
+                columns = (*self.key, *self.features, self.label, "weight")
+                self._content = rows_digest(self.rows.select(*columns))
+            return self._content
+
     @property
     def moments(self) -> Moments:
         """Aggregated once, also when several learners ask at the same time."""
@@ -81,14 +92,12 @@ class Model(Protocol):
         """Coefficients of a linear model, or each feature's share of a tree model's gain."""
 
     def export(self, folder: str) -> dict:
-        """A JSON description for the learner's ``restore``. Larger parts go under ``folder``."""
+        """A JSON description for its class's ``restored``. Larger parts go under ``folder``."""
 
 
 class Learner(Protocol):
     def fit(self, training: TrainingSet) -> Model: ...
 
-    def restore(self, exported: dict, folder: str) -> Model: ...
-
 
 class NoTrainingRows(ValueError):
     def __init__(self) -> None:

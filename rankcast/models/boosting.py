@@ -5,22 +5,25 @@ full, and a slow learner never makes up for that tree's coarse steps. There is n
 so the first tree is kept busy: a few nearly weightless *decoy* rows with outsize labels, told apart
 by an extra feature, take up its split at each level. That leaves all real rows in one leaf, whose
 value is their mean. The decoys are then fitted exactly, so later trees gain nothing by them.
+
+MLlib counts decoys toward the least size of a leaf. Where there is one, every real row gets the
+same number of decoys with its own features, and the least size is raised by that factor. A leaf is
+then large enough for MLlib exactly if it holds enough real rows.
 """
 
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.models.base import VECTOR, TrainingSet, with_vector
 from rankcast.models.mllib import MllibModel, MllibRegressor, TreeSettings
-from rankcast.session import checkpointed
 
-_DECOY = "_decoy"
+_ROW, _DECOY = "_row", "_decoy"
 _DECOY_SHARE = 1e-6
 
 # Each level's decoy has a label four times as far out, and doubles carry only so many digits.
@@ -29,11 +32,11 @@ _DEEPEST_WITH_DECOYS = 12
 
 class BoostedModel(MllibModel):
     @property
-    def starts_from_mean(self) -> bool:
-        return self.fitted.numFeatures > len(self.features)
+    def constant_trees(self) -> int:
+        return self.fitted.numFeatures - len(self.features)
 
     def assembled(self, rows: DataFrame) -> DataFrame:
-        features = (*self.features, _DECOY) if self.starts_from_mean else self.features
+        features = (*self.features, _DECOY) if self.constant_trees else self.features
         return with_vector(rows.withColumn(_DECOY, F.lit(0)), features).drop(_DECOY)
 
     def feature_weights(self) -> dict[str, float]:
@@ -47,7 +50,7 @@ class BoostedModel(MllibModel):
     def staged_losses(self, rows: DataFrame, loss: str) -> list[float]:
         """The mean ``squared`` or ``absolute`` error by ``weight`` after each tree, in one pass."""
         losses = list(self.fitted.evaluateEachIteration(self.assembled(rows), loss))
-        return losses[1:] if self.starts_from_mean else losses
+        return losses[self.constant_trees :]
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,25 @@ class Boosting(TreeSettings):
     min_leaf_weight: float = 0.0
 
     def fit(self, training: TrainingSet) -> BoostedModel:
-        splits_freely = self.feature_share == 1 and not self.min_leaf_weight
-        from_mean = splits_freely and 0 < self.max_depth <= _DEEPEST_WITH_DECOYS
-        vectors = self._with_decoys(training) if from_mean else training.vectors
+        rows, least = training.moments.rows, self.min_leaf_rows
+        depth = min(self.max_depth, rows // least - 1)
+        if self.feature_share < 1 or self.min_leaf_weight or not 0 < depth <= _DEEPEST_WITH_DECOYS:
+            return self._fit_vectors(training.vectors, training)
+
+        if least == 1:
+            # Only the first row needs decoys, enough for a leaf per level in any subsample.
+            total = depth * (1 if self.subsample == 1 else math.ceil(66 / self.subsample))
+            per_row = F.when(F.col(_ROW) == 0, total).otherwise(0)
+        else:
+            # As few per row as give each level's decoys a leaf of the raised size.
+            each = math.ceil(depth * least / (rows - depth * least))
+            total, per_row, least = each * rows, F.lit(each), (each + 1) * least
+        adjusted = replace(self, trees=self.trees + 1, max_depth=depth, min_leaf_rows=least)
+        return adjusted._fit_vectors(_with_decoys(training, per_row, total, depth), training)
+
+    def _fit_vectors(self, vectors: DataFrame, training: TrainingSet) -> BoostedModel:
         estimator = GBTRegressor(
-            maxIter=self.trees + from_mean,
+            maxIter=self.trees,
             # MLlib fits each later tree to twice the residual.
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
@@ -80,28 +97,22 @@ class Boosting(TreeSettings):
         fitted = MllibRegressor(estimator).fit_vectors(vectors, training.label)
         return BoostedModel(training.features, fitted)
 
-    def restore(self, exported: dict, folder: str) -> BoostedModel:
-        return BoostedModel.restored(exported, folder)
-
-    def _with_decoys(self, training: TrainingSet) -> DataFrame:
-        """Decoys have the first row's features, in enough copies for a leaf in any subsample."""
-        real, label = training.vectors.withColumnRenamed(VECTOR, "_real"), training.label
-        copies = self.min_leaf_rows
-        if self.subsample < 1:
-            copies = math.ceil((2 * copies + 64) / self.subsample)
-        lowest, highest = real.agg(F.min(label), F.max(label)).first()
-        distance = (highest - lowest or 1) / math.sqrt(_DECOY_SHARE)
-        levels = F.flatten(F.array_repeat(F.sequence(F.lit(1), F.lit(self.max_depth)), copies))
-        is_first = F.monotonically_increasing_id() == 0
-        roles = F.when(is_first, F.array_prepend(levels, 0)).otherwise(F.lit([0]))
-        of_decoy = {
-            label: highest + distance * F.pow(4, _DECOY),
-            "weight": _DECOY_SHARE * training.moments.weight / copies,
-        }
-        rows = real.withColumn(_DECOY, F.explode(roles.cast("array<double>")))
-        for name, value in of_decoy.items():
-            rows = rows.withColumn(name, F.when(F.col(_DECOY) > 0, value).otherwise(F.col(name)))
-        # As a category, the extra feature gets all its splits however rare its values are.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.max_depth + 1}}
-        assembled = with_vector(rows.withMetadata(_DECOY, nominal), ["_real", _DECOY])
-        return checkpointed(assembled.select(VECTOR, label, "weight"))
+
+def _with_decoys(training: TrainingSet, per_row: Column, total: int, depth: int) -> DataFrame:
+    """The shared stored rows, with decoys that are made on the fly and dealt to levels in turn."""
+    real, label = training.vectors.withColumnRenamed(VECTOR, "_real"), training.label
+    lowest, highest = real.agg(F.min(label), F.max(label)).first()
+    distance = (highest - lowest or 1) / math.sqrt(_DECOY_SHARE)
+    rows = real.withColumn(_ROW, F.monotonically_increasing_id())
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), per_row)))
+    is_decoy, level = F.col("_copy") > 0, (F.col(_ROW) * per_row + F.col("_copy")) % depth + 1
+    weight = _DECOY_SHARE * training.moments.weight * depth / total
+    # As a category, the extra feature gets all its splits however rare its values are.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": depth + 1}}
+    rows = rows.select(
+        "_real",
+        F.when(is_decoy, level).otherwise(0.0).alias(_DECOY, metadata=nominal),
+        F.when(is_decoy, highest + distance * F.pow(4, level)).otherwise(F.col(label)).alias(label),
+        F.when(is_decoy, weight).otherwise(F.col("weight")).alias("weight"),
+    )
+    return with_vector(rows, ["_real", _DECOY]).select(VECTOR, label, "weight")

@@ -1,20 +1,24 @@
 """Fitting, applying and storing several models at once."""
 
-import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.models.base import Learner, Model, TrainingSet
+from rankcast.models.boosting import BoostedModel
+from rankcast.models.linear import LinearModel
+from rankcast.models.mllib import MllibModel
 from rankcast.session import side_by_side
-from rankcast.sources.folders import Folder
+from rankcast.sources.folders import Folder, digest
 from rankcast.sources.sinks import describe
 
 log = logging.getLogger(__name__)
 
+_CLASSES = {kind.__name__: kind for kind in (LinearModel, MllibModel, BoostedModel)}
+
 
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str, Model]:
     """Fit the learners side by side."""
@@ -34,38 +38,70 @@ def log_feature_weights(name: str, model: Model) -> None:
     log.info("%s feature weights: %s", name, describe(dict(weights)))
 
 
+def export_model(model: Model, folder: str) -> dict:
+    """A JSON description for ``restore_model``. Any trees are saved in the folder."""
+    return {"class": type(model).__name__, "exported": model.export(folder)}
+
+
+def restore_model(description: dict, folder: str) -> Model:
+    return _CLASSES[description["class"]].restored(description["exported"], folder)
+
+
 class ModelStore:
     """Fitted models in a folder, filed under their settings and the content of their rows."""
 
     def __init__(self, path: str, training: TrainingSet):
         self._path = path
-        self._folder = Folder(training.rows.sparkSession, path)
+        self._spark = training.rows.sparkSession
+        self._folder = Folder(self._spark, path)
         self._training = training
-        columns = (*training.key, *training.features, training.label, "weight")
-        checksum = F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
-        digest = tuple(training.rows.agg(F.count("*"), checksum).first())
-        self._content = (columns, digest)
 
     def fit_missing(self, learners: Mapping[str, Learner]) -> dict[str, Model]:
-        """Fit and store those learners that have no stored model for these rows."""
-        missing = {
-            name: learner
-            for name, learner in learners.items()
-            if not self._folder.holds(self._file(name, learner))
-        }
-        log.info("%d of %d models have to be fitted", len(missing), len(learners))
-        models = fit_all(missing, self._training)
-        for name, model in models.items():
-            self._folder.add_json(self._file(name, learners[name]), model.export(self._path))
-        return models
+        """Fit those learners that have no stored model for these rows.
 
-    def load(self, name: str, learner: Learner) -> Model:
-        return learner.restore(self._folder.read_json(self._file(name, learner)), self._path)
+        Each model is stored as soon as it is fitted, so a stop loses only the unfinished ones.
+        """
+        missing = [name for name in learners if not self._folder.holds(self._file(learners[name]))]
+        log.info("%d of %d models have to be fitted", len(missing), len(learners))
+        fits = (partial(self._fit, learners[name]) for name in missing)
+        return dict(zip(missing, side_by_side(self._spark, fits)))
 
     def fit_or_load(self, learners: Mapping[str, Learner]) -> dict[str, Model]:
         fresh = self.fit_missing(learners)
-        return {name: fresh.get(name) or self.load(name, learners[name]) for name in learners}
+        return {
+            name: fresh.get(name) or restore_model(self.description(learner), self._path)
+            for name, learner in learners.items()
+        }
 
-    def _file(self, name: str, learner: Learner) -> str:
-        digest = hashlib.sha256(repr((learner, self._content)).encode()).hexdigest()
-        return f"{name}-{digest[:24]}.json"
+    def description(self, learner: Learner) -> dict:
+        return self._folder.read_json(self._file(learner))
+
+    def _fit(self, learner: Learner) -> Model:
+        model = learner.fit(self._training)
+        with suppress(FileExistsError):
+            self._folder.add_json(self._file(learner), export_model(model, self._path))
+        return model
+
+    def _file(self, learner: Learner) -> str:
+        return f"{type(learner).__name__.lower()}-{digest(learner, self._training.content)}.json"
+
+
+def model_of_version(
+    spark: SparkSession,
+    path: str,
+    learner: Learner,
+    version: str,
+    training: Callable[[], TrainingSet],
+) -> Model:
+    """The stored model for one version of the inputs, found without reading any of their rows.
+
+    ``training`` is called only for a version that is new to the folder. If its training rows turn
+    out to be those of an earlier version, as after a test race was added, nothing is refitted.
+    """
+    versions, name = Folder(spark, f"{path}/by_version"), f"{digest(learner, version)}.json"
+    if not versions.holds(name):
+        store = ModelStore(path, training())
+        store.fit_missing({name: learner})
+        with suppress(FileExistsError):
+            versions.add_json(name, store.description(learner))
+    return restore_model(versions.read_json(name), path)

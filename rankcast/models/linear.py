@@ -28,6 +28,10 @@ class LinearModel:
     ) -> "LinearModel":
         return cls(features, moments.solve(features, label, alpha) if moments.rows else None)
 
+    @classmethod
+    def restored(cls, exported: dict, folder: str) -> "LinearModel":
+        return cls(**exported)
+
     def prediction(self) -> Column:
         if self.coefficients is None:
             return F.lit(None).cast("double")
@@ -54,9 +58,6 @@ class Linear:
     def fit(self, training: TrainingSet) -> LinearModel:
         return LinearModel.solved(training.moments, training.features, training.label, self.alpha)
 
-    def restore(self, exported: dict, folder: str) -> LinearModel:
-        return LinearModel(**exported)
-
 
 def fit_per_group(training: TrainingSet, by: Sequence[str]) -> DataFrame:
     """One linear model per group, as ``coefficients`` with the intercept first.

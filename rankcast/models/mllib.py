@@ -27,6 +27,11 @@ class MllibModel:
         kind = getattr(regression, exported["kind"])
         return cls(exported["features"], kind.load(f"{folder}/{exported['saved_as']}"))
 
+    @property
+    def constant_trees(self) -> int:
+        """How many trees come before those that the settings ask for."""
+        return 0
+
     def assembled(self, rows: DataFrame) -> DataFrame:
         return with_vector(rows, self.features)
 
@@ -59,9 +64,6 @@ class MllibRegressor:
         settings = {self.estimator.getParam(name): value for name, value in columns.items()}
         return self.estimator.fit(vectors, settings)
 
-    def restore(self, exported: dict, folder: str) -> MllibModel:
-        return MllibModel.restored(exported, folder)
-
     def __repr__(self) -> str:
         """The settings, under which a fitted model is stored, rather than a random id."""
         settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
@@ -96,6 +98,3 @@ class Forest(TreeSettings):
             numTrees=self.trees, featureSubsetStrategy="all", **self.tree_params(training)
         )
         return MllibRegressor(estimator).fit(training)
-
-    def restore(self, exported: dict, folder: str) -> MllibModel:
-        return MllibModel.restored(exported, folder)

@@ -71,6 +71,7 @@ HOLDOUT_RANGES = {
     },
 }
 HOLDOUT_TRIALS = 150
+HOLDOUT_FAMILIES = 8
 
 
 def configured(model: str, **settings: float) -> Forest | Boosting:

@@ -8,7 +8,7 @@ from rankcast.features.design import base_design, extended_design
 from rankcast.features.table import feature_rows, with_features
 from rankcast.features.timelines import start_landmarks
 from rankcast.operators.blocks import Landmarks
-from rankcast.operators.cleaning import current_starts
+from rankcast.operators.cleaning import chosen_races, current_starts
 from rankcast.operators.sessions import qualifying_gaps, race_weather, scheduled_races
 from rankcast.racing import (
     BASE_FEATURES,
@@ -19,9 +19,12 @@ from rankcast.racing import (
     SeasonSplit,
 )
 from rankcast.session import materialize, side_by_side
-from rankcast.sources.feeds import read_feed
+from rankcast.sources.feeds import feed_path, read_feed
+from rankcast.sources.folders import digest, files_digest
 from rankcast.sources.schemas import FEATURE_TABLE
-from rankcast.sources.tables import read_table
+from rankcast.sources.tables import StoredTable, read_table
+
+_DESIGN_FEEDS = ("race_results", "race_schedule", "qualifying_laps")
 
 
 def load_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,26 +50,32 @@ def load_features(
     whole: bool = False,
     point_in_time: bool = False,
     seasons: Sequence[int] = COLLECTED_SEASONS,
+    league: int | None = None,
 ) -> DataFrame:
     """The feature table stored at ``feature_table``, or else its rows derived from the feeds.
 
-    Only the base features are derived, unless the ``whole`` table is asked for.
+    Only the base features are derived, unless the ``whole`` table is asked for. No feature looks
+    beyond its league, so for one ``league`` only its own rows of the feeds are read.
     """
+
+    def own(rows: DataFrame) -> DataFrame:
+        return chosen_races(rows, league, None, None)
+
     if feature_table:
-        return read_table(spark, feature_table, FEATURE_TABLE)
+        return own(read_table(spark, feature_table, FEATURE_TABLE))
 
     def open_results() -> tuple[DataFrame, Landmarks]:
-        starts = load_starts(spark, data_dir)
+        starts = current_starts(own(read_feed(spark, data_dir, "race_results")))
         return starts, start_landmarks(starts)
 
     def open_sessions() -> tuple[DataFrame, DataFrame]:
-        races = load_races(spark, data_dir, seasons)
-        return races, qualifying_gaps(read_feed(spark, data_dir, "qualifying_laps"), races)
+        races = scheduled_races(own(read_feed(spark, data_dir, "race_schedule")), seasons)
+        return races, qualifying_gaps(own(read_feed(spark, data_dir, "qualifying_laps")), races)
 
     (starts, landmarks), (races, gaps) = side_by_side(spark, [open_results, open_sessions])
     if not whole:
         return with_features(starts, gaps, point_in_time, landmarks, base_only=True)
-    weather = race_weather(read_feed(spark, data_dir, "weather_samples"), races)
+    weather = race_weather(own(read_feed(spark, data_dir, "weather_samples")), races)
     return feature_rows(starts, gaps, weather, point_in_time, landmarks)
 
 
@@ -76,14 +85,30 @@ def stored_features(
     feature_table: str | None = None,
     split: SeasonSplit = DEFAULT_SPLIT,
     point_in_time: bool = False,
+    league: int | None = None,
 ) -> DataFrame:
     """The columns that models need, on storage, for jobs that read them several times."""
-    features = load_features(
-        spark, data_dir, feature_table, point_in_time=point_in_time, seasons=split.seasons
-    ).select(*START, "team", "points", "dnf", LABEL, *BASE_FEATURES)
+    options = {"point_in_time": point_in_time, "seasons": split.seasons, "league": league}
+    features = load_features(spark, data_dir, feature_table, **options)
+    features = features.select(*START, "team", "points", "dnf", LABEL, *BASE_FEATURES)
     return features if feature_table else materialize(features)
 
 
+def design_version(
+    spark: SparkSession,
+    data_dir: str,
+    feature_table: str | None = None,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    point_in_time: bool = False,
+) -> str:
+    """A name that changes whenever the base design may have changed. No row is read for it."""
+    if feature_table:
+        source = StoredTable(spark, feature_table, FEATURE_TABLE).stamp
+    else:
+        source = files_digest(spark, [feed_path(data_dir, name) for name in _DESIGN_FEEDS])
+    return digest(source, split, point_in_time, BASE_FEATURES)
+
+
 def load_design(
     spark: SparkSession,
     data_dir: str,

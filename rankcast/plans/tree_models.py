@@ -1,17 +1,19 @@
 """Jobs around the random forest and the three boosted models."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.features.design import base_design
 from rankcast.models.base import Model, TrainingSet
-from rankcast.models.fitting import ModelStore, fit_all, log_feature_weights
+from rankcast.models.fitting import fit_all, log_feature_weights, model_of_version
 from rankcast.models.presets import GRIDS, SINGLE_MODELS
 from rankcast.operators.cleaning import chosen_races
 from rankcast.operators.evaluation import mae, with_race_order
-from rankcast.plans.inputs import load_design
+from rankcast.plans.inputs import design_version, load_design, stored_features
 from rankcast.racing import DEFAULT_SPLIT, LABEL, START, SeasonSplit
 from rankcast.session import materialize, output_folder, small_table
 from rankcast.sources.sinks import store_csv, store_parquet
@@ -143,23 +145,33 @@ def race_prediction_report(
 ) -> DataFrame:
     """List each race's predicted order beside the actual one, scored by a stored tree model.
 
-    The model is fitted and stored under ``models`` unless it is there already. ``league``,
-    ``season`` and ``round_number`` narrow the report down, as far as a single race.
+    The model is fitted and stored under ``models`` unless it is there already, and is found again
+    by the version of the feature table or the feeds. ``league``, ``season`` and ``round_number``
+    narrow the report down, as far as a single race, for which a stored table is read no further.
     """
-    design = load_design(spark, data_dir, feature_table, split)
-    if not feature_table:
-        design = materialize(design)
-    stored = stored_tree_model(model, TrainingSet(design), output_folder(spark, output_dir))
-    predictions = stored.predict(chosen_races(design, league, season, round_number))
+
+    @cache
+    def design(of_league: int | None) -> DataFrame:
+        features = stored_features(spark, data_dir, feature_table, split, league=of_league)
+        return base_design(features, split)
+
+    version = design_version(spark, data_dir, feature_table, split)
+    stored = stored_tree_model(spark, output_dir, model, version, lambda: design(None))
+    predictions = stored.predict(chosen_races(design(league), league, season, round_number))
     return with_race_order(
         predictions.select(*START, "split", "team", "grid_position", LABEL, "prediction")
     )
 
 
-def stored_tree_model(model: str, training: TrainingSet, output_dir: str) -> Model:
-    """The copy under ``models`` of the named model for these rows, fitted first if missing."""
+def stored_tree_model(
+    spark: SparkSession,
+    output_dir: str | None,
+    model: str,
+    version: str,
+    design: Callable[[], DataFrame],
+) -> Model:
+    """The named model's copy under ``models``. Only a new ``version`` calls for the ``design``."""
     if model not in GRIDS:
         raise ValueError(f"model must be one of {', '.join(GRIDS)}")
-    store = ModelStore(f"{output_dir}/models", training)
-    store.fit_missing({model: SINGLE_MODELS[model]})
-    return store.load(model, SINGLE_MODELS[model])
+    path, learner = f"{output_folder(spark, output_dir)}/models", SINGLE_MODELS[model]
+    return model_of_version(spark, path, learner, version, lambda: TrainingSet(design()))

@@ -1,17 +1,18 @@
 """Predicting races that have qualified but not yet run."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.features.design import base_design
 from rankcast.features.entries import entry_features, upcoming_entries
-from rankcast.models.base import TrainingSet
 from rankcast.operators.cleaning import chosen_races
 from rankcast.operators.fields import Fields
-from rankcast.plans.inputs import stored_features
+from rankcast.plans.inputs import design_version, stored_features
 from rankcast.plans.tree_models import stored_tree_model
 from rankcast.racing import BASE_FEATURES, DEFAULT_SPLIT, SeasonSplit
-from rankcast.session import materialize, output_folder
+from rankcast.session import materialize
 from rankcast.sources.feeds import read_feed
 
 __all__ = ["upcoming_race_order"]
@@ -33,12 +34,19 @@ def upcoming_race_order(
     The tree model learns from leak-free features and is stored under ``models``, from where later
     runs take it while its training rows stay the same. An entry that lacks a feature, such as a
     newcomer's, is listed without a prediction. ``league``, ``season`` and ``round_number`` narrow
-    the list down, as far as a single race.
+    the list down, as far as a single race; a stored model then needs only that league's rows.
     """
-    history = stored_features(spark, data_dir, split=split, point_in_time=True)
-    training = TrainingSet(base_design(history, split))
-    fitted = stored_tree_model(model, training, output_folder(spark, output_dir))
 
+    @cache
+    def features(of_league: int | None) -> DataFrame:
+        return stored_features(spark, data_dir, None, split, point_in_time=True, league=of_league)
+
+    version = design_version(spark, data_dir, None, split, point_in_time=True)
+    fitted = stored_tree_model(
+        spark, output_dir, model, version, lambda: base_design(features(None), split)
+    )
+
+    history = features(league)
     published = read_feed(spark, data_dir, "race_entries")
     entries = upcoming_entries(chosen_races(published, league, season, round_number), history)
     rows = materialize(entry_features(materialize(entries), history))

@@ -1,5 +1,7 @@
 """The tree learners on a planted signal."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -117,3 +119,11 @@ def test_stored_models_are_found_again_by_the_settings_of_freshly_built_learners
         return list(store.fit_missing(learners))
 
     assert [fitted_anew(depth) for depth in (2, 2, 3)] == [["boosted", "tree"], [], ["tree"]]
+
+
+def test_all_fits_on_a_training_set_share_one_stored_copy_of_it(spark, planted):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, training = set(folder.glob("rdd-*")), training_set(planted.where("id < 300"))
+    for learner in (Boosting(12, 2), Boosting(2, 3, min_leaf_rows=20), Forest(2, 2)):
+        learner.fit(training)
+    assert len(set(folder.glob("rdd-*")) - before) == 1
