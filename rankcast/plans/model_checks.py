@@ -1,4 +1,4 @@
-"""Measuring what the leaks in the row-ordered features are worth on the data at hand."""
+"""Checks on the fitted models: where they err, what they owe to leaks, and how thin they split."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,17 +6,98 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.features.design import in_split
-from rankcast.functions.numbers import percent_change
+from rankcast.features.conditions import FACTORS, with_conditions
+from rankcast.features.design import in_split, modelling_rows
+from rankcast.functions.numbers import percent_change, snap_to_zero
 from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import fit_all, predict_all
+from rankcast.models.leaves import leaf_sizes
 from rankcast.models.presets import SINGLE_MODELS
 from rankcast.operators.evaluation import mae
-from rankcast.plans.inputs import load_extended_design
-from rankcast.racing import DEFAULT_SPLIT, EXTENDED_FEATURES, START, SeasonSplit
+from rankcast.operators.sessions import race_weather
+from rankcast.plans import inputs
+from rankcast.plans.tree_models import stored_tree_model
+from rankcast.racing import (
+    BASE_FEATURES,
+    DEFAULT_SPLIT,
+    EXTENDED_FEATURES,
+    LABEL,
+    START,
+    SeasonSplit,
+)
 from rankcast.session import materialize, side_by_side, small_table
+from rankcast.sources.feeds import read_feed
 
-__all__ = ["leakage_impact"]
+__all__ = ["error_by_condition", "leaf_audit", "leakage_impact"]
+
+
+def error_by_condition(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    model: str = "linear_regression",
+) -> DataFrame:
+    """Break a model's test error down by experience, weather, circuit and safety car.
+
+    One row per ``factor`` and ``segment``, with the bias and the mean absolute error of the raw
+    predictions, and the grid's error beside them. Without training rows, the linear model has none.
+    """
+    features = inputs.load_features(spark, data_dir, seasons=split.seasons)
+    features = materialize(features.select(*START, "circuit", "dnf", LABEL, *BASE_FEATURES))
+    design = modelling_rows(features, split)
+    fitted = SINGLE_MODELS[model].fit(TrainingSet(design))
+    scored = fitted.predict(in_split(design, "test")).dropna(subset="prediction")
+
+    samples, laps = (
+        read_feed(spark, data_dir, name).where(F.col("season") == split.test)
+        for name in ("weather_samples", "race_laps")
+    )
+    weather = race_weather(samples, inputs.load_races(spark, data_dir, [split.test]))
+    errors = {
+        "mean_error": F.avg(F.col("prediction") - F.col(LABEL)),
+        "mae": mae("prediction"),
+        "grid_mae": mae("grid_position"),
+    }
+    return (
+        with_conditions(scored, features, weather, laps)
+        .unpivot(["prediction", "grid_position", LABEL], list(FACTORS), "factor", "segment")
+        .groupBy("factor", "segment")
+        .agg(
+            F.count("*").alias("test_rows"),
+            *(snap_to_zero(error).alias(name) for name, error in errors.items()),
+        )
+    )
+
+
+def leaf_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feature_table: str | None = None,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    model: str = "boost_slow",
+) -> DataFrame:
+    """Count the training rows behind the leaves of each tree of a stored model.
+
+    ``short_leaves`` hold fewer rows than the model's least. A booster has none. A forest may, since
+    it counts a row as often as its bootstrap sample has drawn it.
+    """
+    design = materialize(inputs.load_design(spark, data_dir, feature_table, split))
+    version = inputs.design_version(spark, data_dir, feature_table, split)
+    stored = stored_tree_model(spark, output_dir, model, version, lambda: design)
+    return (
+        leaf_sizes(stored, TrainingSet(design))
+        .groupBy("tree")
+        .agg(
+            F.count("*").alias("leaves"),
+            F.min("rows").alias("fewest_rows"),
+            F.max("rows").alias("most_rows"),
+            F.min("weight").alias("least_weight"),
+            F.count_if(F.col("rows") < SINGLE_MODELS[model].min_leaf_rows).alias("short_leaves"),
+        )
+    )
 
 
 def leakage_impact(
@@ -33,7 +114,7 @@ def leakage_impact(
     """
 
     def stored_design(point_in_time: bool) -> DataFrame:
-        return materialize(load_extended_design(spark, data_dir, None, split, point_in_time))
+        return materialize(inputs.load_extended_design(spark, data_dir, None, split, point_in_time))
 
     def test_errors(design: DataFrame, other: DataFrame) -> tuple:
         fitted = fit_all(learners, TrainingSet(design, EXTENDED_FEATURES))

@@ -1,9 +1,20 @@
 import pandas as pd
 import pytest
 
+from rankcast.features.conditions import FACTORS, slowed_races
 from rankcast.plans import model_checks
-from rankcast.racing import EXTENDED_FEATURES, START
-from tests.helpers import defined_rows, linear_error
+from rankcast.racing import BASE_FEATURES, EXTENDED_FEATURES, LABEL, START
+from rankcast.session import small_table
+from tests.helpers import (
+    assert_same_rows,
+    defined_rows,
+    error_of,
+    least_squares,
+    linear_error,
+    linear_prediction,
+    rows_of,
+)
+from tests.made_up import messy_rows, write_feeds
 
 
 @pytest.mark.usefixtures("short_boosters")
@@ -21,3 +32,46 @@ def test_leakage_impact_scores_both_designs_on_their_shared_rows(spark, messy_fe
     assert len(report) == 3
     change = 100 * (errors[1] / errors[0] - 1)
     assert report["linear_regression"] == pytest.approx((len(shared), *errors, change))
+
+
+@pytest.mark.parametrize("feeds", ["medium_feeds", "messy_feeds"])
+def test_errors_by_condition_match_the_sql_segments_and_a_plain_fit(spark, request, feeds):
+    feeds = request.getfixturevalue(feeds)
+    design = pd.DataFrame(defined_rows("design_matrix", feeds))
+    test = design.merge(pd.DataFrame(defined_rows("start_conditions", feeds)))
+    fit = least_squares(design.dropna(subset="weight"), BASE_FEATURES)
+    test["prediction"] = linear_prediction(test, BASE_FEATURES, fit)
+    expected = [
+        {
+            "factor": factor,
+            "segment": segment,
+            "test_rows": len(own),
+            "mean_error": float((own["prediction"] - own[LABEL]).mean()),
+            "mae": error_of(own, "prediction"),
+            "grid_mae": error_of(own, "grid_position"),
+        }
+        for factor in FACTORS
+        for segment, own in test.groupby(factor)
+    ]
+    assert len(expected) > len(FACTORS)
+    assert_same_rows(rows_of(model_checks.error_by_condition(spark, feeds)), expected)
+
+
+def test_without_training_rows_no_condition_is_reported(spark, tmp_path):
+    feeds = messy_rows()
+    feeds["race_results"] = [row for row in feeds["race_results"] if row["season"] >= 2025]
+    assert model_checks.error_by_condition(spark, write_feeds(tmp_path, feeds)).collect() == []
+
+
+def test_a_race_is_slowed_only_if_a_lap_is_more_than_a_quarter_slower(spark):
+    usual = [(1, 100)] * 5
+    laps_by_round = {
+        1: [*usual, (2, 120), (2, 130)],
+        2: [*usual, (2, 120), (2, 131)],
+        3: [*usual, (2, 100), (2, 100), (2, 900), (None, 900), (3, None)],
+        4: [(None, 100), (1, None)],
+    }
+    laps = [(1, 2025, number, *lap) for number, own in laps_by_round.items() for lap in own]
+    columns = "league_id bigint, season int, round int, lap_number int, lap_time_ms bigint"
+    found = slowed_races(small_table(spark, laps, columns)).select("round", "was_slowed")
+    assert dict(found.collect()) == {1: False, 2: True, 3: False}
