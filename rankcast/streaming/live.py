@@ -43,14 +43,7 @@ FORM_FINISHES = 10
 
 _LAP = (*START, "lap_number")
 _SAME_LAP = (*RACE, "lap_number")
-_SIGNALS = (
-    "pre_race_estimate",
-    "track_pull",
-    "early_pull",
-    "wet_pull",
-    "pace_pull",
-    "last_lap_pull",
-)
+_SIGNALS = ("pre_race_estimate", "track_pull", "usual_pull", "pace_pull", "early_pull", "wet_pull")
 _MODEL_FILE = "model.json"
 
 
@@ -112,26 +105,29 @@ def lap_signals(
     landmarks = draw_landmarks(laps, _LAP)
     rain = weather.where("rainfall").groupBy(*RACE).agg(F.min("sampled_at").alias("_rain_at"))
     known = join_summary(join_summary(laps, entrants, START), rain, RACE, "left")
-    known = known.withColumn("_time", F.col("lap_time_ms").cast("double"))
-    earlier = History(known, Timeline(START, ("lap_number",)), landmarks)
-    timed_laps = earlier.count("_time") + F.isnotnull("_time").cast("int")
-    mean_lap = F.try_divide(earlier.sum("_time") + F.zeroifnull("_time"), timed_laps)
+    same_lap = Fields(landmarks, _SAME_LAP)
+    rows = same_lap.with_standing(known, "track_position", F.unix_micros("recorded_at"))
+    rows = same_lap.with_standing(rows, "_lap_place", "lap_time_ms")
+    rows = rows.withColumn("_lap_place", F.coalesce("_lap_place", "track_position"))
+    earlier = History(rows, Timeline(START, ("lap_number",)), landmarks)
+
+    def so_far(place: str) -> Column:
+        return (earlier.sum(place) + F.col(place)) / (earlier.count() + 1)
 
-    rows, same_lap = earlier.with_columns(_pace=mean_lap), Fields(landmarks, _SAME_LAP)
-    rows = same_lap.with_standing(rows, "track_position", F.unix_micros("recorded_at"))
-    rows = same_lap.with_standing(rows, "_pace_position", "_pace")
-    rows = same_lap.with_standing(rows, "_last_lap_position", "_time")
+    # Pace goes by the places of the lap times, so that a pit stop costs one bad lap and no more.
+    rows = earlier.with_columns(_pace=so_far("_lap_place"), _usual_place=so_far("track_position"))
+    rows = same_lap.with_standing(rows, "_pace_place", "_pace")
 
-    def pull(position: str) -> Column:
-        return F.coalesce(position, "track_position") - F.col("pre_race_estimate")
+    def pull(place: str) -> Column:
+        return F.col(place) - F.col("pre_race_estimate")
 
-    on_track = pull("track_position")
+    on_pace = pull("_pace_place")
     pulls = {
-        "track_pull": on_track,
-        "early_pull": on_track / F.sqrt(F.greatest("lap_number", F.lit(1))),
-        "wet_pull": F.when(F.col("_rain_at") <= F.col("recorded_at"), on_track).otherwise(0.0),
-        "pace_pull": pull("_pace_position"),
-        "last_lap_pull": pull("_last_lap_position"),
+        "track_pull": pull("track_position"),
+        "usual_pull": pull("_usual_place"),
+        "pace_pull": on_pace,
+        "early_pull": on_pace / F.sqrt(F.greatest("lap_number", F.lit(1))),
+        "wet_pull": F.when(F.col("_rain_at") <= F.col("recorded_at"), on_pace).otherwise(0.0),
     }
     return rows.withColumns(pulls), landmarks
 
