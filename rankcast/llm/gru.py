@@ -6,6 +6,7 @@ softmax cheapest. The last symbol has a class to itself. Symbol ``END`` closes a
 state. States are held as columns, one for each sequence that is being read.
 """
 
+import math
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -20,9 +21,14 @@ Weights = dict[str, np.ndarray]
 # States lie within +-1, so bounding the output weights bounds the logits and exp() can't overflow.
 _LARGEST_LOGIT = 64
 _SCORED_AT_ONCE = 32_768
-_SOFTMAX_BLOCK = 900
+_LOGITS_AT_ONCE = 50_000
 _HALF = np.array(0.5, np.float32)
 
+# Adding this leaves a single-precision number's nearest whole number in its lowest bits.
+_ROUNDER = np.float32(1.5 * 2**23)
+_FRACTIONS = np.cos(np.linspace(0, np.pi, 64)) / 2
+_EXP2 = tuple(np.polyfit(_FRACTIONS, 2**_FRACTIONS, 4).astype(np.float32))
+
 
 def class_bounds(symbols: int, classes: int) -> np.ndarray:
     """Where each class starts, followed by where the last one ends."""
@@ -111,8 +117,8 @@ def window_gradients(
         by_gates[2 * hidden :] *= reset
         gradients["recurrent"] += by_gates @ before.T
         by_state = (by_state - admitted + weights["recurrent"].T @ by_gates) * carried[step]
-    for column, slope in zip(gradients["embedding"].T, by_embedded):
-        column += np.bincount(inputs.ravel(), slope.ravel(), len(column))
+    cells = hidden * inputs.ravel().astype(np.intp) + np.arange(hidden)[:, None]
+    np.add.at(gradients["embedding"].ravel(), cells.ravel(), by_embedded.ravel())
     return -likelihoods.sum(), gradients, state
 
 
@@ -138,9 +144,15 @@ def train(
             rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
             for name, gradient in gradients.items():
                 # The small constants keep idle moments from decaying into slow subnormal numbers.
-                means[name] += 0.1 * (gradient + 1e-20 - means[name])
-                squares[name] += 0.01 * (gradient * gradient + 1e-4 - squares[name])
-                weights[name] -= rate * means[name] / np.sqrt(squares[name])
+                mean, square = means[name], squares[name]
+                gradient += 1e-15
+                mean *= 0.9
+                mean += gradient
+                square *= 0.99
+                square += np.square(gradient, out=gradient)
+                square += 1e-4
+                step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
+                weights[name] -= np.multiply(step, rate, out=step)
             for output in (weights["of_class"][:, :-1], weights["in_class"][:, :-1]):
                 np.clip(output, -_LARGEST_LOGIT / hidden, _LARGEST_LOGIT / hidden, out=output)
     return weights, steps
@@ -163,6 +175,33 @@ def _advance(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np
     return state + update * (proposal - state), update, reset, recalled, proposal
 
 
+def _exp2(values: np.ndarray, rough: bool) -> np.ndarray:
+    """Powers of two to six digits, using up ``values``. Many processors have no vector ``exp``.
+
+    The whole part goes straight into the exponent bits, and a polynomial gives the rest. A
+    ``rough`` power takes a straight line instead. That is within 6%, which is enough for a
+    gradient.
+    """
+    if values.dtype != np.float32:
+        return np.exp2(values)
+    if rough:
+        values += 127
+        values *= 2**23
+        return values.astype(np.int32).view(np.float32)
+    whole = values + _ROUNDER
+    powers = whole - _ROUNDER
+    values -= powers
+    np.multiply(values, _EXP2[0], out=powers)
+    for coefficient in _EXP2[1:-1]:
+        powers += coefficient
+        powers *= values
+    powers += _EXP2[-1]
+    bits, exponents = powers.view(np.int32), whole.view(np.int32)
+    exponents <<= 23
+    bits += exponents
+    return powers
+
+
 def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
@@ -172,28 +211,29 @@ def _predict(
     firsts = np.searchsorted(targets[order], bounds)
     classes = np.repeat(np.arange(len(bounds)), np.diff(firsts, append=len(order)))
     members = targets[order] - bounds[classes]
-    features = np.ones((len(states) + 1, len(order)), states.dtype)
-    states.take(order, axis=1, out=features[:-1], mode="clip")
-    likelihoods, slopes = np.zeros(len(order)), np.zeros_like(states) if gradients else None
+    features = np.ones((len(order), len(states) + 1), states.dtype)
+    features[:, :-1] = states.T
+    features = features.take(order, axis=0)
+    in_bits = features * math.log2(math.e)
+    likelihoods, slopes = np.zeros(len(order)), np.zeros_like(features) if gradients else None
 
     def softmax(name: str, which: slice, begin: int, end: int, chosen: np.ndarray) -> None:
         matrix = weights[name][which]
-        for start in range(begin, end, _SOFTMAX_BLOCK):
-            part = slice(start, min(start + _SOFTMAX_BLOCK, end))
-            logits = matrix @ features[:, part]
-            cells = chosen[part] * logits.shape[1] + np.arange(logits.shape[1])
-            picked = logits.take(cells)
-            sums = np.exp(logits, out=logits).sum(0)
-            likelihoods[part] += picked - np.log(sums)
+        ones, block = np.ones(len(matrix), matrix.dtype), 1 + _LOGITS_AT_ONCE // len(matrix)
+        for start in range(begin, end, block):
+            part = slice(start, min(start + block, end))
+            odds = _exp2(in_bits[part] @ matrix.T, rough=bool(gradients))
+            cells = chosen[part] + np.arange(0, odds.size, len(matrix))
+            sums = odds @ ones
+            likelihoods[part] += np.log(odds.take(cells)) - np.log(sums)
             if gradients:
-                logits *= 1 / sums
-                logits.ravel()[cells] -= 1
-                gradients[name][which] += logits @ features[:, part].T
-                slopes[:, part] += matrix[:, :-1].T @ logits
+                odds.ravel()[cells] -= sums
+                gradients[name][which] += odds.T @ (features[part] / sums[:, None])
+                slopes[part] += odds @ matrix / sums[:, None]
 
     softmax("of_class", slice(None), 0, len(order), classes)
     for own, (begin, end) in zip(pairwise(bounds.tolist()), pairwise(firsts.tolist())):
         softmax("in_class", slice(*own), begin, end, members)
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return likelihoods[back], slopes.take(back, axis=1) if gradients else None
+    return likelihoods[back], slopes.take(back, axis=0)[:, :-1].T.copy() if gradients else None

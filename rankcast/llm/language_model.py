@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.batches import flattened, map_chunks
@@ -22,13 +22,14 @@ from rankcast.llm.frames import join_spread
 from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods
 from rankcast.llm.replicas import train_by_replicas
 from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, lists, offsets_of, slices
+from rankcast.operators.joins import join_summary
 from rankcast.session import materialize
 
 _CHUNK_BYTES = 3 << 20
 _LONGEST_BROADCAST_WORD = 64
 
 # The more texts advance side by side, the less the single steps through the longest one weigh.
-_CHUNKS_SCORED_TOGETHER = 16
+_CHUNKS_SCORED_TOGETHER = 48
 
 
 class LanguageModel(NamedTuple):
@@ -80,7 +81,7 @@ def train_language_model(
     tokens, distinct = (total or 0) + texts, distinct + bool(texts)
     top = (
         counts.where(F.col("count") >= tokens / (32 * broadcast_words))
-        .where(F.length("word") <= _LONGEST_BROADCAST_WORD)
+        .where(_is_short())
         .orderBy(F.desc("count"), "word")
         .limit(broadcast_words)
         .toArrow()
@@ -110,7 +111,8 @@ def score_documents(
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
     that under add-one word counts alone. A null text is empty, rows are each scored whether their
     id is null or repeated, and an empty table gives no rows. Counts of the words that aren't
-    broadcast come from a salted join, as a long address may stand in every document.
+    broadcast come from joins. That of long words is salted, as an address may stand in every
+    document. The short ones were rare in training; Spark splits any that are common here.
     """
     common, weights, symbols = Vocabulary(model.common), model.weights, model.symbols
     counts = np.append(model.token_counts, 0)
@@ -153,8 +155,12 @@ def score_documents(
     scored = map_chunks(docs, text_col, columns, score_texts, id_col)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     waiting = scored.select("row", F.explode("words").alias("word"))
+    short, long = (
+        (waiting.where(own), model.counts.where(own)) for own in (_is_short(), ~_is_short())
+    )
     looked_up = (
-        join_spread(waiting, model.counts, "word", spread_by="row")
+        join_summary(*short, ["word"])
+        .unionByName(join_spread(*long, "word", spread_by="row"))
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
     )
@@ -167,6 +173,10 @@ def score_documents(
     )
 
 
+def _is_short() -> Column:
+    return F.length("word") <= _LONGEST_BROADCAST_WORD
+
+
 def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     def count_words(chunks: Iterator[list]) -> Iterator[list]:
         for (texts,) in chunks:

@@ -172,3 +172,15 @@ def test_more_tokens_bring_more_rounds_and_no_longer_replicas():
     assert [replicas.round_count(10**power) for power in (0, 8, 10, 13)] == [3, 3, 14, 140]
     for tokens in (0, 10**6, 10**9, 10**12):
         assert tokens / replicas.replica_count(tokens) <= 10**7
+
+
+def test_single_precision_gives_the_scores_and_nearly_the_gradients_of_double(weights):
+    single = {name: values.astype(np.float32) for name, values in weights.items()}
+    inputs, targets = np.random.default_rng(5).integers(0, 13, (2, 8, 40))
+    text, sizes = np.append(inputs[inputs > 0], gru.END), np.array([np.count_nonzero(inputs) + 1])
+    exact, fast = (gru.log_likelihoods(own, text, sizes) for own in (weights, single))
+    assert fast == pytest.approx(exact, rel=3e-6)
+    _, exact, _ = gru.window_gradients(weights, inputs, targets, np.zeros((3, 40)))
+    _, rough, _ = gru.window_gradients(single, inputs, targets, np.zeros((3, 40), np.float32))
+    for name, gradient in exact.items():
+        assert np.linalg.norm(rough[name] - gradient) < 0.05 * np.linalg.norm(gradient)
