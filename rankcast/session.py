@@ -51,8 +51,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A folder that all jobs of this application share, and that is removed when it ends."""
+def lasting_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A folder for what later jobs can reuse. Outside an output folder, it goes with the run."""
+    if output_dir:
+        return f"{output_folder(spark, output_dir)}/{name}"
     path = f"{_application_folder(spark)}/{name}-{_RUN}"
     folder = Folder(spark, path)
     folder.create()
