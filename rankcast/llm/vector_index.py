@@ -87,9 +87,9 @@ class VectorIndex:
 
         @F.arrow_udf("cells array<int>, likeliest int")
         def route(vectors: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
-            points = space.level(_matrix(vectors, space))
-            annuli = space.annuli(gnat.squared_lengths(points), low.to_numpy(), high.to_numpy())
-            reach = root.reach(points)
+            asking = _matrix(vectors, space)
+            annuli = space.annuli(gnat.squared_lengths(asking), low.to_numpy(), high.to_numpy())
+            reach = root.reach(space.level(asking))
             meets = reach.meets(annuli)
             cells = lists(offsets_of(meets.sum(1)), np.nonzero(meets)[1].astype(np.int32))
             likeliest = pa.array(reach.likeliest(annuli), pa.int32())
