@@ -72,7 +72,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) ->
     for begin, end in zip(cuts, cuts[1:]):
         step, lane = expand(running[begin:end])
         positions = firsts[lane] + begin + step
-        drive, states, done = drives[symbols[positions - 1]].T, [], 0
+        drive, states, done = drives.take(symbols[positions - 1], axis=0).T, [], 0
         for lanes in running[begin:end].tolist():
             state = _advance(weights, drive[:, done : done + lanes], state[:, :lanes])[0]
             states.append(state)
@@ -90,7 +90,7 @@ def window_gradients(
     Backpropagation is truncated: it stops at the state with which the window began.
     """
     hidden = len(state)
-    embedded = weights["embedding"][inputs]
+    embedded = weights["embedding"].take(inputs, axis=0)
     carried = (inputs != END).astype(state.dtype)
     states, trace = np.empty((hidden, *inputs.shape), state.dtype), []
     for step in range(len(inputs)):
@@ -126,7 +126,8 @@ def train(
     weights: Weights, streams: Iterable[np.ndarray], window: int, learning_rate: float
 ) -> tuple[Weights, int]:
     """One pass of Adam over streams of whole texts. Returns new weights and the number of steps."""
-    weights = {name: values.copy() for name, values in weights.items()}
+    # A plain copy of an unpickled array keeps a type object that NumPy's fast paths don't know.
+    weights = {name: values.astype(np.float32) for name, values in weights.items()}
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     hidden, steps = weights["embedding"].shape[1], 0
