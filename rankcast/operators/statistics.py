@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.numbers import nan_to_null, snap_to_zero
+from rankcast.functions.numbers import snap_to_zero
 from rankcast.operators.joins import join_summary
 
 
@@ -111,19 +111,27 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     Returns ``column_a``, ``column_b``, ``pair_rows`` and ``correlation``, which is null where a
     column is constant.
     """
-
-    def figures(first: str, second: str) -> str:
-        both = f"`{first}` IS NOT NULL AND `{second}` IS NOT NULL"
-        a, b = f"if({both}, `{first}`, NULL)", f"if({both}, `{second}`, NULL)"
-        pearson = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-        correlation = f"if({_varies(a)} AND {_varies(b)}, {pearson}, NULL)"
-        return f"{first!r}, {second!r}, count({a}), {correlation}"
-
-    names = dict.fromkeys(name for pair in pairs for name in pair)
-    values = rows.select(*(nan_to_null(F.col(name).cast("double")).alias(name) for name in names))
-    lines = ", ".join(f"struct({figures(*pair)})" for pair in pairs)
-    report = values.agg(F.expr(f"array({lines}) AS lines")).select(F.inline("lines"))
-    return report.toDF("column_a", "column_b", "pair_rows", "correlation")
+    values = ", ".join(f"struct(double(`{a}`) AS a, double(`{b}`) AS b)" for a, b in pairs)
+    observed = (
+        rows.selectExpr(f"posexplode(array({values})) AS (pair, values)")
+        .select("pair", "values.*")
+        .dropna()
+    )
+    every_pair = rows.sparkSession.range(0, len(pairs), 1, 1).selectExpr("int(id) AS pair")
+    spread = F.stddev_pop("a") * F.stddev_pop("b")
+    pearson = F.when(_varies("a") & _varies("b"), F.try_divide(F.covar_pop("a", "b"), spread))
+    first_names, second_names = map(list, zip(*pairs))
+    return (
+        observed.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("pair")
+        .agg(F.count("a").alias("pair_rows"), pearson.alias("correlation"))
+        .select(
+            F.get(F.lit(first_names), "pair").alias("column_a"),
+            F.get(F.lit(second_names), "pair").alias("column_b"),
+            "pair_rows",
+            "correlation",
+        )
+    )
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -169,9 +177,9 @@ def _numbered(rows: DataFrame, name: str, first: int, last: int) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
 
 
-def _varies(value: str) -> str:
+def _varies(value: str) -> Column:
     """Whether a group's values differ by more than the rounding of their computation."""
-    return f"max({value}) - min({value}) > 1e-12 * abs(max({value}))"
+    return F.max(value) - F.min(value) > 1e-12 * F.abs(F.max(value))
 
 
 def _count_missing(name: str, kind: str) -> Column:
