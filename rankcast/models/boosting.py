@@ -9,6 +9,10 @@ value is their mean. The decoys are then fitted exactly, so later trees gain not
 MLlib counts decoys toward the least size of a leaf. Where there is one, every real row gets the
 same number of decoys with its own features, and the least size is raised by that factor. A leaf is
 then large enough for MLlib exactly if it holds enough real rows.
+
+A node that sees only a share of the features must still see the extra one. So it draws one feature
+more than there are real ones, and the extra feature is repeated until that draw is the wanted share
+of all. Every draw then holds a copy of it, and each real feature with the wanted probability.
 """
 
 import math
@@ -29,15 +33,19 @@ _DECOY_SHARE = 1e-6
 # Each level's decoy has a label four times as far out, and doubles carry only so many digits.
 _DEEPEST_WITH_DECOYS = 12
 
+# Below this share of the features, nodes would often draw nothing but copies of the extra one.
+_LEAST_SHARE_WITH_DECOYS = 0.5
+
 
 class BoostedModel(MllibModel):
     @property
     def constant_trees(self) -> int:
-        return self.fitted.numFeatures - len(self.features)
+        return int(self.fitted.numFeatures > len(self.features))
 
     def assembled(self, rows: DataFrame) -> DataFrame:
-        features = (*self.features, _DECOY) if self.constant_trees else self.features
-        return with_vector(rows.withColumn(_DECOY, F.lit(0)), features).drop(_DECOY)
+        extra = _extra_features(self.fitted.numFeatures - len(self.features))
+        as_real = rows.withColumns(dict.fromkeys(extra, F.lit(0)))
+        return with_vector(as_real, (*self.features, *extra)).drop(*extra)
 
     def feature_weights(self) -> dict[str, float]:
         gains = super().feature_weights()
@@ -57,9 +65,9 @@ class BoostedModel(MllibModel):
 class Boosting(TreeSettings):
     """Trees fitted one after another to the residuals of squared error.
 
-    Each tree sees a random ``subsample`` of the rows, and each node ``feature_share`` of the
-    features. That, or a least leaf weight, would bar the decoys' splits; with either of them the
-    first tree counts in full.
+    Each tree sees a random ``subsample`` of the rows, and each node on average ``feature_share`` of
+    the features. A share below one half, or a least leaf weight, rules out the decoys; with either
+    of them the first tree counts in full.
     """
 
     learning_rate: float = 0.1
@@ -70,8 +78,9 @@ class Boosting(TreeSettings):
     def fit(self, training: TrainingSet) -> BoostedModel:
         rows, least = training.moments.rows, self.min_leaf_rows
         depth = min(self.max_depth, rows // least - 1)
-        if self.feature_share < 1 or self.min_leaf_weight or not 0 < depth <= _DEEPEST_WITH_DECOYS:
-            return self._fit_vectors(training.vectors, training)
+        bars_decoys = self.feature_share < _LEAST_SHARE_WITH_DECOYS or self.min_leaf_weight
+        if bars_decoys or not 0 < depth <= _DEEPEST_WITH_DECOYS:
+            return self._fit_vectors(training.vectors, training, float(self.feature_share))
 
         if least == 1:
             # Only the first row needs decoys, enough for a leaf per level in any subsample.
@@ -82,15 +91,19 @@ class Boosting(TreeSettings):
             each = math.ceil(depth * least / (rows - depth * least))
             total, per_row, least = each * rows, F.lit(each), (each + 1) * least
         adjusted = replace(self, trees=self.trees + 1, max_depth=depth, min_leaf_rows=least)
-        return adjusted._fit_vectors(_with_decoys(training, per_row, total, depth), training)
+        drawn = len(training.features) + 1
+        extra = _extra_features(round(drawn / self.feature_share) - len(training.features))
+        vectors = _with_decoys(training, per_row, total, depth, extra)
+        return adjusted._fit_vectors(vectors, training, drawn)
 
-    def _fit_vectors(self, vectors: DataFrame, training: TrainingSet) -> BoostedModel:
+    def _fit_vectors(self, vectors: DataFrame, training: TrainingSet, drawn: float) -> BoostedModel:
+        """``drawn`` is how many features a node sees if it is an ``int``, and else their share."""
         estimator = GBTRegressor(
             maxIter=self.trees,
             # MLlib fits each later tree to twice the residual.
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.feature_share)),
+            featureSubsetStrategy=str(drawn),
             minWeightFractionPerNode=min(self.min_leaf_weight / training.moments.weight, 0.499),
             **self.tree_params(training),
         )
@@ -98,7 +111,13 @@ class Boosting(TreeSettings):
         return BoostedModel(training.features, fitted)
 
 
-def _with_decoys(training: TrainingSet, per_row: Column, total: int, depth: int) -> DataFrame:
+def _extra_features(count: int) -> list[str]:
+    return [f"{_DECOY}_{number}" for number in range(count)]
+
+
+def _with_decoys(
+    training: TrainingSet, per_row: Column, total: int, depth: int, extra: list[str]
+) -> DataFrame:
     """The shared stored rows, with decoys that are made on the fly and dealt to levels in turn."""
     real, label = training.vectors.withColumnRenamed(VECTOR, "_real"), training.label
     lowest, highest = real.agg(F.min(label), F.max(label)).first()
@@ -111,8 +130,8 @@ def _with_decoys(training: TrainingSet, per_row: Column, total: int, depth: int)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": depth + 1}}
     rows = rows.select(
         "_real",
-        F.when(is_decoy, level).otherwise(0.0).alias(_DECOY, metadata=nominal),
+        *(F.when(is_decoy, level).otherwise(0.0).alias(name, metadata=nominal) for name in extra),
         F.when(is_decoy, highest + distance * F.pow(4, level)).otherwise(F.col(label)).alias(label),
         F.when(is_decoy, weight).otherwise(F.col("weight")).alias("weight"),
     )
-    return with_vector(rows, ["_real", _DECOY]).select(VECTOR, label, "weight")
+    return with_vector(rows, ["_real", *extra]).select(VECTOR, label, "weight")

@@ -9,8 +9,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from rankcast.models.base import NoTrainingRows, TrainingSet
-from rankcast.models.boosting import Boosting
+from rankcast.models.boosting import BoostedModel, Boosting
 from rankcast.models.fitting import ModelStore
+from rankcast.models.leaves import leaf_sizes
 from rankcast.models.mllib import Forest, MllibRegressor
 from rankcast.session import materialize
 
@@ -83,6 +84,29 @@ def test_boosting_starts_from_the_mean_and_shrinks_its_first_tree(planted, depth
     assert rows["prediction"].values == pytest.approx(mean + 0.1 * (rows["tree"] - mean), abs=0.01)
 
 
+@pytest.mark.parametrize(("share", "depth", "least"), [(0.5, 8, 5), (0.8, 3, 30), (0.6, 4, 1)])
+def test_a_booster_on_a_share_of_the_features_starts_from_the_mean(planted, share, depth, least):
+    training = training_set(planted.where("id < 400"))
+    learner = Boosting(2, depth, min_leaf_rows=least, learning_rate=0.01, feature_share=share)
+    model = learner.fit(training)
+    rows = model.predict(training.rows).toPandas()
+    mean = np.average(rows["label"], weights=rows["weight"])
+    assert 0.01 < abs(rows["prediction"] - mean).max() <= 0.02 * abs(rows["label"] - mean).max()
+    sizes = leaf_sizes(model, training).toPandas()
+    assert sizes.groupby("tree")["rows"].sum().to_dict() == {0: 400, 1: 400}
+    assert sizes["rows"].min() >= least
+
+
+def test_a_feature_is_open_to_the_asked_share_of_nodes_also_after_reloading(planted, tmp_path):
+    training = training_set(planted.where("id < 300").withColumn("label", F.col("slope")))
+    model = Boosting(trees=150, max_depth=1, learning_rate=0.001, feature_share=0.6).fit(training)
+    splits = model.split_counts()
+    assert splits["slope"] / 150 == pytest.approx(0.6, abs=0.12)
+    restored = BoostedModel.restored(model.export(str(tmp_path)), str(tmp_path))
+    assert restored.split_counts() == splits
+    assert restored.predict(training.rows).collect() == model.predict(training.rows).collect()
+
+
 def test_a_tree_on_a_subsample_has_not_seen_the_other_rows(planted):
     rows = planted.where("id < 100")
     model = Boosting(trees=1, max_depth=20, subsample=0.6).fit(training_set(rows))
