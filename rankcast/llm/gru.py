@@ -7,7 +7,7 @@ state. States are held as columns, one for each sequence that is being read.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +22,15 @@ Weights = dict[str, np.ndarray]
 _LARGEST_LOGIT = 64
 _SCORED_AT_ONCE = 32_768
 _LOGITS_AT_ONCE = 50_000
+_UPDATED_AT_ONCE = 32_768
 _HALF = np.array(0.5, np.float32)
 
 # Adding this leaves a single-precision number's nearest whole number in its lowest bits.
 _ROUNDER = np.float32(1.5 * 2**23)
+
+# The quartic nearest to 2 ** x within +-1/2 has two pairs of complex roots; these are one of each.
 _FRACTIONS = np.cos(np.linspace(0, np.pi, 64)) / 2
-_EXP2 = tuple(np.polyfit(_FRACTIONS, 2**_FRACTIONS, 4).astype(np.float32))
+_ROOTS = np.sort_complex(np.roots(np.polyfit(_FRACTIONS, 2**_FRACTIONS, 4)))[::2].tolist()
 
 
 def class_bounds(symbols: int, classes: int) -> np.ndarray:
@@ -65,16 +68,16 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) ->
     longest_first = np.argsort(-sizes, kind="stable")
     running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
     firsts, bounds = offsets_of(sizes)[longest_first], offsets_of(running)
-    drives = weights["embedding"] @ weights["input"].T + weights["gate_bias"].T
-    state = np.zeros((weights["embedding"].shape[1], len(sizes)), drives.dtype)
+    embedding = weights["embedding"]
+    state = np.zeros((embedding.shape[1], len(sizes)), embedding.dtype)
     totals = np.zeros(len(sizes))
     cuts = [*run_starts(bounds[:-1] // _SCORED_AT_ONCE), len(running)]
     for begin, end in zip(cuts, cuts[1:]):
         step, lane = expand(running[begin:end])
         positions = firsts[lane] + begin + step
-        drive, states, done = drives.take(symbols[positions - 1], axis=0).T, [], 0
+        embedded, states, done = embedding.take(symbols[positions - 1], axis=0), [], 0
         for lanes in running[begin:end].tolist():
-            state = _advance(weights, drive[:, done : done + lanes], state[:, :lanes])[0]
+            state = _advance(weights, embedded[done : done + lanes], state[:, :lanes])[0]
             states.append(state)
             done += lanes
         likelihoods, _ = _predict(weights, np.hstack(states), symbols[positions])
@@ -95,30 +98,33 @@ def window_gradients(
     states, trace = np.empty((hidden, *inputs.shape), state.dtype), []
     for step in range(len(inputs)):
         before = state * carried[step]
-        drive = weights["input"] @ embedded[step].T + weights["gate_bias"]
-        state, *inner = _advance(weights, drive, before)
+        state, *inner = _advance(weights, embedded[step], before)
         states[:, step] = state
         trace.append((before, *inner))
 
     gradients = {name: np.zeros_like(values) for name, values in weights.items()}
     likelihoods, slopes = _predict(weights, states.reshape(hidden, -1), targets.ravel(), gradients)
     slopes = slopes.reshape(states.shape)
-    by_state, by_embedded = np.zeros_like(state), np.empty_like(states)
-    for step, (before, update, reset, recalled, proposal) in reversed(list(enumerate(trace))):
+    by_state, by_embedded = np.zeros_like(state), np.empty_like(embedded)
+    by_gates, ones = np.tile(by_state, (3, 1)), np.ones_like(state[0])
+    by_update, by_reset, by_proposal = np.split(by_gates, 3)
+    for step in reversed(range(len(trace))):
+        before, update, reset, recalled, proposal, change = trace[step]
         by_state += slopes[:, step]
         admitted = by_state * update
-        by_proposal = admitted * (1 - proposal * proposal)
-        by_update = admitted * (proposal - before) * (1 - update)
-        by_reset = by_proposal * recalled * (1 - reset)
-        by_gates = np.concatenate([by_update, by_reset, by_proposal])
-        gradients["input"] += by_gates @ embedded[step]
-        gradients["gate_bias"] += by_gates.sum(1, keepdims=True)
-        by_embedded[:, step] = weights["input"].T @ by_gates
-        by_gates[2 * hidden :] *= reset
-        gradients["recurrent"] += by_gates @ before.T
-        by_state = (by_state - admitted + weights["recurrent"].T @ by_gates) * carried[step]
-    cells = hidden * inputs.ravel().astype(np.intp) + np.arange(hidden)[:, None]
-    np.add.at(gradients["embedding"].ravel(), cells.ravel(), by_embedded.ravel())
+        by_state -= admitted
+        np.multiply(by_state, change, out=by_update)
+        np.multiply(admitted, 1 - np.square(proposal), out=by_proposal)
+        by_recalled = by_proposal * reset
+        np.multiply(by_proposal - by_recalled, recalled, out=by_reset)
+        gradients["input"] += by_gates.dot(embedded[step])
+        gradients["gate_bias"][:, 0] += by_gates.dot(ones)
+        np.matmul(by_gates.T, weights["input"], out=by_embedded[step])
+        by_proposal[:] = by_recalled
+        gradients["recurrent"] += by_gates.dot(before.T)
+        by_state += weights["recurrent"].T @ by_gates
+        by_state *= carried[step]
+    _add_rows(gradients["embedding"], inputs.ravel(), by_embedded)
     return -likelihoods.sum(), gradients, state
 
 
@@ -127,7 +133,7 @@ def train(
 ) -> tuple[Weights, int]:
     """One pass of Adam over streams of whole texts. Returns new weights and the number of steps."""
     # A plain copy of an unpickled array keeps a type object that NumPy's fast paths don't know.
-    weights = {name: values.astype(np.float32) for name, values in weights.items()}
+    weights = {name: values.astype(np.float32, order="C") for name, values in weights.items()}
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     hidden, steps = weights["embedding"].shape[1], 0
@@ -144,25 +150,42 @@ def train(
             steps += 1
             rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
             for name, gradient in gradients.items():
-                # The small constants keep idle moments from decaying into slow subnormal numbers.
-                mean, square = means[name], squares[name]
-                gradient += 1e-15
-                mean *= 0.9
-                mean += gradient
-                square *= 0.99
-                square += np.square(gradient, out=gradient)
-                square += 1e-4
-                step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
-                weights[name] -= np.multiply(step, rate, out=step)
-            for output in (weights["of_class"][:, :-1], weights["in_class"][:, :-1]):
+                flat = list(map(np.ravel, (weights[name], gradient, means[name], squares[name])))
+                for start in range(0, gradient.size, _UPDATED_AT_ONCE):
+                    _adam_step(*(own[start : start + _UPDATED_AT_ONCE] for own in flat), rate)
+            for output in (weights["of_class"], weights["in_class"]):
+                biases = output[:, -1].copy()
                 np.clip(output, -_LARGEST_LOGIT / hidden, _LARGEST_LOGIT / hidden, out=output)
+                output[:, -1] = biases
     return weights, steps
 
 
-def _advance(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and the update gate, reset gate, recalled and proposed state behind it."""
+def _adam_step(
+    values: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float
+) -> None:
+    # The small constants keep idle moments from decaying into slow subnormal numbers.
+    gradient += 1e-15
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    square += 1e-4
+    step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
+    values -= np.multiply(step, rate, out=step)
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """NumPy scatters fast only along one axis."""
+    width = matrix.shape[1]
+    cells = width * rows.astype(np.intp)[:, None] + np.arange(width)
+    np.add.at(matrix.ravel(), cells.ravel(), amounts.ravel())
+
+
+def _advance(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state, then its update and reset gates, recalled state, proposal and change."""
     hidden = len(state)
-    recurrent = weights["recurrent"].dot(state)
+    drive, recurrent = weights["input"] @ embedded.T, weights["recurrent"] @ state
+    drive += weights["gate_bias"]
     gates, recalled = recurrent[: 2 * hidden], recurrent[2 * hidden :]
     # The logistic function, in place and by way of tanh, which can't overflow.
     gates += drive[: 2 * hidden]
@@ -173,30 +196,33 @@ def _advance(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np
     update, reset = gates[:hidden], gates[hidden:]
     recalled *= reset
     proposal = np.tanh(recalled + drive[2 * hidden :])
-    return state + update * (proposal - state), update, reset, recalled, proposal
+    change = proposal - state
+    change *= update
+    return state + change, update, reset, recalled, proposal, change
 
 
-def _exp2(values: np.ndarray, rough: bool) -> np.ndarray:
-    """Powers of two to six digits, using up ``values``. Many processors have no vector ``exp``.
+def _odds(logits: np.ndarray, rough: bool) -> np.ndarray:
+    """Powers of two times a constant, using up ``logits``. Many processors have no vector ``exp``.
 
-    The whole part goes straight into the exponent bits, and a polynomial gives the rest. A
-    ``rough`` power takes a straight line instead. That is within 6%, which is enough for a
+    The whole part goes straight into the exponent bits, and a quartic gives the rest to six digits.
+    A ``rough`` power takes a straight line instead. That is within 6%, which is enough for a
     gradient.
     """
-    if values.dtype != np.float32:
-        return np.exp2(values)
+    if logits.dtype != np.float32:
+        return np.exp2(logits)
     if rough:
-        values += 127
-        values *= 2**23
-        return values.astype(np.int32).view(np.float32)
-    whole = values + _ROUNDER
+        # Just above 512, a number's lowest bits are its whole part and 14 bits of its fraction.
+        logits += 512 + 127
+        bits = logits.view(np.int32)
+        bits <<= 9
+        return logits
+    whole = logits + _ROUNDER
     powers = whole - _ROUNDER
-    values -= powers
-    np.multiply(values, _EXP2[0], out=powers)
-    for coefficient in _EXP2[1:-1]:
-        powers += coefficient
-        powers *= values
-    powers += _EXP2[-1]
+    logits -= powers
+    for factor, root in zip((powers, logits), _ROOTS):
+        np.square(np.subtract(logits, root.real, out=factor), out=factor)
+        factor += root.imag**2
+    powers *= logits
     bits, exponents = powers.view(np.int32), whole.view(np.int32)
     exponents <<= 23
     bits += exponents
@@ -209,32 +235,45 @@ def _predict(
     """Each target's log probability. Given ``gradients`` to add to, also the slope by state."""
     bounds = class_bounds(len(weights["in_class"]), len(weights["of_class"]) - 1)
     order = np.argsort(targets, kind="stable")
-    firsts = np.searchsorted(targets[order], bounds)
+    targets = targets[order]
+    firsts = np.searchsorted(targets, bounds)
     classes = np.repeat(np.arange(len(bounds)), np.diff(firsts, append=len(order)))
-    members = targets[order] - bounds[classes]
-    features = np.ones((len(order), len(states) + 1), states.dtype)
-    features[:, :-1] = states.T
-    features = features.take(order, axis=0)
-    in_bits = features * math.log2(math.e)
-    likelihoods, slopes = np.zeros(len(order)), np.zeros_like(features) if gradients else None
-
-    def softmax(name: str, which: slice, begin: int, end: int, chosen: np.ndarray) -> None:
-        matrix = weights[name][which]
-        ones, block = np.ones(len(matrix), matrix.dtype), 1 + _LOGITS_AT_ONCE // len(matrix)
-        for start in range(begin, end, block):
-            part = slice(start, min(start + block, end))
-            odds = _exp2(in_bits[part] @ matrix.T, rough=bool(gradients))
-            cells = chosen[part] + np.arange(0, odds.size, len(matrix))
-            sums = odds @ ones
-            likelihoods[part] += np.log(odds.take(cells)) - np.log(sums)
+    features = np.ones((len(states) + 1, len(order)), states.dtype)
+    states.take(order, axis=1, out=features[:-1], mode="clip")
+    likelihoods, slopes = np.zeros(len(order)), np.zeros_like(states) if gradients else None
+
+    def softmax(name: str, chosen: np.ndarray, rows: Sequence, columns: Sequence) -> None:
+        matrix, (blocks, cells) = weights[name], _blocks(chosen, rows, columns)
+        in_bits, ones = matrix * math.log2(math.e), np.ones(len(matrix), matrix.dtype)
+        found, sums = np.empty((2, len(chosen)), matrix.dtype)
+        for top, bottom, begin, end in blocks:
+            inputs, own = features[:, begin:end], cells[begin:end]
+            odds = _odds(in_bits[top:bottom] @ inputs, rough=bool(gradients))
+            found[begin:end] = due = odds.take(own)
+            sums[begin:end] = total = ones[top:bottom].dot(odds)
             if gradients:
-                odds.ravel()[cells] -= sums
-                gradients[name][which] += odds.T @ (features[part] / sums[:, None])
-                slopes[part] += odds @ matrix / sums[:, None]
+                odds.put(own, due - total)
+                gradients[name][top:bottom] += odds @ (inputs / total).T
+                slopes[:, begin:end] += matrix[top:bottom, :-1].T @ odds / total
+        likelihoods[: len(chosen)] += np.log(np.divide(found, sums, dtype=np.float64))
 
-    softmax("of_class", slice(None), 0, len(order), classes)
-    for own, (begin, end) in zip(pairwise(bounds.tolist()), pairwise(firsts.tolist())):
-        softmax("in_class", slice(*own), begin, end, members)
+    softmax("of_class", classes, (0, len(bounds)), (0, len(order)))
+    softmax("in_class", targets[: firsts[-1]], bounds.tolist(), firsts.tolist())
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return likelihoods[back], slopes.take(back, axis=0)[:, :-1].T.copy() if gradients else None
+    return likelihoods[back], slopes.take(back, axis=1) if gradients else None
+
+
+def _blocks(chosen: np.ndarray, rows: Sequence, columns: Sequence) -> tuple[list, np.ndarray]:
+    """Cut the logits between these bounds into blocks that fit the processor's cache.
+
+    Returns each block's bounds, and for each column where its ``chosen`` row lies in its block.
+    """
+    blocks = []
+    for (top, bottom), (begin, end) in zip(pairwise(rows), pairwise(columns)):
+        cuts = [*range(begin, end, 1 + _LOGITS_AT_ONCE // (bottom - top)), end]
+        blocks += [(top, bottom, *part) for part in pairwise(cuts)]
+    top, _, begin, end = np.array(blocks, np.intp).reshape(-1, 4).T
+    width = end - begin
+    shift = np.arange(len(chosen)) - np.repeat(top * width + begin, width)
+    return blocks, chosen * np.repeat(width, width) + shift

@@ -90,6 +90,22 @@ def test_gradients_match_finite_differences(weights):
         assert (gradients[name] * nudge).sum() == pytest.approx((above - below) / 2, rel=1e-5)
 
 
+def test_the_size_of_a_block_of_logits_changes_neither_loss_nor_gradients(weights, monkeypatch):
+    window = (*np.random.default_rng(6).integers(0, 13, (2, 6, 9)), np.zeros((3, 9)))
+    loss, gradients, _ = gru.window_gradients(weights, *window)
+    monkeypatch.setattr(gru, "_LOGITS_AT_ONCE", 20)
+    blocked_loss, blocked, _ = gru.window_gradients(weights, *window)
+    assert blocked_loss == pytest.approx(loss)
+    for name, gradient in gradients.items():
+        assert blocked[name] == pytest.approx(gradient)
+
+
+def test_a_window_of_only_rare_words_needs_no_softmax_within_a_class(weights):
+    rare = np.full((4, 2), 12)
+    loss, gradients, _ = gru.window_gradients(weights, rare, rare, np.zeros((3, 2)))
+    assert loss > 0 and gradients["of_class"].any() and not gradients["in_class"].any()
+
+
 def test_training_learns_a_dependency_that_no_pair_of_symbols_shows():
     openers = np.random.default_rng(4).integers(1, 3, 4000)
     stream = np.concatenate([[opener, 3, 3, 3, opener + 3, gru.END] for opener in openers])
