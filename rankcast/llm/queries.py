@@ -169,13 +169,8 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three hard negatives for each of five positives of every anchor.
-
-    Ids divisible by 50 are anchors. Those divisible by 7 count under the next of the ten labels,
-    which is the kind of label noise that the window of scores guards against.
-    """
-    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet").withColumn("label", label)
+    """Three hard negatives for each of five positives of every id that is divisible by 50."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
 
 

@@ -1,6 +1,5 @@
 WITH usable AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-           [floor(256 * part::DOUBLE) FOR part IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * part::DOUBLE) FOR part IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([1 FOR part IN embedding IF isfinite(part)]) = len(embedding)
 ), scores AS (
