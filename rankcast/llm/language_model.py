@@ -21,11 +21,19 @@ from rankcast.llm.batches import flattened, map_chunks
 from rankcast.llm.frames import join_spread
 from rankcast.llm.gru import END, Weights, initial_weights, log_likelihoods
 from rankcast.llm.replicas import train_by_replicas
-from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, lists, offsets_of, slices
+from rankcast.llm.words import (
+    LOWER_CASED,
+    Vocabulary,
+    Words,
+    count_words,
+    lists,
+    offsets_of,
+    slices,
+)
 from rankcast.operators.joins import join_summary
 from rankcast.session import materialize
 
-_CHUNK_BYTES = 3 << 20
+_CHUNKS_COUNTED_TOGETHER = 16
 _LONGEST_BROADCAST_WORD = 64
 
 # The more texts advance side by side, the less the single steps through the longest one weigh.
@@ -127,6 +135,11 @@ def score_documents(
             np.add.reduceat(per_token[tokens], offsets[:-1])
             for per_token in (counts > 0, base, share, np.arange(len(counts)) == uncommon)
         )
+        is_long = pc.binary_length(unlisted).to_numpy() > _LONGEST_BROADCAST_WORD
+        short_words, long_words = (
+            lists(offsets_of(own)[offsets_of(waiting)], unlisted.filter(own).cast(pa.binary()))
+            for own in (~is_long, is_long)
+        )
         return pa.table(
             {
                 "id": pa.array(ids, pa.int64()),
@@ -134,7 +147,8 @@ def score_documents(
                 "n_known": known,
                 "base_score": base_score,
                 "score": shares,
-                "words": lists(offsets_of(waiting), unlisted.cast(pa.binary())),
+                "short_words": short_words,
+                "long_words": long_words,
                 "symbols": lists(offsets, symbols[tokens]),
             }
         )
@@ -143,20 +157,20 @@ def score_documents(
         tables = itertools.starmap(counted, chunks)
         while several := list(itertools.islice(tables, _CHUNKS_SCORED_TOGETHER)):
             (several,) = pa.concat_tables(several).combine_chunks().to_batches()
-            *leading, shares, words, texts = several.columns
+            *leading, shares, short_words, long_words, texts = several.columns
             sizes, read = flattened(texts)
             score = log_likelihoods(weights, read, sizes) / math.log(10) + shares.to_numpy()
-            yield *leading, score, words
+            yield *leading, score, short_words, long_words
 
     columns = (
         "id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-        "words array<binary>"
+        "short_words array<binary>, long_words array<binary>"
     )
     scored = map_chunks(docs, text_col, columns, score_texts, id_col)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    waiting = scored.select("row", F.explode("words").alias("word"))
     short, long = (
-        (waiting.where(own), model.counts.where(own)) for own in (_is_short(), ~_is_short())
+        (scored.select("row", F.explode(waiting).alias("word")), model.counts.where(own))
+        for waiting, own in (("short_words", _is_short()), ("long_words", ~_is_short()))
     )
     looked_up = (
         join_summary(*short, ["word"])
@@ -178,12 +192,11 @@ def _is_short() -> Column:
 
 
 def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    def count_words(chunks: Iterator[list]) -> Iterator[list]:
-        for (texts,) in chunks:
-            yield pc.value_counts(Words(texts, LOWER_CASED).strings()).flatten()
+    def count_chunks(chunks: Iterator[list]) -> Iterator[tuple]:
+        for several in itertools.batched(chunks, _CHUNKS_COUNTED_TOGETHER):
+            yield count_words(Words(texts, LOWER_CASED) for (texts,) in several)
 
-    columns = "word binary, count bigint"
-    partial = map_chunks(docs, text_col, columns, count_words, chunk_bytes=_CHUNK_BYTES)
+    partial = map_chunks(docs, text_col, "word binary, count bigint", count_chunks)
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -1,7 +1,7 @@
 """Array helpers for the words of one chunk of texts inside a task."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SPACES_ABOVE = np.frombuffer(b" " * 8, np.uint64) & ~_LOW_BYTES
 
 
 def byte_table(separators: bytes = WHITE_SPACE, lower: bool = False) -> bytes:
@@ -97,6 +98,12 @@ class Words:
     def strings(self) -> pa.Array:
         return slices(offsets_of(self.ends - self.starts), self.stream.translate(None, b" "))
 
+    def take(self, chosen: np.ndarray) -> pa.Array:
+        """The words at these ascending positions, without touching the others."""
+        edges = np.column_stack([self.starts[chosen], self.ends[chosen]])
+        with_gaps = slices(np.append(edges, len(self.stream)), self.stream)
+        return with_gaps.take(2 * np.arange(len(chosen)))
+
     def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of each chosen word, which is read eight bytes at a time."""
         starts = self.starts[chosen]
@@ -111,24 +118,47 @@ class Words:
         return hashes + sizes.view(np.uint64) * GOLDEN
 
 
+def count_words(parts: Iterable[Words]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of one or more parts, and how often each occurs.
+
+    Most words have under eight bytes. Filled up with spaces they are numbers, which sort fast.
+    """
+    short, long = [], []
+    for words in parts:
+        sizes = np.minimum(words.ends - words.starts, 8)
+        loads = np.ndarray(len(words.stream) - 7, "<u8", words.stream, strides=(1,))
+        short.append((loads[words.starts] & _LOW_BYTES[sizes] | _SPACES_ABOVE[sizes])[sizes < 8])
+        long.append(words.take(np.flatnonzero(sizes == 8)))
+    numbers, short_counts = np.unique(np.concatenate(short), return_counts=True)
+    long_words, long_counts = pc.value_counts(pa.chunked_array(long)).flatten()
+    short_words = Words([numbers.tobytes()], byte_table(b" ")).strings()
+    return pa.concat_arrays([short_words, long_words]), np.concatenate([short_counts, long_counts])
+
+
 class Vocabulary:
     """Distinct words with a compact index, which is built once and serves any number of chunks."""
 
     def __init__(self, words: pa.Array):
         self._words = words
+        # The last size is that at place -1, and no word has it.
+        self._sizes = np.append(pc.binary_length(words), 0).astype(np.int32)
         hashes = Words(words.to_pylist()).hashes()
         # Of words with the same hash, only the first is found.
         shadowed = np.flatnonzero(pd.Index(hashes).duplicated())
-        hashes[shadowed] = shadowed
+        hashes[shadowed], self._sizes[shadowed] = shadowed, 0
         self._index = pd.Index(hashes)
 
     def find(self, words: Words) -> tuple[np.ndarray, pa.Array]:
-        """Each word's place or -1, and the words without a place. Hash hits are confirmed."""
-        strings, places = words.strings(), self._index.get_indexer(words.hashes())
-        listed = self._words.take(pa.array(places, mask=places < 0))
-        absent = pc.not_equal(listed, strings).fill_null(True)
-        places[absent.to_numpy(zero_copy_only=False)] = -1
-        return places.astype(np.int32), strings.filter(absent)
+        """Each word's place or -1, and the words without a place. Hash hits are confirmed.
+
+        Words of one size up to eight bytes never share a hash, so only longer ones are compared.
+        """
+        sizes, places = words.ends - words.starts, self._index.get_indexer(words.hashes())
+        places[self._sizes[places] != sizes] = -1
+        long = np.flatnonzero((sizes > 8) & (places >= 0))
+        differs = pc.not_equal(self._words.take(places[long]), words.take(long))
+        places[long[differs.to_numpy(zero_copy_only=False)]] = -1
+        return places.astype(np.int32), words.take(np.flatnonzero(places < 0))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

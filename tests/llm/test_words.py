@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankcast.llm.batches import chunks
-from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, window_hashes
+from rankcast.llm.words import LOWER_CASED, Vocabulary, Words, count_words, window_hashes
 
 TEXTS = st.lists(st.text("aA\0é \n\x0b", max_size=60).map(str.encode), min_size=1, max_size=5)
 
@@ -34,6 +36,30 @@ def test_a_vocabulary_finds_its_own_words_and_hands_back_the_others():
     assert (list(places), others.to_pylist()) == ([1, -1, 0, -1], [b"One", b"twos"])
 
 
+@given(st.lists(TEXTS, min_size=1, max_size=3))
+@settings(deadline=None, database=None)
+def test_words_of_any_size_are_counted_exactly_over_several_parts(parts):
+    words, counts = count_words(map(Words, parts))
+    expected = Counter(b" ".join(sum(parts, [])).split())
+    assert sorted(zip(words.to_pylist(), counts.tolist())) == sorted(expected.items())
+
+
+@given(TEXTS, TEXTS)
+@settings(deadline=None, database=None)
+def test_a_vocabulary_agrees_with_a_list(known, texts):
+    listed, asked = sorted(set(b" ".join(known).split())), b" ".join(texts + known).split()
+    places, others = Vocabulary(pa.array(listed, pa.large_binary())).find(Words(texts + known))
+    assert list(places) == [listed.index(word) if word in listed else -1 for word in asked]
+    assert others.to_pylist() == [word for word in asked if word not in listed]
+
+
+def test_a_word_that_only_shares_a_hash_is_not_found(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.full(len(words), 7, np.uint64))
+    vocabulary = Vocabulary(pa.array([b"grandstand"], pa.large_binary()))
+    places, others = vocabulary.find(Words([b"grandstant grand grandstand"]))
+    assert (list(places), others.to_pylist()) == ([-1, -1, 0], [b"grandstant", b"grand"])
+
+
 def test_chunks_are_bounded_and_never_cut_a_text():
     texts = [b"x" * size for size in (10, 5000, 10, 10, 10, 10, 10)]
     batches = [pa.record_batch([texts[:3]], ["text"]), pa.record_batch([texts[3:]], ["text"])]
