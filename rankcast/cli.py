@@ -60,6 +60,8 @@ _OPTIONS = {
     "candidates": {"nargs": "+", "help": "features to try, in order"},
     "grid": {"type": json.loads, "help": 'JSON like {"trees": [50, 100], "max_depth": [4, 6]}'},
     "grids": {"type": json.loads, "help": "JSON with one grid per model"},
+    "part": {"type": int, "help": "which part of the fits this application does, from 1"},
+    "parts": {"type": int, "help": "how many applications share the fits"},
     "ranges": {"type": json.loads, "help": 'JSON like {"boost_slow": {"trees": [100, 300]}}'},
     "trials": {"type": int, "help": "trials per model"},
     "families": {"type": int, "help": "fits per model, each of which serves several trials"},
