@@ -60,6 +60,9 @@ def scan_secrets(
 
     SHA-256 ``digest``, the numbers of ``repositories`` and ``owners`` that hold it, and a verdict.
 
+    ``start`` is that of the secret itself. ``match_start`` is that of the whole match, which for
+    an assignment includes the name assigned to.
+
     The ``verdict`` is ``copied`` with ``copied_owners`` owners, or with several owners and
     ``copied_repositories`` repositories. Otherwise it is ``placeholder`` if the value doesn't look
     random, ``shared`` if it has several owners, and else ``live``.
@@ -91,7 +94,9 @@ def scan_secrets(
         .otherwise("live")
     )
     shown = ("kind", "start", "end", "digest", "repositories", "owners")
-    return counted.select(F.col("id").alias(id_col), *shown, verdict.alias("verdict"))
+    return counted.select(
+        F.col("id").alias(id_col), *shown, verdict.alias("verdict"), "match_start"
+    )
 
 
 def _candidates(docs: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
@@ -111,7 +116,7 @@ def _candidates(docs: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame
         .select(*row, F.posexplode(matches).alias("number", "match"))
         .select(
             *row,
-            *("number", "match.kind", "match.advance", "match.passes"),
+            *("number", "match.kind", "match.advance", "match.match_length", "match.passes"),
             F.length(value).alias("length"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
             looks_random.alias("looks_random"),
@@ -121,7 +126,8 @@ def _candidates(docs: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame
         .withColumn("end", F.sum("advance").over(so_far))
         .where("passes")
         .withColumn("start", F.col("end") - F.col("length"))
-        .drop("number", "advance", "passes", "length")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .drop("number", "advance", "passes", "length", "match_length")
     )
 
 
@@ -134,6 +140,7 @@ def _matches(found: str, kind: str, detector: Detector) -> Column:
             F.lit(kind).alias("kind"),
             value.alias("value"),
             (F.length(gap) + F.length(match)).alias("advance"),
+            F.length(match).alias("match_length"),
             (F.length(value) >= detector.min_length).alias("passes"),
         )
 

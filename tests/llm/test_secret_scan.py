@@ -30,9 +30,9 @@ FRAGMENTS = [
 ]
 
 
-def spans_by_brute_force(text: str | None) -> list[str]:
+def spans_by_brute_force(text: str | None, values_only: bool = False) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start := match.start(group if values_only else 0), order, f"{kind}:{start}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(KINDS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -57,6 +57,13 @@ def test_the_query_matches_brute_force_and_only_adds_spans(spark, small_feeds, t
         assert listed == sorted(listed, key=lambda span: int(span.split(":")[1]))
 
 
+def test_an_assignment_spans_its_name_too_and_a_live_secret_only_itself(spark, tmp_path):
+    docs = [document(1, "\U0001f3ce Token = '0a1b2c3d4e5f6a7b'")]
+    (row,) = queries.secret_scan(spark, write_tables(tmp_path, docs)).collect()
+    assert row[1:5] == (1, 0, 1, sha256("assign:2:27,hex:11:27"))
+    assert row.spans == "assign:2:27,hex:11:27,live:11:27"
+
+
 def test_verdicts_follow_the_numbers_of_owners_and_repositories(spark):
     owners_by_value = {
         "made-up-4Fq9": ["ann"] * 40 + [None],
@@ -99,7 +106,8 @@ def live_spans_by_brute_force(docs: list[dict]) -> dict[int, set[str]]:
     holders, live = defaultdict(list), defaultdict(set)
     for doc in docs:
         text = doc["text"] or ""
-        spans = [tuple(map(int, span.split(":")[1:])) for span in spans_by_brute_force(text)]
+        values = spans_by_brute_force(text, values_only=True)
+        spans = [tuple(map(int, span.split(":")[1:])) for span in values]
         for token in re.finditer(r"[\w-]{24,}", text, re.ASCII):
             if all(re.search(kind, token[0]) for kind in ("[0-9]", "[a-z]", "[A-Z]")):
                 spans.append(token.span())
