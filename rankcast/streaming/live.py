@@ -11,11 +11,11 @@ from rankcast.features.encodings import MID_FIELD
 from rankcast.models.base import TrainingSet
 from rankcast.models.fitting import log_feature_weights
 from rankcast.models.linear import Linear, LinearModel
-from rankcast.operators.blocks import Landmarks, Timeline, draw_landmarks
+from rankcast.operators.blocks import Landmarks, Timeline, draw_landmarks, large_keys
 from rankcast.operators.cleaning import finishers
 from rankcast.operators.fields import Fields
 from rankcast.operators.history import History
-from rankcast.operators.joins import join_summary, rows_matching
+from rankcast.operators.joins import join_summary, join_within, rows_matching
 from rankcast.plans.inputs import load_starts
 from rankcast.racing import DEFAULT_SPLIT, LABEL, RACE, START, SeasonSplit
 from rankcast.session import materialize, output_folder
@@ -64,21 +64,22 @@ def live_position_estimates(
     """
     folder = f"{output_folder(spark, output_dir)}/live_estimates"
     model = _stored_model(spark, data_dir, Folder(spark, folder), split)
-    laps = StoredTable(spark, f"{folder}/laps", STORED_LAPS, _LAP)
+    laps = StoredTable(spark, f"{folder}/laps", STORED_LAPS, _LAP, rebalance=False)
     entrants = StoredTable(spark, f"{folder}/entrants", ENTRANTS, START)
-    table = StoredTable(spark, f"{folder}/table", LAP_ESTIMATES, _LAP)
+    table = StoredTable(spark, f"{folder}/table", LAP_ESTIMATES, _LAP, rebalance=False)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        arrived = materialize(distinct_laps(arrived))
+        arrived, has_earlier_laps = _placed_laps(arrived), laps.exists
         laps.merge(arrived, distinct_laps, batch)
-        races = arrived.select(*RACE).distinct()
-        cars = arrived.select(*START).distinct()
+        cars = materialize(arrived.select(*START).distinct())
+        races = cars.select(*RACE).distinct()
         newcomers = materialize(cars.join(entrants.lookup(races), list(START), "anti"))
         if not newcomers.isEmpty():
             priors = pre_race_estimates(newcomers, load_starts(spark, data_dir))
             entrants.replace(newcomers, priors, batch)
         weather = rows_matching(read_feed(spark, data_dir, "weather_samples"), races)
-        signals = lap_signals(laps.lookup(races), entrants.lookup(races), weather)
+        their_laps = laps.lookup(races) if has_earlier_laps else laps.read()
+        signals = lap_signals(their_laps, entrants.lookup(races), weather)
         table.revise(table.lookup(races), lap_estimates(*signals, model), batch)
 
     follow(pace.read(spark, data_dir, "race_laps"), apply, folder, pace)
@@ -87,7 +88,7 @@ def live_position_estimates(
 
 def distinct_laps(laps: DataFrame) -> DataFrame:
     """One row per car and lap, timed or not. The earliest end and the lowest time count."""
-    placed = laps.dropna(subset=["driver", "lap_number", "recorded_at"]).groupBy(*_LAP)
+    placed = _placed_laps(laps).groupBy(*_LAP)
     return placed.agg(*(F.min(name).alias(name) for name in ("lap_time_ms", "recorded_at")))
 
 
@@ -101,10 +102,17 @@ def pre_race_estimates(cars: DataFrame, starts: DataFrame) -> DataFrame:
 def lap_signals(
     laps: DataFrame, entrants: DataFrame, weather: DataFrame
 ) -> tuple[DataFrame, Landmarks]:
-    """Per lap the ``track_position``, and how far the race up to it pulls on the estimate."""
+    """Per lap the ``track_position``, and how far the race up to it pulls on the estimate.
+
+    Every step stays within a race, so the laps are shuffled once unless a race is too large for it.
+    """
     landmarks = draw_landmarks(laps, _LAP)
     rain = weather.where("rainfall").groupBy(*RACE).agg(F.min("sampled_at").alias("_rain_at"))
-    known = join_summary(join_summary(laps, entrants, START), rain, RACE, "left")
+    if large_keys(landmarks, RACE):
+        known = join_summary(join_summary(laps, entrants, START), rain, RACE, "left")
+    else:
+        known = join_within(RACE, laps, {START: entrants, RACE: rain})
+        known = known.where(F.isnotnull("pre_race_estimate"))
     same_lap = Fields(landmarks, _SAME_LAP)
     rows = same_lap.with_standing(known, "track_position", F.unix_micros("recorded_at"))
     rows = same_lap.with_standing(rows, "_lap_place", "lap_time_ms")
@@ -139,6 +147,11 @@ def lap_estimates(signals: DataFrame, landmarks: Landmarks, model: LinearModel)
     return placed.select(*LAP_ESTIMATES.names)
 
 
+def _placed_laps(laps: DataFrame) -> DataFrame:
+    placed = laps.dropna(subset=["driver", "lap_number", "recorded_at"])
+    return placed.select(*STORED_LAPS.names)
+
+
 def _stored_model(
     spark: SparkSession, data_dir: str, folder: Folder, split: SeasonSplit
 ) -> LinearModel:
@@ -146,11 +159,12 @@ def _stored_model(
         return LinearModel(**folder.read_json(_MODEL_FILE))
     starts = load_starts(spark, data_dir)
     laps = read_feed(spark, data_dir, "race_laps").where(F.col("season").isin(*split.weights))
-    laps = materialize(distinct_laps(laps))
-    entrants = pre_race_estimates(laps.select(*START).distinct(), starts)
-    signals, _ = lap_signals(laps, entrants, read_feed(spark, data_dir, "weather_samples"))
+    cars = materialize(_placed_laps(laps).select(*START).distinct())
     outcomes = with_split(finishers(starts), split).select(*START, LABEL, "weight")
-    model = Linear().fit(TrainingSet(signals.join(outcomes, list(START)), _SIGNALS))
+    entrants = pre_race_estimates(cars, starts).join(outcomes, list(START), "left")
+    weather = read_feed(spark, data_dir, "weather_samples")
+    signals, _ = lap_signals(distinct_laps(laps), entrants, weather)
+    model = Linear().fit(TrainingSet(signals, _SIGNALS))
     log_feature_weights("live estimate", model)
     if model.coefficients is not None:
         folder.add_json(_MODEL_FILE, asdict(model))
