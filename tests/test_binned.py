@@ -62,3 +62,18 @@ def test_a_sampling_booster_is_the_same_however_its_work_is_divided(rows, monkey
 def test_a_booster_refuses_settings_out_of_range(rows, settings):
     with pytest.raises(ValueError, match="out of range"):
         Boosting(**{"trees": 1, "max_depth": 1, **settings}).fit(training_set(rows))
+
+
+@pytest.mark.parametrize(("weight", "shared"), [("(1 + z) / 10", 5), ("z / 10", 4), ("weight", 0)])
+def test_rows_of_one_weight_share_blocks_and_are_summed_like_any_others(rows, weight, shared):
+    weighted = rows.selectExpr("id", *FEATURES, "label", f"{weight} AS weight")
+    table, packed = weighted.toPandas(), training_set(weighted).binned
+    assert sum(np.isscalar(block[-1]) for block in packed.blocks.collect()) == shared
+
+    residuals = binned.Residuals(packed, count_rows=True, sampled=False)
+    (found,) = residuals.sums(np.array([[0, 0, 100]]), np.array([2]), None)
+    right = table[table["x"] > packed.thresholds[0][100]]
+    bins = [np.searchsorted(cuts, right[name]) for name, cuts in zip(FEATURES, packed.thresholds)]
+    terms = (right["weight"] * (right["label"] - packed.mean), right["weight"], None)
+    expected = [[np.bincount(own, term, binned.MAX_BINS) for own in bins] for term in terms]
+    assert found == pytest.approx(np.array(expected), abs=1e-8)
