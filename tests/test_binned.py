@@ -77,3 +77,17 @@ def test_rows_of_one_weight_share_blocks_and_are_summed_like_any_others(rows, we
     terms = (right["weight"] * (right["label"] - packed.mean), right["weight"], None)
     expected = [[np.bincount(own, term, binned.MAX_BINS) for own in bins] for term in terms]
     assert found == pytest.approx(np.array(expected), abs=1e-8)
+
+
+@pytest.mark.parametrize("guess", [[], [[0, 2, 1], [2, 1, 77]]])
+def test_guessed_splits_save_passes_and_change_no_tree(rows, monkeypatch, guess):
+    passes, summed = [], binned.Residuals._summed
+    monkeypatch.setattr(binned.Residuals, "_summed", lambda *own: passes.append(1) or summed(*own))
+    learner, training = Boosting(12, 3, 20, learning_rate=0.01), training_set(rows)
+    found = predictions(learner.fit(training), rows)
+    assert len(passes) < 2 * learner.trees
+
+    passes.clear()
+    monkeypatch.setattr(Boosting, "_guessed", lambda *_: np.array(guess, int).reshape(-1, 3))
+    assert list(predictions(learner.fit(training), rows)) == list(found)
+    assert len(passes) == 3 * learner.trees
