@@ -5,7 +5,10 @@ import re
 import pytest
 
 from rankcast.jobs import JOBS
-from rankcast.plans import form
+from rankcast.operators import history
+from rankcast.plans import form, inputs
+from rankcast.session import materialize
+from tests.helpers import assert_same_rows, rows_of
 
 
 def plan_of(frame, capsys) -> str:
@@ -37,6 +40,26 @@ def test_one_feature_reads_and_shuffles_only_what_it_needs(spark, small_feeds, c
     assert operators(plan, "Exchange") == 2
 
 
+@pytest.mark.parametrize("load", [inputs.load_design, inputs.stored_features])
+def test_a_large_team_has_no_unused_columns_stored_for_a_design(
+    spark, messy_feeds, monkeypatch, load
+):
+    expected, stored = rows_of(load(spark, messy_feeds)), set()
+    landmarks = [
+        {"league_id": 1, "season": 2024, "round": at, "driver": f"D{at}", "team": "T"}
+        for at in range(9)
+    ]
+
+    def watched(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(inputs, "start_landmarks", lambda _: landmarks)
+    monkeypatch.setattr(history, "materialize", watched)
+    assert_same_rows(rows_of(load(spark, messy_feeds)), expected)
+    assert "team" in stored and not stored & {"driver_name", "event_name", "circuit", "status"}
+
+
 def test_a_chosen_season_reaches_both_scans(spark, small_feeds, capsys):
     plan = plan_of(JOBS["best_worst_races"](spark, small_feeds), capsys)
     assert plan.count("EqualTo(season,2025)") == operators(plan, "Scan parquet") == 2
