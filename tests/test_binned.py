@@ -91,3 +91,11 @@ def test_guessed_splits_save_passes_and_change_no_tree(rows, monkeypatch, guess)
     monkeypatch.setattr(Boosting, "_guessed", lambda *_: np.array(guess, int).reshape(-1, 3))
     assert list(predictions(learner.fit(training), rows)) == list(found)
     assert len(passes) == 3 * learner.trees
+
+
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_losses_are_summed_over_binned_rows_and_equal_mllibs(rows, monkeypatch, loss):
+    model = Boosting(4, 3, subsample=0.7).fit(training_set(rows.where("id < 2000")))
+    expected = model.fitted.evaluateEachIteration(model.assembled(rows), loss)
+    monkeypatch.delattr(type(model.fitted), "evaluateEachIteration")
+    assert model.staged_losses(rows.repartition(2), loss) == pytest.approx(expected, rel=1e-12)
