@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from rankcast.models import mllib
 from rankcast.models.base import NoTrainingRows, TrainingSet
 from rankcast.models.boosting import BoostedModel, Boosting
 from rankcast.models.fitting import ModelStore
@@ -151,3 +152,14 @@ def test_all_fits_on_a_training_set_share_one_stored_copy_of_it(spark, planted):
     for learner in (Boosting(12, 2), Boosting(2, 3, min_leaf_rows=20), Forest(2, 2)):
         learner.fit(training)
     assert len(set(folder.glob("rdd-*")) - before) == 1
+
+
+def test_a_forest_on_many_rows_takes_small_passes_and_keeps_its_trees(spark, planted, monkeypatch):
+    learner, training = Forest(10, 6, 2), training_set(planted.where("id < 3000"))
+    many = training_set(spark.range(200_000).withColumn("weight", F.lit(1.0)))
+    assert learner.tree_params(many)["maxMemoryInMB"] == 4
+    assert learner.tree_params(training)["maxMemoryInMB"] >= 16
+
+    expected = learner.fit(training).predict(planted).select("id", "prediction").collect()
+    monkeypatch.setattr(mllib, "_MANY_ROWS", 1)
+    assert learner.fit(training).predict(planted).select("id", "prediction").collect() == expected
