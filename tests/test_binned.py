@@ -99,3 +99,18 @@ def test_losses_are_summed_over_binned_rows_and_equal_mllibs(rows, monkeypatch,
     expected = model.fitted.evaluateEachIteration(model.assembled(rows), loss)
     monkeypatch.delattr(type(model.fitted), "evaluateEachIteration")
     assert model.staged_losses(rows.repartition(2), loss) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_long_fit_does_not_ship_its_earlier_trees_with_every_task(spark, rows):
+    def shipped(blocks):
+        return len(spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(blocks._jrdd))
+
+    packed = training_set(rows).binned
+    residuals = binned.Residuals(packed, count_rows=False, sampled=False)
+    for _ in range(64):
+        residuals.subtract((np.array([(node, 0, 100) for node in range(255)]), np.full(511, 0.01)))
+    (root,) = residuals.root_sums(np.empty((0, 3), int), None)
+    added = shipped(residuals._copies[64][0]) - shipped(packed.blocks)
+    residuals.close()
+    assert root[binned.RESIDUAL, 0].sum() == pytest.approx(-0.64 * packed.weight)
+    assert added < 20_000
