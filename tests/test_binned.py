@@ -114,3 +114,12 @@ def test_a_long_fit_does_not_ship_its_earlier_trees_with_every_task(spark, rows)
     residuals.close()
     assert root[binned.RESIDUAL, 0].sum() == pytest.approx(-0.64 * packed.weight)
     assert added < 20_000
+
+
+def test_a_task_returns_only_the_cells_that_hold_a_row():
+    bins, no_splits = np.array([[3, 3, 7], [0, 1, 1]], np.uint8), np.empty((0, 3), int)
+    block = bins, np.array([1.0, 2.0, 4.0]), None, np.array([1.0, 0.5, 0.0])
+    (found,) = binned._task_sums([], no_splits, np.array([0]), None, 3, 2.0**-20, iter([block]))
+    expected = np.array([[2, 0, 1, 1], [1.5, 0, 1, 0.5], [2, 1, 1, 2]])
+    for (cells, sums), times in ((found, 1), (binned._merged(found, found), 2)):
+        assert (cells.tolist(), sums.tolist()) == ([3, 7, 256, 257], (times * expected).tolist())
