@@ -123,3 +123,15 @@ def test_a_task_returns_only_the_cells_that_hold_a_row():
     expected = np.array([[2, 0, 1, 1], [1.5, 0, 1, 0.5], [2, 1, 1, 2]])
     for (cells, sums), times in ((found, 1), (binned._merged(found, found), 2)):
         assert (cells.tolist(), sums.tolist()) == ([3, 7, 256, 257], (times * expected).tolist())
+
+
+def test_only_the_features_that_a_node_sees_are_scored_and_few_at_a_time(rows, monkeypatch):
+    learner, training = Boosting(1, 3, feature_share=1 / 3), training_set(rows)
+    expected = predictions(learner.fit(training), rows)
+    pairs, scores = [], Boosting._cut_scores
+    monkeypatch.setattr(boosting, "_SCORED_AT_ONCE", 3)
+    monkeypatch.setattr(
+        Boosting, "_cut_scores", lambda *own: pairs.append(len(own[-1])) or scores(*own)
+    )
+    assert list(predictions(learner.fit(training), rows)) == list(expected)
+    assert pairs == [1, 2, 3, 1]
